@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from pairgate.functions.json_values import with_tree
 from pairgate.functions.keys import SEPARATOR, KeyPaths, key_fields
+from pairgate.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA
+
+REJECTED_SCHEMA = f"{RECORD_SCHEMA}, reason STRING"
 
 ARRIVAL = ("received_us", "record_id")
 
@@ -62,12 +65,13 @@ def keyed(records: DataFrame, key_paths: KeyPaths) -> DataFrame:
 
 def triage(records: DataFrame, key_paths: KeyPaths, quarantine: bool) -> DataFrame:
     """One pass for a whole job: the header of every record, and the bytes of the rejected ones."""
-    raw = F.when(F.col("reason").isNotNull(), F.struct(*records.columns, "reason"))
-    return screen(records, key_paths, quarantine).select(*HEADER, raw.alias("rejected"), "partition_no")
+    raw = F.when(F.col("reason").isNotNull(), F.struct(*RECORD_COLUMNS, "reason"))
+    screened = screen(records, key_paths, quarantine)
+    return screened.select(*HEADER, "partition_no", raw.alias("rejected"))
 
 
 def accepted(triaged: DataFrame) -> DataFrame:
-    return triaged.where("rejected IS NULL").select(*HEADER)
+    return triaged.where("rejected IS NULL").drop("rejected")
 
 
 def rejected(triaged: DataFrame) -> DataFrame:

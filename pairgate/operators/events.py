@@ -19,6 +19,11 @@ from pairgate.operators.pairing import DROPPED, JOINED, REPLACED
 from pairgate.operators.percentiles import distribution
 from pairgate.sources.storage import materialize
 
+EVENT_SCHEMA = (
+    "event STRING, record_id BIGINT, sync_key STRING, alarm_ms BIGINT, topic STRING, "
+    "event_ms BIGINT, duration_ms BIGINT, error STRING"
+)
+
 NO_ALARM = -1
 
 

@@ -1,4 +1,4 @@
-"""Offsets: where consumer groups stand, and whether a capture is whole. No payload is read."""
+"""Offsets: where consumer groups stand, whether a capture is whole, and where a reader sticks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,3 +71,17 @@ def audit(records: DataFrame) -> DataFrame:
         F.sum(skipped).alias("missing_offsets"),
         F.max(skipped).alias("largest_gap"),
     )
+
+
+def blockage(decoded: DataFrame) -> DataFrame:
+    """Per partition: its poisoned offsets, and the sound ones before and after the first."""
+    offsets = decoded.groupBy(*PARTITION, "record_offset").agg(
+        F.expr("bool_or(reason IS NOT NULL) AS is_poisoned")
+    )
+    passed = scan(offsets, PARTITION, ["record_offset"], is_stuck=greatest("is_poisoned"))
+    return passed.groupBy(*PARTITION).agg(
+        F.expr("count_if(is_poisoned) AS poisoned"),
+        F.expr("min(record_offset) FILTER (WHERE is_poisoned) AS first_poisoned_offset"),
+        F.expr("count_if(NOT is_poisoned AND is_stuck IS NOT TRUE) AS readable"),
+        F.expr("count_if(NOT is_poisoned AND is_stuck) AS blocked"),
+    )

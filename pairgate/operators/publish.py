@@ -45,32 +45,45 @@ def with_carried_value(notices: DataFrame, records: DataFrame) -> DataFrame:
 
 def joined_messages(pairs: DataFrame, options: SyncOptions) -> DataFrame:
     """Messages for pairs with values. Each takes the place and time of its completing record."""
+    rows = pairs.selectExpr("*", "second.*", "first AS carried", "false AS is_notice")
     message = joined_message("sync_key", "first.topic", "first_value", "topic", "second_value")
-    flat = pairs.select("sync_key", "first", "first_value", "second.*", "second_value")
-    return _as_records(flat, options.joined_target, "event_ms", "first", message)
+    return _as_records(rows, options.joined_target, message)
 
 
 def delay_messages(notices: DataFrame, options: SyncOptions) -> DataFrame:
     """Messages for notices with values. Each has its alarm time and its trigger's place."""
+    rows = notices.selectExpr("*", "alarm_ms AS event_ms", "true AS is_notice")
     absent = other_topic("carried.topic", options.topics)
     message = delay_message("sync_key", absent, "carried.topic", "carried_value")
-    return _as_records(notices, options.delay_target, "alarm_ms", "carried", message)
+    return _as_records(rows, options.delay_target, message)
 
 
-def _as_records(rows: DataFrame, topic: str, at_ms: str, carried: str, message: Column) -> DataFrame:
+def route(pairs: DataFrame, notices: DataFrame | None, options: SyncOptions) -> dict[str, DataFrame]:
+    """The messages for each target topic. The two targets may be one and the same."""
+    joined = joined_messages(pairs, options)
+    if notices is None:
+        return {options.joined_target: joined}
+    delayed = delay_messages(notices, options)
+    if options.delay_target == options.joined_target:
+        return {options.joined_target: joined.unionByName(delayed)}
+    return {options.joined_target: joined, options.delay_target: delayed}
+
+
+def _as_records(rows: DataFrame, topic: str, message: Column) -> DataFrame:
     """The layout of an input record, plus the key and the header of the record that had waited."""
     return rows.withColumns({"target": F.lit(topic), "message": message}).selectExpr(
         "record_id",
         "target AS topic",
         "0L AS partition_no",
         "record_id AS record_offset",
-        f"timestamp_millis({at_ms}) AS event_ts",
+        "timestamp_millis(event_ms) AS event_ts",
         "timestamp_micros(received_us) AS received_at",
         "CAST(NULL AS BINARY) AS record_key",
         "CAST(message AS BINARY) AS record_value",
         "sync_key",
-        f"{carried}.topic AS carried_topic",
-        f"{carried}.record_id AS carried_record_id",
-        f"{carried}.event_ms AS carried_event_ms",
-        f"timestamp_micros({carried}.received_us) AS carried_received_at",
+        "is_notice",
+        "carried.topic AS carried_topic",
+        "carried.record_id AS carried_record_id",
+        "carried.event_ms AS carried_event_ms",
+        "timestamp_micros(carried.received_us) AS carried_received_at",
     )

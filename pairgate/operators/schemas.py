@@ -13,11 +13,10 @@ from pairgate.functions.layout import Layout, typed, violations
 from pairgate.operators.decode import ARRIVAL
 
 
-def typed_messages(records: DataFrame, layout: Layout) -> DataFrame:
-    """The ``record_id`` and typed ``message`` of each record whose value is an object."""
-    return records.where(VALUE.is_object).selectExpr(
-        "record_id", f"{typed(VALUE, layout)} AS message"
-    )
+def typed_messages(records: DataFrame, layout: dict[str, Layout]) -> DataFrame:
+    """The ``record_id`` and the declared fields of each record whose value is an object."""
+    fields = (f"{typed(VALUE.field(name), inner)} AS `{name}`" for name, inner in layout.items())
+    return records.where(VALUE.is_object).selectExpr("record_id", *fields)
 
 
 def drift(records: DataFrame, layouts: Mapping[str, Layout], version_path: str) -> DataFrame:

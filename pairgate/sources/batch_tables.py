@@ -7,7 +7,7 @@ the table as it was before, and overwrites only its own earlier attempt.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgate.sources.storage import Files, child, materialize
@@ -18,18 +18,20 @@ _VERSION_NAME = re.compile(r"(changes|snapshot)_(-?\d+)")
 class AppendTable:
     """A table to which each batch adds rows. Reading it adds the column ``batch_no``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.path = path
+        self.schema = f"{schema}, batch_no BIGINT"
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         rows.write.mode("overwrite").parquet(child(self.path, f"batch_no={batch_no}"))
 
-    def exists(self) -> bool:
-        return Files(self.spark, self.path).exists(self.path)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it was before a batch, or as it is."""
+        if not Files(self.spark, self.path).exists(self.path):
+            return _no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return rows if before is None else rows.where(F.col("batch_no") < before)
 
 
 class UpsertTable:
@@ -71,15 +73,21 @@ class UpsertTable:
             kept = self._merged(earlier).join(rows, self.keys, "left_anti")
             self._write_snapshot(kept.unionByName(rows), batch_no, earlier)
 
+    def accumulate(self, rows: DataFrame, batch_no: int, *totals: Column) -> None:
+        """Upsert the aggregates ``totals`` of ``rows`` and the table's rows of the same keys."""
+        rows = materialize(rows.groupBy(*self.keys).agg(*totals))
+        current = self.read(batch_no, rows.select(*self.keys)).drop("batch_no")
+        self.upsert(rows.unionByName(current).groupBy(*self.keys).agg(*totals), batch_no)
+
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Make ``rows`` the whole content of the table."""
         rows = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         self._write_snapshot(rows, batch_no, self._versions(batch_no))
 
     def _merged(self, versions: dict[int, str], among: DataFrame | None = None) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*versions.values())
         if not versions:
-            return rows.limit(0)
+            return _no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*versions.values())
         if among is not None:
             rows = rows.join(among, self.keys, "left_semi")
         if len(versions) == 1:
@@ -112,3 +120,8 @@ class UpsertTable:
         oldest_needed = min(earlier, default=batch_no)
         for obsolete in [number for number in self._written if number < oldest_needed]:
             self._files.remove(self._written.pop(obsolete))
+
+
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.read.schema(schema).parquet().limit(0)

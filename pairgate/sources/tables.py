@@ -9,6 +9,7 @@ RECORD_SCHEMA = (
     "record_id BIGINT, topic STRING, partition_no BIGINT, record_offset BIGINT, "
     "event_ts TIMESTAMP, received_at TIMESTAMP, record_key BINARY, record_value BINARY"
 )
+RECORD_COLUMNS = tuple(column.split()[0] for column in RECORD_SCHEMA.split(","))
 
 SCHEMAS = {
     "topic_records": RECORD_SCHEMA,
@@ -47,17 +48,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream a table's files in place, in batches of bounded size and in no particular order.
+def stream_files(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
+    """Stream the Parquet files at ``path`` in place; without options, all new files in one batch.
 
     A file stream refuses the path of a single file, but takes a pattern that matches only it.
     """
-    pattern = re.sub(r"parquet$", "{parquet}", table_path(folder, name))
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxBytesPerTrigger", batch_bytes(spark))
-        .parquet(pattern)
-    )
+    pattern = re.sub(r"\.parquet$", ".{parquet}", path)
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream a table in batches of bounded size, for consumers to which order means nothing."""
+    path = table_path(folder, name)
+    return stream_files(spark, path, SCHEMAS[name], maxBytesPerTrigger=batch_bytes(spark))
 
 
 def batch_bytes(spark: SparkSession) -> int:
