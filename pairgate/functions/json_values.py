@@ -1,89 +1,76 @@
-"""Strict JSON parsing and access to untyped messages, with built-in expressions only.
+"""Reading the values of untyped JSON without coercing any.
 
-A message is parsed once into a VARIANT and every field is read from that. The accessors return SQL
-text instead of Columns: a declared layout needs thousands of small expressions, which reach the JVM
-in one call as text, and text can be nested in the lambdas that walk arrays.
+The accessors return SQL text instead of Columns: a declared layout needs thousands of small
+expressions, which reach the JVM in one call as text, and text can be nested in the lambdas that
+walk arrays.
 """
 
 from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pairgate.functions.json_text import from_json
+from pairgate.functions.sql_text import literal
 
-# The parser recurses, so without a limit one hostile message could overflow an executor's stack.
-MAX_DEPTH = 2000
+# The segments of a path, as written.
+Steps = tuple[str, ...]
 
-_PARSER_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    f"'maxStringLen', '2147483647', 'maxNumLen', '2147483647', 'maxNestingDepth', '{MAX_DEPTH}')"
-)
-_PLAIN_TEXT = re.compile(r"[\w.:<>`-]+", re.ASCII)
-_ARRAY_INDEX = re.compile(r"[0-9]{1,9}")
-
-# Field names and array indexes that lead from the root to a value.
+# Field names and array indexes that lead to a value.
 Route = tuple[str | int, ...]
 
-
-def literal(text: str) -> str:
-    """SQL for a string. Unusual text is spelled in hex, which no parser setting reinterprets."""
-    if _PLAIN_TEXT.fullmatch(text):
-        return f"'{text}'"
-    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+_PLAIN_NAME = re.compile(r"[\w.-]+", re.ASCII)
+_ARRAY_INDEX = re.compile(r"[0-9]{1,9}")
 
 
-def columns(**expressions: str) -> list[Column]:
-    """Columns from SQL expressions, named after their keywords."""
-    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+def steps_of(path: str) -> Steps:
+    """Split a dotted path. Trailing dots are ignored."""
+    return tuple(path.rstrip(".").split("."))
 
 
-def with_tree(df: DataFrame, source: str, name: str) -> DataFrame:
-    """Add the VARIANT column ``name``: null unless ``source`` is one strict JSON value in UTF-8.
+def is_index(step: str) -> bool:
+    """Whether a step indexes an array, besides naming an object's field."""
+    return _ARRAY_INDEX.fullmatch(step) is not None
 
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed
-    inside an array, followed by its own hash; only a text that is exactly one value lets the parser
-    reach that hash as the second element. The one-element ``explode`` keeps later filters from
-    being pushed below the parse, which would repeat it.
 
-    Of repeated field names the last counts. Spark offers that as a session setting only, so this
-    function switches it on.
-    """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = f"CAST({source} AS STRING)"
-    wrapped = _from_json(f"concat('[', {text}, ',', xxhash64({text}), ']')", "array<variant>")
-    complete = f"array_size(_parsed) = 2 AND try_cast(_parsed[1] AS BIGINT) = xxhash64({text})"
-    return (
-        df.selectExpr("*", f"explode(array(IF(is_valid_utf8({text}), {wrapped}, NULL))) AS _parsed")
-        .withColumn(name, F.expr(f"IF({complete}, _parsed[0], NULL)"))
-        .drop("_parsed")
-    )
+def is_plain(name: str) -> bool:
+    """Whether a field name can stand in SQL between quotes, without escapes."""
+    return _PLAIN_NAME.fullmatch(name) is not None
 
 
 @dataclass(frozen=True)
 class Json:
     """A place in a JSON document; its properties are SQL expressions for what is found there.
 
-    ``tree`` is the SQL of the parsed document and ``source`` that of its text. The text is read
-    again only for fractions and huge integers, whose spelling a VARIANT does not keep.
+    Attributes:
+        source: SQL for the document's text. It is read again only for fractions and huge integers,
+            whose spelling a VARIANT does not keep.
+        anchor: The way from the document's root to the part that was parsed.
+        tree: SQL for that part, as a VARIANT.
+        steps: The way from that part to this place.
+        depth: How many lambdas enclose the expressions.
     """
 
-    tree: str
     source: str
-    steps: tuple[str, ...] = ()
+    anchor: Steps
+    tree: str
+    steps: Steps = ()
     depth: int = 0
 
     def at(self, path: str) -> Json:
-        """Follow a dotted path. Trailing dots are ignored, and digits also index an array."""
-        return replace(self, steps=self.steps + tuple(path.rstrip(".").split(".")))
+        """Follow a dotted path."""
+        return replace(self, steps=self.steps + steps_of(path))
 
     def field(self, name: str) -> Json:
         """Step into one field, whose name may hold dots."""
         return replace(self, steps=(*self.steps, name))
 
+    @property
+    def path(self) -> str:
+        return ".".join(self.anchor + self.steps)
+
     @property
     def exists(self) -> str:
         return f"({self._get('variant')} IS NOT NULL)"
@@ -110,7 +97,7 @@ class Json:
         return self.scalar("BIGINT")
 
     def scalar(self, sql_type: str) -> str:
-        """The value if it is exactly a STRING, BIGINT or BOOLEAN, else null: nothing is coerced."""
+        """The value if it is exactly a STRING, BIGINT or BOOLEAN, else null."""
         return f"IF({self.has_type(sql_type)}, {self._get(sql_type)}, NULL)"
 
     def has_type(self, sql_type: str) -> str:
@@ -141,8 +128,8 @@ class Json:
     def each(self, read: Callable[[Json], str]) -> str:
         """An array of ``read(element)`` for the elements of an array; null for anything else."""
         element, place = f"element_{self.depth}", f"place_{self.depth}"
-        source = f"get({_from_json(self._spelling, 'array<string>')}, {place})"
-        body = read(Json(element, source, depth=self.depth + 1))
+        source = f"get({from_json(self._spelling, 'array<string>')}, {place})"
+        body = read(Json(source, (), element, depth=self.depth + 1))
         return f"transform({self._get('array<variant>')}, ({element}, {place}) -> {body})"
 
     @property
@@ -151,62 +138,49 @@ class Json:
 
     @property
     def _spelling(self) -> str:
-        return _first_of(_from_text(self.source, route) for route in self._routes())
+        return _first_of(_from_text(self.source, self.anchor + route) for route in self._routes())
 
     def _get(self, sql_type: str) -> str:
-        return _first_of(_from_tree(self.tree, route, sql_type) for route in self._routes())
+        return _first_of(descend(self.tree, route, sql_type) for route in self._routes())
 
     def _routes(self) -> Iterable[Route]:
         """Digits may name a field or an index; in any one document at most one route exists."""
-        return itertools.product(
-            *((int(step), step) if _ARRAY_INDEX.fullmatch(step) else (step,) for step in self.steps)
-        )
-
-
-def _first_of(expressions: Iterable[str]) -> str:
-    first, *others = expressions
-    return f"coalesce({', '.join([first, *others])})" if others else first
+        choices = ((int(step), step) if is_index(step) else (step,) for step in self.steps)
+        return itertools.product(*choices)
 
 
-def _from_json(text: str, schema: str) -> str:
-    return f"from_json({text}, {literal(schema)}, {_PARSER_OPTIONS})"
-
-
-def _from_tree(tree: str, route: Route, sql_type: str) -> str:
+def descend(tree: str, route: Route, sql_type: str = "variant") -> str:
+    """SQL for the value at ``route`` in a VARIANT; null if it is absent or cannot be cast."""
     path = "$"
     for step in route:
         if isinstance(step, int):
             path += f"[{step}]"
-        elif _PLAIN_TEXT.fullmatch(step):
+        elif is_plain(step):
             path += f'["{step}"]'
         else:
             fields = f"try_variant_get({tree}, '{path}', 'map<string,variant>')"
             tree, path = f"try_element_at({fields}, {literal(step)})", "$"
+    if path == "$" and sql_type == "variant":
+        return tree
     return f"try_variant_get({tree}, '{path}', '{sql_type}')"
 
 
+def _first_of(expressions: Iterable[str]) -> str:
+    first, *others = expressions
+    return f"coalesce({', '.join([first, *others])})" if others else first
+
+
 def _from_text(text: str, route: Route) -> str:
-    for is_index, steps in itertools.groupby(route, lambda step: isinstance(step, int)):
-        if is_index:
+    for are_indexes, steps in itertools.groupby(route, lambda step: isinstance(step, int)):
+        if are_indexes:
             for index in steps:
-                text = f"get({_from_json(text, 'array<string>')}, {index})"
+                text = f"get({from_json(text, 'array<string>')}, {index})"
         else:
-            names = ["`" + name.replace("`", "``") + "`" for name in steps]
-            schema = "".join(f"struct<{name}:" for name in names) + "string" + ">" * len(names)
-            text = ".".join([_from_json(text, schema), *names])
+            names = [name.replace("`", "``") for name in steps]
+            parsed = from_json(text, _nested(names))
+            text = f"CAST({parsed} AS {_nested(['next'] * len(names))})" + ".next" * len(names)
     return text
 
 
-def compact(source: str) -> Column:
-    """Rewrite the valid JSON in column ``source`` without white space and needless escapes.
-
-    Field order is kept. Spark's writer escapes characters beyond the basic plane as surrogate
-    pairs, so the rare text that holds one has those pairs turned back into characters.
-    """
-    rewritten = _from_json(f"concat('[[', CAST({source} AS STRING), ']]')", "array<string>")
-    pieces = r"regexp_extract_all(json, r'(?:\\uD...){2}|\\.|[^\\]+', 0)"
-    character = "CAST(parse_json(concat('\"', piece, '\"')) AS STRING)"
-    unescaped = rf"transform({pieces}, piece -> IF(startswith(piece, r'\uD'), {character}, piece))"
-    bracketed = rf"CAST(IF(contains(json, r'\uD'), array_join({unescaped}, ''), json) AS BINARY)"
-    bare = "CAST(substring(bytes, 2, length(bytes) - 2) AS STRING)"
-    return F.expr(f"get(transform(transform({rewritten}, json -> {bracketed}), bytes -> {bare}), 0)")
+def _nested(names: Sequence[str]) -> str:
+    return "".join(f"struct<`{name}`:" for name in names) + "string" + ">" * len(names)

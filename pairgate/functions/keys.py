@@ -1,24 +1,33 @@
 """Join keys: the texts at a list of paths, which differs from topic to topic."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairgate.functions.json_values import Json, literal
+from pairgate.functions.documents import Document
+from pairgate.functions.json_values import Json
+from pairgate.functions.sql_text import literal
 
 # Fields are joined without escaping, so ("a:b", "c") and ("a", "b:c") share a key.
 SEPARATOR = ":"
 
-# The message of a decoded record.
-VALUE = Json("value_tree", "CAST(record_value AS STRING)")
+# The message of a record.
+VALUE = Document("record_value")
 
 KeyPaths = Mapping[str, Sequence[str]]
 
 
-def key_of(document: Json, paths: Sequence[str]) -> str:
-    """SQL for the key that ``paths`` give in ``document``."""
-    return f"concat_ws('{SEPARATOR}', {_texts(document, paths)})"
+def key_of(fields: Iterable[Json]) -> str:
+    """SQL for the key that is made of these fields."""
+    return f"concat_ws('{SEPARATOR}', {_texts(fields)})"
+
+
+def key_fields(key_paths: KeyPaths) -> Column:
+    """The texts of a decoded record's key fields, as an array."""
+    return by_topic(
+        {topic: f"array({_texts(map(VALUE.at, paths))})" for topic, paths in key_paths.items()}
+    )
 
 
 def by_topic(expressions: Mapping[str, str]) -> Column:
@@ -27,16 +36,11 @@ def by_topic(expressions: Mapping[str, str]) -> Column:
     return F.expr(f"CASE topic {branches} END")
 
 
-def key_fields(key_paths: KeyPaths) -> Column:
-    """The texts of a decoded record's key fields, as an array."""
-    return by_topic({topic: f"array({_texts(VALUE, paths)})" for topic, paths in key_paths.items()})
-
-
 def other_topic(topic: str, topics: Sequence[str]) -> Column:
     """The one of two topics that column ``topic`` does not name."""
     one, two = topics
     return F.expr(f"IF({topic} = {literal(one)}, {literal(two)}, {literal(one)})")
 
 
-def _texts(document: Json, paths: Sequence[str]) -> str:
-    return ", ".join(document.at(path).text for path in paths)
+def _texts(fields: Iterable[Json]) -> str:
+    return ", ".join(field.text for field in fields)

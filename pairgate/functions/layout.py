@@ -5,7 +5,8 @@ scalar types below. ``from_json`` would coerce a number to a declared string and
 wrong, so both jobs are done on the parsed tree.
 """
 
-from pairgate.functions.json_values import Json, literal
+from pairgate.functions.json_values import Json
+from pairgate.functions.sql_text import literal
 
 STRING, LONG, BOOLEAN = "STRING", "BIGINT", "BOOLEAN"
 
@@ -44,7 +45,7 @@ def _field_violations(parent: Json, layout: dict[str, Layout]) -> str:
         else:
             fits, below = node.has_type(inner), "array()"
         problem = f"IF({node.exists}, IF({node.is_null}, 'json_null', 'wrong_kind'), 'missing')"
-        found.append(f"IF({fits}, {below}, {_violation('.'.join(node.steps), problem)})")
+        found.append(f"IF({fits}, {below}, {_violation(node.path, problem)})")
     return f"concat({', '.join(found)})"
 
 

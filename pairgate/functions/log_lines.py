@@ -7,6 +7,8 @@ An event line reads ``[time] [level] [thread] [logger] - [event] [key] [topic] [
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairgate.functions.sql_text import with_once
+
 # Event names and placeholders that dashboards match on.
 INCOMING, DUPLICATE, OVERRIDE, JOIN, DELAY = EVENTS = (
     "INCOMING",
@@ -36,8 +38,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     """The event lines of a batch or stream of log lines, as typed columns. Repeats are kept."""
     fields = F.split(F.regexp_replace("line_text", _EVENT_LINE, _FIELDS), r"\]", 8)
     return (
-        lines.where(F.col("line_text").rlike(_EVENT_LINE))
-        .select("log_file", "line_no", F.explode(F.array(fields)).alias("field"))
+        with_once(lines.where(F.col("line_text").rlike(_EVENT_LINE)), "field", fields)
         .selectExpr(
             "log_file",
             "line_no",

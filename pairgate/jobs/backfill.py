@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pairgate.operators import alarms
 from pairgate.operators.balance import spread
 from pairgate.operators.decode import HEADER, REJECTED_SCHEMA, accepted, rejected, subscribe, triage
-from pairgate.operators.pairing import first_pairs, pairs_of
+from pairgate.operators.pairing import decide, pairs_of
 from pairgate.operators.publish import route, with_carried_value, with_pair_values
 from pairgate.options import SyncOptions
 from pairgate.session import concurrently
@@ -27,11 +27,11 @@ def backfill(records: DataFrame, options: SyncOptions, sink: Sink, quarantine_pa
     headers = accepted(triaged).select(*HEADER)
 
     if options.enable_delay:
-        history = materialize(alarms.timeline(headers, options))
+        history = materialize(alarms.timeline(headers, options, stored=True))
         pairs = pairs_of(alarms.decisions_of(history))
         notices = with_carried_value(materialize(alarms.notices_of(history, options)), records)
     else:
-        pairs, notices = materialize(first_pairs(headers)), None
+        pairs, notices = pairs_of(decide(headers, stored=True)), None
 
     quarantine = AppendTable(spark, quarantine_path, REJECTED_SCHEMA)
     writes = [partial(quarantine.append, rejected(triaged), _BATCH_NO)]

@@ -35,6 +35,8 @@ def launch(deployments: DataFrame, records: DataFrame, folder: str) -> Launch:
         settings = {**row.asDict(), "quarantine": True}
         name = settings.pop("job_name")
         try:
+            if not name:
+                raise OptionError("job_name is required")
             options = SyncOptions.parse(settings)
         except OptionError as error:
             log.warning("refused deployment %s: %s", name, error)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairgate.functions.json_values import compact
+from pairgate.functions.json_text import compact
 from pairgate.operators.balance import spread
 from pairgate.operators.decode import HEADER, keyed, subscribe
 from pairgate.operators.pairing import key_states

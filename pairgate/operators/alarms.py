@@ -11,24 +11,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairgate.operators.balance import salted_join
+from pairgate.operators.balance import hot_keys, salted_join
 from pairgate.operators.decode import ARRIVAL, HEADER
 from pairgate.operators.ordered import least, scan
-from pairgate.operators.pairing import JOINED, decide, decided, pairs_of
+from pairgate.operators.pairing import JOINED, REPLACED, STORED, decide, decided, pairs_of
+from pairgate.operators.watermarks import with_high_water
 from pairgate.options import SyncOptions
 from pairgate.sources.storage import materialize
 
 _FIRED = "alarm IS NOT NULL AND record_id IS NOT NULL AND decision IS NULL"
 
 
-def timeline(records: DataFrame, options: SyncOptions) -> DataFrame:
+def timeline(records: DataFrame, options: SyncOptions, stored: bool = False) -> DataFrame:
     """All records with their decisions, and between them the alarms at the place they are due.
 
     A row is an alarm if its ``alarm`` is set, with the ``alarm_ms`` and the record it was
     ``set_by``. Its own arrival columns are those of the record it is due after, or null if the
-    input ends first. ``decisions_of`` and ``notices_of`` take the two kinds of row apart.
+    input ends first. Every record gets an alarm here; those that were never set fall after their
+    key's join. ``decisions_of`` and ``notices_of`` take the two kinds of row apart.
     """
-    return _timeline(records, [options.window_ms], options.watermark_lag_ms)
+    records = records.select(*HEADER)
+    records = records if stored else materialize(records)
+    merged = records.unionByName(materialize(_placed_alarms(records, options)), True)
+    return decide(merged, order=[*ARRIVAL, "alarm"], stored=True)
 
 
 def decisions_of(timeline: DataFrame) -> DataFrame:
@@ -40,7 +45,8 @@ def notices_of(timeline: DataFrame, options: SyncOptions) -> DataFrame:
     fired = timeline.where(_FIRED if options.enable_delay else "false")
     if options.delay_policy == "latest_only":
         fired = fired.where("previous.record_id = alarm.set_by.record_id")
-    return fired.selectExpr("sync_key", "alarm.alarm_ms", *ARRIVAL, "previous AS carried").distinct()
+    notices = fired.selectExpr("sync_key", "alarm.alarm_ms", *ARRIVAL, "previous AS carried")
+    return notices.distinct()
 
 
 def outcomes(records: DataFrame, options: SyncOptions) -> DataFrame:
@@ -94,56 +100,67 @@ def recoveries(records: DataFrame, options: SyncOptions) -> DataFrame:
 
 
 def compare_windows(records: DataFrame, windows_s: Sequence[int], lag_ms: int) -> DataFrame:
-    """For each window: the notices it raises, its false alarms and the waiting keys it misses."""
-    history = _timeline(records, [window * 1000 for window in windows_s], lag_ms)
-    notice = F.expr(f"IF({_FIRED}, struct(alarm.window_ms, alarm.alarm_ms, record_id), NULL)")
+    """For each window: the notices it raises, its false alarms and the waiting keys it misses.
+
+    Counting needs no alarm placed. A record that is overdue as it comes raises a notice of its own.
+    The key's other records of that event time share one, if the watermark passes before the join.
+    """
+    decisions = materialize(decide(with_high_water(records.select(*HEADER))))
+    joins = decisions.where(decided(JOINED)).selectExpr("sync_key", "high_ms AS joined_high_ms")
+    armed = decisions.where(decided(STORED, REPLACED)).select("sync_key", "event_ms", "high_ms")
+    reaches = [window * 1000 + lag_ms for window in windows_s]
+    overdue = (f"count_if(greatest(high_ms - event_ms, 0) >= {reach})" for reach in reaches)
+    per_time = armed.groupBy("sync_key", "event_ms").agg(
+        F.count("*").alias("records"), F.expr(f"array({', '.join(overdue)}) AS overdue")
+    )
+
+    last_high_ms = F.coalesce("joined_high_ms", decisions.agg(F.max("event_ms")).scalar())
+    notices = (
+        f"sum(overdue[{n}] + IF(overdue[{n}] < records AND passed_ms >= {reach}, 1, 0))"
+        for n, reach in enumerate(reaches)
+    )
     per_key = (
-        history.groupBy("sync_key", notice.alias("notice"))
-        .agg(F.count_if(decided(JOINED)).alias("joins"))
-        .groupBy("sync_key")
-        .agg(
-            F.sum("joins").alias("joins"),
-            *(
-                F.expr(f"count_if(notice.window_ms = {window * 1000}) AS notices_{place}")
-                for place, window in enumerate(windows_s)
-            ),
-        )
+        salted_join(per_time, joins, "sync_key", "left", hot_keys(armed, "sync_key"))
+        .withColumn("passed_ms", last_high_ms - F.col("event_ms"))
+        .groupBy("sync_key", F.expr("joined_high_ms IS NOT NULL AS joined"))
+        .agg(F.expr(f"array({', '.join(notices)}) AS notices"))
     )
     totals = (
         F.expr(
             f"""struct(
                 {window} AS window_s,
-                coalesce(sum(notices_{place}), 0) AS notices,
-                count_if(notices_{place} > 0) AS noticed_keys,
-                count_if(notices_{place} > 0 AND joins > 0) AS recovered_keys,
-                count_if(notices_{place} = 0 AND joins = 0) AS unnoticed_keys)"""
+                coalesce(sum(notices[{place}]), 0) AS notices,
+                count_if(notices[{place}] > 0) AS noticed_keys,
+                count_if(notices[{place}] > 0 AND joined) AS recovered_keys,
+                count_if(notices[{place}] = 0 AND NOT joined) AS unnoticed_keys)"""
         )
         for place, window in enumerate(windows_s)
     )
     return per_key.agg(F.array(*totals).alias("windows")).select(F.inline("windows"))
 
 
-def _timeline(records: DataFrame, windows_ms: Sequence[int], lag_ms: int) -> DataFrame:
-    """Every record gets alarms here. Those that were never set fall after their key's join."""
+def _placed_alarms(records: DataFrame, options: SyncOptions) -> DataFrame:
+    """Each record's alarm, with the arrival of the record after which it is due.
+
+    Going back through event time, an alarm is preceded by the watermarks that reach it, and the
+    first of those to arrive is wanted.
+    """
     arrival = f"struct({', '.join(ARRIVAL)})"
-    alarms = ", ".join(
-        f"struct({window}L AS window_ms, event_ms + {window} AS alarm_ms, {arrival} AS set_by)"
-        for window in windows_ms
-    )
-    rows = records.selectExpr(*HEADER, f"explode(array(NULL, {alarms})) AS alarm").selectExpr(
-        "*",
-        f"-coalesce(alarm.alarm_ms, event_ms - {lag_ms}) AS latest_first",
-        "alarm IS NOT NULL AS is_alarm",
-    )
+    watermarks = records.selectExpr(*ARRIVAL, f"{options.watermark_lag_ms} - event_ms AS back_ms")
+    alarms = records.selectExpr(*ARRIVAL, f"-(event_ms + {options.window_ms}) AS back_ms", "sync_key")
     reached = scan(
-        rows,
+        watermarks.unionByName(alarms, True).selectExpr("*", "sync_key IS NOT NULL AS is_alarm"),
         [],
-        ["latest_first", "is_alarm"],
+        ["back_ms", "is_alarm", "record_id"],
+        stored=True,
         reached_by=least(F.expr(f"IF(is_alarm, NULL, {arrival})")),
     )
-    place = f"""CASE WHEN NOT is_alarm THEN {arrival}
-                     WHEN reached_by IS NOT NULL THEN greatest(reached_by, {arrival}) END"""
-    placed = reached.withColumn("place", F.expr(place)).selectExpr(
-        "sync_key", "IF(is_alarm, NULL, topic) AS topic", "event_ms", "place.*", "alarm"
+    return (
+        reached.where("is_alarm")
+        .selectExpr(
+            "sync_key",
+            f"struct(-back_ms AS alarm_ms, {arrival} AS set_by) AS alarm",
+            f"IF(reached_by IS NULL, NULL, greatest(reached_by, {arrival})) AS due",
+        )
+        .select("sync_key", "alarm", "due.*")
     )
-    return decide(placed, order=[*ARRIVAL, "alarm"])

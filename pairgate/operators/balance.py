@@ -1,5 +1,6 @@
 """Keeping tasks evenly loaded: salted joins, checked broadcasts and enough splits to parse with."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
 
-ROWS_PER_SALT = 1_000
+# A key is hot from about 8,000 rows on, and gets a salt for every 4,000.
+ROWS_PER_SAMPLE = 500
+SAMPLES_PER_SALT = 8
 MAX_SALTS = 4_096
-MAX_HOT_KEYS = 1_000
+MAX_HOT_KEYS = 2_000
 
 
 def spread(records: DataFrame) -> DataFrame:
@@ -35,51 +38,56 @@ class Size(NamedTuple):
 
 def measure(df: DataFrame) -> Size:
     """Count the rows and bytes of a table without nested columns."""
-    widths = [
+    widths = " + ".join(
         f"16L + coalesce(octet_length(`{name}`), 0)" if kind in ("string", "binary") else "16L"
         for name, kind in df.dtypes
-    ]
-    return Size(*df.selectExpr("count(*)", f"coalesce(sum({' + '.join(widths)}), 0)").collect()[0])
+    )
+    return Size(*df.selectExpr("count(*)", f"coalesce(sum({widths}), 0)").collect()[0])
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a table for broadcast if it measures small enough; otherwise joins with it shuffle."""
-    return F.broadcast(df) if measure(df).fits_broadcast else df
+    return F.broadcast(df) if measure(df).fits_broadcast else df.hint("merge")
 
 
-def hot_keys(facts: DataFrame, on: str) -> DataFrame:
-    """The hashes of the most frequent keys, and over how many tasks to spread each.
+def hot_keys(facts: DataFrame, on: str) -> dict[int, int]:
+    """The hashes of the most frequent keys in a sample, and over how many tasks to spread each.
 
-    There are at most ``MAX_HOT_KEYS`` rows of two numbers. A key that is not listed has under
-    ``1 / MAX_HOT_KEYS`` of the rows, or very few, and is joined without salt.
+    A key that is not listed has few rows, or under ``1 / MAX_HOT_KEYS`` of them all, and is joined
+    without salt.
     """
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    return (
-        facts.groupBy(F.xxhash64(on).alias("_hot"))
+    frequent = (
+        facts.sample(1 / ROWS_PER_SAMPLE, seed=0)
+        .groupBy(F.xxhash64(on))
         .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_hot")
+        .where(F.col("count") >= 2 * SAMPLES_PER_SALT)
+        .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .select("_hot", salts.alias("_salts"))
     )
+    return {key: min(count // SAMPLES_PER_SALT, MAX_SALTS) for key, count in frequent.collect()}
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: str, how: str = "inner", hot: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    how: str = "inner",
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key, however many facts share one key.
 
     The facts of a hot key are dealt over several salts and its lookup rows are repeated once per
-    salt; all other rows are shuffled once, as in a plain join. ``how`` is an inner or a left join of
-    any kind. ``facts`` is read twice unless its ``hot_keys`` are passed in.
+    salt; all other rows are shuffled once, as in a plain join. ``how`` is an inner or a left join
+    of any kind, and ``on`` has the same type on both sides. ``facts`` is read twice unless its
+    ``hot_keys`` are passed in.
     """
-    hot = F.broadcast(hot_keys(facts, on) if hot is None else hot)
-    is_hot = F.xxhash64(on) == F.col("_hot")
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = facts.join(hot, is_hot, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt")
-    )
-    repeated = lookup.join(hot, is_hot, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
+    hot = hot_keys(facts, on) if hot is None else hot
+    if not hot:
+        return facts.join(lookup.hint("merge"), on, how)
+
+    hashes, counts = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
+    of_key = f"map_from_arrays(array({hashes}), array({counts}))[xxhash64(`{on}`)]"
+    salts = F.expr(f"IF(xxhash64(`{on}`) IN ({hashes}), {of_key}, 1)")
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated.hint("merge"), [on, "_salt"], how).drop("_salt")

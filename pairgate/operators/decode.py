@@ -1,12 +1,14 @@
 """From raw records to keyed ones: parse the bytes, set faulty records apart, build the key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairgate.functions.json_values import with_tree
-from pairgate.functions.keys import SEPARATOR, KeyPaths, key_fields
+from pairgate.functions.json_text import is_json
+from pairgate.functions.json_values import Json
+from pairgate.functions.keys import SEPARATOR, VALUE, KeyPaths, key_fields
+from pairgate.functions.sql_text import literal
 from pairgate.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA
 
 REJECTED_SCHEMA = f"{RECORD_SCHEMA}, reason STRING"
@@ -16,29 +18,36 @@ ARRIVAL = ("received_us", "record_id")
 # What the join needs to know of a record. Payloads stay behind and are fetched by record_id.
 HEADER = ("sync_key", "topic", "event_ms", *ARRIVAL)
 
+# For each topic, the parts of its messages that a query goes on to read.
+Parts = Mapping[str, Sequence[Json]]
+
 
 def subscribe(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     return records.where(F.col("topic").isin(*topics))
 
 
-def decode(records: DataFrame) -> DataFrame:
-    """Parse each record, in a batch or a stream.
+def decode(
+    records: DataFrame, parts: Sequence[Json] = (), topic_parts: Parts | None = None
+) -> DataFrame:
+    """Check each record, in a batch or a stream, and parse the given parts of its ``VALUE``.
 
-    Adds ``value_tree``, ``event_ms``, ``received_us`` and ``reason``, which is null for a readable
-    record and otherwise malformed_key or malformed_value. Null bytes are readable.
+    Adds ``event_ms``, ``received_us`` and ``reason``, which is null for a readable record and
+    otherwise malformed_key or malformed_value. Null bytes are readable.
     """
-    parsed = with_tree(with_tree(records, "record_key", "key_tree"), "record_value", "value_tree")
-    return parsed.selectExpr(
-        "* EXCEPT (key_tree)",
+    when = {f"topic = {literal(topic)}": own for topic, own in (topic_parts or {}).items()}
+    return VALUE.parse(records, parts, when).selectExpr(
+        "*",
         "unix_millis(event_ts) AS event_ms",
         "unix_micros(received_at) AS received_us",
-        """CASE WHEN record_key IS NOT NULL AND key_tree IS NULL THEN 'malformed_key'
-                WHEN record_value IS NOT NULL AND value_tree IS NULL THEN 'malformed_value'
-           END AS reason""",
+        f"""CASE WHEN record_key IS NOT NULL AND NOT {is_json("record_key")} THEN 'malformed_key'
+                 WHEN {VALUE.is_malformed} THEN 'malformed_value'
+            END AS reason""",
     )
 
 
-def screen(records: DataFrame, key_paths: KeyPaths, quarantine: bool = True) -> DataFrame:
+def screen(
+    records: DataFrame, key_paths: KeyPaths, parts: Parts | None = None, quarantine: bool = True
+) -> DataFrame:
     """Decode the records offered to a job, and add their ``key_fields`` and ``sync_key``.
 
     Readable records of other topics get the reason unexpected_topic. Without ``quarantine``, any
@@ -54,19 +63,26 @@ def screen(records: DataFrame, key_paths: KeyPaths, quarantine: bool = True) ->
             F.lit(" or ".join(topics)),
         )
         reason = F.when(reason.isNotNull(), F.raise_error(complaint).cast("string"))
-    screened = decode(records).withColumns({"reason": reason, "key_fields": key_fields(key_paths)})
-    return screened.withColumn("sync_key", F.concat_ws(SEPARATOR, "key_fields"))
+    needed = {
+        topic: [*map(VALUE.at, paths), *(parts or {}).get(topic, ())]
+        for topic, paths in key_paths.items()
+    }
+    return (
+        decode(records, topic_parts=needed)
+        .withColumns({"reason": reason, "key_fields": key_fields(key_paths)})
+        .withColumn("sync_key", F.concat_ws(SEPARATOR, "key_fields"))
+    )
 
 
-def keyed(records: DataFrame, key_paths: KeyPaths) -> DataFrame:
+def keyed(records: DataFrame, key_paths: KeyPaths, parts: Parts | None = None) -> DataFrame:
     """The readable records of the topics in ``key_paths``, each with its ``sync_key``."""
-    return screen(subscribe(records, list(key_paths)), key_paths).where("reason IS NULL")
+    return screen(subscribe(records, list(key_paths)), key_paths, parts).where("reason IS NULL")
 
 
 def triage(records: DataFrame, key_paths: KeyPaths, quarantine: bool) -> DataFrame:
     """One pass for a whole job: the header of every record, and the bytes of the rejected ones."""
     raw = F.when(F.col("reason").isNotNull(), F.struct(*RECORD_COLUMNS, "reason"))
-    screened = screen(records, key_paths, quarantine)
+    screened = screen(records, key_paths, quarantine=quarantine)
     return screened.select(*HEADER, "partition_no", raw.alias("rejected"))
 
 

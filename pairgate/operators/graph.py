@@ -6,6 +6,7 @@ ends in a checkpoint.
 """
 
 from collections.abc import Callable
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,6 @@ class DependencyGraph:
 
     def __init__(self, edges: DataFrame) -> None:
         self.edges = materialize(edges.select("dependent", "dependency").distinct())
-        self._popular: DataFrame | None = None
 
     def nearest(self, targets: DataFrame) -> DataFrame:
         """For each other node that reaches a target: the fewest ``hops``, and the least such one."""
@@ -45,7 +45,7 @@ class DependencyGraph:
         dependent, so those that are reached together tend to share a row.
         """
         direct = (
-            salted_join(self._upward, targets, "node", "left_semi", self._popular_nodes())
+            salted_join(self._upward, targets, "node", "left_semi", self._popular_nodes)
             .groupBy("node")
             .agg(F.count("*").alias("direct_dependents"), F.min("dependent").alias("near"))
         )
@@ -104,17 +104,16 @@ class DependencyGraph:
     def _upward(self) -> DataFrame:
         return self.edges.withColumnRenamed("dependency", "node")
 
-    def _popular_nodes(self) -> DataFrame:
-        if self._popular is None:
-            self._popular = materialize(hot_keys(self.edges, "dependency"))
-        return self._popular
+    @cached_property
+    def _popular_nodes(self) -> dict[int, int]:
+        return hot_keys(self.edges, "dependency")
 
     def _pass_up(self, values: DataFrame, size: Size) -> DataFrame:
         """Hand each node's row to its direct dependents. Few rows go to the edges, unshuffled."""
         if size.fits_broadcast:
             handed = self._upward.join(F.broadcast(values), "node")
         else:
-            handed = salted_join(self._upward, values, "node", hot=self._popular_nodes())
+            handed = salted_join(self._upward, values, "node", hot=self._popular_nodes)
         return handed.drop("node").withColumnRenamed("dependent", "node")
 
     def _settle(

@@ -7,12 +7,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairgate.functions.json_values import Json, literal
-from pairgate.functions.keys import VALUE, KeyPaths, by_topic
+from pairgate.functions.json_values import steps_of
+from pairgate.functions.keys import SEPARATOR, VALUE, KeyPaths, by_topic
+from pairgate.functions.sql_text import let, literal
+from pairgate.operators.balance import salted_join
 from pairgate.operators.decode import HEADER
 from pairgate.operators.pairing import JOINED, decide, decided, key_states
 from pairgate.sources.storage import materialize
 
+_WHITE_SPACE = " \t\r\n"
+
 
 def field_quality(records: DataFrame, key_paths: KeyPaths) -> DataFrame:
     """Per topic, key field and finding: its records, its keys, and how many of those never join."""
@@ -44,8 +48,13 @@ def field_quality(records: DataFrame, key_paths: KeyPaths) -> DataFrame:
 
 
 def collisions(records: DataFrame) -> DataFrame:
-    """Keys that are made of several different field lists, and whether their pair mixes two."""
-    decisions = decide(records.select(*HEADER, "key_fields"))
+    """Keys that are made of several different field lists, and whether their pair mixes two.
+
+    The topics must have equally many key fields. Only a separator inside a field can then make two
+    lists meet, and it does so in every record of the key.
+    """
+    ambiguous = records.where(F.array_join("key_fields", "").contains(SEPARATOR))
+    decisions = decide(ambiguous.select(*HEADER, "key_fields"))
     mixed = F.when(decided(JOINED), F.expr("key_fields != previous.key_fields"))
     return (
         decisions.groupBy("sync_key", "key_fields")
@@ -63,17 +72,19 @@ def collisions(records: DataFrame) -> DataFrame:
 def near_misses(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Waiting keys of opposite topics that only white space, Unicode form or case keeps apart.
 
-    The pairs come from an equi-join of distinct keys on their folded text.
+    The pairs come from a salted equi-join of distinct keys on their folded text.
     """
     waiting = key_states(records).where("NOT join_done").select("sync_key", "stored.topic")
     folded = materialize(
-        waiting.withColumn("bare", F.translate("sync_key", " \t\r\n", ""))
+        waiting.withColumn("bare", F.translate("sync_key", _WHITE_SPACE, ""))
         .withColumn("forms", _unicode_forms("bare"))
-        .select("sync_key", "topic", "bare", "forms.*")
+        .selectExpr("topic", "forms.lowered", "struct(sync_key, bare, forms.composed) AS spelling")
+    )
+    one, two = (
+        folded.where(F.col("topic") == topic).selectExpr("lowered", f"spelling AS {side}")
+        for topic, side in zip(topics, ("one", "two"))
     )
-    one = folded.where(F.col("topic") == topics[0]).alias("one")
-    two = folded.where(F.col("topic") == topics[1]).alias("two")
-    return one.join(two, "lowered").selectExpr(
+    return salted_join(one, two, "lowered").selectExpr(
         "one.sync_key AS key_one",
         "two.sync_key AS key_two",
         """CASE WHEN one.bare = two.bare THEN 'white_space'
@@ -84,19 +95,20 @@ def near_misses(records: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 
 def _finding(path: str) -> str:
-    field: Json = VALUE.at(path)
-    return rf"""named_struct('field_name', {literal(field.steps[-1])}, 'finding',
-        get(transform(array({field.string}), text -> CASE
-            WHEN text IS NULL THEN CASE
-                WHEN NOT {field.exists} THEN 'missing'
-                WHEN {field.is_null} THEN 'json_null'
-                WHEN {field.is_object} OR {field.size} >= 0 THEN 'container'
-                ELSE 'not_string' END
-            WHEN text = '' THEN 'empty'
-            WHEN text != btrim(text, ' \t\r\n') THEN 'padded'
-            WHEN contains(text, ':') THEN 'has_colon'
-            WHEN length(text) < octet_length(text) THEN 'non_ascii'
-            ELSE 'ok' END), 0))"""
+    field = VALUE.at(path)
+    finding = f"""CASE
+        WHEN text IS NULL THEN CASE
+            WHEN NOT {field.exists} THEN 'missing'
+            WHEN {field.is_null} THEN 'json_null'
+            WHEN {field.is_object} OR {field.size} >= 0 THEN 'container'
+            ELSE 'not_string' END
+        WHEN text = '' THEN 'empty'
+        WHEN text != btrim(text, {literal(_WHITE_SPACE)}) THEN 'padded'
+        WHEN contains(text, ':') THEN 'has_colon'
+        WHEN length(text) < octet_length(text) THEN 'non_ascii'
+        ELSE 'ok' END"""
+    name = literal(steps_of(path)[-1])
+    return f"struct({name} AS field_name, {let('text', field.string, finding)} AS finding)"
 
 
 def _unicode_forms(text: str) -> Column:

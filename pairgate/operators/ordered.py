@@ -1,24 +1,27 @@
 """Running values over ordered groups of any size.
 
 ``Window.partitionBy(key)`` sorts a whole key in one task, and a window without keys a whole table.
-``scan`` gives the same results without either. A sample of the rows supplies cut points, so a group
-is cut into slices in proportion to its size, and most groups not at all. The window runs within
-each slice, and a second window over one summary row per slice supplies what came before it.
+``scan`` gives the same results without either. A sample of the rows shows which groups are large
+and where to cut them into slices. The window runs within each slice, and a second window over one
+summary row per slice supplies what came before it.
 """
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pairgate.sources.storage import materialize
 
-ROWS_PER_SLICE = 500_000
-SLICES_PER_CORE = 4
-MAX_SLICES = 50_000
+# Groups of more than about 65,000 rows are cut into slices of about 16,000. Beyond 400 million rows
+# the sample is thinned, and both sizes grow in proportion. Results depend on none of these numbers.
+ROWS_PER_SAMPLE = 4_096
+SAMPLES_PER_LARGE_GROUP = 16
+SAMPLES_PER_SLICE = 4
+MAX_SAMPLES = 100_000
 
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -33,7 +36,7 @@ class Running:
     value: Column | str
     in_window: Callable[[Column | str], Column]
     of_slice: Callable[[Column], Column]
-    combine: Callable[[str, str], Column]
+    combine: Callable[[Column | str, Column | str], Column]
 
 
 def latest(value: Column) -> Running:
@@ -64,46 +67,47 @@ def total(value: Column | str) -> Running:
     )
 
 
-def scan(df: DataFrame, by: Sequence[str], order: Sequence[str], **running: Running) -> DataFrame:
+def scan(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    stored: bool = False,
+    **running: Running,
+) -> DataFrame:
     """Add, for each keyword, a value accumulated over the *earlier* rows of the row's group.
 
-    Rows are taken by ``order`` ascending, ties in any order; with no ``by`` columns the whole table
-    is one group. Groups with a null in ``by`` are never cut. ``df`` is computed once, here, so
-    select only the columns that are needed first.
+    Args:
+        df: The rows. They are read three times, so they are materialized first.
+        by: The columns that make a group, none of them null. Without any, the table is one group.
+        order: Ascending sort columns. Rows that tie stay in one slice, so end with a unique one.
+        stored: ``df`` only reads materialized rows and need not be materialized again.
     """
-    order = [*order, "_tie"]
-    rows = materialize(
-        df.withColumns(
-            {"_group": F.xxhash64(F.lit(0), *by), "_tie": F.monotonically_increasing_id()}
+    rows = df if stored else materialize(df)
+    position = F.struct(F.xxhash64(F.lit(0), *by).alias("_group"), *order)
+    cuts = _cut_points(rows, position)
+    if not cuts:
+        within = rows.withColumns(_accumulated(running, by, order))
+        return within.withColumns(
+            {name: how.combine(F.lit(None), name) for name, how in running.items()}
         )
-    )
-    position = F.struct("_group", *order)
-    is_cut, slice_no = _slicing(rows, position)
-    for name in by:
-        is_cut &= F.col(name).isNotNull()
-    group = ["_group", *by]
-    sliced = rows.withColumn("_slice", F.when(is_cut, slice_no).otherwise(0))
-
-    earlier_slices = _preceding(group, ["_slice"])
+
+    sliced = _sliced(rows.withColumn("_position", position), cuts)
+    earlier_slices = _preceding(by, ["_slice"])
     carried = (
-        sliced.where(is_cut)
-        .groupBy(*group, "_slice")
-        .agg(*(how.of_slice(position).alias(name) for name, how in running.items()))
+        sliced.where("_is_cut")
+        .groupBy("_slice", *by)
+        .agg(*(how.of_slice(F.struct(*order)).alias(name) for name, how in running.items()))
         .select(
-            *group,
             "_slice",
+            *by,
             *(
                 how.in_window(name).over(earlier_slices).alias(f"_carried_{name}")
                 for name, how in running.items()
             ),
         )
     )
-
-    earlier_rows = _preceding([*group, "_slice"], order)
-    within = sliced.withColumns(
-        {name: how.in_window(how.value).over(earlier_rows) for name, how in running.items()}
-    )
-    return within.join(carried, [*group, "_slice"], "left").select(
+    within = sliced.withColumns(_accumulated(running, ["_slice", *by], order))
+    return within.join(carried, ["_slice", *by], "left").select(
         *df.columns,
         *(how.combine(f"_carried_{name}", name).alias(name) for name, how in running.items()),
     )
@@ -113,11 +117,11 @@ def as_of(
     probes: DataFrame, facts: DataFrame, by: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Give each probe the column ``name`` of its group's last fact at or before it."""
-    merged = facts.select(*by, *order, name, F.lit(False).alias("_is_probe")).unionByName(
-        probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
+    merged = facts.select(*by, *order, name).unionByName(
+        probes.withColumn("_probe", F.monotonically_increasing_id()), allowMissingColumns=True
     )
-    scanned = scan(merged, by, [*order, "_is_probe"], _found=latest(F.col(name)))
-    return scanned.where("_is_probe").select(*probes.columns, F.col("_found").alias(name))
+    scanned = scan(merged, by, [*order, "_probe"], _found=latest(F.col(name)))
+    return scanned.where("_probe IS NOT NULL").select(*probes.columns, F.col("_found").alias(name))
 
 
 def numbered(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -126,31 +130,48 @@ def numbered(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return scanned.select(*df.columns, (F.col("_earlier") + 1).alias(name))
 
 
-def _preceding(group: Sequence[str], order: Sequence[str]):
+def _preceding(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slicing(rows: DataFrame, position: Column) -> tuple[Column, Column]:
-    """Whether a row's group holds a cut point, and how many cut points lie at or before the row.
+def _accumulated(
+    running: Mapping[str, Running], group: Sequence[str], order: Sequence[str]
+) -> dict[str, Column]:
+    earlier_rows = _preceding(group, order)
+    return {name: how.in_window(how.value).over(earlier_rows) for name, how in running.items()}
 
-    About ``MAX_SLICES`` positions at most are collected. Results do not depend on which they are.
-    """
-    count = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    slices = min(max(SLICES_PER_CORE * cores, count // ROWS_PER_SLICE), MAX_SLICES)
-    sample = rows.sample(slices / max(count, slices), seed=0).select(position.alias("position"))
-    cuts = [row[0] for row in sample.select(F.to_json("position", _EXACT_TIMES)).collect()]
-    if not cuts:
-        return F.lit(False), F.lit(0)
 
-    groups = ", ".join(sorted({f"{json.loads(cut)['_group']}L" for cut in cuts}))
-    positions = ArrayType(sample.schema["position"].dataType)
-    points = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), positions, _EXACT_TIMES))
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+def _cut_points(rows: DataFrame, position: Column) -> dict[int, list[str]]:
+    """For the hash of each large group, the positions at which to cut it, as JSON and in order."""
+    sample = (
+        rows.sample(1 / ROWS_PER_SAMPLE, seed=0)
+        .select(position.alias("position"))
+        .orderBy(F.xxhash64("position"))
+        .limit(MAX_SAMPLES)
+        .orderBy("position")
+        .select("position._group", F.to_json("position", _EXACT_TIMES))
+        .collect()
+    )
+    groups = ((group, [row[1] for row in own]) for group, own in groupby(sample, lambda row: row[0]))
+    return {
+        group: positions[SAMPLES_PER_SLICE - 1 :: SAMPLES_PER_SLICE]
+        for group, positions in groups
+        if len(positions) >= SAMPLES_PER_LARGE_GROUP
+    }
 
-    def binary_search(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(points, further) <= position, further).otherwise(passed)
 
-    slice_no = F.aggregate(F.expr(f"array({strides})"), F.lit(0), binary_search)
-    return F.expr(f"_group IN ({groups})"), slice_no
+def _sliced(rows: DataFrame, cuts: Mapping[int, Sequence[str]]) -> DataFrame:
+    """Add ``_slice``: in a large group the number of cut points passed, else the group's hash.
+
+    Each projection is one step of a binary search, which thus stays in generated code.
+    """
+    points = [point for own in cuts.values() for point in own]
+    hashes = ", ".join(f"{group}L" for group in cuts)
+    positions = ArrayType(rows.schema["_position"].dataType)
+    rows = rows.selectExpr("*", f"_position._group IN ({hashes}) AS _is_cut", "0 AS _slice")
+    for stride in (1 << bit for bit in reversed(range(len(points).bit_length()))):
+        listed = F.lit(f"[{','.join(points[stride - 1 :: 2 * stride])}]")
+        pivot = F.get(F.from_json(listed, positions, _EXACT_TIMES), F.col("_slice"))
+        passed = F.when(F.col("_is_cut") & (pivot <= F.col("_position")), 1).otherwise(0)
+        rows = rows.withColumn("_slice", F.col("_slice") * 2 + passed)
+    return rows.withColumn("_slice", F.expr("IF(_is_cut, _slice, _position._group)"))

@@ -27,18 +27,21 @@ def decide(
     side: str = "topic",
     order: Sequence[str] = ARRIVAL,
     closes_key: str = "false",
+    stored: bool = False,
 ) -> DataFrame:
     """Add to each record its ``decision`` and the key's ``previous`` record, as a struct.
 
-    ``side`` must take two values at most. A row whose side is null is no record but an observer: it
-    changes nothing, and is told in ``previous`` which record waits, or ``dropped`` if none does any
-    more. A row for which the SQL condition ``closes_key`` holds stands for a join in the past.
+    ``side`` must take two values at most. A row whose side is null is no record but an observer:
+    it changes nothing, and is told in ``previous`` which record waits, or ``dropped`` if none does
+    any more. A row for which the SQL condition ``closes_key`` holds stands for a join in the past.
+    ``order`` and ``stored`` are those of ``scan``.
     """
     record = F.when(F.col(side).isNotNull(), as_struct(records, key))
     scanned = scan(
         records,
         [key],
         order,
+        stored,
         previous=latest(record),
         _least_side=least(side),
         _greatest_side=greatest(side),
@@ -56,7 +59,8 @@ def decide(
 
 def as_struct(records: DataFrame, key: str = "sync_key") -> Column:
     """A row's own record, in the shape of ``previous``."""
-    return F.struct(*(name for name in records.columns if name not in (key, "previous", "decision")))
+    added = (key, "previous", "decision")
+    return F.struct(*(name for name in records.columns if name not in added))
 
 
 def pairs_of(decisions: DataFrame, key: str = "sync_key") -> DataFrame:
@@ -93,6 +97,12 @@ def key_states(records: DataFrame, *extra: Column) -> DataFrame:
     return states.withColumn("stored", F.expr("IF(join_done, NULL, stored)"))
 
 
+def joining_arrival(topics: Sequence[str]) -> Column:
+    """An aggregate: the arrival of the record that joins a key, or null if it has only one side."""
+    one, two = (F.min(F.when(F.col("topic") == topic, F.struct(*ARRIVAL))) for topic in topics)
+    return F.when(one.isNotNull() & two.isNotNull(), F.greatest(one, two))
+
+
 def pairs_by_offset(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Join a broker dump, taking it in the order of topic, partition and offset.
 

@@ -21,7 +21,7 @@ def distribution(df: DataFrame, by: Sequence[str], value: str, percents: Sequenc
     """
     histogram = materialize(df.groupBy(F.struct(*by).alias("of"), F.col(value).alias("value")).count())
     sizes = histogram.groupBy("of").agg(F.sum("count").alias("size"))
-    ranked = scan(histogram, ["of"], ["value"], below=total("count"))
+    ranked = scan(histogram, ["of"], ["value"], stored=True, below=total("count"))
     return (
         salted_join(ranked, sizes, "of", hot=hot_keys(histogram, "of"))
         .groupBy("of", "size")

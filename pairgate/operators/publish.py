@@ -7,38 +7,48 @@ published are rewritten as compact JSON.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairgate.functions.json_values import compact
+from pairgate.functions.json_text import compact
 from pairgate.functions.keys import other_topic
 from pairgate.functions.messages import delay_message, joined_message
 from pairgate.operators.balance import salted_join
 from pairgate.options import SyncOptions
 
 
-def with_pair_values(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``first_value`` and ``second_value``; null for a tombstone or a record not given."""
+def with_pair_values(
+    pairs: DataFrame, records: DataFrame, held: DataFrame | None = None
+) -> DataFrame:
+    """Add ``first_value`` and ``second_value``; null for a tombstone or a pair without ``second``.
+
+    A first record that is not among ``records`` takes its key's ``value`` from ``held``.
+    """
     wanted = pairs.selectExpr(
-        "sync_key", "posexplode(array(first.record_id, second.record_id)) AS (place, record_id)"
+        "*", "posexplode(array(first.record_id, second.record_id)) AS (place, record_id)"
     )
-    values = (
-        wanted.join(records.select("record_id", "record_value").hint("merge"), "record_id")
-        .select("sync_key", "place", compact("record_value").alias("value"))
-        .repartition("sync_key")
+    values = _with_values(wanted.where("place = 0 OR second IS NOT NULL"), records)
+    first_value = "max(value) FILTER (WHERE place = 0)"
+    if held is not None:
+        values = values.unionByName(held.select("sync_key", "value"), allowMissingColumns=True)
+        held_value = "max(value) FILTER (WHERE place IS NULL)"
+        first_value = f"IF(bool_or(place = 0 AND is_found), {first_value}, {held_value})"
+    # A key has three rows at most, so combining them before the shuffle would only cost a sort.
+    return (
+        values.repartition("sync_key")
         .groupBy("sync_key")
         .agg(
-            F.expr("max(value) FILTER (WHERE place = 0) AS first_value"),
+            F.any_value("first", True).alias("first"),
+            F.any_value("second", True).alias("second"),
+            F.expr(f"{first_value} AS first_value"),
             F.expr("max(value) FILTER (WHERE place = 1) AS second_value"),
         )
     )
-    return pairs.join(values.hint("merge"), "sync_key", "left")
 
 
 def with_carried_value(notices: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``carried_value``. One record may be carried by any number of notices."""
+    """Add ``carried_value`` to materialized notices, any number of which may carry one record."""
     notices = notices.withColumn("carried_id", F.col("carried.record_id"))
-    values = (
-        records.selectExpr("record_id AS carried_id", "record_value")
-        .join(notices.select("carried_id").distinct(), "carried_id", "left_semi")
-        .select("carried_id", compact("record_value").alias("carried_value"))
+    carried = notices.select(F.col("carried_id").alias("record_id")).distinct()
+    values = _with_values(carried, records).selectExpr(
+        "record_id AS carried_id", "value AS carried_value"
     )
     return salted_join(notices, values, "carried_id").drop("carried_id")
 
@@ -58,7 +68,9 @@ def delay_messages(notices: DataFrame, options: SyncOptions) -> DataFrame:
     return _as_records(rows, options.delay_target, message)
 
 
-def route(pairs: DataFrame, notices: DataFrame | None, options: SyncOptions) -> dict[str, DataFrame]:
+def route(
+    pairs: DataFrame, notices: DataFrame | None, options: SyncOptions
+) -> dict[str, DataFrame]:
     """The messages for each target topic. The two targets may be one and the same."""
     joined = joined_messages(pairs, options)
     if notices is None:
@@ -69,6 +81,26 @@ def route(pairs: DataFrame, notices: DataFrame | None, options: SyncOptions) ->
     return {options.joined_target: joined, options.delay_target: delayed}
 
 
+def _with_values(wanted: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the compact ``value`` of each ``record_id``, and whether that record ``is_found``.
+
+    Only the ids are held in the join's hash table; the payloads stream past it unsorted. Rows
+    without an id are dealt over the tasks by their content instead of all going to one.
+    """
+    payloads = records.selectExpr("record_id AS _place", "record_id AS _found", "record_value")
+    placed = wanted.withColumn("_place", F.coalesce("record_id", F.xxhash64(*wanted.columns)))
+    matches = (placed["_place"] == payloads["_place"]) & F.expr("record_id IS NOT NULL")
+    return (
+        placed.hint("shuffle_hash")
+        .join(payloads, matches, "left")
+        .select(
+            *wanted.columns,
+            F.expr("_found IS NOT NULL AS is_found"),
+            compact("record_value").alias("value"),
+        )
+    )
+
+
 def _as_records(rows: DataFrame, topic: str, message: Column) -> DataFrame:
     """The layout of an input record, plus the key and the header of the record that had waited."""
     return rows.withColumns({"target": F.lit(topic), "message": message}).selectExpr(

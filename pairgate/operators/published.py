@@ -3,56 +3,67 @@
 The topics are written at least once, so rows repeat and messages come again under new offsets.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairgate.functions.json_values import columns, literal, with_tree
+from pairgate.functions.json_values import Json
 from pairgate.functions.keys import VALUE, key_of
 from pairgate.functions.log_lines import DELAY, NONE
 from pairgate.functions.messages import MISSING_INFORMATION
+from pairgate.functions.sql_text import columns, literal, with_once
 from pairgate.operators.decode import subscribe
 from pairgate.options import SyncOptions
 
 MESSAGE_ID = ("topic", "partition_no", "record_offset")
 PUBLISH_ORDER = ("published_at", *MESSAGE_ID)
 
+KEY, ERROR = VALUE.field("key"), VALUE.field("error")
+
 
-def parsed_messages(published: DataFrame, *topics: str) -> DataFrame:
+def parsed_messages(
+    published: DataFrame, topics: Sequence[str], parts: Sequence[Json] = ()
+) -> DataFrame:
     """Parse the rows of these topics. ``sync_key`` is null unless they have a string ``key``."""
-    return with_tree(subscribe(published, topics), "record_value", "value_tree").select(
-        "*", *columns(sync_key=VALUE.field("key").string, published_ms="unix_millis(published_at)")
+    return VALUE.parse(subscribe(published, topics), [KEY, *parts]).select(
+        "*", *columns(sync_key=KEY.string, published_ms="unix_millis(published_at)")
     )
 
 
-def keyed_messages(published: DataFrame, *topics: str) -> DataFrame:
-    return parsed_messages(published, *topics).where("sync_key IS NOT NULL")
+def keyed_messages(
+    published: DataFrame, topics: Sequence[str], parts: Sequence[Json] = ()
+) -> DataFrame:
+    return parsed_messages(published, topics, parts).where("sync_key IS NOT NULL")
 
 
 def faulty_messages(published: DataFrame, options: SyncOptions) -> DataFrame:
     """The messages that break the published format, each with its first ``problem``."""
-    one, two = options.topics
+    one, two = sides = [VALUE.field(topic) for topic in options.topics]
     mismatch = " OR ".join(
-        f"{has_side} AND {key_of(VALUE.field(topic), paths)} != sync_key"
-        for has_side, (topic, paths) in zip(("has_one", "has_two"), options.key_paths.items())
+        f"{side.exists} AND {key_of(map(side.at, paths))} != sync_key"
+        for side, paths in zip(sides, options.key_paths.values())
     )
-    messages = parsed_messages(published, options.joined_target, options.delay_target).select(
+    messages = parsed_messages(published, options.targets, [ERROR, *sides]).select(
         "*",
         *columns(
+            is_object=rf"NOT {VALUE.is_malformed} AND {VALUE.root.source} RLIKE r'^\s*\{{'",
             is_notice=f"topic = {literal(options.delay_target)}",
-            has_one=VALUE.field(one).exists,
-            has_two=VALUE.field(two).exists,
+            has_one=one.exists,
+            has_two=two.exists,
         ),
     )
-    error = f"concat({literal(MISSING_INFORMATION)}, IF(has_one, {literal(two)}, {literal(one)}))"
+    absent = f"IF(has_one, {literal(options.topic_two)}, {literal(options.topic_one)})"
+    error = f"concat({literal(MISSING_INFORMATION)}, {absent})"
     problem = f"""CASE
-        WHEN NOT {VALUE.is_object} THEN 'unreadable'
-        WHEN sync_key IS NULL THEN 'no_key'
+        WHEN sync_key IS NULL THEN IF(is_object, 'no_key', 'unreadable')
         WHEN IF(is_notice, has_one = has_two, NOT (has_one AND has_two)) THEN 'wrong_sides'
-        WHEN is_notice AND NOT {VALUE.field("error").string} <=> {error} THEN 'wrong_error'
+        WHEN is_notice AND NOT {ERROR.string} <=> {error} THEN 'wrong_error'
         WHEN {mismatch} THEN 'key_mismatch' END"""
     return (
-        messages.selectExpr(*MESSAGE_ID, f"explode(array({problem})) AS problem", "sync_key")
+        with_once(messages, "problem", F.expr(problem))
         .where("problem IS NOT NULL")
+        .select(*MESSAGE_ID, "problem", "sync_key")
         .distinct()
     )
 
@@ -60,7 +71,7 @@ def faulty_messages(published: DataFrame, options: SyncOptions) -> DataFrame:
 def reconcile(published: DataFrame, saved_state: DataFrame, options: SyncOptions) -> DataFrame:
     """The keys on which the saved state and the joined topic disagree, or the topic with itself."""
     sent = (
-        keyed_messages(published, options.joined_target)
+        keyed_messages(published, [options.joined_target])
         .selectExpr(*MESSAGE_ID, "sync_key", "sha2(record_value, 256) AS digest")
         .distinct()
         .groupBy("sync_key")
@@ -95,7 +106,7 @@ def lost_notices(events: DataFrame, published: DataFrame, options: SyncOptions)
     )
     is_notice = F.col("topic") == options.delay_target
     sent = (
-        keyed_messages(published, options.joined_target, options.delay_target)
+        keyed_messages(published, options.targets)
         .select(*MESSAGE_ID, "sync_key", "published_ms")
         .distinct()
         .groupBy("sync_key")

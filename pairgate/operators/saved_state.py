@@ -7,7 +7,7 @@ the joined flag or the waiting record, and ``alarms`` with one row per key and t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairgate.functions.json_values import compact
+from pairgate.functions.json_text import compact
 from pairgate.functions.times import floor_div
 from pairgate.options import SyncOptions
 

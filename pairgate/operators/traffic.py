@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairgate.functions.json_values import literal
 from pairgate.functions.keys import other_topic
+from pairgate.functions.sql_text import literal
 from pairgate.functions.times import HOUR_MS, floor_div, round_down
-from pairgate.operators.decode import HEADER
+from pairgate.operators.decode import ARRIVAL, HEADER
 from pairgate.operators.ordered import as_of, greatest, scan, total
-from pairgate.operators.pairing import DROPPED, JOINED, STORED, decide, decided
+from pairgate.operators.pairing import DROPPED, JOINED, STORED, decide, joining_arrival
 from pairgate.sources.storage import materialize
 
 VALUE_BYTES = "CAST(coalesce(octet_length(record_value), 0) AS BIGINT)"
@@ -52,31 +52,28 @@ def hourly_backlog(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     )
 
 
-def busiest_keys(records: DataFrame, top: int) -> DataFrame:
-    """The ``top`` keys by number of records, ties going to the lesser key."""
-    per_key = materialize(
-        decide(records.selectExpr(*HEADER, f"{VALUE_BYTES} AS bytes"))
-        .groupBy("sync_key")
-        .agg(
-            F.count("*").alias("records"),
-            F.sum("bytes").alias("value_bytes"),
-            F.count_if(decided(DROPPED)).alias("dropped"),
-        )
+def busiest_keys(records: DataFrame, topics: Sequence[str], top: int) -> DataFrame:
+    """The ``top`` keys by number of records, ties going to the lesser key.
+
+    A plain aggregate finds them and where they joined. Only they are then looked at again.
+    """
+    records = materialize(records.selectExpr(*HEADER, f"{VALUE_BYTES} AS bytes"))
+    arrival = F.struct(*ARRIVAL)
+    ranking = [F.desc("records"), F.asc("sync_key")]
+    busiest = materialize(
+        records.groupBy("sync_key")
+        .agg(F.count("*").alias("records"), joining_arrival(topics).alias("joined_by"))
+        .orderBy(*ranking)
+        .limit(top)
+        .withColumn("rank_no", F.row_number().over(Window.orderBy(*ranking)))
     )
-    all_records = per_key.agg(F.sum("records")).scalar()
-    ranking = F.sort_array(F.collect_list(F.expr("struct(-records AS most_first, *)")))
     return (
-        per_key.orderBy(F.desc("records"), "sync_key")
-        .limit(top)
-        .agg(ranking.alias("ranking"))
-        .select(F.posexplode("ranking").alias("place", "key"))
-        .select(
-            "key.sync_key",
-            F.expr("place + 1 AS rank_no"),
-            "key.records",
-            (F.col("key.records") / all_records).alias("record_share"),
-            "key.value_bytes",
-            "key.dropped",
+        records.join(F.broadcast(busiest), "sync_key")
+        .groupBy("sync_key", "rank_no", "records")
+        .agg(
+            (F.col("records") / records.count()).alias("record_share"),
+            F.sum("bytes").alias("value_bytes"),
+            F.count_if(arrival > F.col("joined_by")).alias("dropped"),
         )
     )
 

@@ -109,6 +109,10 @@ class SyncOptions:
     def delay_target(self) -> str:
         return f"{self.topic_prefix}.{self.delay_topic}.out"
 
+    @property
+    def targets(self) -> tuple[str, str]:
+        return self.joined_target, self.delay_target
+
     @property
     def consumer_group(self) -> str:
         return f"{self.topic_prefix}.{self.topic_one}.{self.topic_two}.sync"

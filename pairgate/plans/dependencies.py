@@ -10,11 +10,12 @@ from pairgate.operators.balance import salted_join
 from pairgate.operators.decode import HEADER
 from pairgate.operators.graph import DependencyGraph
 from pairgate.operators.ordered import numbered
-from pairgate.operators.pairing import first_pairs, key_states, paired_record
+from pairgate.operators.pairing import decide, key_states, paired_record, pairs_of
 from pairgate.plans.releases import MANIFEST_PATHS, META, RELEASE_SYNC, REPO, release_records
 from pairgate.sources.storage import materialize
 
 _DEPENDENCIES = VALUE.at(f"{MANIFEST_PATHS[REPO]}.dependencyData.dependencies")
+_CALL_GRAPH = VALUE.at("payload")
 
 # A dependency names the release at the lower bound of its first version constraint.
 _TARGET_PATHS = ("groupId", "artifactId", "versionConstraints.0.lowerBound")
@@ -25,11 +26,12 @@ def synced_dependencies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def describe(dependency: Json) -> str:
         return f"""struct(
-            {key_of(dependency, _TARGET_PATHS)} AS target_key,
+            {_target_key(dependency)} AS target_key,
             {dependency.at("scope").text} AS dependency_scope,
             {dependency.at("optional").scalar(BOOLEAN)} IS TRUE AS is_optional)"""
 
-    joined, states = _paired_details(spark, sf_dir, REPO, _DEPENDENCIES.each(describe))
+    described = _DEPENDENCIES.each(describe)
+    joined, states = _paired_details(spark, sf_dir, REPO, _DEPENDENCIES, described)
     dependencies = materialize(
         joined.selectExpr("sync_key", "posexplode(details) AS (dependency_no, dependency)").select(
             "sync_key", "dependency_no", "dependency.*"
@@ -44,13 +46,13 @@ def synced_dependencies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def synced_call_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The call graphs of joined releases as one edge table, with where each callee belongs."""
-    own_nodes = VALUE.at("payload.numInternalNodes")
+    own_nodes = _CALL_GRAPH.at("numInternalNodes")
     own_count = f"IF({own_nodes.kind} = 'number', regexp_substr({own_nodes.text}, '^[0-9]+$'), NULL)"
     graph = f"""struct(
-        {typed(VALUE.at("payload.edges"), [[LONG]])} AS edges,
-        {typed(VALUE.at("payload.nodes"), [LONG])} AS nodes,
+        {typed(_CALL_GRAPH.at("edges"), [[LONG]])} AS edges,
+        {typed(_CALL_GRAPH.at("nodes"), [LONG])} AS nodes,
         CAST({own_count} AS DOUBLE) AS own_count)"""
-    joined, _ = _paired_details(spark, sf_dir, META, graph)
+    joined, _ = _paired_details(spark, sf_dir, META, _CALL_GRAPH, graph)
     graphs = materialize(joined.select("sync_key", "details.*").where("array_size(edges) > 0"))
 
     edges = (
@@ -105,17 +107,23 @@ def release_processing_order(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _paired_details(
-    spark: SparkSession, sf_dir: str, topic: str, details: str
+    spark: SparkSession, sf_dir: str, topic: str, part: Json, details: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``details`` of each joined release's record from ``topic``, and the state of all keys."""
-    records = materialize(
-        release_records(spark, sf_dir).select(*HEADER, by_topic({topic: details}).alias("details"))
-    )
+    """The ``details`` of each joined release's record from ``topic``, and the state of all keys.
+
+    ``details`` is SQL that reads within ``part`` of the message.
+    """
+    parsed = release_records(spark, sf_dir, parts={topic: [part]})
+    records = materialize(parsed.select(*HEADER, by_topic({topic: details}).alias("details")))
     paired = paired_record(topic)["details"].alias("details")
-    return first_pairs(records).select("sync_key", paired), key_states(records)
+    return pairs_of(decide(records, stored=True)).select("sync_key", paired), key_states(records)
 
 
 def _dependency_edges(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    targets = _DEPENDENCIES.each(lambda dependency: key_of(dependency, _TARGET_PATHS))
-    joined, states = _paired_details(spark, sf_dir, REPO, targets)
+    targets = _DEPENDENCIES.each(_target_key)
+    joined, states = _paired_details(spark, sf_dir, REPO, _DEPENDENCIES, targets)
     return joined.selectExpr("sync_key AS dependent", "explode(details) AS dependency"), states
+
+
+def _target_key(dependency: Json) -> str:
+    return key_of(map(dependency.at, _TARGET_PATHS))

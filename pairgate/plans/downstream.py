@@ -1,21 +1,28 @@
 """Consumers of the published topics, and checks on what was published."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgate.functions.json_values import columns
 from pairgate.functions.keys import VALUE
 from pairgate.functions.log_lines import parse_event_lines
+from pairgate.functions.sql_text import columns
 from pairgate.operators import published
-from pairgate.operators.published import PUBLISH_ORDER, keyed_messages
+from pairgate.operators.decode import subscribe
+from pairgate.operators.published import keyed_messages
 from pairgate.plans.releases import META, RELEASE_SYNC, REPO
 from pairgate.sources.batch_tables import UpsertTable
-from pairgate.sources.storage import Files, child, output_folder
-from pairgate.sources.tables import read_table, stream_table, table_path
+from pairgate.sources.storage import child, output_folder
+from pairgate.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from pairgate.streaming.consumers import FirstPerKey, keep_table, open_delays
-from pairgate.streaming.replay import Replay, by_volume
+from pairgate.streaming.replay import in_order
 from pairgate.streaming.runner import run_stream
 
+RELEASE_SCHEMA = (
+    "group_id STRING, artifact_id STRING, version_text STRING, released_s BIGINT, repo_url STRING"
+)
+
 # The first two fields of ``newest`` decide which of an artifact's releases is the newest.
 CATALOG_SCHEMA = (
     "group_id STRING, artifact_id STRING, releases BIGINT, newest STRUCT<"
@@ -26,15 +33,12 @@ CATALOG_SCHEMA = (
 def published_joins_once(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Consume the at-least-once joined topic into a table that has each release exactly once."""
     folder = output_folder(spark, output, "joins")
-    replay = _replay_published(spark, sf_dir, folder)
-    messages = (
-        keyed_messages(replay.stream(), RELEASE_SYNC.joined_target)
-        .where(f"{VALUE.field(REPO).exists} AND {VALUE.field(META).exists}")
-        .select("sync_key", *PUBLISH_ORDER, "record_value")
-    )
-    releases = FirstPerKey(messages, child(folder, "releases"))
-    for _ in replay.deliveries():
-        run_stream(messages, releases.append, child(folder, "checkpoint"))
+    fetched, stored = VALUE.field(REPO), VALUE.field(META)
+    releases = FirstPerKey(spark, child(folder, "releases"), "record_value BINARY")
+    for stream in _joined_topic(spark, sf_dir, folder):
+        messages = keyed_messages(stream, [RELEASE_SYNC.joined_target], [fetched, stored])
+        whole = messages.where(f"{fetched.exists} AND {stored.exists}")
+        run_stream(releases.project(whole), releases.append, child(folder, "checkpoint"))
     return releases.table.read().selectExpr(
         "sync_key",
         "partition_no",
@@ -44,29 +48,13 @@ def published_joins_once(spark: SparkSession, sf_dir: str, output: str | None =
     )
 
 
-def release_catalog_upsert(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def release_catalog_upsert(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the joined messages into a catalog of each artifact's newest completed release."""
     folder = output_folder(spark, output, "catalog")
-    replay = _replay_published(spark, sf_dir, folder)
-    fetched = VALUE.field(REPO)
-    request = fetched.at("input.input")
-    messages = (
-        keyed_messages(replay.stream(), RELEASE_SYNC.joined_target)
-        .where(fetched.is_object)
-        .select(
-            "sync_key",
-            *PUBLISH_ORDER,
-            *columns(
-                group_id=request.at("groupId").text,
-                artifact_id=request.at("artifactId").text,
-                version_text=request.at("version").text,
-                released_s=request.at("date").long,
-                repo_url=fetched.at("payload.repoUrl").text,
-            ),
-        )
-    )
     artifact = ["group_id", "artifact_id"]
-    releases = FirstPerKey(messages, child(folder, "releases"))
+    releases = FirstPerKey(spark, child(folder, "releases"), RELEASE_SCHEMA)
     catalog = UpsertTable(spark, child(folder, "catalog"), CATALOG_SCHEMA, artifact)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
@@ -80,8 +68,8 @@ def release_catalog_upsert(spark: SparkSession, sf_dir: str, output: str | None
         totals = F.sum("releases").alias("releases"), F.max("newest").alias("newest")
         catalog.accumulate(entries, batch_no, *totals)
 
-    for _ in replay.deliveries():
-        run_stream(messages, merge, child(folder, "checkpoint"))
+    for stream in _joined_topic(spark, sf_dir, folder):
+        run_stream(releases.project(_described(stream)), merge, child(folder, "checkpoint"))
     newest = ("newest_key", "version_text", "released_s", "repo_url")
     return catalog.read().select(*artifact, "releases", *(f"newest.{name}" for name in newest))
 
@@ -110,11 +98,28 @@ def lost_delay_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return published.lost_notices(events, messages, RELEASE_SYNC)
 
 
-def _replay_published(spark: SparkSession, sf_dir: str, folder: str) -> Replay:
-    """The joined topic in publish order."""
-    path = table_path(sf_dir, "published_records")
-    rows = read_table(spark, sf_dir, "published_records").where(
-        F.col("topic") == RELEASE_SYNC.joined_target
+def _joined_topic(spark: SparkSession, sf_dir: str, folder: str) -> Iterator[DataFrame]:
+    """The joined topic in publish order, as one stream per delivery."""
+    return in_order(
+        spark,
+        table_path(sf_dir, "published_records"),
+        SCHEMAS["published_records"],
+        "published_at",
+        child(folder, "replay"),
+        lambda messages: subscribe(messages, [RELEASE_SYNC.joined_target]),
+    )
+
+
+def _described(messages: DataFrame) -> DataFrame:
+    """The keyed messages that hold a source-fetch message, with what that says of the release."""
+    fetched = VALUE.field(REPO)
+    request = fetched.at("input.input")
+    described = columns(
+        group_id=request.at("groupId").text,
+        artifact_id=request.at("artifactId").text,
+        version_text=request.at("version").text,
+        released_s=request.at("date").long,
+        repo_url=fetched.at("payload.repoUrl").text,
     )
-    delivery = by_volume(rows, "published_at", Files(spark, path).size(path))
-    return Replay(rows, delivery, child(folder, "replay"))
+    keyed = keyed_messages(messages, [RELEASE_SYNC.joined_target], [fetched])
+    return keyed.where(fetched.is_object).select("*", *described)

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairgate.functions.json_values import Json
 from pairgate.functions.keys import VALUE, by_topic
 from pairgate.functions.times import utc_day
 from pairgate.operators import forecast
@@ -82,24 +83,33 @@ def wait_time_model(
 
 
 def _openings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    traits = by_topic({topic: _traits(path) for topic, path in MANIFEST_PATHS.items()})
-    return forecast.openings(release_records(spark, sf_dir).withColumn("traits", traits))
-
-
-def _traits(manifest_path: str) -> str:
+    parts = {
+        topic: [
+            VALUE.at(f"{manifest}.packagingType"),
+            VALUE.at(f"{manifest}.repoUrl"),
+            VALUE.at(f"{manifest}.dependencyData.dependencies"),
+            VALUE.at("input.created_at"),
+            VALUE.at("consumed_at"),
+        ]
+        for topic, manifest in MANIFEST_PATHS.items()
+    }
+    traits = by_topic({topic: _traits(*own) for topic, own in parts.items()})
+    records = release_records(spark, sf_dir, parts=parts)
+    return forecast.openings(records.withColumn("traits", traits))
+
+
+def _traits(packaging: Json, url: Json, dependencies: Json, caused: Json, consumed: Json) -> str:
     """SQL for what a message tells about the work left: kind and size of the release, and queues.
 
     Every trait is qualified by the topic, since the two plugins are slowed by different things.
     """
-    manifest = VALUE.at(manifest_path)
-    queued_s = f"try_subtract({VALUE.at('consumed_at').long}, {VALUE.at('input.created_at').long})"
     traits = f"""concat(
         array(
             'first',
-            concat('packaging ', {manifest.at("packagingType").text}),
-            concat('hosted at ', substring_index({manifest.at("repoUrl").text}, '/', 3))),
-        {_doublings("dependencies", manifest.at("dependencyData.dependencies").size)},
-        {_doublings("queued", queued_s)})"""
+            concat('packaging ', {packaging.text}),
+            concat('hosted at ', substring_index({url.text}, '/', 3))),
+        {_doublings("dependencies", dependencies.size)},
+        {_doublings("queued", f"try_subtract({consumed.long}, {caused.long})")})"""
     return f"transform({traits}, trait -> concat(topic, ' ', trait))"
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgate.functions.json_values import Json, with_tree
+from pairgate.functions.documents import Document
 from pairgate.functions.keys import SEPARATOR
 from pairgate.functions.times import floor_div
 from pairgate.operators import audits, watermarks
@@ -21,7 +21,6 @@ from pairgate.operators.pairing import (
 )
 from pairgate.operators.publish import joined_messages, with_pair_values
 from pairgate.plans.releases import META, RELEASE_SYNC, REPO, captured, release_records
-from pairgate.sources.storage import materialize
 from pairgate.sources.tables import read_table
 
 STATE_LIFETIME_S = 24 * 3600
@@ -58,7 +57,7 @@ def first_pair_join_expiring(spark: SparkSession, sf_dir: str) -> DataFrame:
 def joined_envelope_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each joined release as the JSON message that downstream plugins read."""
     records = subscribe(captured(spark, sf_dir), RELEASE_SYNC.topics)
-    pairs = with_pair_values(materialize(release_pairs(spark, sf_dir)), records)
+    pairs = with_pair_values(release_pairs(spark, sf_dir), records)
     return joined_messages(pairs, RELEASE_SYNC).selectExpr(
         "sync_key", "topic AS target_topic", "CAST(record_value AS STRING) AS message"
     )
@@ -89,15 +88,17 @@ def click_purchase_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     events = read_table(spark, sf_dir, "events").where(
         "event_type IN ('click', 'purchase') AND ts IS NOT NULL"
     )
-    user, item = "coalesce(CAST(user_id AS STRING), '')", Json("tree", "props").at("k").text
-    sides = with_tree(events, "props", "tree").selectExpr(
-        f"concat({user}, '{SEPARATOR}', {item}) AS sync_key",
+    props = Document("props")
+    user, item = "coalesce(CAST(user_id AS STRING), '')", props.at("k")
+    sides = props.parse(events, [item]).selectExpr(
+        f"concat({user}, '{SEPARATOR}', {item.text}) AS sync_key",
         "event_type",
         "event_id",
         "unix_micros(ts) AS at_us",
+        "monotonically_increasing_id() AS copy_no",
     )
-    pairs = first_pairs(sides, side="event_type", order=["at_us", "event_id", "event_type"])
-    return pairs.selectExpr(
+    order = ["at_us", "event_id", "event_type", "copy_no"]
+    return first_pairs(sides, side="event_type", order=order).selectExpr(
         "sync_key",
         "first.event_type AS first_type",
         "first.event_id AS first_event_id",
@@ -115,10 +116,11 @@ def order_line_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
         "l_orderkey AS order_key", "true AS is_line", "unix_micros(l_shipdate) AS at_us"
     )
     rows = orders.unionByName(lines).where("at_us IS NOT NULL")
+    rows = rows.withColumn("copy_no", F.monotonically_increasing_id())
     side = F.expr("IF(is_line, 'line', 'order')")
     wait_s = floor_div(F.expr("at_us - previous.at_us"), 1_000_000)
     return (
-        decide(rows, key="order_key", side="is_line", order=["at_us", "is_line"])
+        decide(rows, key="order_key", side="is_line", order=["at_us", "is_line", "copy_no"])
         .groupBy("order_key")
         .agg(
             F.max(F.when(decided(STORED), F.col("is_line"))).alias("is_line"),

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairgate.functions.json_values import literal
 from pairgate.functions.keys import VALUE, by_topic, key_of
+from pairgate.functions.sql_text import literal
 from pairgate.operators import key_audit
 from pairgate.operators.balance import spread
 from pairgate.operators.decode import HEADER, decode
@@ -32,12 +32,12 @@ def nested_path_text(
     spark: SparkSession, sf_dir: str, paths: tuple[str, ...] = INSPECTED_PATHS
 ) -> DataFrame:
     """The kind and text at some dotted paths of every readable record, as a key would read them."""
+    parts = [VALUE.at(path) for path in paths]
     readings = ", ".join(
-        f"struct({literal(path)} AS path, {VALUE.at(path).kind} AS kind, "
-        f"{VALUE.at(path).text} AS path_text)"
-        for path in paths
+        f"struct({literal(path)} AS path, {part.kind} AS kind, {part.text} AS path_text)"
+        for path, part in zip(paths, parts)
     )
-    readable = decode(spread(captured(spark, sf_dir))).where("reason IS NULL")
+    readable = decode(spread(captured(spark, sf_dir)), parts).where("reason IS NULL")
     return readable.selectExpr("record_id", f"array({readings}) AS readings").selectExpr(
         "record_id", "inline_outer(readings)"
     )
@@ -45,7 +45,7 @@ def nested_path_text(
 
 def composite_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The release key of each record of the three plugin topics, and how many fields are empty."""
-    return release_records(spark, sf_dir, *RELEASE_PATHS).selectExpr(
+    return release_records(spark, sf_dir, list(RELEASE_PATHS)).selectExpr(
         "record_id",
         "topic",
         "sync_key",
@@ -73,9 +73,13 @@ def near_miss_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def payload_key_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Joined pairs whose payloads describe another release than the one they were joined on."""
     payloads = {REPO: "payload", META: MANIFEST_PATHS[META]}
-    names = by_topic({topic: key_of(VALUE.at(at), COORDINATES) for topic, at in payloads.items()})
+    parts = {
+        topic: [VALUE.at(f"{payload}.{name}") for name in COORDINATES]
+        for topic, payload in payloads.items()
+    }
+    names = by_topic({topic: key_of(fields) for topic, fields in parts.items()}).alias("names")
     return (
-        first_pairs(release_records(spark, sf_dir).select(*HEADER, names.alias("names")))
+        first_pairs(release_records(spark, sf_dir, parts=parts).select(*HEADER, names))
         .select(
             "sync_key",
             paired_record(REPO)["names"].alias("repo_names"),

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgate.functions.json_values import Json
 from pairgate.functions.keys import VALUE
 from pairgate.operators import schemas
 from pairgate.operators.percentiles import distribution
 from pairgate.plans.releases import LAYOUTS, META, REPO, release_records
 from pairgate.sources.storage import child, materialize, output_folder
 
+# A message is a stage, and so are the two messages nested in it. These fields describe a run.
+_STAGES = ("", "input.", "input.input.")
+_RUN_FIELDS = ("plugin_name", "host", "consumed_at", "created_at", "input.created_at")
+
 
 def message_schema_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Infer each topic's layout from all its records: every path and the kinds found there."""
@@ -18,7 +21,8 @@ def message_schema_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def message_schema_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where messages depart from their topic's declared layout, by plugin version."""
-    drift = schemas.drift(release_records(spark, sf_dir), LAYOUTS, "plugin_version")
+    records = release_records(spark, sf_dir, parts=dict.fromkeys(LAYOUTS, [VALUE.root]))
+    drift = schemas.drift(records, LAYOUTS, "plugin_version")
     return drift.withColumnRenamed("version", "plugin_version")
 
 
@@ -64,9 +68,10 @@ def upstream_stage_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A stage is repeated in every message that follows from it, so equal runs count once.
     """
-    stages = ", ".join(map(_run, [VALUE, VALUE.at("input"), VALUE.at("input.input")]))
+    stages = ", ".join(map(_run, _STAGES))
+    fields = [VALUE.at(stage + name) for stage in _STAGES for name in _RUN_FIELDS]
     runs = materialize(
-        release_records(spark, sf_dir)
+        release_records(spark, sf_dir, parts={REPO: fields, META: fields})
         .selectExpr("sync_key", f"array({stages}) AS stages")
         .selectExpr("sync_key", "inline_outer(stages)")
         .dropna(subset=["plugin_name", "consumed_at", "created_at"])
@@ -91,17 +96,19 @@ def upstream_stage_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _run(stage: Json) -> str:
+def _run(stage: str) -> str:
+    plugin, host, consumed, created, caused = (VALUE.at(stage + name) for name in _RUN_FIELDS)
     return f"""struct(
-        {stage.at("plugin_name").string} AS plugin_name,
-        {stage.at("host").text} AS host,
-        {stage.at("consumed_at").long} AS consumed_at,
-        {stage.at("created_at").long} AS created_at,
-        {stage.at("input.created_at").long} AS caused_at)"""
+        {plugin.string} AS plugin_name,
+        {host.text} AS host,
+        {consumed.long} AS consumed_at,
+        {created.long} AS created_at,
+        {caused.long} AS caused_at)"""
 
 
 def _typed_table(spark: SparkSession, sf_dir: str, topic: str, output: str | None) -> DataFrame:
     path = child(output_folder(spark, output, "typed"), f"{topic}_typed")
-    typed = schemas.typed_messages(release_records(spark, sf_dir, topic), LAYOUTS[topic])
+    records = release_records(spark, sf_dir, [topic], {topic: [VALUE.root]})
+    typed = schemas.typed_messages(records, LAYOUTS[topic])
     typed.write.mode("overwrite").parquet(path)
     return spark.read.schema(typed.schema).parquet(path)

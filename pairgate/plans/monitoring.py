@@ -60,7 +60,7 @@ def group_sync_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The twenty keys that load the job most, and how much of their traffic is thrown away."""
-    return traffic.busiest_keys(release_records(spark, sf_dir), HOT_KEYS_SHOWN)
+    return traffic.busiest_keys(release_records(spark, sf_dir), RELEASE_SYNC.topics, HOT_KEYS_SHOWN)
 
 
 def topic_silences(spark: SparkSession, sf_dir: str) -> DataFrame:

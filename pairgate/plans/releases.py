@@ -5,11 +5,13 @@ wraps the message that caused it under ``input``, so a release's coordinates lie
 depth on each topic.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairgate.functions.layout import BOOLEAN, LONG, STRING, Layout
 from pairgate.operators.balance import spread
-from pairgate.operators.decode import keyed
+from pairgate.operators.decode import Parts, keyed
 from pairgate.options import SyncOptions
 from pairgate.sources.tables import read_table
 
@@ -92,7 +94,12 @@ def captured(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "topic_records")
 
 
-def release_records(spark: SparkSession, sf_dir: str, *topics: str) -> DataFrame:
-    """The readable records of some topics with their release keys; by default the paired two."""
-    key_paths = {topic: RELEASE_PATHS[topic] for topic in topics or RELEASE_SYNC.topics}
-    return keyed(spread(captured(spark, sf_dir)), key_paths)
+def release_records(
+    spark: SparkSession,
+    sf_dir: str,
+    topics: Sequence[str] = RELEASE_SYNC.topics,
+    parts: Parts | None = None,
+) -> DataFrame:
+    """The readable records of some topics, with their release keys and ``parts`` parsed."""
+    key_paths = {topic: RELEASE_PATHS[topic] for topic in topics}
+    return keyed(spread(captured(spark, sf_dir)), key_paths, parts)

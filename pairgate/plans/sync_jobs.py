@@ -24,7 +24,7 @@ from pairgate.operators.offsets import split_at_commits
 from pairgate.operators.pairing import key_states
 from pairgate.options import SyncOptions
 from pairgate.plans.releases import LICENSE, RELEASE_PATHS, RELEASE_SYNC, REPO, captured
-from pairgate.sources.storage import Files, child, materialize, output_folder
+from pairgate.sources.storage import child, output_folder
 from pairgate.sources.tables import (
     RECORD_COLUMNS,
     RECORD_SCHEMA,
@@ -35,7 +35,7 @@ from pairgate.sources.tables import (
 from pairgate.sources.topics import TopicFolders
 from pairgate.streaming.job import SyncJob
 from pairgate.streaming.metrics import DecisionCounts
-from pairgate.streaming.replay import Replay, by_day, by_volume
+from pairgate.streaming.replay import Replay, by_day, by_volume, deliveries_needed, in_order
 from pairgate.streaming.runner import DRAIN, PRODUCTION
 
 # Pairs an artifact, whatever its version, with its license scan, and raises no notices.
@@ -82,17 +82,21 @@ class _Deployment:
         """A new run of the job, which knows only what lies in the state folder."""
         return SyncJob(self.spark, self.options, self.topics, child(self.folder, "state"), observer)
 
-    def replay(self, records: DataFrame | None = None, delivery: Column | None = None) -> Replay:
-        records = self.records if records is None else records
-        if delivery is None:
-            stored_bytes = Files(self.spark, self.capture_path).size(self.capture_path)
-            delivery = by_volume(records, "received_at", stored_bytes)
-        return Replay(spread(records), delivery, child(self.folder, "replay"))
+    def replay(self, delivery: Column) -> Replay:
+        return Replay(self.records, delivery, child(self.folder, "replay"))
 
-    def drain(self, job: SyncJob, records: DataFrame | None = None) -> None:
-        replay = self.replay(records)
-        for _ in replay.deliveries():
-            job.run(replay.stream())
+    def drain(self, job: SyncJob, commits: DataFrame | None = None) -> None:
+        """Stream the capture through the job in arrival order, from the ``commits`` if given."""
+
+        def offered(records: DataFrame) -> DataFrame:
+            records = subscribe(records, self.options.topics)
+            if commits is None:
+                return records
+            return split_at_commits(records, commits, self.options.consumer_group)[1]
+
+        folder, path = child(self.folder, "replay"), self.capture_path
+        for stream in in_order(self.spark, path, RECORD_SCHEMA, "received_at", folder, offered):
+            job.run(stream)
 
     def joined(self) -> DataFrame:
         return self.topics.read(self.options.joined_target)
@@ -142,7 +146,7 @@ def sync_job_restart(
 ) -> DataFrame:
     """Stop the job at ``stop_at`` and restart it from its checkpoint; no join is lost or doubled."""
     deployment = _Deployment(spark, sf_dir, output, RELEASE_SYNC)
-    replay = deployment.replay(delivery=F.when(F.col("received_at") < stop_at, 1).otherwise(2))
+    replay = deployment.replay(F.when(F.col("received_at") < stop_at, 1).otherwise(2))
     last_of_first_run = -1
     for run_no in replay.deliveries():
         job = deployment.job()
@@ -180,9 +184,9 @@ def sync_job_from_commits(spark: SparkSession, sf_dir: str, output: str | None =
     """Start without state at the group's committed offsets; show which releases go out again."""
     deployment = _Deployment(spark, sf_dir, output, RELEASE_SYNC)
     commits = read_table(spark, sf_dir, "offset_commits")
-    skipped, unread = split_at_commits(deployment.records, commits, RELEASE_SYNC.consumer_group)
-    deployment.drain(deployment.job(), unread)
+    deployment.drain(deployment.job(), commits)
 
+    skipped, _ = split_at_commits(deployment.records, commits, RELEASE_SYNC.consumer_group)
     earlier = key_states(keyed(spread(skipped), RELEASE_SYNC.key_paths))
     return (
         deployment.joined()
@@ -206,7 +210,9 @@ def sync_job_live_broker(spark: SparkSession, sf_dir: str, output: str | None =
     """
     options = replace(RELEASE_SYNC, watermark_rule="slowest_partition", idle_seconds=60)
     deployment = _Deployment(spark, sf_dir, output, options)
-    job, replay = deployment.job(), deployment.replay()
+    deliveries = max(2, deliveries_needed(spark, deployment.capture_path))
+    replay = deployment.replay(by_volume(deployment.records, "received_at", deliveries))
+    job = deployment.job()
 
     def deliver(query: StreamingQuery) -> None:
         for _ in replay.deliveries():
@@ -222,14 +228,16 @@ def delay_stream(spark: SparkSession, sf_dir: str, output: str | None = None) ->
     """Raise notices from daily deliveries of readable records, also for keys that join later.
 
     A delivery fires alarms by the watermark of the ones before it, so an empty one ends the run.
+    A day without a readable record is no delivery of its own.
     """
     options = replace(RELEASE_SYNC, watermark_rule="previous_batch")
     deployment = _Deployment(spark, sf_dir, output, options)
-    readable = keyed(spread(deployment.records), options.key_paths).select(*RECORD_COLUMNS)
-    replay = Replay(readable, by_day("received_at"), child(deployment.folder, "replay"))
-    job = deployment.job()
-    for _ in replay.deliveries(closing=True):
-        job.run(replay.stream())
+    job, replay = deployment.job(), deployment.replay(by_day("received_at"))
+    for day in replay.deliveries():
+        if not keyed(replay.rows_of(day), options.key_paths).isEmpty():
+            job.run(replay.stream())
+    replay.close()
+    job.run(replay.stream())
     return deployment.notices().select(
         "sync_key",
         F.unix_millis("event_ts").alias("alarm_ms"),

@@ -23,6 +23,11 @@ class AppendTable:
         self.path = path
         self.schema = f"{schema}, batch_no BIGINT"
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that a batch supplies."""
+        return _no_rows(self.spark, self.schema).columns[:-1]
+
     def append(self, rows: DataFrame, batch_no: int) -> None:
         rows.write.mode("overwrite").parquet(child(self.path, f"batch_no={batch_no}"))
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairgate.functions.json_values import literal
+from pairgate.functions.sql_text import literal
 from pairgate.options import SyncOptions
 
 MAX_MESSAGE_BYTES = 50_000_000

@@ -36,7 +36,8 @@ SCHEMAS = {
     "lineitem": "l_orderkey BIGINT, l_shipdate TIMESTAMP",
 }
 
-# A micro-batch reads about this many stored bytes for each core of the cluster.
+# The session setting for the stored bytes that one micro-batch reads, and its default per core.
+BATCH_BYTES_SETTING = "spark.pairgate.batchBytes"
 BATCH_BYTES_PER_CORE = 256 << 20
 
 
@@ -64,4 +65,5 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))

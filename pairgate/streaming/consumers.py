@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgate.functions.keys import VALUE
-from pairgate.operators.published import MESSAGE_ID, PUBLISH_ORDER, keyed_messages
+from pairgate.operators.published import ERROR, MESSAGE_ID, PUBLISH_ORDER, keyed_messages
 from pairgate.options import SyncOptions
 from pairgate.sources.batch_tables import AppendTable, UpsertTable
 from pairgate.sources.storage import child
@@ -28,8 +27,8 @@ def open_delays(published: DataFrame, options: SyncOptions) -> DataFrame:
     is_notice = F.col("topic") == options.delay_target
     noticed_ms = F.when(is_notice, F.col("published_ms"))
     return (
-        keyed_messages(published, options.joined_target, options.delay_target)
-        .selectExpr(*PUBLISH_ORDER, "sync_key", "published_ms", f"{VALUE.at('error').text} AS error")
+        keyed_messages(published, options.targets, [ERROR])
+        .selectExpr(*PUBLISH_ORDER, "sync_key", "published_ms", f"{ERROR.text} AS error")
         .dropDuplicates(list(MESSAGE_ID))
         .groupBy("sync_key")
         .agg(
@@ -51,9 +50,18 @@ class FirstPerKey:
     expires. ``dropDuplicates`` would keep any one of a batch's messages, not the first.
     """
 
-    def __init__(self, messages: DataFrame, path: str) -> None:
-        schema = messages.schema.toNullable().toDDL()
-        self.table = AppendTable(messages.sparkSession, path, schema)
+    _HEADER = (
+        "sync_key STRING, published_at TIMESTAMP, topic STRING, partition_no BIGINT, "
+        "record_offset BIGINT"
+    )
+
+    def __init__(self, spark: SparkSession, path: str, content: str) -> None:
+        """``content`` declares the columns to keep besides the key and the message's place."""
+        self.table = AppendTable(spark, path, f"{self._HEADER}, {content}")
+
+    def project(self, messages: DataFrame) -> DataFrame:
+        """Narrow a stream to the table's columns, so that its batches carry nothing else."""
+        return messages.select(*self.table.columns)
 
     def append(self, messages: DataFrame, batch_no: int) -> None:
         first = F.min_by(F.struct(*messages.columns), F.struct(*PUBLISH_ORDER))

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pairgate.operators.balance import broadcast_if_small, spread
+from pairgate.operators.balance import measure, spread
 from pairgate.operators.decode import REJECTED_SCHEMA, accepted, rejected, subscribe, triage
 from pairgate.operators.events import EVENT_SCHEMA, delay_events, record_events
 from pairgate.operators.publish import route
@@ -108,5 +108,7 @@ class SyncJob:
         if self.state.last_batch is None:
             return self.state.keys()
         due = self.state.alarms().where(step.is_due(clock))
-        touched = arrivals.select("sync_key").union(due.select("sync_key")).distinct()
-        return materialize(self.state.keys(among=broadcast_if_small(touched)))
+        touched = arrivals.select("sync_key").union(due.select("sync_key"))
+        if measure(touched).fits_broadcast:
+            return materialize(self.state.keys(among=touched.hint("broadcast")))
+        return materialize(self.state.keys(among=touched.distinct().hint("merge")))

@@ -1,33 +1,58 @@
-"""Replaying a stored table as a stream, in order.
+"""Replaying a stored table as a stream, in the order of one of its time columns.
 
-The files of a table hold their rows in any order, so a file stream cannot read them in arrival
-order as they lie. A replay sorts the rows into deliveries, in one pass without a shuffle, and
-releases these one by one to the folder that the stream watches. Each becomes one micro-batch.
+The files of a table hold their rows in any order, so a file stream cannot cut them into batches
+that follow each other in time. A table that fits one micro-batch is therefore streamed where it
+lies. A larger one is first sorted into deliveries, in one pass without a shuffle, and these are
+released one by one to the folder that the stream watches.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgate.functions.times import DAY_MS, floor_div
 from pairgate.sources.storage import Files, child
 from pairgate.sources.tables import batch_bytes, stream_files
 
-MIN_DELIVERIES = 2
-
 _PREFIX = "delivery="
 
 
+def in_order(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    time: str,
+    folder: str,
+    select: Callable[[DataFrame], DataFrame],
+) -> Iterator[DataFrame]:
+    """Yield the stream of a table once per delivery; the caller drains it each time.
+
+    ``select`` picks the rows to replay, and ``folder`` takes the deliveries if any are needed.
+    """
+    deliveries = deliveries_needed(spark, path)
+    if deliveries == 1:
+        yield select(stream_files(spark, path, schema))
+        return
+    rows = select(spark.read.schema(schema).parquet(path))
+    replay = Replay(rows, by_volume(rows, time, deliveries), folder)
+    for _ in replay.deliveries():
+        yield replay.stream()
+
+
+def deliveries_needed(spark: SparkSession, path: str) -> int:
+    """Into how many micro-batches to cut the files at ``path``."""
+    return max(1, math.ceil(Files(spark, path).size(path) / batch_bytes(spark)))
+
+
 def by_day(time: str) -> Column:
     """One delivery for each UTC day of the timestamp column ``time``."""
     return floor_div(F.unix_millis(time), DAY_MS)
 
 
-def by_volume(rows: DataFrame, time: str, stored_bytes: int) -> Column:
-    """Deliveries of about equal size, each small enough for the cluster to take in one batch."""
-    deliveries = max(MIN_DELIVERIES, math.ceil(stored_bytes / batch_bytes(rows.sparkSession)))
+def by_volume(rows: DataFrame, time: str, deliveries: int) -> Column:
+    """Two or more deliveries of about equal size. Rows of equal ``time`` stay together."""
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = rows.agg(F.percentile_approx(F.unix_millis(time), shares)).collect()[0][0] or [0]
     listed = ", ".join(f"{cut}L" for cut in cuts)
@@ -41,8 +66,10 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame, delivery: Column, folder: str) -> None:
-        self._rows = rows
-        self._files = Files(rows.sparkSession, folder)
+        self._spark = rows.sparkSession
+        self._schema = rows.schema.toNullable().toDDL()
+        self._no_rows = rows.limit(0)
+        self._files = Files(self._spark, folder)
         self._waiting, self._inbox = child(folder, "waiting"), child(folder, "inbox")
         if not self._files.exists(self._inbox):
             deliveries = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
@@ -51,25 +78,27 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The stream of everything released, now and later."""
-        schema = self._rows.schema.toNullable().toDDL()
-        return stream_files(self._rows.sparkSession, f"{self._inbox}/*", schema)
+        return stream_files(self._spark, f"{self._inbox}/*", self._schema)
 
-    def deliveries(self, closing: bool = False) -> Iterator[int]:
+    def deliveries(self) -> Iterator[int]:
         """Release one delivery per step and yield its number; the caller then runs the stream.
 
         A resumed replay first yields the last delivery again, in case it was not handled.
-        ``closing`` adds a last delivery without rows.
         """
-        released = self._numbers(self._inbox)
-        yield from released[-1:]
+        yield from self._numbers(self._inbox)[-1:]
         for number in self._numbers(self._waiting):
             name = f"{_PREFIX}{number}"
             self._files.move(child(self._waiting, name), child(self._inbox, name))
-            released.append(number)
             yield number
-        if closing:
-            self._rows.limit(0).write.mode("ignore").parquet(child(self._inbox, "closing"))
-            yield max(released, default=0) + 1
+
+    def close(self) -> None:
+        """Release a last delivery without rows."""
+        self._no_rows.write.mode("ignore").parquet(child(self._inbox, "closing"))
+
+    def rows_of(self, number: int) -> DataFrame:
+        """The rows of a released delivery."""
+        folder = child(self._inbox, f"{_PREFIX}{number}")
+        return self._spark.read.schema(self._schema).parquet(folder)
 
     def released(self) -> int:
         """How many deliveries have been released so far."""

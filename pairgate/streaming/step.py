@@ -7,7 +7,7 @@ joins a whole table also joins a micro-batch, and spreads a hot key over many ta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairgate.operators.balance import salted_join
+from pairgate.operators.balance import hot_keys, salted_join
 from pairgate.operators.decode import ARRIVAL, HEADER
 from pairgate.operators.pairing import JOINED, REPLACED, STORED, as_struct, decide, decided
 from pairgate.operators.publish import with_pair_values
@@ -19,7 +19,8 @@ def decide_batch(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     """Decide on a batch's records, given the ``known`` state rows; those have ``is_new`` false."""
     earlier = known.selectExpr(*HEADER, "false AS is_new", "join_done")
     records = arrivals.selectExpr(*HEADER, "true AS is_new", "false AS join_done")
-    return decide(records.unionByName(earlier), order=["is_new", *ARRIVAL], closes_key="join_done")
+    merged = records.unionByName(earlier)
+    return decide(merged, order=["is_new", *ARRIVAL], closes_key="join_done", stored=True)
 
 
 def outcomes(decisions: DataFrame, records: DataFrame, known: DataFrame) -> DataFrame:
@@ -39,13 +40,7 @@ def outcomes(decisions: DataFrame, records: DataFrame, known: DataFrame) -> Data
             f"IF({joined}, last.own, NULL) AS second",
         )
     )
-    held = known.where("NOT join_done").selectExpr("sync_key", "value AS held_value")
-    return (
-        with_pair_values(pairs, records)
-        .join(held.hint("merge"), "sync_key", "left")
-        .withColumn("first_value", F.expr("IF(first.is_new, first_value, held_value)"))
-        .drop("held_value")
-    )
+    return with_pair_values(pairs, records, held=known.where("NOT join_done"))
 
 
 def changed_keys(outcomes: DataFrame) -> DataFrame:
@@ -77,7 +72,8 @@ def notices(alarms: DataFrame, outcomes: DataFrame, clock: Clock, options: SyncO
     waiting = outcomes.where("second IS NULL").selectExpr(
         "sync_key", "first AS carried", "first_value AS carried_value"
     )
-    fired = salted_join(alarms.where(is_due(clock)).distinct(), waiting, "sync_key")
+    due = alarms.where(is_due(clock))
+    fired = salted_join(due.distinct(), waiting, "sync_key", hot=hot_keys(due, "sync_key"))
     if options.delay_policy == "latest_only":
         fired = fired.where(f"alarm_ms = carried.event_ms + {options.window_ms}")
     return fired.selectExpr(

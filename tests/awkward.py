@@ -107,7 +107,7 @@ def _release(number):
     return f"g{number % 4}", f"a{number // 3}", f"1.{number}"
 
 
-def _moment(rng, steps=4 * 24 * 2):
+def _moment(rng, steps=5 * 24 * 2):
     """A time on a coarse grid, so that many are equal or miss a bound by a millisecond or less."""
     nudge = rng.choice([0, 0, 0, 1, -1, 999, 1000, -1000])
     return START + dt.timedelta(minutes=30 * rng.randrange(1, steps), microseconds=nudge)
@@ -292,7 +292,8 @@ def _deployments():
     return [
         ("plain", REPO, LICENSE, nested, flat, "terms", None, 0, "late", True),
         ("../odd name", LICENSE, REPO, "artifactId", listed, "same", "", -5, "same", True),
-        ("", REPO, META, "input, host,Host,HOST,", "a'b,`,input..input,0,x", "o", "p", 9, "d", False),
+        ("odd", REPO, META, "input, host,Host,HOST,", "a'b,`,input..x,0,${x}", "o", "p", 9, "d", False),
+        ("", REPO, LICENSE, nested, flat, "o", "p", 1, "d", False),
         ("no records", "x", "y", "k", "k", "terms", None, 2**62, "late", True),
         ("same topics", REPO, REPO, nested, nested, "o", "p", 1, "d", False),
         ("no paths", REPO, META, "", nested, "o", "p", 1, "d", False),
