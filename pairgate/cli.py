@@ -1,13 +1,13 @@
 """The command line: ``python -m pairgate``, or ``spark-submit pairgate/__main__.py``."""
 
 import argparse
-import dataclasses
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from typing import NoReturn
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pairgate.jobs.backfill import backfill
 from pairgate.jobs.daily import merge_days
@@ -16,13 +16,16 @@ from pairgate.options import DELAY_POLICIES, WATERMARK_RULES, OptionError, SyncO
 from pairgate.session import build_session
 from pairgate.sources.kafka import Kafka
 from pairgate.sources.storage import child, output_folder, shared_root
-from pairgate.sources.tables import RECORD_SCHEMA, SCHEMAS, stream_files
-from pairgate.sources.topics import Sink, TopicFolders
+from pairgate.sources.tables import RECORD_SCHEMA, SCHEMAS, stream_files, table_path
+from pairgate.sources.topics import TopicFolders
 from pairgate.streaming.job import SyncJob
+from pairgate.streaming.live import LiveJob
 from pairgate.streaming.runner import DEVELOPMENT, PRODUCTION
 
 log = logging.getLogger(__name__)
 
+_STREAMING_JOBS = {"stream": SyncJob, "live": LiveJob}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one deployment. Wrong options are reported before Spark starts, with status 1."""
@@ -40,33 +43,27 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def parse_arguments(argv: Sequence[str] | None) -> tuple[SyncOptions, argparse.Namespace]:
     arguments = _parser().parse_args(argv)
-    names = (field.name for field in dataclasses.fields(SyncOptions))
+    if arguments.mode == "stream" and not arguments.bounded:
+        # Only an endless run can expect a slow partition to catch up.
+        arguments.watermark_rule = arguments.watermark_rule or "slowest_partition"
+    names = (field.name for field in fields(SyncOptions))
     options = SyncOptions.parse({name: getattr(arguments, name) for name in names})
     if not arguments.brokers and not (arguments.capture and arguments.topic_folder):
         raise OptionError("brokers is required, unless capture and topic_folder are both given")
-    if not arguments.capture and (arguments.mode != "stream" or arguments.commits):
-        raise OptionError("capture is required for commits and for the backfill and daily modes")
-    if arguments.mode == "backfill" and arguments.saved_state:
-        raise OptionError("saved_state cannot be used in the backfill mode, which keeps no state")
+    if not arguments.capture and arguments.mode not in _STREAMING_JOBS:
+        raise OptionError(f"capture is required for the {arguments.mode} mode")
+    if arguments.mode == "backfill" and (arguments.saved_state or arguments.save_to):
+        raise OptionError("saved_state and save_to do not apply to a backfill, which has no state")
     return options, arguments
 
 
 def run(spark: SparkSession, options: SyncOptions, arguments: argparse.Namespace) -> None:
     """Connect source, job and sink as the arguments say."""
-    sink: Sink = Kafka(arguments.brokers)
+    broker = Kafka(arguments.brokers, arguments.starting_offsets, arguments.max_records)
+    records, sink = _records(spark, options, arguments, broker), broker
     if arguments.topic_folder:
         sink = TopicFolders(spark, arguments.topic_folder, f"{options.state_name}_{arguments.mode}")
 
-    if not arguments.capture:
-        records = Kafka(arguments.brokers).stream(spark, options, max_records=arguments.max_records)
-    elif arguments.mode == "stream":
-        records = stream_files(spark, arguments.capture, RECORD_SCHEMA)
-    else:
-        records = spark.read.schema(RECORD_SCHEMA).parquet(arguments.capture)
-    if arguments.commits:
-        commits = spark.read.schema(SCHEMAS["offset_commits"]).parquet(arguments.commits)
-        _, records = split_at_commits(records, commits, options.consumer_group)
-
     lasting = shared_root(spark) if arguments.production else None
     state_folder = output_folder(spark, arguments.state_folder or lasting, "trial")
     if arguments.mode == "backfill":
@@ -74,16 +71,37 @@ def run(spark: SparkSession, options: SyncOptions, arguments: argparse.Namespace
         return
 
     if arguments.mode == "daily":
-        state_folder = child(state_folder, "daily")
-    job = SyncJob(spark, options, sink, state_folder)
+        job = SyncJob(spark, options, sink, child(state_folder, "daily"))
+    else:
+        job = _STREAMING_JOBS[arguments.mode](spark, options, sink, state_folder)
     if arguments.saved_state:
-        job.state.adopt(spark.read.schema(SCHEMAS["saved_state"]).parquet(arguments.saved_state))
+        job.adopt(spark.read.schema(SCHEMAS["saved_state"]).parquet(arguments.saved_state))
+
     if arguments.mode == "daily":
         merge_days(job, records)
-        return
+    else:
+        schedule = PRODUCTION if arguments.production else DEVELOPMENT
+        job.run(records, replace(schedule, interval_ms=None) if arguments.bounded else schedule)
+
+    if arguments.save_to:
+        job.export().write.parquet(table_path(arguments.save_to, "saved_state"))
+        if isinstance(job, SyncJob):
+            job.commits().write.parquet(table_path(arguments.save_to, "offset_commits"))
 
-    schedule = PRODUCTION if arguments.production else DEVELOPMENT
-    job.run(records, dataclasses.replace(schedule, interval_ms=None) if arguments.bounded else schedule)
+
+def _records(
+    spark: SparkSession, options: SyncOptions, arguments: argparse.Namespace, broker: Kafka
+) -> DataFrame:
+    if not arguments.capture:
+        records = broker.stream(spark, options)
+    elif arguments.mode in _STREAMING_JOBS:
+        records = stream_files(spark, arguments.capture, RECORD_SCHEMA)
+    else:
+        records = spark.read.schema(RECORD_SCHEMA).parquet(arguments.capture)
+    if arguments.commits:
+        commits = spark.read.schema(SCHEMAS["offset_commits"]).parquet(arguments.commits)
+        _, records = split_at_commits(records, commits, options.consumer_group)
+    return records
 
 
 class _Parser(argparse.ArgumentParser):
@@ -115,18 +133,20 @@ def _parser() -> argparse.ArgumentParser:
     add("-w", "--window_time", type=int, metavar="SECONDS", help="wait before a notice")
     add("--delay_policy", choices=DELAY_POLICIES, help="whether a replaced record keeps its alarm")
     add("--out_of_orderness", type=int, metavar="SECONDS", help="allowed disorder (default: 3600)")
-    add("--watermark_rule", choices=WATERMARK_RULES, default="slowest_partition")
+    add("--watermark_rule", choices=WATERMARK_RULES, help="what sets the watermark")
     add("--idle_seconds", type=int, help="silence that makes a partition idle (default: 60)")
 
     add = parser.add_argument_group("input and output").add_argument
     add("-b", "--brokers", type=lambda text: text.split(","), help="Kafka brokers, as in a:1,b:2")
+    add("--starting_offsets", metavar="JSON", default="earliest", help="where to begin on them")
     add("--capture", metavar="PATH", help="read Parquet records from here, not from the brokers")
     add("--topic_folder", metavar="PATH", help="write topics as folders here, not to the brokers")
     add("--commits", metavar="PATH", help="skip what the job's group has committed in this table")
     add("--saved_state", metavar="PATH", help="take over this state on the first start")
+    add("--save_to", metavar="PATH", help="save state and offsets here when a bounded run ends")
 
     add = parser.add_argument_group("how to run").add_argument
-    add("--mode", choices=("stream", "daily", "backfill"), default="stream")
+    add("--mode", choices=(*_STREAMING_JOBS, "daily", "backfill"), default="stream")
     add("-p", "--production", action="store_true", help="keep state and restart after failures")
     add("--state_folder", "--backendFolder", metavar="PATH", help="default: spark.checkpoint.dir")
     add("--bounded", action="store_true", help="stop once all records present are handled")

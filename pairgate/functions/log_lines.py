@@ -4,7 +4,7 @@ An event line reads ``[time] [level] [thread] [logger] - [event] [key] [topic] [
 [<duration ms>] [error]``. Only the key may hold square brackets.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.functions.sql_text import with_once
@@ -34,6 +34,19 @@ _EVENT_LINE = (
 _FIELDS = "${time}.${millis}Z]${level}]${event}]${topic}]${at}]${duration}]${error}]${key}"
 
 
+def event_line(thread: str, logger: str) -> Column:
+    """A row of the event table as a line of the text log. Only a replacement is a warning."""
+    logged_at = F.expr("timestampadd(MILLISECOND, logged_ms, TIMESTAMP_NTZ '1970-01-01')")
+    return F.format_string(
+        "[%s] [%-5s] [%s] [%s] - [%s] [%s] [%s] [%si] [%s] [%s]",
+        F.date_format(logged_at, "yyyy-MM-dd HH:mm:ss,SSS"),
+        F.when(F.col("event") == OVERRIDE, "WARN").otherwise("INFO"),
+        F.lit(thread),
+        F.lit(logger),
+        *("event", "sync_key", "topic", "event_ms", "duration_ms", "error"),
+    )
+
+
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """The event lines of a batch or stream of log lines, as typed columns. Repeats are kept."""
     fields = F.split(F.regexp_replace("line_text", _EVENT_LINE, _FIELDS), r"\]", 8)

@@ -7,7 +7,7 @@ from pairgate.functions.json_text import compact
 from pairgate.operators.balance import spread
 from pairgate.operators.decode import HEADER, keyed, subscribe
 from pairgate.operators.pairing import key_states
-from pairgate.operators.saved_state import to_saved
+from pairgate.operators.saved_state import to_saved, with_alarm_lists
 from pairgate.options import SyncOptions
 from pairgate.sources.storage import materialize
 
@@ -31,4 +31,4 @@ def rebuild_state(records: DataFrame, options: SyncOptions) -> tuple[DataFrame,
     alarms = armed.selectExpr("sync_key", f"event_ms + {options.window_ms} AS alarm_ms").where(
         F.lit(options.enable_delay) & (F.col("alarm_ms") > watermark)
     )
-    return states, to_saved(keys, alarms)
+    return states, to_saved(with_alarm_lists(keys, alarms))

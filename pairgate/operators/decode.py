@@ -83,7 +83,7 @@ def triage(records: DataFrame, key_paths: KeyPaths, quarantine: bool) -> DataFra
     """One pass for a whole job: the header of every record, and the bytes of the rejected ones."""
     raw = F.when(F.col("reason").isNotNull(), F.struct(*RECORD_COLUMNS, "reason"))
     screened = screen(records, key_paths, quarantine=quarantine)
-    return screened.select(*HEADER, "partition_no", raw.alias("rejected"))
+    return screened.select(*HEADER, "partition_no", "record_offset", raw.alias("rejected"))
 
 
 def accepted(triaged: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The job's log as a table: one row for every record seen and for everything done about one."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.functions.log_lines import (
@@ -21,7 +21,7 @@ from pairgate.sources.storage import materialize
 
 EVENT_SCHEMA = (
     "event STRING, record_id BIGINT, sync_key STRING, alarm_ms BIGINT, topic STRING, "
-    "event_ms BIGINT, duration_ms BIGINT, error STRING"
+    "event_ms BIGINT, duration_ms BIGINT, error STRING, logged_ms BIGINT"
 )
 
 NO_ALARM = -1
@@ -34,7 +34,7 @@ def record_events(decisions: DataFrame) -> DataFrame:
         f"'{JOINED}', '{JOIN}')"
     )
     return (
-        decisions.withColumn("waited_ms", _waited_ms("previous"))
+        _with_clock(decisions, "previous")
         .selectExpr("*", f"explode(array('{INCOMING}', {outcome})) AS event")
         .where("event IS NOT NULL")
         .selectExpr(
@@ -46,13 +46,14 @@ def record_events(decisions: DataFrame) -> DataFrame:
             "event_ms",
             f"IF(event IN ('{OVERRIDE}', '{JOIN}'), waited_ms, {NO_DURATION}) AS duration_ms",
             f"IF(event = '{DUPLICATE}', '{ALREADY_JOINED}', '{NONE}') AS error",
+            "logged_ms",
         )
     )
 
 
 def delay_events(notices: DataFrame) -> DataFrame:
     """DELAY for each notice, with the topic and event time of the record that it carries."""
-    return notices.withColumn("waited_ms", _waited_ms("carried")).selectExpr(
+    return _with_clock(notices, "carried").selectExpr(
         f"'{DELAY}' AS event",
         "record_id",
         "sync_key",
@@ -61,15 +62,15 @@ def delay_events(notices: DataFrame) -> DataFrame:
         "carried.event_ms",
         "waited_ms AS duration_ms",
         f"'{NONE}' AS error",
+        "logged_ms",
     )
 
 
 def daily_summary(events: DataFrame) -> DataFrame:
     """Counts and waiting times per UTC day of event time, event and topic."""
     group = ["event_day", "event", "topic"]
-    events = materialize(
-        events.withColumn("event_day", utc_day("event_ms")).select(*group, "sync_key", "duration_ms")
-    )
+    dated = events.withColumn("event_day", utc_day("event_ms"))
+    events = materialize(dated.select(*group, "sync_key", "duration_ms"))
     keys = events.groupBy(*group).agg(F.count_distinct("sync_key").alias("distinct_keys"))
     timed = f"event NOT IN ('{INCOMING}', '{DUPLICATE}')"
     return (
@@ -87,7 +88,8 @@ def daily_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def _waited_ms(record: str) -> Column:
-    """Time on the consumer's wall clock since ``record`` came, if that is known."""
-    waited = floor_div("received_us", 1000) - floor_div(f"{record}.received_us", 1000)
-    return F.coalesce(waited, F.lit(NO_DURATION))
+def _with_clock(rows: DataFrame, waiting: str) -> DataFrame:
+    """Add the consumer's wall clock, and its time since the record ``waiting`` came if known."""
+    now = floor_div("received_us", 1000)
+    waited = F.coalesce(now - floor_div(f"{waiting}.received_us", 1000), F.lit(NO_DURATION))
+    return rows.withColumns({"logged_ms": now, "waited_ms": waited})

@@ -32,22 +32,28 @@ def from_saved(saved: DataFrame, options: SyncOptions) -> tuple[DataFrame, DataF
     )
     flags = saved.where("join_done").select("sync_key", "join_done")
     alarms = waiting.selectExpr("sync_key", "explode(array_compact(alarm_times)) AS alarm_ms")
-    return records.unionByName(flags, allowMissingColumns=True), alarms
+    keys = records.unionByName(flags, allowMissingColumns=True)
+    return keys, alarms.where(F.lit(options.enable_delay))
 
 
-def to_saved(keys: DataFrame, alarms: DataFrame) -> DataFrame:
-    """The saved form of keys and their pending alarms.
+def with_alarm_lists(keys: DataFrame, alarms: DataFrame) -> DataFrame:
+    """Add to each key the sorted list of its pending ``alarms``.
 
-    A key's list holds distinct milliseconds beyond the watermark. Its length is thus bounded by the
-    window plus the allowed disorder, however many records the key has had.
+    A list holds distinct milliseconds beyond the watermark. Its length is thus bounded by the
+    window plus the watermark's lag, however many records the key has had.
     """
-    times = alarms.groupBy("sync_key").agg(F.sort_array(F.collect_set("alarm_ms")).alias("times"))
-    return keys.join(times, "sync_key", "left").select(
+    times = F.sort_array(F.collect_set("alarm_ms")).alias("alarms")
+    return keys.join(alarms.groupBy("sync_key").agg(times).hint("merge"), "sync_key", "left")
+
+
+def to_saved(keys: DataFrame) -> DataFrame:
+    """The saved form of keys with their alarm lists."""
+    return keys.select(
         "sync_key",
         "join_done",
         F.col("topic").alias("stored_topic"),
         F.col("value").alias("stored_value"),
         F.timestamp_millis("event_ms").alias("stored_event_ts"),
         floor_div("received_us", 1000).cast("string").alias("state_timestamp"),
-        F.expr("IF(join_done, NULL, times) AS alarm_times"),
+        F.expr("IF(join_done, NULL, alarms) AS alarm_times"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgate.functions.times import floor_div, utc_day
+from pairgate.sources.storage import child
 
 # A theta sketch keeps 2**14 hashes at most: 128 KB, exact below that and within about 1% above.
 SKETCH_LOG_ENTRIES = 14
@@ -70,15 +71,16 @@ class KeyFilter:
         return cls(blocks, block_count)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> KeyFilter:
-        blocks = spark.read.schema("block_no BIGINT, words ARRAY<BIGINT>").orc(path)
+    def load(cls, spark: SparkSession, folder: str) -> KeyFilter:
+        reader = spark.read.schema("block_no BIGINT, words ARRAY<BIGINT>")
+        blocks = reader.orc(child(folder, "blocks"))
         return cls(blocks, blocks.count())
 
-    def save(self, path: str) -> None:
+    def save(self, folder: str) -> None:
         """Store the filter as ORC, whose run-length coding makes the block numbers nearly free."""
         files = self.block_count // BLOCKS_PER_FILE + 1
-        in_order = self.blocks.repartitionByRange(files, "block_no").sortWithinPartitions("block_no")
-        in_order.write.mode("overwrite").orc(path)
+        ranges = self.blocks.repartitionByRange(files, "block_no").sortWithinPartitions("block_no")
+        ranges.write.mode("overwrite").orc(child(folder, "blocks"))
 
     def test(self, keys: DataFrame, name: str) -> DataFrame:
         """Add to distinct keys a flag that is false only for keys that are certainly absent."""

@@ -10,8 +10,14 @@ from pairgate.functions.keys import VALUE, by_topic
 from pairgate.functions.times import utc_day
 from pairgate.operators import forecast
 from pairgate.operators.sketches import KeyFilter, daily_key_sketches, key_overlap
-from pairgate.plans.joins import release_pairs
-from pairgate.plans.releases import MANIFEST_PATHS, META, RELEASE_SYNC, REPO, release_records
+from pairgate.plans.releases import (
+    MANIFEST_PATHS,
+    META,
+    RELEASE_SYNC,
+    REPO,
+    release_pairs,
+    release_records,
+)
 from pairgate.sources.storage import child, output_folder
 from pairgate.sources.tables import read_table
 

@@ -7,7 +7,7 @@ from pairgate.functions.documents import Document
 from pairgate.functions.keys import SEPARATOR
 from pairgate.functions.times import floor_div
 from pairgate.operators import audits, watermarks
-from pairgate.operators.decode import HEADER, subscribe
+from pairgate.operators.decode import subscribe
 from pairgate.operators.expiry import expiring_pairs
 from pairgate.operators.pairing import (
     DROPPED,
@@ -20,17 +20,19 @@ from pairgate.operators.pairing import (
     pairs_by_offset,
 )
 from pairgate.operators.publish import joined_messages, with_pair_values
-from pairgate.plans.releases import META, RELEASE_SYNC, REPO, captured, release_records
+from pairgate.plans.releases import (
+    META,
+    RELEASE_SYNC,
+    REPO,
+    captured,
+    release_pairs,
+    release_records,
+)
 from pairgate.sources.tables import read_table
 
 STATE_LIFETIME_S = 24 * 3600
 
 
-def release_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The headers of the two records that each joined release was made from."""
-    return first_pairs(release_records(spark, sf_dir).select(*HEADER))
-
-
 def first_pair_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """At most one pair per release, whichever topic comes first and however long it waits."""
     return release_pairs(spark, sf_dir).selectExpr(

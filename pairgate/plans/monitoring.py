@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgate.functions.log_lines import parse_event_lines
+from pairgate.functions.log_lines import event_line, parse_event_lines
 from pairgate.functions.times import MINUTE_MS
 from pairgate.operators import alarms, events, traffic
 from pairgate.operators.decode import ARRIVAL
@@ -20,14 +20,18 @@ SHORTEST_OUTAGE_MS = 30 * MINUTE_MS
 
 def event_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The job's decisions as a table: every incoming record, drop, replacement, join and delay."""
-    history = materialize(alarms.timeline(release_records(spark, sf_dir), RELEASE_SYNC))
-    delays = events.delay_events(alarms.notices_of(history, RELEASE_SYNC))
-    return events.record_events(alarms.decisions_of(history)).unionByName(delays)
+    return _events(spark, sf_dir).drop("logged_ms")
+
+
+def event_log_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The job's decisions as the text lines that log shippers and dashboards already parse."""
+    line = event_line(thread=RELEASE_SYNC.state_name, logger="pairgate")
+    return _events(spark, sf_dir).select("record_id", "logged_ms", line.alias("line_text"))
 
 
 def event_log_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The decisions per day, with how long records had waited when joined, replaced or reported."""
-    return events.daily_summary(event_log(spark, sf_dir))
+    return events.daily_summary(_events(spark, sf_dir))
 
 
 def backlog_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,3 +84,9 @@ def log_metrics_stream(spark: SparkSession, sf_dir: str, output: str | None = No
     """Stream the log lines into hourly dashboard metrics on events, errors and waiting times."""
     metrics = log_metrics(stream_table(spark, sf_dir, "job_log_lines"))
     return keep_table(metrics, ["hour_ms", "event", "topic"], output_folder(spark, output, "log"))
+
+
+def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    history = materialize(alarms.timeline(release_records(spark, sf_dir), RELEASE_SYNC))
+    delays = events.delay_events(alarms.notices_of(history, RELEASE_SYNC))
+    return events.record_events(alarms.decisions_of(history)).unionByName(delays)

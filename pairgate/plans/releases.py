@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairgate.functions.layout import BOOLEAN, LONG, STRING, Layout
 from pairgate.operators.balance import spread
-from pairgate.operators.decode import Parts, keyed
+from pairgate.operators.decode import HEADER, Parts, keyed
+from pairgate.operators.pairing import first_pairs
 from pairgate.options import SyncOptions
 from pairgate.sources.tables import read_table
 
@@ -103,3 +104,8 @@ def release_records(
     """The readable records of some topics, with their release keys and ``parts`` parsed."""
     key_paths = {topic: RELEASE_PATHS[topic] for topic in topics}
     return keyed(spread(captured(spark, sf_dir)), key_paths, parts)
+
+
+def release_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The headers of the two records that each joined release was made from."""
+    return first_pairs(release_records(spark, sf_dir).select(*HEADER))

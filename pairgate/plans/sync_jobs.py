@@ -19,7 +19,7 @@ from pairgate.jobs.daily import daily_state, merge_days
 from pairgate.jobs.deployments import launch
 from pairgate.jobs.rebuild import rebuild_state
 from pairgate.operators.balance import salted_join, spread
-from pairgate.operators.decode import keyed, subscribe
+from pairgate.operators.decode import decode, keyed, subscribe
 from pairgate.operators.offsets import split_at_commits
 from pairgate.operators.pairing import key_states
 from pairgate.options import SyncOptions
@@ -77,10 +77,11 @@ class _Deployment:
         self.records = subscribe(captured(spark, sf_dir), options.topics)
         self.folder = output_folder(spark, output, "sync")
         self.topics = TopicFolders(spark, child(self.folder, "topics"))
+        self.state_folder = child(self.folder, "state")
 
     def job(self, observer: Callable[[DataFrame, int], None] | None = None) -> SyncJob:
         """A new run of the job, which knows only what lies in the state folder."""
-        return SyncJob(self.spark, self.options, self.topics, child(self.folder, "state"), observer)
+        return SyncJob(self.spark, self.options, self.topics, self.state_folder, observer)
 
     def replay(self, delivery: Column) -> Replay:
         return Replay(self.records, delivery, child(self.folder, "replay"))
@@ -168,7 +169,7 @@ def sync_job_resume_state(spark: SparkSession, sf_dir: str, output: str | None =
     """Take over an earlier run's state: waiting releases complete, finished ones stay finished."""
     deployment = _Deployment(spark, sf_dir, output, RELEASE_SYNC)
     job = deployment.job()
-    job.state.adopt(read_table(spark, sf_dir, "saved_state"))
+    job.adopt(read_table(spark, sf_dir, "saved_state"))
     deployment.drain(job)
     return deployment.joined().selectExpr(
         "sync_key",
@@ -234,7 +235,7 @@ def delay_stream(spark: SparkSession, sf_dir: str, output: str | None = None) ->
     deployment = _Deployment(spark, sf_dir, output, options)
     job, replay = deployment.job(), deployment.replay(by_day("received_at"))
     for day in replay.deliveries():
-        if not keyed(replay.rows_of(day), options.key_paths).isEmpty():
+        if not decode(replay.rows_of(day)).where("reason IS NULL").isEmpty():
             job.run(replay.stream())
     replay.close()
     job.run(replay.stream())
@@ -278,7 +279,7 @@ def sync_job_bounded_replay(
     read, _ = split_at_commits(captured(spark, sf_dir), commits, RELEASE_SYNC.consumer_group)
     states, saved = rebuild_state(read, RELEASE_SYNC)
     folder = output_folder(spark, output, "replay")
-    saved.write.mode("overwrite").parquet(table_path(folder, "saved_state"))
+    saved.write.mode("overwrite").parquet(child(folder, "rebuilt_state"))
     return states.selectExpr(
         "sync_key",
         "join_done",

@@ -11,10 +11,13 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# The library works without these settings. They suit endless runs and messages of many megabytes.
+# The library works without these settings. They suit endless runs, which repeat the same plans and
+# must not pile up checkpoints, and messages of many megabytes.
 SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.cleaner.periodicGC.interval": "5min",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 

@@ -1,7 +1,6 @@
 """Reading and writing Kafka topics. Needs the ``spark-sql-kafka-0-10`` package on the cluster."""
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,31 +10,28 @@ from pairgate.options import SyncOptions
 
 MAX_MESSAGE_BYTES = 50_000_000
 
-# The connector's marker for "start at the earliest record" in a list of offsets.
-EARLIEST = -2
-
 # A record id packs topic, partition and offset into one positive long.
 _OFFSET_BITS = 48
 _PARTITION_BITS = 14
 
-Offsets = Mapping[str, Mapping[int, int | None]]
-
 
 @dataclass(frozen=True)
 class Kafka:
-    """A broker cluster, as the source of a job's records and the sink of its messages."""
+    """A broker cluster, as the source of a job's records and the sink of its messages.
+
+    Attributes:
+        brokers: The bootstrap servers.
+        starting_offsets: Where a job without a checkpoint starts, in the connector's notation.
+        max_records: The most records in one micro-batch.
+    """
 
     brokers: Sequence[str]
+    starting_offsets: str = "earliest"
+    max_records: int | None = None
 
-    def stream(
-        self,
-        spark: SparkSession,
-        options: SyncOptions,
-        start: Offsets | None = None,
-        max_records: int | None = None,
-    ) -> DataFrame:
-        """Both topics as one stream, with at most ``max_records`` in a micro-batch."""
-        settings = self.reader_options(options, start, max_records)
+    def stream(self, spark: SparkSession, options: SyncOptions) -> DataFrame:
+        """Both topics as one stream, split over all cores even if they have few partitions."""
+        settings = self.reader_options(options, spark.sparkContext.defaultParallelism)
         return as_records(spark.readStream.format("kafka").options(**settings).load(), options)
 
     def publish(self, messages: DataFrame, topic: str, batch_no: int) -> None:
@@ -43,19 +39,17 @@ class Kafka:
         values = messages.selectExpr("record_value AS value")
         values.write.format("kafka").options(**self.writer_options(topic)).save()
 
-    def reader_options(
-        self, options: SyncOptions, start: Offsets | None = None, max_records: int | None = None
-    ) -> dict[str, str]:
-        """``start`` lists every partition with its first offset, None meaning the earliest."""
+    def reader_options(self, options: SyncOptions, tasks: int) -> dict[str, str]:
         settings = {
             "kafka.bootstrap.servers": ",".join(self.brokers),
             "kafka.group.id": options.consumer_group,
             "kafka.max.partition.fetch.bytes": str(MAX_MESSAGE_BYTES),
             "subscribe": ",".join(options.topics),
-            "startingOffsets": "earliest" if start is None else _offsets_json(start),
+            "startingOffsets": self.starting_offsets,
+            "minPartitions": str(tasks),
         }
-        if max_records is not None:
-            settings["maxOffsetsPerTrigger"] = str(max_records)
+        if self.max_records is not None:
+            settings["maxOffsetsPerTrigger"] = str(self.max_records)
         return settings
 
     def writer_options(self, topic: str) -> dict[str, str]:
@@ -88,12 +82,3 @@ def as_records(polled: DataFrame, options: SyncOptions) -> DataFrame:
         "key AS record_key",
         "value AS record_value",
     )
-
-
-def _offsets_json(start: Offsets) -> str:
-    return json.dumps(
-        {
-            topic: {number: EARLIEST if at is None else at for number, at in partitions.items()}
-            for topic, partitions in start.items()
-        }
-    )

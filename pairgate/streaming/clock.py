@@ -18,24 +18,28 @@ from pairgate.options import SyncOptions
 
 
 class PartitionTime(NamedTuple):
-    """The last record that a partition delivered, and the greatest event time among them all."""
+    """A partition's last record, its greatest event time and the offset after its greatest."""
 
     received_us: int
     record_id: int
     high_ms: int
+    next_offset: int
 
 
 def partition_times(records: DataFrame) -> dict[str, PartitionTime]:
     """Summarize a batch. This collects one small row per broker partition, whatever its size."""
-    summary = records.groupBy(F.concat_ws("/", "topic", "partition_no")).agg(
-        F.max(F.struct(*ARRIVAL)), F.max("event_ms")
+    summary = records.groupBy(F.concat_ws("/", "partition_no", "topic")).agg(
+        F.max(F.struct(*ARRIVAL)), F.max("event_ms"), F.max("record_offset") + 1
     )
-    return {name: PartitionTime(*last, high_ms) for name, last, high_ms in summary.collect()}
+    return {name: PartitionTime(*last, *reached) for name, last, *reached in summary.collect()}
 
 
 @dataclass(frozen=True)
 class Clock:
-    """``watermark_ms`` is the time up to which alarms are due. It never falls."""
+    """``watermark_ms`` is the time up to which alarms are due. It never falls.
+
+    Partitions are named ``<number>/<topic>``.
+    """
 
     watermark_ms: int | None = None
     partitions: Mapping[str, PartitionTime] = field(default_factory=dict)
@@ -48,8 +52,11 @@ class Clock:
     def advance(self, batch: Mapping[str, PartitionTime], options: SyncOptions) -> Clock:
         partitions = dict(self.partitions)
         for name, time in batch.items():
-            high_ms = max(time.high_ms, partitions.get(name, time).high_ms)
-            partitions[name] = time._replace(high_ms=high_ms)
+            earlier = partitions.get(name, time)
+            partitions[name] = time._replace(
+                high_ms=max(time.high_ms, earlier.high_ms),
+                next_offset=max(time.next_offset, earlier.next_offset),
+            )
 
         counted = self.partitions if options.watermark_rule == "previous_batch" else partitions
         if not counted:

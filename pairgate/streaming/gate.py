@@ -1,0 +1,178 @@
+"""What runs in the Python workers of a ``LiveJob``: a map-side fold and the per-key state handler.
+
+A micro-batch is taken in broker order: all of the first topic, then all of the second, each by
+partition and offset. Of a key's records on one topic only the first and the last can then be paired
+or held, so a run of any length folds into one row before the shuffle.
+"""
+
+import sys
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Row
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
+
+# The workers get this module's code with each query, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BROKER_ORDER = ("partition_no", "record_offset", "record_id")
+
+_HEADER = "topic STRING, event_ms BIGINT, received_us BIGINT, record_id BIGINT"
+_RECORD = f"STRUCT<partition_no BIGINT, record_offset BIGINT, {_HEADER}, value STRING>"
+
+RUN_SCHEMA = f"sync_key STRING, first {_RECORD}, last {_RECORD}, records BIGINT, times ARRAY<BIGINT>"
+STATE_SCHEMA = f"join_done BOOLEAN, {_HEADER}, value STRING, alarms ARRAY<BIGINT>"
+OUTCOME_SCHEMA = (
+    f"sync_key STRING, first STRUCT<{_HEADER}>, first_value STRING, second STRUCT<{_HEADER}>, "
+    "second_value STRING, fired ARRAY<BIGINT>, incoming BIGINT, replaced BIGINT, dropped BIGINT"
+)
+STATE_NAME = "gate"
+
+# Fired alarms leave the handler in rows of this many, to be turned into notices by many tasks.
+ALARMS_PER_ROW = 1_000
+
+
+class Record(NamedTuple):
+    topic: str
+    event_ms: int | None
+    received_us: int | None
+    record_id: int | None
+    value: str | None
+
+    @classmethod
+    def of(cls, fields: dict) -> "Record":
+        return cls(*(fields[name] for name in cls._fields))
+
+    def as_side(self, name: str) -> dict:
+        """This record as the outcome columns ``first`` or ``second``."""
+        header = self._asdict()
+        return {f"{name}_value": header.pop("value"), name: header}
+
+
+def fold_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold rows of ``sync_key`` and ``record`` per key and topic. A lone record has no ``last``."""
+    for batch in batches:
+        records = batch["record"]
+        headers = pa.table(
+            {
+                "sync_key": batch["sync_key"],
+                "row": pa.array(range(len(batch)), pa.int64()),
+                **{name: records.field(name) for name in ("topic", "event_ms", *BROKER_ORDER)},
+            }
+        )
+        runs = (
+            headers.sort_by([(name, "ascending") for name in BROKER_ORDER])
+            .group_by(["sync_key", "topic"], use_threads=False)
+            .aggregate([("row", "first"), ("row", "last"), ("row", "count"), ("event_ms", "distinct")])
+        )
+        last = pc.if_else(pc.greater(runs["row_count"], 1), runs["row_last"], None)
+        folded = {
+            "sync_key": runs["sync_key"],
+            "first": records.take(runs["row_first"]),
+            "last": records.take(last),
+            "records": runs["row_count"],
+            "times": runs["event_ms_distinct"],
+        }
+        yield from pa.table(folded).to_batches()
+
+
+class Gate(StatefulProcessor):
+    """Holds a key's latest record until the other topic comes, and afterwards only a flag.
+
+    The key's alarms lie in its state as a sorted list, and one timer stands for the earliest.
+    ``window_ms`` is None if no alarms are to be set.
+    """
+
+    def __init__(self, topics: Sequence[str], window_ms: int | None, latest_only: bool) -> None:
+        self.topics = topics
+        self.window_ms = window_ms
+        self.latest_only = latest_only
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState(STATE_NAME, STATE_SCHEMA)
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
+        held = None if initialState.join_done else Record.of(initialState.asDict())
+        self._keep(held, initialState.alarms or [], [])
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        runs = self._merge(rows)
+        incoming = unhandled = sum(run.records for run in runs)
+        replaced, pair = 0, {}
+        join_done, held, pending = self._recall()
+        if not join_done:
+            alarms = set(pending)
+            for run in runs:
+                if held is not None and held.topic != run.first["topic"]:
+                    pair = held.as_side("first") | Record.of(run.first).as_side("second")
+                    held, alarms, unhandled = None, set(), unhandled - 1
+                    break
+                replaced += run.records - (held is None)
+                held, unhandled = Record.of(run.last), unhandled - run.records
+                alarms = self._armed(alarms, held, run.times)
+            self._keep(held, sorted(alarms), pending)
+        yield Row(sync_key=key[0], incoming=incoming, replaced=replaced, dropped=unhandled, **pair)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
+        _, held, alarms = self._recall()
+        due = bisect_right(alarms, timerValues.getCurrentWatermarkInMs())
+        self._keep(held, alarms[due:], [])
+        for start in range(0, due, ALARMS_PER_ROW):
+            fired = alarms[start : min(start + ALARMS_PER_ROW, due)]
+            yield Row(sync_key=key[0], fired=fired, **held.as_side("first"))
+
+    def _merge(self, rows: Iterator[Row]) -> list[Row]:
+        """Finish the fold: at most one run per topic, in the order of the topics."""
+
+        def place(record: dict) -> list[int]:
+            return [record[name] for name in BROKER_ORDER]
+
+        runs = {}
+        for row in rows:
+            none_yet = Row(first=row.first, last=row.first, records=0, times=set())
+            run = runs.get(row.first["topic"], none_yet)
+            run.times.update(row.times)
+            runs[row.first["topic"]] = Row(
+                first=min(run.first, row.first, key=place),
+                last=max(run.last, row.last or row.first, key=place),
+                records=run.records + row.records,
+                times=run.times,
+            )
+        return [runs[topic] for topic in self.topics if topic in runs]
+
+    def _armed(self, alarms: set[int], held: Record, times: set[int]) -> set[int]:
+        if self.window_ms is None:
+            return set()
+        if self.latest_only:
+            return {held.event_ms + self.window_ms}
+        return alarms | {time + self.window_ms for time in times}
+
+    def _recall(self) -> tuple[bool, Record | None, list[int]]:
+        state = self.state.get()
+        if state is None:
+            return False, None, []
+        join_done, *record, alarms = state
+        return join_done, None if join_done else Record(*record), list(alarms)
+
+    def _keep(self, held: Record | None, alarms: list[int], before: list[int]) -> None:
+        """Store a waiting record, or the flag if there is none, and move the timer if need be."""
+        self.state.update((held is None, *(held or [None] * len(Record._fields)), alarms))
+        if alarms[:1] != before[:1]:
+            for time in before[:1]:
+                self.handle.deleteTimer(time)
+            for time in alarms[:1]:
+                self.handle.registerTimer(time)

@@ -1,9 +1,10 @@
 """The sync job: pair two topics batch by batch, and publish joined messages and delay notices.
 
-The state lives in tables and each batch is joined set-wise, in the JVM. A per-key state handler
-would take all records of a hot key in one task and call into Python once per key.
+The state lives in tables and each batch is joined set-wise, in the JVM, so a batch may be of any
+size and a hot key is spread over many tasks. ``LiveJob`` is the counterpart for small batches.
 """
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 from functools import partial
@@ -15,18 +16,22 @@ from pairgate.operators.balance import measure, spread
 from pairgate.operators.decode import REJECTED_SCHEMA, accepted, rejected, subscribe, triage
 from pairgate.operators.events import EVENT_SCHEMA, delay_events, record_events
 from pairgate.operators.publish import route
+from pairgate.operators.saved_state import from_saved, to_saved, with_alarm_lists
 from pairgate.options import SyncOptions
 from pairgate.session import concurrently
 from pairgate.sources.batch_tables import AppendTable
 from pairgate.sources.storage import child, materialize
+from pairgate.sources.tables import SCHEMAS
 from pairgate.sources.topics import Sink
 from pairgate.streaming import step
 from pairgate.streaming.clock import Clock, partition_times
 from pairgate.streaming.runner import DRAIN, Schedule, run_stream
-from pairgate.streaming.state import SyncState
+from pairgate.streaming.state import ADOPTED_BATCH, SyncState
 
 log = logging.getLogger(__name__)
 
+_EPOCH = dt.datetime.fromtimestamp(0, dt.UTC)
+
 
 class SyncJob:
     """One deployment, with everything it keeps in ``<state_folder>/<topic one>_<topic two>_sync``.
@@ -55,6 +60,27 @@ class SyncJob:
         self.events = AppendTable(spark, child(self.folder, "events"), EVENT_SCHEMA)
         self.quarantine = AppendTable(spark, child(self.folder, "quarantine"), REJECTED_SCHEMA)
 
+    def adopt(self, saved: DataFrame) -> None:
+        """Start from the state that another run saved, unless there is state already."""
+        if self.state.last_batch is None:
+            tables = self.state.key_table, self.state.alarm_table
+            loads = zip(tables, from_saved(saved, self.options))
+            concurrently(self.spark, (partial(t.replace, rows, ADOPTED_BATCH) for t, rows in loads))
+            self.state.finish(ADOPTED_BATCH, Clock())
+
+    def export(self) -> DataFrame:
+        """The state as of the last finished batch, in the form that ``adopt`` takes."""
+        return to_saved(with_alarm_lists(self.state.keys(), self.state.alarms()))
+
+    def commits(self) -> DataFrame:
+        """How far the job has read each partition, since Spark commits no offsets to a broker."""
+        rows = []
+        for name, time in self.state.clock.partitions.items():
+            number, topic = name.split("/", 1)
+            read_at = _EPOCH + dt.timedelta(microseconds=time.received_us)
+            rows.append((self.options.consumer_group, topic, int(number), time.next_offset, read_at))
+        return self.spark.createDataFrame(rows, SCHEMAS["offset_commits"])
+
     def run(
         self,
         records: DataFrame,
@@ -91,7 +117,8 @@ class SyncJob:
                 notices = step.notices(alarms, outcomes, clock, options)
                 events = events.unionByName(delay_events(notices))
         writes.append(partial(self.events.append, events))
-        for topic, messages in route(outcomes.where("second IS NOT NULL"), notices, options).items():
+        pairs = outcomes.where("second IS NOT NULL")
+        for topic, messages in route(pairs, notices, options).items():
             writes.append(partial(self.sink.publish, messages, topic))
         if self.observer is not None:
             writes.append(partial(self.observer, decisions.where("is_new")))

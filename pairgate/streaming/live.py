@@ -1,0 +1,130 @@
+"""The sync job on Spark's state store and event-time timers, for small and frequent batches.
+
+A ``SyncJob`` filters its whole state table once per batch. That is cheap next to a large batch, but
+not every few seconds once billions of keys have joined. Here a batch touches only its own keys, at
+the price of a Python call for each. Catch up with a ``SyncJob``, then hand its state to this one.
+"""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from pairgate.functions.json_text import compact
+from pairgate.operators.decode import REJECTED_SCHEMA, rejected, screen, subscribe, triage
+from pairgate.operators.publish import route
+from pairgate.operators.saved_state import from_saved, to_saved, with_alarm_lists
+from pairgate.options import SyncOptions
+from pairgate.session import concurrently
+from pairgate.sources.batch_tables import AppendTable
+from pairgate.sources.storage import child, materialize
+from pairgate.sources.topics import Sink
+from pairgate.streaming.gate import OUTCOME_SCHEMA, RUN_SCHEMA, STATE_NAME, Gate, fold_runs
+from pairgate.streaming.runner import DRAIN, Schedule, run_stream
+
+ACTIVITY_SCHEMA = (
+    "sync_key STRING, incoming BIGINT, replaced BIGINT, joined BIGINT, dropped BIGINT, "
+    "notices BIGINT"
+)
+
+
+class LiveJob:
+    """One deployment, with everything it keeps in ``<state_folder>/<topic one>_<topic two>_sync``.
+
+    Each batch is taken in broker order. The watermark is Spark's, whatever ``watermark_rule`` says:
+    it follows the greatest event time of the earlier batches, on any partition.
+
+    Attributes:
+        activity: What each batch did for each key, as counts.
+        quarantine: The rejected records with their untouched bytes.
+    """
+
+    def __init__(
+        self, spark: SparkSession, options: SyncOptions, sink: Sink, state_folder: str
+    ) -> None:
+        self.spark = spark
+        self.options = options
+        self.sink = sink
+        folder = child(state_folder, options.state_name)
+        self.activity = AppendTable(spark, child(folder, "activity"), ACTIVITY_SCHEMA)
+        self.quarantine = AppendTable(spark, child(folder, "live_quarantine"), REJECTED_SCHEMA)
+        self._checkpoint = child(folder, "live")
+        self._saved: DataFrame | None = None
+
+    def adopt(self, saved: DataFrame) -> None:
+        """Start from the state that another run saved, unless there is a checkpoint already."""
+        self._saved = saved
+
+    def export(self) -> DataFrame:
+        """The state as of the last finished batch, in the form that ``adopt`` takes."""
+        store = self.spark.read.format("statestore").option("stateVarName", STATE_NAME)
+        return to_saved(store.load(self._checkpoint).select("key.sync_key", "value.*"))
+
+    def run(
+        self,
+        records: DataFrame,
+        schedule: Schedule = DRAIN,
+        attend: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination,
+    ) -> None:
+        """Consume the job's two topics from a stream of records, going on where it last stopped."""
+        records = subscribe(records, self.options.topics)
+        outcomes = self._outcomes(records)
+        if self.options.quarantine:
+            refused = triage(records, self.options.key_paths, quarantine=True).select("rejected")
+            outcomes = outcomes.unionByName(refused.dropna(), allowMissingColumns=True)
+        run_stream(outcomes, self._publish, self._checkpoint, schedule, attend)
+
+    def _outcomes(self, records: DataFrame) -> DataFrame:
+        """Spark drops late rows only if the watermarked column reaches the state, so it does not."""
+        options = self.options
+        record = F.struct(
+            *("partition_no", "record_offset", "topic", "event_ms", "received_us", "record_id"),
+            compact("record_value").alias("value"),
+        )
+        runs = (
+            screen(records, options.key_paths, quarantine=options.quarantine)
+            .where("reason IS NULL")
+            .withWatermark("event_ts", f"{options.watermark_lag_ms} milliseconds")
+            .select("sync_key", record.alias("record"))
+            .mapInArrow(fold_runs, RUN_SCHEMA)
+        )
+        initial = None
+        if self._saved is not None:
+            initial = with_alarm_lists(*from_saved(self._saved, options)).groupBy("sync_key")
+        window_ms = options.window_ms if options.enable_delay else None
+        gate = Gate(options.topics, window_ms, options.delay_policy == "latest_only")
+        return runs.groupBy("sync_key").transformWithState(
+            gate, OUTCOME_SCHEMA, outputMode="update", timeMode="eventTime", initialState=initial
+        )
+
+    def _publish(self, outcomes: DataFrame, batch_no: int) -> None:
+        outcomes = materialize(outcomes)
+        notices = None
+        if self.options.enable_delay:
+            fired = outcomes.where("fired IS NOT NULL").repartition("sync_key", "fired")
+            notices = fired.selectExpr(
+                "sync_key",
+                "explode(fired) AS alarm_ms",
+                "first AS carried",
+                "first_value AS carried_value",
+                "unix_micros(current_timestamp()) AS received_us",
+                "first.record_id",
+            )
+        activity = outcomes.where("sync_key IS NOT NULL").selectExpr(
+            "sync_key",
+            "incoming",
+            "replaced",
+            "IF(second IS NULL, 0L, 1L) AS joined",
+            "dropped",
+            "CAST(array_size(fired) AS BIGINT) AS notices",
+        )
+
+        writes = [partial(self.activity.append, activity.fillna(0))]
+        if self.options.quarantine:
+            writes.append(partial(self.quarantine.append, rejected(outcomes)))
+        pairs = outcomes.where("second IS NOT NULL")
+        for topic, messages in route(pairs, notices, self.options).items():
+            writes.append(partial(self.sink.publish, messages, topic))
+        concurrently(self.spark, (partial(write, batch_no) for write in writes))

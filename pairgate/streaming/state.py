@@ -5,9 +5,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairgate.operators.saved_state import ALARMS_SCHEMA, KEYS_SCHEMA, from_saved, to_saved
+from pairgate.operators.saved_state import ALARMS_SCHEMA, KEYS_SCHEMA
 from pairgate.options import OptionError, SyncOptions
-from pairgate.session import concurrently
 from pairgate.sources.batch_tables import UpsertTable
 from pairgate.sources.storage import Files, child
 from pairgate.streaming.clock import Clock, PartitionTime
@@ -65,23 +64,6 @@ class SyncState:
         if superseded is not None:
             self._files.remove(superseded)
 
-    def adopt(self, saved: DataFrame) -> None:
-        """Start from the state that another run saved, unless there is state already."""
-        if self.last_batch is None:
-            keys, alarms = from_saved(saved, self.options)
-            concurrently(
-                self.spark,
-                [
-                    lambda: self.key_table.replace(keys, ADOPTED_BATCH),
-                    lambda: self.alarm_table.replace(alarms, ADOPTED_BATCH),
-                ],
-            )
-            self.finish(ADOPTED_BATCH, Clock())
-
-    def export(self) -> DataFrame:
-        """The state in the form that ``adopt`` takes."""
-        return to_saved(self.keys(), self.alarms())
-
     @property
     def _next_batch(self) -> int:
         return ADOPTED_BATCH if self.last_batch is None else self.last_batch + 1

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pairgate.session import SETTINGS
 from tests.awkward import write_awkward_tables, write_tables
+from tests.helpers import fine_slices
 from tests.model.tables import Tables
 
 
@@ -13,9 +15,11 @@ def spark(tmp_path_factory):
     """A local session in a time zone far from UTC, on which no result may depend."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -26,6 +30,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def sliced():
+    with fine_slices():
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,0 +1,78 @@
+"""The job on Spark's state store, against the model fed in broker order."""
+
+from collections import Counter
+from dataclasses import replace
+
+from pyspark.sql import functions as F
+
+from pairgate.plans.releases import RELEASE_SYNC
+from pairgate.sources.tables import RECORD_SCHEMA, stream_files
+from pairgate.sources.topics import TopicFolders
+from pairgate.streaming.gate import RUN_SCHEMA, fold_runs
+from pairgate.streaming.job import SyncJob
+from pairgate.streaming.live import LiveJob
+from tests.helpers import NOON_MS, SIMPLE, as_rows, assert_same_rows, frame, record, texts
+from tests.model.gate import Gate
+from tests.model.joins import delay_message, joined_message
+from tests.model.tables import DELAY_TOPIC, HOUR_MS, JOINED_TOPIC, META, OTHER
+
+
+def test_restarted_batches_with_late_and_malformed_records(spark, awkward, tmp_path):
+    topics, inbox = TopicFolders(spark, str(tmp_path / "topics")), str(tmp_path / "inbox")
+    gate, third = Gate(), len(awkward.records) // 3 + 1
+    for start in range(0, len(awkward.records), third):
+        batch = awkward.records[start : start + third]
+        frame(spark, list(as_rows(batch))).write.mode("append").parquet(inbox)
+        job = LiveJob(spark, RELEASE_SYNC, topics, str(tmp_path))
+        job.run(stream_files(spark, inbox, RECORD_SCHEMA))
+
+        ids = {r.id for r in batch}
+        sides = [r for r in awkward.sides if r.id in ids]
+        for r in sorted(sides, key=lambda r: (r.topic == META, r.partition_no, r.offset, r.id)):
+            gate.take(r)
+        gate.fire(gate.watermark, start)
+
+    assert texts(topics, JOINED_TOPIC) == sorted(joined_message(*p) for p in gate.pairs.values())
+    assert texts(topics, DELAY_TOPIC) == sorted(delay_message(n.carried) for n in gate.notices)
+    decided = Counter(step.decision for step in gate.steps)
+    counts = job.activity.read().groupBy().sum("incoming", "replaced", "joined", "dropped").first()
+    assert counts == (len(gate.steps), decided["replaced"], decided["joined"], decided["dropped"])
+    assert_same_rows(
+        job.quarantine.read().select("record_id", "record_value").collect(),
+        ((r.id, r.raw) for r in awkward.records if r.fault and r.topic in OTHER),
+    )
+
+
+def test_state_passes_from_tables_to_the_store_and_out_again(spark, tmp_path):
+    options = replace(SIMPLE, delay_policy="latest_only")
+    bulk = SyncJob(spark, options, TopicFolders(spark, str(tmp_path), "bulk"), str(tmp_path))
+    sides = [("left", "done"), ("right", "done"), ("left", "joins"), ("left", "a"), ("left", "b")]
+    bulk.apply(frame(spark, [record(number, *side) for number, side in enumerate(sides)]), 0)
+
+    topics, inbox = TopicFolders(spark, str(tmp_path), "live"), str(tmp_path / "inbox")
+    later = [record(5, "right", "done"), record(6, "right", "joins"), record(7, "left", "b", 5)]
+    frame(spark, later).write.parquet(inbox)
+    live = LiveJob(spark, options, topics, str(tmp_path))
+    live.adopt(bulk.export())
+    live.run(stream_files(spark, inbox, RECORD_SCHEMA))
+
+    assert texts(topics, options.joined_target) == [
+        '{"key":"joins","left":{"id":"joins","n":2},"right":{"of":{"id":"joins"},"n":6}}'
+    ]
+    assert topics.read(options.delay_target).select("sync_key").collect() == [("a",)]
+    assert sorted(live.export().select("sync_key", "stored_value", "alarm_times").collect()) == [
+        ("a", '{"id":"a","n":3}', []),
+        ("b", '{"id":"b","n":7}', [NOON_MS + 6 * HOUR_MS]),
+        ("done", None, None),
+        ("joins", None, None),
+    ]
+
+
+def test_a_hot_key_is_folded_before_the_shuffle(spark):
+    fields = "0L partition_no, -id record_offset, 'left' topic, id % 7 event_ms, 0L received_us"
+    rows = spark.range(0, 5000, numPartitions=2).selectExpr(
+        "'hot' AS sync_key", f"struct({fields}, id record_id, '{{}}' value) AS record"
+    )
+    runs = rows.mapInArrow(fold_runs, RUN_SCHEMA)
+    ends = runs.select("first.record_id", "last.record_id", "records", F.array_size("times"))
+    assert ends.collect() == [(2499, 0, 2500, 7), (4999, 2500, 2500, 7)]
