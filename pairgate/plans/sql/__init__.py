@@ -1,14 +1,30 @@
 """What the plans return, stated in DuckDB's SQL over views named after the input tables.
 
-These statements are the short, obviously quadratic or single-threaded way to say what a plan
-computes. The tests hold the plans against them. DuckDB reads JSON more leniently than the library
-does, so they agree on ordinary dirt but not on every hostile input.
+The statements say what a plan computes without regard to scale, and the tests hold the plans
+against them. DuckDB reads JSON more leniently than the library does, so the two agree on ordinary
+dirt but not on every hostile input.
 """
 
+import re
 from importlib.resources import files
 
 _SHARED = "shared_terms"
 
+# Shorthands of the form name(document, 'pointer'), written out so that a statement stands alone.
+_SHORTHANDS = {
+    "string_at": "IF(json_type({0}) = 'VARCHAR', json_extract_string({0}), NULL)",
+    "long_at": "IF(json_type({0}) LIKE '%BIGINT', TRY_CAST(json_extract({0}) AS BIGINT), NULL)",
+    "length_at": "IF(json_type({0}) = 'ARRAY', json_array_length({0})::INT, NULL)",
+    "text_at": r"""CASE
+        WHEN coalesce(json_type({0}), 'ARRAY') IN ('OBJECT', 'ARRAY') THEN ''
+        WHEN json_type({0}) = 'DOUBLE'
+            AND regexp_matches(json_extract_string({0}), '\d{{8}}\.|^-?0\.000|e')
+        THEN regexp_replace(
+            printf('%.15e', json_extract({0})::DOUBLE), '(\.\d+?)0*e\+?(-?)0*', '\1E\2')
+        ELSE coalesce(json_extract_string({0}), 'null') END""",
+}
+_SHORTHAND = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([^()]*)\)")
+
 
 def stated() -> list[str]:
     """The names of the plans that have a statement."""
@@ -18,7 +34,8 @@ def stated() -> list[str]:
 
 def statement(plan: str) -> str:
     """One self-contained query: the plan's own, after the terms that all of them share."""
-    return f"{_text(_SHARED)}SELECT * FROM (\n{_text(plan)})"
+    whole = f"{_text(_SHARED)}SELECT * FROM (\n{_text(plan)})"
+    return _SHORTHAND.sub(lambda call: _SHORTHANDS[call[1]].format(call[2]), whole)
 
 
 def _text(name: str) -> str:

@@ -2,9 +2,12 @@
 
 from contextlib import nullcontext
 
+import duckdb
 import pytest
 
+from pairgate.plans import sql
 from pairgate.plans.catalog import PLANS
+from pairgate.sources.tables import SCHEMAS, table_path
 from tests.helpers import assert_same_rows, fine_slices, run_together
 from tests.model import downstream, intake, jobs, joins
 
@@ -56,6 +59,17 @@ def test_plan_matches_the_model(request, results, tables, plan):
     assert rows or tables == "empty"
 
 
+@pytest.mark.parametrize("plan", sql.stated())
+def test_plan_matches_its_sql(results, given, plan):
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(table_path(given.folder, table)).create_view(table)
+        stated = database.sql(sql.statement(plan))
+        columns, rows = results("given", plan)
+        assert columns == stated.columns
+        assert_same_rows(rows, stated.fetchall())
+
+
 @pytest.mark.parametrize("plan", sorted(WITHOUT_MODEL))
 def test_plan_copes_with_awkward_and_empty_tables(results, plan):
     columns, rows = results("awkward", plan)
