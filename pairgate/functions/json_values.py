@@ -73,20 +73,20 @@ class Json:
 
     @property
     def exists(self) -> str:
-        return f"({self._get('variant')} IS NOT NULL)"
+        return f"({self.cast('variant')} IS NOT NULL)"
 
     @property
     def is_null(self) -> str:
-        return f"is_variant_null({self._get('variant')})"
+        return f"is_variant_null({self.cast('variant')})"
 
     @property
     def is_object(self) -> str:
-        return f"({self._get('struct<>')} IS NOT NULL)"
+        return f"({self.cast('struct<>')} IS NOT NULL)"
 
     @property
     def size(self) -> str:
         """The length of an array; null for anything else."""
-        return f"array_size({self._get('array<struct<>>')})"
+        return f"array_size({self.cast('array<struct<>>')})"
 
     @property
     def string(self) -> str:
@@ -97,11 +97,11 @@ class Json:
         return self.scalar("BIGINT")
 
     def scalar(self, sql_type: str) -> str:
-        """The value if it is exactly a STRING, BIGINT or BOOLEAN, else null."""
-        return f"IF({self.has_type(sql_type)}, {self._get(sql_type)}, NULL)"
+        return exactly(self.cast("variant"), sql_type)
 
-    def has_type(self, sql_type: str) -> str:
-        return f"({self._type} <=> '{sql_type}')"
+    def cast(self, sql_type: str) -> str:
+        """The value under Spark's own, lenient cast; null where that fails."""
+        return _first_of(descend(self.tree, route, sql_type) for route in self._routes())
 
     @property
     def kind(self) -> str:
@@ -120,7 +120,7 @@ class Json:
         JSON null the four letters, and an object, an array or a missing value the empty text.
         """
         return (
-            f"CASE WHEN {self._type} IN ('STRING', 'BIGINT', 'BOOLEAN') THEN {self._get('string')} "
+            f"CASE WHEN {self._type} IN ('STRING', 'BIGINT', 'BOOLEAN') THEN {self.cast('string')} "
             f"WHEN {self._type} RLIKE '^(DECIMAL|DOUBLE)' THEN {self._spelling} "
             f"WHEN {self.is_null} THEN 'null' ELSE '' END"
         )
@@ -130,25 +130,31 @@ class Json:
         element, place = f"element_{self.depth}", f"place_{self.depth}"
         source = f"get({from_json(self._spelling, 'array<string>')}, {place})"
         body = read(Json(source, (), element, depth=self.depth + 1))
-        return f"transform({self._get('array<variant>')}, ({element}, {place}) -> {body})"
+        return f"transform({self.cast('array<variant>')}, ({element}, {place}) -> {body})"
 
     @property
     def _type(self) -> str:
-        return f"schema_of_variant({self._get('variant')})"
+        return f"schema_of_variant({self.cast('variant')})"
 
     @property
     def _spelling(self) -> str:
         return _first_of(_from_text(self.source, self.anchor + route) for route in self._routes())
 
-    def _get(self, sql_type: str) -> str:
-        return _first_of(descend(self.tree, route, sql_type) for route in self._routes())
-
     def _routes(self) -> Iterable[Route]:
         """Digits may name a field or an index; in any one document at most one route exists."""
         choices = ((int(step), step) if is_index(step) else (step,) for step in self.steps)
         return itertools.product(*choices)
 
 
+def has_type(value: str, sql_type: str) -> str:
+    return f"(schema_of_variant({value}) <=> '{sql_type}')"
+
+
+def exactly(value: str, sql_type: str) -> str:
+    """SQL for a VARIANT if it is exactly a STRING, BIGINT or BOOLEAN, else null."""
+    return f"IF({has_type(value, sql_type)}, {descend(value, (), sql_type)}, NULL)"
+
+
 def descend(tree: str, route: Route, sql_type: str = "variant") -> str:
     """SQL for the value at ``route`` in a VARIANT; null if it is absent or cannot be cast."""
     path = "$"

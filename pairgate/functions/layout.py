@@ -2,10 +2,11 @@
 
 A layout is a dict of field layouts for an object, a list of one layout for an array, or one of the
 scalar types below. ``from_json`` would coerce a number to a declared string and cannot say what was
-wrong, so both jobs are done on the parsed tree.
+wrong. So the parsed message is cast once into the layout's objects and arrays, with its scalars
+left as VARIANTs whose kind can still be asked.
 """
 
-from pairgate.functions.json_values import Json
+from pairgate.functions.json_values import Json, exactly, has_type
 from pairgate.functions.sql_text import literal
 
 STRING, LONG, BOOLEAN = "STRING", "BIGINT", "BOOLEAN"
@@ -13,37 +14,45 @@ STRING, LONG, BOOLEAN = "STRING", "BIGINT", "BOOLEAN"
 Layout = dict[str, "Layout"] | list["Layout"] | str
 
 
-def typed(node: Json, layout: Layout) -> str:
-    """SQL for the value as nested structs and arrays. Whatever does not fit is null, alone."""
+def outline(node: Json, layout: Layout, elements: bool = True) -> str:
+    """SQL for that cast. Without ``elements``, arrays keep only their length."""
+
+    def sql_type(inner: Layout) -> str:
+        if isinstance(inner, dict):
+            fields = ",".join(f"`{name}`:{sql_type(field)}" for name, field in inner.items())
+            return f"struct<{fields}>"
+        if isinstance(inner, list):
+            return f"array<{sql_type(inner[0] if elements else {})}>"
+        return "variant"
+
+    return node.cast(sql_type(layout))
+
+
+def typed(outlined: str, layout: Layout) -> str:
+    """SQL for an ``outline`` with its scalars read. Whatever does not fit is null, alone."""
     if isinstance(layout, dict):
-        fields = ", ".join(
-            f"{literal(name)}, {typed(node.field(name), inner)}" for name, inner in layout.items()
-        )
-        return f"IF({node.is_object}, named_struct({fields}), NULL)"
+        fields = (f"{typed(f'{outlined}.`{name}`', of)} AS `{name}`" for name, of in layout.items())
+        return f"IF({outlined} IS NULL, NULL, struct({', '.join(fields)}))"
     if isinstance(layout, list):
-        return node.each(lambda element: typed(element, layout[0]))
-    return node.scalar(layout)
+        return f"transform({outlined}, element -> {typed('element', layout[0])})"
+    return exactly(outlined, layout)
 
 
-def violations(document: Json, layout: dict[str, Layout]) -> str:
+def violations(outlined: str, document: Json, layout: dict[str, Layout]) -> str:
     """SQL for an array of ``(path, problem)``, the problem being missing, json_null or wrong_kind.
 
     Array elements, undeclared fields and the fields below a faulty one are not looked at.
     """
     wrong_root = _violation("$", "'wrong_kind'")
-    return f"IF({document.is_object}, {_field_violations(document, layout)}, {wrong_root})"
+    return f"IF({outlined} IS NULL, {wrong_root}, {_field_violations(outlined, document, layout)})"
 
 
-def _field_violations(parent: Json, layout: dict[str, Layout]) -> str:
+def _field_violations(outlined: str, parent: Json, layout: dict[str, Layout]) -> str:
     found = []
     for name, inner in layout.items():
-        node = parent.field(name)
-        if isinstance(inner, dict):
-            fits, below = node.is_object, _field_violations(node, inner)
-        elif isinstance(inner, list):
-            fits, below = f"{node.size} >= 0", "array()"
-        else:
-            fits, below = node.has_type(inner), "array()"
+        field, node = f"{outlined}.`{name}`", parent.field(name)
+        fits = has_type(field, inner) if isinstance(inner, str) else f"{field} IS NOT NULL"
+        below = _field_violations(field, node, inner) if isinstance(inner, dict) else "array()"
         problem = f"IF({node.exists}, IF({node.is_null}, 'json_null', 'wrong_kind'), 'missing')"
         found.append(f"IF({fits}, {below}, {_violation(node.path, problem)})")
     return f"concat({', '.join(found)})"

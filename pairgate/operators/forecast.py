@@ -2,7 +2,8 @@
 
 A record is described by ``traits``, an array of short texts, which are hashed into a sparse vector
 for a linear model. Models learn only what was known at a cut-off time and score the keys opened
-after it. Scores are rounded so that the order in which tasks finish does not show in them.
+after it. Keys with equal traits are learned from as one weighted example, so the cost of fitting
+hardly grows with the input.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,37 +15,32 @@ from pyspark.sql import functions as F
 
 from pairgate.functions.times import floor_div
 from pairgate.operators.decode import ARRIVAL
+from pairgate.operators.pairing import joining_arrival
 from pairgate.sources.storage import materialize
 
 FEATURES = 512
+EXAMPLES_PER_TASK = 200_000
 
-# The ridge penalty, as a number of examples: a trait seen this rarely gets half its weight.
-PRIOR_EXAMPLES = 3.0
+# The ridge penalty, as a number of keys: a trait seen this rarely gets half its weight.
+PRIOR_KEYS = 3.0
 
 # Predictions are kept below e**25 seconds, so that they stay finite.
 MAX_LOG_WAIT = 25.0
 
 
-def openings(records: DataFrame) -> DataFrame:
-    """One row per key: its first record's id and features, and when it opened and joined."""
-    per_topic = records.groupBy("sync_key", "topic").agg(
-        F.min(F.struct(*ARRIVAL, "traits")).alias("first"), F.max("received_us").alias("last_us")
+def openings(records: DataFrame, topics: tuple[str, str], details: str) -> DataFrame:
+    """One row per key: its first record's id and ``details``, and when it opened and joined."""
+    keys = records.groupBy("sync_key").agg(
+        F.min(F.struct(*ARRIVAL, details)).alias("first"),
+        joining_arrival(topics)["received_us"].alias("joined_us"),
+        F.max("received_us").alias("last_us"),
     )
-    keys = per_topic.groupBy("sync_key").agg(
-        F.min("first").alias("first"),
-        F.expr("IF(count(*) > 1, max(first.received_us), NULL) AS joined_us"),
-        F.max("last_us").alias("last_us"),
-    )
-    flat = keys.selectExpr(
-        "sync_key",
+    return keys.selectExpr(
+        "* EXCEPT (first)",
         "first.record_id AS first_record_id",
-        "first.traits",
         "first.received_us AS opened_us",
-        "joined_us",
-        "last_us",
+        f"first.{details}",
     )
-    hashing = HashingTF(numFeatures=FEATURES, inputCol="traits", outputCol="features")
-    return hashing.transform(materialize(flat))
 
 
 def delay_risk(keys: DataFrame, cut_us: int, window_s: int) -> DataFrame:
@@ -53,36 +49,44 @@ def delay_risk(keys: DataFrame, cut_us: int, window_s: int) -> DataFrame:
     A key's outcome counts as known one window after it opened, both at the cut and at the end.
     """
     window_us = window_s * 1_000_000
-    keys = keys.withColumn("slow", F.expr(f"coalesce(joined_us - opened_us > {window_us}, true)"))
-    training = keys.where(f"opened_us + {window_us} < {cut_us}").selectExpr(
-        "features", "CAST(slow AS DOUBLE) AS label"
+    keys = materialize(keys).selectExpr(
+        "*",
+        f"opened_us + {window_us} AS known_us",
+        "coalesce(joined_us > known_us, true) AS slow",
     )
     end_us = keys.agg(F.max("last_us")).scalar()
-    later = keys.where((F.col("opened_us") >= cut_us) & (F.col("opened_us") + window_us <= end_us))
-
-    examples, slow = training.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
-    if 0 < slow < examples:
-        model = LogisticRegression(
-            regParam=PRIOR_EXAMPLES / examples, standardization=False, maxIter=25
-        ).fit(training)
-        later, risk = model.transform(later), vector_to_array("probability")[1]
+    later = keys.where((F.col("opened_us") >= cut_us) & (F.col("known_us") <= end_us))
+    label = F.col("slow").cast("double").alias("label")
+    examples = materialize(keys.where(f"known_us < {cut_us}").groupBy("traits", label).count())
+
+    rows, learned, slow = examples.selectExpr(
+        "count(*)", "zeroifnull(sum(count))", "zeroifnull(sum(count * label))"
+    ).first()
+    if 0 < slow < learned:
+        learner = LogisticRegression(maxIter=25, **_ridge(learned))
+        later = learner.fit(_training_set(examples, rows)).transform(_with_features(later))
+        risk = vector_to_array("probability")[1]
     else:
-        risk = F.lit((slow + 1) / (examples + 2))
+        risk = F.lit((slow + 1) / (learned + 2))
     return later.select("sync_key", "first_record_id", "slow", F.round(risk, 4).alias("risk"))
 
 
 def wait_forecast(keys: DataFrame, cut_us: int) -> DataFrame:
     """The ``predicted_s`` of a key's wait, next to the true ``wait_s``; fitted on a log scale."""
-    keys = keys.withColumn("wait_s", floor_div(F.expr("joined_us - opened_us"), 1_000_000))
-    training = keys.where(f"joined_us < {cut_us}").selectExpr("features", "log1p(wait_s) AS label")
+    wait_s = floor_div(F.expr("joined_us - opened_us"), 1_000_000)
+    keys = materialize(keys).withColumn("wait_s", wait_s)
     later = keys.where(f"opened_us >= {cut_us}")
+    # Unlike one of doubles, a mean of decimals does not depend on the order of the rows.
+    label = F.avg(F.log1p("wait_s").cast("decimal(8, 6)")).cast("double").alias("label")
+    earlier = keys.where(f"joined_us < {cut_us}")
+    examples = materialize(earlier.groupBy("traits").agg(label, F.count("*").alias("count")))
 
-    examples, least, most = training.selectExpr("count(*)", "min(label)", "max(label)").collect()[0]
+    rows, learned, least, most = examples.selectExpr(
+        "count(*)", "sum(count)", "min(label)", "max(label)"
+    ).first()
     if least != most:
-        model = LinearRegression(
-            regParam=PRIOR_EXAMPLES / examples, standardization=False, solver="normal"
-        ).fit(training)
-        later = model.transform(later)
+        learner = LinearRegression(solver="normal", **_ridge(learned))
+        later = learner.fit(_training_set(examples, rows)).transform(_with_features(later))
     else:
         later = later.withColumn("prediction", F.lit(least or 0.0))
     return later.selectExpr(
@@ -91,3 +95,17 @@ def wait_forecast(keys: DataFrame, cut_us: int) -> DataFrame:
         "wait_s",
         f"expm1(round(greatest(0D, least(prediction, {MAX_LOG_WAIT}D)), 3)) AS predicted_s",
     )
+
+
+def _ridge(learned: int) -> dict[str, object]:
+    return {"regParam": PRIOR_KEYS / learned, "standardization": False, "weightCol": "count"}
+
+
+def _training_set(examples: DataFrame, rows: int) -> DataFrame:
+    """The examples in a fixed arrangement, so that the same input gives the same model."""
+    arranged = examples.repartition(rows // EXAMPLES_PER_TASK + 1, "traits")
+    return _with_features(arranged.sortWithinPartitions("traits", "label"))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    return HashingTF(numFeatures=FEATURES, inputCol="traits", outputCol="features").transform(rows)

@@ -60,7 +60,8 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
 def audit(records: DataFrame) -> DataFrame:
     """Per partition: its range of offsets, the redelivered ones and the holes."""
     order = ["record_offset", "record_id"]
-    stepped = scan(records.select(*PARTITION, *order), PARTITION, order, previous=greatest(order[0]))
+    places = records.select(*PARTITION, *order)
+    stepped = scan(places, PARTITION, order, previous=greatest("record_offset"))
     skipped = F.expr("greatest(record_offset - previous - 1, 0L)")
     return stepped.groupBy(*PARTITION).agg(
         F.count("*").alias("records"),

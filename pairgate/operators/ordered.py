@@ -6,9 +6,9 @@ and where to cut them into slices. The window runs within each slice, and a seco
 summary row per slice supplies what came before it.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -78,13 +78,14 @@ def scan(
 
     Args:
         df: The rows. They are read three times, so they are materialized first.
-        by: The columns that make a group, none of them null. Without any, the table is one group.
+        by: The columns that make a group; none for the whole table. Null groups are not cut.
         order: Ascending sort columns. Rows that tie stay in one slice, so end with a unique one.
         stored: ``df`` only reads materialized rows and need not be materialized again.
     """
     rows = df if stored else materialize(df)
-    position = F.struct(F.xxhash64(F.lit(0), *by).alias("_group"), *order)
-    cuts = _cut_points(rows, position)
+    group = F.xxhash64(F.lit(0), *by, *map(F.isnull, by))
+    position = F.struct(group.alias("_group"), *order)
+    cuts = _cut_points(rows.dropna(subset=list(by)), position)
     if not cuts:
         within = rows.withColumns(_accumulated(running, by, order))
         return within.withColumns(
@@ -152,11 +153,13 @@ def _cut_points(rows: DataFrame, position: Column) -> dict[int, list[str]]:
         .select("position._group", F.to_json("position", _EXACT_TIMES))
         .collect()
     )
-    groups = ((group, [row[1] for row in own]) for group, own in groupby(sample, lambda row: row[0]))
+    groups = defaultdict(list)
+    for group, point in sample:
+        groups[group].append(point)
     return {
-        group: positions[SAMPLES_PER_SLICE - 1 :: SAMPLES_PER_SLICE]
-        for group, positions in groups
-        if len(positions) >= SAMPLES_PER_LARGE_GROUP
+        group: points[SAMPLES_PER_SLICE - 1 :: SAMPLES_PER_SLICE]
+        for group, points in groups.items()
+        if len(points) >= SAMPLES_PER_LARGE_GROUP
     }
 
 

@@ -84,14 +84,13 @@ def route(
 def _with_values(wanted: DataFrame, records: DataFrame) -> DataFrame:
     """Add the compact ``value`` of each ``record_id``, and whether that record ``is_found``.
 
-    Only the ids are held in the join's hash table; the payloads stream past it unsorted. Rows
-    without an id are dealt over the tasks by their content instead of all going to one.
+    Rows without an id are dealt over the tasks by their content instead of all going to one.
     """
     payloads = records.selectExpr("record_id AS _place", "record_id AS _found", "record_value")
     placed = wanted.withColumn("_place", F.coalesce("record_id", F.xxhash64(*wanted.columns)))
     matches = (placed["_place"] == payloads["_place"]) & F.expr("record_id IS NOT NULL")
     return (
-        placed.hint("shuffle_hash")
+        placed.hint("merge")
         .join(payloads, matches, "left")
         .select(
             *wanted.columns,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.functions.keys import VALUE, by_topic
-from pairgate.functions.layout import Layout, typed, violations
+from pairgate.functions.layout import Layout, outline, typed, violations
 from pairgate.operators.decode import ARRIVAL
 
 _KINDS = {
@@ -30,17 +30,23 @@ _MESSAGES_PER_WALK = 512
 
 def typed_messages(records: DataFrame, layout: dict[str, Layout]) -> DataFrame:
     """The ``record_id`` and the declared fields of each record whose value is an object."""
-    root = VALUE.root
-    fields = (f"{typed(root.field(name), inner)} AS `{name}`" for name, inner in layout.items())
-    return records.where(root.is_object).selectExpr("record_id", *fields)
+    objects = records.where(VALUE.root.is_object)
+    outlined = objects.selectExpr("record_id", f"{outline(VALUE.root, layout)} AS message")
+    fields = (f"{typed(f'message.`{name}`', inner)} AS `{name}`" for name, inner in layout.items())
+    return outlined.selectExpr("record_id", *fields)
 
 
 def drift(records: DataFrame, layouts: Mapping[str, Layout], version_path: str) -> DataFrame:
     """Count each kind of violation per topic and sender ``version``, with its first record."""
-    found = by_topic({topic: violations(VALUE.root, layout) for topic, layout in layouts.items()})
+    outlines, found = {}, {}
+    for number, (topic, layout) in enumerate(layouts.items()):
+        column = f"outline_{number}"
+        outlines[column] = by_topic({topic: outline(VALUE.root, layout, elements=False)})
+        found[topic] = violations(column, VALUE.root, layout)
     version = F.expr(VALUE.root.at(version_path).text).alias("version")
     return (
-        records.select("topic", *ARRIVAL, version, found.alias("found"))
+        records.withColumns(outlines)
+        .select("topic", *ARRIVAL, version, by_topic(found).alias("found"))
         .select("*", F.inline_outer("found"))
         .where("problem IS NOT NULL")
         .groupBy("topic", "version", "path", "problem")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairgate.functions.json_values import Json
 from pairgate.functions.keys import VALUE, by_topic, key_of, other_topic
-from pairgate.functions.layout import BOOLEAN, LONG, typed
+from pairgate.functions.layout import BOOLEAN, LONG, outline, typed
 from pairgate.operators.balance import salted_join
 from pairgate.operators.decode import HEADER
 from pairgate.operators.graph import DependencyGraph
@@ -46,11 +46,11 @@ def synced_dependencies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def synced_call_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The call graphs of joined releases as one edge table, with where each callee belongs."""
-    own_nodes = _CALL_GRAPH.at("numInternalNodes")
-    own_count = f"IF({own_nodes.kind} = 'number', regexp_substr({own_nodes.text}, '^[0-9]+$'), NULL)"
+    own = _CALL_GRAPH.at("numInternalNodes")
+    own_count = f"IF({own.kind} = 'number', regexp_substr({own.text}, '^[0-9]+$'), NULL)"
     graph = f"""struct(
-        {typed(_CALL_GRAPH.at("edges"), [[LONG]])} AS edges,
-        {typed(_CALL_GRAPH.at("nodes"), [LONG])} AS nodes,
+        {typed(outline(_CALL_GRAPH.at("edges"), [[LONG]]), [[LONG]])} AS edges,
+        {typed(outline(_CALL_GRAPH.at("nodes"), [LONG]), [LONG])} AS nodes,
         CAST({own_count} AS DOUBLE) AS own_count)"""
     joined, _ = _paired_details(spark, sf_dir, META, _CALL_GRAPH, graph)
     graphs = materialize(joined.select("sync_key", "details.*").where("array_size(edges) > 0"))

@@ -99,24 +99,27 @@ def _openings(spark: SparkSession, sf_dir: str) -> DataFrame:
         ]
         for topic, manifest in MANIFEST_PATHS.items()
     }
-    traits = by_topic({topic: _traits(*own) for topic, own in parts.items()})
-    records = release_records(spark, sf_dir, parts=parts)
-    return forecast.openings(records.withColumn("traits", traits))
+    details = by_topic({topic: _details(*own) for topic, own in parts.items()})
+    records = release_records(spark, sf_dir, parts=parts).withColumn("details", details)
+    keys = forecast.openings(records, RELEASE_SYNC.topics, "details")
 
-
-def _traits(packaging: Json, url: Json, dependencies: Json, caused: Json, consumed: Json) -> str:
-    """SQL for what a message tells about the work left: kind and size of the release, and queues.
-
-    Every trait is qualified by the topic, since the two plugins are slowed by different things.
-    """
+    # Every trait is qualified by the topic, since the two plugins are slowed by different things.
     traits = f"""concat(
-        array(
-            'first',
-            concat('packaging ', {packaging.text}),
-            concat('hosted at ', substring_index({url.text}, '/', 3))),
-        {_doublings("dependencies", dependencies.size)},
-        {_doublings("queued", f"try_subtract({consumed.long}, {caused.long})")})"""
-    return f"transform({traits}, trait -> concat(topic, ' ', trait))"
+        array('first', 'packaging ' || details.packaging, 'hosted at ' || details.host),
+        {_doublings("dependencies", "details.dependencies")},
+        {_doublings("queued", "details.queued_s")})"""
+    qualified = f"transform({traits}, trait -> details.topic || ' ' || trait)"
+    return keys.selectExpr("* EXCEPT (details)", f"{qualified} AS traits")
+
+
+def _details(packaging: Json, url: Json, dependencies: Json, caused: Json, consumed: Json) -> str:
+    """SQL for what a message tells about the work left: the release's kind and size, and queues."""
+    return f"""struct(
+        topic,
+        {packaging.text} AS packaging,
+        substring_index({url.text}, '/', 3) AS host,
+        {dependencies.size} AS dependencies,
+        try_subtract({consumed.long}, {caused.long}) AS queued_s)"""
 
 
 def _doublings(name: str, amount: str) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -12,19 +12,25 @@ T = TypeVar("T")
 MAX_CONCURRENT_ACTIONS = 8
 
 # The library works without these settings. They suit endless runs, which repeat the same plans and
-# must not pile up checkpoints, and messages of many megabytes.
+# must not pile up checkpoints, and messages of many megabytes. They open no needless port.
 SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.cleaner.periodicGC.interval": "5min",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str, parallelism: int | None = None) -> SparkSession:
-    """A session on the master that ``spark-submit`` names; ``parallelism`` sizes its shuffles."""
-    builder = SparkSession.builder.appName(name).config(map=SETTINGS)
+    """A session with ``SETTINGS`` wherever ``spark-submit`` has not said otherwise."""
+    SparkContext._ensure_initialized()
+    conf = SparkConf()
+    for setting, value in SETTINGS.items():
+        conf.setIfMissing(setting, value)
+    builder = SparkSession.builder.config(conf=conf).appName(name)
     if parallelism is not None:
         builder = builder.config("spark.sql.shuffle.partitions", parallelism)
     return builder.getOrCreate()

@@ -1,6 +1,7 @@
 """Running a stream: how often it triggers, where it checkpoints and how it restarts."""
 
 import logging
+import threading
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -80,11 +82,12 @@ def _start(
 
     # A query copies the session's settings as it starts, so they need not stay.
     conf = stream.sparkSession.conf
-    unset = {name: value for name, value in _STATE_STORE.items() if conf.get(name, None) is None}
-    try:
-        for name, value in unset.items():
-            conf.set(name, value)
-        return writer.foreachBatch(handle_batch).start()
-    finally:
-        for name in unset:
-            conf.unset(name)
+    with _STARTING:
+        unset = [name for name in _STATE_STORE if conf.get(name, None) is None]
+        try:
+            for name in unset:
+                conf.set(name, _STATE_STORE[name])
+            return writer.foreachBatch(handle_batch).start()
+        finally:
+            for name in unset:
+                conf.unset(name)

@@ -36,7 +36,7 @@ def table(spark, rows):
     return spark.createDataFrame(rows, "key STRING, at TIMESTAMP, text STRING, id LONG, v LONG")
 
 
-@pytest.mark.parametrize("by", [["key"], []])
+@pytest.mark.parametrize("by", [["key"], ["key", "at"], []])
 @pytest.mark.parametrize("max_samples", [40, ordered.MAX_SAMPLES])
 def test_scan_equals_a_window(table, monkeypatch, by, max_samples):
     monkeypatch.setattr(ordered, "MAX_SAMPLES", max_samples)
