@@ -125,7 +125,7 @@ def _is_skimmed(skim: str, text: str) -> str:
 
 
 def _whole(text: str) -> str:
-    """SQL that parses an array of the text and its hash, which only a single value leaves second."""
+    """SQL that parses an array of the text and its hash, which is second only after one value."""
     return from_json(f"concat('[', {text}, ',', xxhash64({text}), ']')", "array<variant>")
 
 

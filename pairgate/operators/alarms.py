@@ -146,8 +146,9 @@ def _placed_alarms(records: DataFrame, options: SyncOptions) -> DataFrame:
     first of those to arrive is wanted.
     """
     arrival = f"struct({', '.join(ARRIVAL)})"
-    watermarks = records.selectExpr(*ARRIVAL, f"{options.watermark_lag_ms} - event_ms AS back_ms")
-    alarms = records.selectExpr(*ARRIVAL, f"-(event_ms + {options.window_ms}) AS back_ms", "sync_key")
+    lag_ms, window_ms = options.watermark_lag_ms, options.window_ms
+    watermarks = records.selectExpr(*ARRIVAL, f"-(event_ms - {lag_ms}) AS back_ms")
+    alarms = records.selectExpr(*ARRIVAL, f"-(event_ms + {window_ms}) AS back_ms", "sync_key")
     reached = scan(
         watermarks.unionByName(alarms, True).selectExpr("*", "sync_key IS NOT NULL AS is_alarm"),
         [],

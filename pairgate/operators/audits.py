@@ -51,7 +51,7 @@ def replacements(records: DataFrame) -> DataFrame:
 
 
 def waiting_keys(records: DataFrame, options: SyncOptions) -> DataFrame:
-    """The keys seen on one topic only; ``overdue`` if the last watermark passed their first alarm."""
+    """The keys seen on one topic only; ``overdue`` if the watermark passed their first alarm."""
     states = materialize(
         key_states(
             records,

@@ -26,7 +26,7 @@ class DependencyGraph:
         self.edges = materialize(edges.select("dependent", "dependency").distinct())
 
     def nearest(self, targets: DataFrame) -> DataFrame:
-        """For each other node that reaches a target: the fewest ``hops``, and the least such one."""
+        """For each node that reaches a target: the fewest ``hops``, and the least such target."""
 
         def newly_reached(state: DataFrame, step: int) -> DataFrame:
             return state.where(f"hops = {step}").withColumn("hops", F.lit(step + 1))

@@ -1,7 +1,7 @@
 """Exact percentiles of groups of any size.
 
-Spark's exact ``percentile`` holds all of a group's values in one task. Here equal values are counted
-first, and a sliced running count then finds the value at the wanted rank.
+Spark's exact ``percentile`` holds all of a group's values in one task. Here equal values are
+counted first, and a sliced running count then finds the value at the wanted rank.
 """
 
 from collections.abc import Sequence
@@ -14,12 +14,15 @@ from pairgate.operators.ordered import scan, total
 from pairgate.sources.storage import materialize
 
 
-def distribution(df: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
+def distribution(
+    df: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]
+) -> DataFrame:
     """Per group the ``size``, ``mean`` and ``maximum`` of an integer, and ``p<percent>`` for each.
 
     Percentile p of n values is the value at rank ceil(p × n / 100), ascending.
     """
-    histogram = materialize(df.groupBy(F.struct(*by).alias("of"), F.col(value).alias("value")).count())
+    counted = df.groupBy(F.struct(*by).alias("of"), F.col(value).alias("value")).count()
+    histogram = materialize(counted)
     sizes = histogram.groupBy("of").agg(F.sum("count").alias("size"))
     ranked = scan(histogram, ["of"], ["value"], stored=True, below=total("count"))
     return (

@@ -22,7 +22,7 @@ BLOCKS_PER_FILE = 1_000_000
 
 
 def daily_key_sketches(records: DataFrame) -> DataFrame:
-    """Per UTC day of arrival and topic: the ``records`` and a mergeable ``sketch`` of their keys."""
+    """Per UTC day of arrival and topic: the ``records`` and a mergeable ``sketch`` of keys."""
     return records.groupBy(utc_day(floor_div("received_us", 1000)).alias("day"), "topic").agg(
         F.count("*").alias("records"),
         F.theta_sketch_agg(F.xxhash64("sync_key"), SKETCH_LOG_ENTRIES).alias("sketch"),
@@ -35,7 +35,8 @@ def key_overlap(sketches: DataFrame, topics: Sequence[str]) -> DataFrame:
         F.theta_union_agg(F.when(F.col("topic") == topic, F.col("sketch")), SKETCH_LOG_ENTRIES)
         for topic in topics
     )
-    merged = sketches.rollup("day").agg(F.sum("records"), *sides).toDF("day", "records", "one", "two")
+    periods = sketches.rollup("day").agg(F.sum("records"), *sides)
+    merged = periods.toDF("day", "records", "one", "two")
     return merged.select(
         "day",
         "records",

@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     parser.add_argument("plan", choices=PLANS, metavar="plan")
     parser.add_argument("tables", help="folder of the input tables")
-    parser.add_argument("result", nargs="?", help="new Parquet folder; default: show the first rows")
+    parser.add_argument("result", nargs="?", help="new Parquet folder; default: show some rows")
     arguments = parser.parse_args(argv)
 
     result = PLANS[arguments.plan](build_session(arguments.plan), arguments.tables)

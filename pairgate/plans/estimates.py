@@ -30,7 +30,7 @@ TRAINING_ENDS = dt.datetime(2024, 3, 9, tzinfo=dt.UTC)
 
 
 def approx_key_overlap(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Store a key sketch per day and topic, and estimate from those alone how many keys there are."""
+    """Store a key sketch per day and topic, and estimate the number of keys from those alone."""
     path = child(output_folder(spark, output, "sketches"), "key_sketches")
     sketches = daily_key_sketches(release_records(spark, sf_dir))
     sketches.write.mode("overwrite").parquet(path)
@@ -64,7 +64,9 @@ def approx_wait_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def approx_done_key_filter(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def approx_done_key_filter(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a Bloom filter of the joined keys, and test each incoming key against it alone."""
     path = child(output_folder(spark, output, "filter"), "done_keys")
     done = read_table(spark, sf_dir, "saved_state").where("join_done").select("sync_key")

@@ -67,4 +67,5 @@ def offset_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each consumer group is behind on each partition, in records and in time."""
-    return offsets.consumer_lag(captured(spark, sf_dir), read_table(spark, sf_dir, "offset_commits"))
+    commits = read_table(spark, sf_dir, "offset_commits")
+    return offsets.consumer_lag(captured(spark, sf_dir), commits)

@@ -59,7 +59,7 @@ def key_field_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def key_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keys that different releases share through a colon in a field, and whether it mixed a pair."""
+    """Keys that different releases share through a colon in a field, and any mixed-up pair."""
     collisions = key_audit.collisions(release_records(spark, sf_dir))
     return collisions.withColumnRenamed("field_lists", "triples")
 

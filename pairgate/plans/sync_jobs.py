@@ -145,7 +145,7 @@ def sync_job_joins_only(spark: SparkSession, sf_dir: str, output: str | None = N
 def sync_job_restart(
     spark: SparkSession, sf_dir: str, output: str | None = None, stop_at: dt.datetime = RESTART_AT
 ) -> DataFrame:
-    """Stop the job at ``stop_at`` and restart it from its checkpoint; no join is lost or doubled."""
+    """Stop the job at ``stop_at`` and restart it from its checkpoint without losing a join."""
     deployment = _Deployment(spark, sf_dir, output, RELEASE_SYNC)
     replay = deployment.replay(F.when(F.col("received_at") < stop_at, 1).otherwise(2))
     last_of_first_run = -1
@@ -248,7 +248,9 @@ def delay_stream(spark: SparkSession, sf_dir: str, output: str | None = None) ->
     )
 
 
-def decision_counts_stream(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def decision_counts_stream(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep hourly counts of what the streaming job does with each topic's records, as it runs."""
     deployment = _Deployment(spark, sf_dir, output, replace(RELEASE_SYNC, enable_delay=False))
     counts = DecisionCounts(spark, child(deployment.folder, "decision_counts"))
@@ -289,7 +291,9 @@ def sync_job_bounded_replay(
     )
 
 
-def sync_state_daily_merge(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def sync_state_daily_merge(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the job day by day against a state table, and return that table."""
     deployment = _Deployment(spark, sf_dir, output, replace(RELEASE_SYNC, enable_delay=False))
     job = deployment.job()
@@ -332,7 +336,9 @@ def sync_job_three_topics(spark: SparkSession, sf_dir: str, output: str | None =
     )
 
 
-def sync_jobs_from_options(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def sync_jobs_from_options(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Check each deployment's options, refuse the bad ones and run the others side by side."""
     records = stream_files(spark, table_path(sf_dir, "topic_records"), RECORD_SCHEMA)
     deployments = read_table(spark, sf_dir, "sync_deployments")
@@ -347,7 +353,9 @@ def sync_jobs_from_options(spark: SparkSession, sf_dir: str, output: str | None
         "CAST(NULL AS BIGINT) AS second_record_id",
     )
     joins = (
-        joined.select(F.lit(name), "sync_key", F.lit(False), "topic", "carried_record_id", "record_id")
+        joined.select(
+            F.lit(name), "sync_key", F.lit(False), "topic", "carried_record_id", "record_id"
+        )
         for name, joined in launched.joined.items()
     )
     return reduce(DataFrame.union, joins, refusals)

@@ -26,6 +26,7 @@ def open_delays(published: DataFrame, options: SyncOptions) -> DataFrame:
     """Per key with a delay notice: its notices, and whether a joined message has closed it."""
     is_notice = F.col("topic") == options.delay_target
     noticed_ms = F.when(is_notice, F.col("published_ms"))
+    last_notice = F.max(F.when(is_notice, F.struct(*PUBLISH_ORDER, "error")))
     return (
         keyed_messages(published, options.targets, [ERROR])
         .selectExpr(*PUBLISH_ORDER, "sync_key", "published_ms", f"{ERROR.text} AS error")
@@ -35,7 +36,7 @@ def open_delays(published: DataFrame, options: SyncOptions) -> DataFrame:
             F.count_if(is_notice).alias("notices"),
             F.min(noticed_ms).alias("first_notice_ms"),
             F.max(noticed_ms).alias("last_notice_ms"),
-            F.max(F.when(is_notice, F.struct(*PUBLISH_ORDER, "error")))["error"].alias("last_error"),
+            last_notice["error"].alias("last_error"),
             F.min(F.when(~is_notice, F.col("published_ms"))).alias("joined_ms"),
         )
         .where("notices > 0")

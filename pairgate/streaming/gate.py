@@ -29,7 +29,9 @@ BROKER_ORDER = ("partition_no", "record_offset", "record_id")
 _HEADER = "topic STRING, event_ms BIGINT, received_us BIGINT, record_id BIGINT"
 _RECORD = f"STRUCT<partition_no BIGINT, record_offset BIGINT, {_HEADER}, value STRING>"
 
-RUN_SCHEMA = f"sync_key STRING, first {_RECORD}, last {_RECORD}, records BIGINT, times ARRAY<BIGINT>"
+RUN_SCHEMA = (
+    f"sync_key STRING, first {_RECORD}, last {_RECORD}, records BIGINT, times ARRAY<BIGINT>"
+)
 STATE_SCHEMA = f"join_done BOOLEAN, {_HEADER}, value STRING, alarms ARRAY<BIGINT>"
 OUTCOME_SCHEMA = (
     f"sync_key STRING, first STRUCT<{_HEADER}>, first_value STRING, second STRUCT<{_HEADER}>, "
@@ -72,7 +74,9 @@ def fold_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (
             headers.sort_by([(name, "ascending") for name in BROKER_ORDER])
             .group_by(["sync_key", "topic"], use_threads=False)
-            .aggregate([("row", "first"), ("row", "last"), ("row", "count"), ("event_ms", "distinct")])
+            .aggregate(
+                [("row", "first"), ("row", "last"), ("row", "count"), ("event_ms", "distinct")]
+            )
         )
         last = pc.if_else(pc.greater(runs["row_count"], 1), runs["row_last"], None)
         folded = {

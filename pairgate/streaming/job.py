@@ -74,11 +74,11 @@ class SyncJob:
 
     def commits(self) -> DataFrame:
         """How far the job has read each partition, since Spark commits no offsets to a broker."""
-        rows = []
+        group, rows = self.options.consumer_group, []
         for name, time in self.state.clock.partitions.items():
             number, topic = name.split("/", 1)
             read_at = _EPOCH + dt.timedelta(microseconds=time.received_us)
-            rows.append((self.options.consumer_group, topic, int(number), time.next_offset, read_at))
+            rows.append((group, topic, int(number), time.next_offset, read_at))
         return self.spark.createDataFrame(rows, SCHEMAS["offset_commits"])
 
     def run(

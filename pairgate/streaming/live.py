@@ -77,7 +77,7 @@ class LiveJob:
         run_stream(outcomes, self._publish, self._checkpoint, schedule, attend)
 
     def _outcomes(self, records: DataFrame) -> DataFrame:
-        """Spark drops late rows only if the watermarked column reaches the state, so it does not."""
+        """The watermarked column is left behind, since Spark would drop late rows by it."""
         options = self.options
         record = F.struct(
             *("partition_no", "record_offset", "topic", "event_ms", "received_us", "record_id"),

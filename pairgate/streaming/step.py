@@ -24,7 +24,7 @@ def decide_batch(arrivals: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def outcomes(decisions: DataFrame, records: DataFrame, known: DataFrame) -> DataFrame:
-    """One row per key that was still open: a pair with values, ``second`` being null if it waits."""
+    """One row per key that was still open: a pair with values, without ``second`` if it waits."""
     last = F.max_by(
         F.struct("decision", "previous", as_struct(decisions).alias("own")),
         F.struct("is_new", *ARRIVAL),
@@ -64,7 +64,9 @@ def is_due(clock: Clock) -> Column:
     return F.lit(False) if clock.watermark_ms is None else F.col("alarm_ms") <= clock.watermark_ms
 
 
-def notices(alarms: DataFrame, outcomes: DataFrame, clock: Clock, options: SyncOptions) -> DataFrame:
+def notices(
+    alarms: DataFrame, outcomes: DataFrame, clock: Clock, options: SyncOptions
+) -> DataFrame:
     """The due alarms that find their key waiting, as triggered by the last record received.
 
     Cancelled alarms are never searched for and removed; they come due and find nothing.

@@ -172,7 +172,8 @@ def _message(rng, topic, coordinates):
     read = stage({**named, "date": rng.choice([5, 6, -7, "8", None])}, manifest, "Reader")
     if topic == REPO:
         return stage(read, {**described, "repoUrl": rng.choice(["u/v", None])}, "Fetcher")
-    return stage(stage(read, {"link": "l", "extra.field": [[0.5]]}, "Builder"), _call_graph(rng), "Store")
+    built = stage(read, {"link": "l", "extra.field": [[0.5]]}, "Builder")
+    return stage(built, _call_graph(rng), "Store")
 
 
 def _encoded(rng, value):
@@ -215,7 +216,8 @@ def _published_records(rng):
     rows = []
     for offset in range(260):
         topic = rng.choice([JOINED_TOPIC] * 5 + [DELAY_TOPIC] * 4 + ["hub.other.out"])
-        coordinates, present = _release(rng.choice([0, rng.randrange(70)])), rng.choice([REPO, META])
+        coordinates = _release(rng.choice([0, rng.randrange(70)]))
+        present = rng.choice([REPO, META])
         value = {"key": ":".join(coordinates), present: _message(rng, present, coordinates)}
         if topic == DELAY_TOPIC:
             value["error"] = f"Missing information from {OTHER[present]}"
@@ -226,7 +228,8 @@ def _published_records(rng):
         if rng.random() < 0.1:
             del value[rng.choice(list(value))]
         raw = _encoded(rng, value) if rng.random() < 0.9 else rng.choice(NOT_JSON + BARE_JSON)
-        rows += [(topic, rng.randrange(2), offset, _moment(rng, steps=8), raw)] * rng.choice([1, 1, 2])
+        row = topic, rng.randrange(2), offset, _moment(rng, steps=8), raw
+        rows += [row] * rng.choice([1, 1, 2])
     rng.shuffle(rows)
     return rows
 
@@ -271,7 +274,8 @@ def _saved_state(rng):
         value = rng.choice([json.dumps({"saved": number}, indent=1)] * 4 + [None])
         stored_at = rng.choice([str(alarm_ms), None, "soon"])
         alarms = rng.choice([None, [], [alarm_ms, alarm_ms, None], [alarm_ms + number]])
-        rows.append((":".join(_release(number)), False, topic, value, _moment_or_none(rng), stored_at, alarms))
+        key = ":".join(_release(number))
+        rows.append((key, False, topic, value, _moment_or_none(rng), stored_at, alarms))
     return rows
 
 
@@ -289,10 +293,11 @@ def _offset_commits(rng):
 def _deployments():
     nested, flat = "input.input.groupId,input.input.artifactId.", "groupId,artifactId"
     listed = "input.payload.dependencyData.dependencies.0.artifactId"
+    odd_paths = "input, host,Host,HOST,", "a'b,`,input..x,0,${x}"
     return [
         ("plain", REPO, LICENSE, nested, flat, "terms", None, 0, "late", True),
         ("../odd name", LICENSE, REPO, "artifactId", listed, "same", "", -5, "same", True),
-        ("odd", REPO, META, "input, host,Host,HOST,", "a'b,`,input..x,0,${x}", "o", "p", 9, "d", False),
+        ("odd", REPO, META, *odd_paths, "o", "p", 9, "d", False),
         ("", REPO, LICENSE, nested, flat, "o", "p", 1, "d", False),
         ("no records", "x", "y", "k", "k", "terms", None, 2**62, "late", True),
         ("same topics", REPO, REPO, nested, nested, "o", "p", 1, "d", False),
@@ -302,7 +307,8 @@ def _deployments():
 
 
 def _events(rng):
-    props = ['{"k": 1}', '{"k":"1"}', '{"k":1.50}', '{"k":null}', '{"k":[1]}', '{"k":1} x', "", None]
+    props = ['{"k": 1}', '{"k":"1"}', '{"k":1.50}', '{"k":null}', '{"k":[1]}']
+    props += ['{"k":1} x', "", None]
     kinds = ["click", "click", "purchase", "purchase", "Click", "view", None]
     rows = [
         (rng.randrange(60), _moment_or_none(rng), user, rng.choice(kinds), rng.choice(props))

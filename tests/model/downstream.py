@@ -16,7 +16,9 @@ _EVENTS = ("INCOMING", "DUPLICATE", "DUPLICATE-OVERRIDE", "JOIN", "DELAY")
 def _messages(tables):
     """Each message once, in publish order."""
     rows = tables.rows("published_records")
-    once = {(r.published_at, r.topic, r.partition_no, r.record_offset): r.record_value for r in rows}
+    once = {
+        (r.published_at, r.topic, r.partition_no, r.record_offset): r.record_value for r in rows
+    }
     for published_us, *place in sorted(once):
         raw = once[published_us, *place]
         yield Message(*place, published_us // 1000, raw, parse(raw), string_at(parse(raw), "key"))
@@ -38,7 +40,8 @@ def open_delays_stream(tables):
     for key, notices in _by_key(tables, DELAY_TOPIC).items():
         times = notices[0].published_ms, notices[-1].published_ms
         joined_ms = joins[key][0].published_ms if key in joins else None
-        yield key, len(notices), *times, text(notices[-1].value, "error"), joined_ms, key not in joins
+        error = text(notices[-1].value, "error")
+        yield key, len(notices), *times, error, joined_ms, key not in joins
 
 
 def release_catalog_upsert(tables):
@@ -62,7 +65,8 @@ def _problem(message):
     sides = [topic for topic in OTHER if topic in message.value]
     if len(sides) != (1 if message.topic == DELAY_TOPIC else 2):
         return "wrong_sides"
-    if len(sides) == 1 and message.value.get("error") != f"Missing information from {OTHER[sides[0]]}":
+    error = f"Missing information from {OTHER[sides[0]]}"
+    if len(sides) == 1 and message.value.get("error") != error:
         return "wrong_error"
     if any(key_text(message.value[side], PATHS[side]) != message.key for side in sides):
         return "key_mismatch"
@@ -108,7 +112,8 @@ def parse_line(line):
         return None
     if len(time) != 23 or not is_long(event_ms) or not is_long(duration_ms):
         return None
-    logged_ms, waited = logged // dt.timedelta(milliseconds=1), None if duration_ms == -1 else duration_ms
+    logged_ms = logged // dt.timedelta(milliseconds=1)
+    waited = None if duration_ms == -1 else duration_ms
     return logged_ms, level.strip(" "), event, key, topic, event_ms, waited, error
 
 

@@ -44,7 +44,8 @@ def rejected_records(tables):
 
 
 def intake_counts_stream(tables):
-    for group, records in grouped(tables.records, lambda r: (r.topic, day_of(r.received_ms))).items():
+    days = grouped(tables.records, lambda r: (r.topic, day_of(r.received_ms)))
+    for group, records in days.items():
         malformed = sum(bool(r.fault) for r in records)
         readable = len(records) - malformed
         accepted, stray = (readable, 0) if group[0] in OTHER else (0, readable)
@@ -102,7 +103,8 @@ def nested_path_text(tables):
     ]
     for r in tables.records:
         if not r.fault:
-            yield from ((r.id, path, kind(at(r.value, path)), text(r.value, path)) for path in paths)
+            for path in paths:
+                yield r.id, path, kind(at(r.value, path)), text(r.value, path)
 
 
 def composite_key(tables):
@@ -151,7 +153,7 @@ def near_miss_keys(tables):
     for records in alike.values():
         for repo in (r.key for r in records if r.topic == REPO):
             for meta in (r.key for r in records if r.topic == META):
-                causes = (cause for cause, form in _folds(repo).items() if form == _folds(meta)[cause])
+                causes = (name for name, form in _folds(repo).items() if form == _folds(meta)[name])
                 yield repo, meta, next(causes)
 
 
@@ -228,7 +230,8 @@ def message_schema_violations(tables):
     for r in tables.sides:
         is_object = isinstance(r.value, dict)
         problems = _violations(r.value, _LAYOUTS[r.topic]) if is_object else [("$", "wrong_kind")]
-        found += [(r.topic, text(r.value, "plugin_version"), *problem, r.id) for problem in problems]
+        version = text(r.value, "plugin_version")
+        found += [(r.topic, version, *problem, r.id) for problem in problems]
     for group, rows in grouped(found, lambda row: row[:4]).items():
         yield *group, len(rows), rows[0][4]
 
@@ -246,7 +249,9 @@ def repo_messages_typed(tables):
             string_at(r.value, "input.payload.projectName"),
             string_at(r.value, "input.payload.packagingType"),
             length_at(r.value, "input.payload.dependencyData.dependencies"),
-            *(string_at(r.value, f"payload.{name}") for name in ("repoUrl", "repoType", "repoPath")),
+            string_at(r.value, "payload.repoUrl"),
+            string_at(r.value, "payload.repoType"),
+            string_at(r.value, "payload.repoPath"),
             string_at(r.value, "host"),
             long_at(r.value, "created_at"),
         )

@@ -109,7 +109,8 @@ def sync_job_three_topics(tables):
     releases, completing = tables.gate, {second.id for _, second in tables.gate.pairs.values()}
     offered = [r for r in tables.keyed(PATHS) if r.topic == LICENSE or r.id in completing]
     topic_of = {r.id: r.topic for r in offered}
-    gate = Gate().replay(r if r.topic == LICENSE else replace(r, topic=JOINED_TOPIC) for r in offered)
+    inputs = (r if r.topic == LICENSE else replace(r, topic=JOINED_TOPIC) for r in offered)
+    gate = Gate().replay(inputs)
     for key, (_, last) in gate.pairs.items():
         used = releases.paired(key, REPO), releases.paired(key, META), gate.paired(key, LICENSE)
         yield key, *(r.id for r in used), topic_of[last.id]

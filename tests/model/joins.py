@@ -91,7 +91,9 @@ def unmatched_keys(tables):
 
 def click_purchase_sync(tables):
     events = [
-        e for e in tables.rows("events") if e.event_type in ("click", "purchase") and e.ts is not None
+        e
+        for e in tables.rows("events")
+        if e.event_type in ("click", "purchase") and e.ts is not None
     ]
     gate = Gate()
     for e in sorted(events, key=lambda e: (e.ts, e.event_id, e.event_type)):
@@ -129,9 +131,11 @@ def late_records_join(tables):
 
 
 def watermark_steps(tables):
-    rising = [(r, high) for r, _, high in _with_high_water(tables) if high is None or r.event_ms > high]
+    timed = _with_high_water(tables)
+    rising = [(r, high) for r, _, high in timed if high is None or r.event_ms > high]
     for number, (r, high) in enumerate(rising, 1):
-        yield r.id, r.topic, number, r.event_ms - LAG_MS, None if high is None else r.event_ms - high
+        advance_ms = None if high is None else r.event_ms - high
+        yield r.id, r.topic, number, r.event_ms - LAG_MS, advance_ms
 
 
 def out_of_orderness_sweep(tables):
@@ -200,12 +204,14 @@ def event_log(tables):
         if decision == "dropped":
             yield incoming._replace(event="DUPLICATE", error="JoinAlreadyDoneException")
         elif decision != "stored":
-            name, topic = ("JOIN", "BOTH") if decision == "joined" else ("DUPLICATE-OVERRIDE", r.topic)
+            name = "JOIN" if decision == "joined" else "DUPLICATE-OVERRIDE"
+            topic = "BOTH" if decision == "joined" else r.topic
             waited = r.received_ms - held.received_ms
             yield incoming._replace(event=name, topic=topic, duration_ms=waited)
     for alarm_ms, trigger, held in tables.gate.notices:
         waited = trigger.received_ms - held.received_ms
-        yield Event("DELAY", trigger.id, held.key, alarm_ms, held.topic, held.event_ms, waited, "NONE")
+        carried = held.topic, held.event_ms
+        yield Event("DELAY", trigger.id, held.key, alarm_ms, *carried, waited, "NONE")
 
 
 def event_log_summary(tables):
@@ -224,7 +230,8 @@ def backlog_by_hour(tables):
         taken = len(gate.steps)
         counts = Counter(step.decision for step in gate.replay(hours[hour]).steps[taken:])
         holding = Counter(r.topic for r in gate.waiting.values())
-        state = holding[REPO], holding[META], len(gate.done), sum(r.size for r in gate.waiting.values())
+        stored_bytes = sum(r.size for r in gate.waiting.values())
+        state = holding[REPO], holding[META], len(gate.done), stored_bytes
         yield hour, counts["stored"], counts["joined"], *state
 
 
@@ -252,7 +259,8 @@ def topic_silences(tables):
     for topic in OTHER:
         for start, end in pairwise(sorted({r.event_ms for r in tables.sides if r.topic == topic})):
             if end - start > 1_800_000:
-                keys = [r.key for r in tables.sides if r.topic != topic and start < r.event_ms < end]
+                others = (r for r in tables.sides if r.topic != topic)
+                keys = [r.key for r in others if start < r.event_ms < end]
                 yield topic, start, end, len(keys), len(set(keys))
 
 
@@ -268,7 +276,8 @@ def _dependencies(tables):
 
 
 def synced_dependencies(tables):
-    status = dict.fromkeys(tables.gate.waiting, "waiting") | dict.fromkeys(tables.gate.done, "joined")
+    status = dict.fromkeys(tables.gate.waiting, "waiting")
+    status |= dict.fromkeys(tables.gate.done, "joined")
     for key in tables.gate.pairs:
         for number, (target, element) in enumerate(_declared(tables, key)):
             details = text(element, "scope"), at(element, "optional") is True
@@ -301,7 +310,7 @@ def distances(dependencies, start):
 def waves(dependencies):
     """The wave of every node that reaches no cycle."""
     found = {}
-    while ready := [n for n, needs in dependencies.items() if n not in found and needs <= found.keys()]:
+    while ready := [n for n in dependencies if n not in found and dependencies[n] <= found.keys()]:
         found |= {n: 1 + max((found[need] for need in dependencies[n]), default=-1) for n in ready}
     return found
 

@@ -64,7 +64,10 @@ class Tables:
 
     def rows(self, name):
         table = pq.read_table(f"{self.folder}/{name}.parquet")
-        plain = [f.with_type(pa.int64()) if pa.types.is_timestamp(f.type) else f for f in table.schema]
+        plain = [
+            field.with_type(pa.int64()) if pa.types.is_timestamp(field.type) else field
+            for field in table.schema
+        ]
         return [SimpleNamespace(**row) for row in table.cast(pa.schema(plain)).to_pylist()]
 
     @cached_property

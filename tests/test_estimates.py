@@ -31,7 +31,8 @@ def test_key_overlap(spark, given):
     for name, records, *keys in rows:
         repo, meta = ({r.key for r in periods[name] if r.topic == t} for t in (REPO, META))
         assert records == len(periods[name])
-        assert keys == pytest.approx(list(map(len, (repo, meta, repo | meta, repo & meta))), rel=0.05)
+        exact = [len(own) for own in (repo, meta, repo | meta, repo & meta)]
+        assert keys == pytest.approx(exact, rel=0.05)
 
 
 def test_sketches_stay_small_and_close_beyond_their_capacity(spark):
@@ -72,8 +73,8 @@ def test_a_stored_filter_takes_under_four_bytes_a_key(spark, tmp_path, count):
     KeyFilter.of(keys.where(F.col("id") < count)).save(str(tmp_path))
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.orc")) <= 4 * count + 1024
     passed = KeyFilter.load(spark, str(tmp_path)).test(keys, "maybe").where("maybe")
-    members, strangers = passed.selectExpr(f"count_if(id < {count})", f"count_if(id >= {count})").first()
-    assert members == count and strangers < 1000
+    members, everyone = passed.selectExpr(f"count_if(id < {count})", "count(*)").first()
+    assert members == count and everyone - members < 1000
 
 
 def waits_of(tables):
@@ -122,7 +123,7 @@ def test_predicted_waits_beat_the_median(request, spark, tables):
 
 
 @pytest.mark.parametrize("model", [estimates.delay_risk_model, estimates.wait_time_model])
-def test_nothing_after_the_cut_but_a_keys_first_record_moves_its_score(spark, given, tmp_path, model):
+def test_after_the_cut_only_a_keys_first_record_counts(spark, given, tmp_path, model):
     steps = given.gate.steps
     kept = [r for r, decision, _ in steps if r.received_us < CUT_US or decision == "stored"]
     censored = write_tables(tmp_path, topic_records=list(as_rows(kept)))

@@ -121,7 +121,8 @@ def test_a_failed_batch_is_repeated_without_loss_or_doubles(spark, new_job, topi
     assert sink.failed
     joins = topics.read(JOINED).select("sync_key", "carried_record_id", "record_id", "batch_no")
     assert sorted(joins.collect()) == [("a", 1, 4, 1), ("b", 2, 3, 0)]
-    assert sorted(job.commits().select("topic", "next_offset").collect()) == [("left", 7), ("right", 6)]
+    reached = job.commits().select("topic", "next_offset")
+    assert sorted(reached.collect()) == [("left", 7), ("right", 6)]
     assert (tmp_path / "state" / "left_right_sync").is_dir()
     with pytest.raises(OptionError, match="topic_one_keys"):
         new_job(topic_one_keys=("other",))
@@ -190,7 +191,7 @@ def test_days_are_merged_once_and_leave_the_state_of_one_pass(spark, new_job, to
     assert topics.read(JOINED).select("sync_key", "batch_no").collect() == [("a", 20240306)]
     _, rebuilt = rebuild_state(frame(spark, first_day + second_day), SIMPLE)
     assert sorted(job.export().collect()) == sorted(rebuilt.collect())
-    assert rebuilt.schema.simpleString() == spark.createDataFrame([], SCHEMAS["saved_state"]).schema.simpleString()
+    assert rebuilt.dtypes == spark.createDataFrame([], SCHEMAS["saved_state"]).dtypes
 
 
 @pytest.fixture

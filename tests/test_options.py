@@ -72,7 +72,8 @@ def test_each_mode_runs_from_the_command_line(spark, tmp_path, mode):
     frame(spark, rows).write.parquet(str(tmp_path / "in"))
     folders = {"capture": tmp_path / "in", "topic_folder": tmp_path, "state_folder": tmp_path}
     saved = None if mode == "backfill" else tmp_path / "saved"
-    cli.run(spark, *cli.parse_arguments([*arguments(mode=mode, save_to=saved, **folders), "--bounded"]))
+    words = [*arguments(mode=mode, save_to=saved, **folders), "--bounded"]
+    cli.run(spark, *cli.parse_arguments(words))
 
     topics = TopicFolders(spark, str(tmp_path), f"left_right_sync_{mode}")
     keys = [topics.read(target).select("sync_key").collect() for target in SIMPLE.targets]
@@ -104,7 +105,10 @@ def test_broker_settings():
 
 def test_polled_records_are_ordered_by_topic_partition_and_offset(spark):
     def polled(places):
-        schema = "topic STRING, partition INT, offset LONG, timestamp TIMESTAMP, key BINARY, value BINARY"
+        schema = (
+            "topic STRING, partition INT, offset LONG, timestamp TIMESTAMP, "
+            "key BINARY, value BINARY"
+        )
         rows = [(*place, NOON, None, b"{}") for place in places]
         return as_records(spark.createDataFrame(rows, schema), SIMPLE)
 

@@ -56,7 +56,8 @@ def test_numbering_follows_utf8_order(table, rows):
 
 
 def test_as_of_includes_a_fact_at_the_same_time(spark):
-    facts = spark.createDataFrame([("k", 10, "ten"), ("k", 90, "ninety")], "key STRING, at LONG, f STRING")
+    known = [("k", 10, "ten"), ("k", 90, "ninety")]
+    facts = spark.createDataFrame(known, "key STRING, at LONG, f STRING")
     probes = spark.range(300).selectExpr("IF(id < 200, 'k', 'other') AS key", "id div 2 AS at")
     for key, at, found in as_of(probes, facts, ["key"], ["at"], "f").collect():
         assert found == (None if key != "k" or at < 10 else "ten" if at < 90 else "ninety")

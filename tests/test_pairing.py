@@ -45,8 +45,11 @@ def test_decisions_and_notices(spark, window_s):
     decisions = alarms.decisions_of(history).selectExpr(
         "record_id", "decision", "IF(decision = 'dropped', NULL, previous.record_id)"
     )
-    assert_same_rows(decisions.collect(), ((r.id, d, held and held.id) for r, d, held in gate.steps))
-    notices = alarms.notices_of(history, options).select("alarm_ms", "record_id", "carried.record_id")
+    steps = ((r.id, decision, held and held.id) for r, decision, held in gate.steps)
+    assert_same_rows(decisions.collect(), steps)
+    notices = alarms.notices_of(history, options).select(
+        "alarm_ms", "record_id", "carried.record_id"
+    )
     assert_same_rows(notices.collect(), ((at, by.id, held.id) for at, by, held in gate.notices))
 
 
@@ -55,7 +58,8 @@ def test_windows_are_compared_as_if_each_were_run(spark):
     for window_s in windows_s:
         gate = Gate(window_s).replay(records)
         noticed = {notice.carried.key for notice in gate.notices}
-        counts = map(len, (gate.notices, noticed, noticed & gate.done, gate.waiting.keys() - noticed))
+        recovered, unnoticed = noticed & gate.done, gate.waiting.keys() - noticed
+        counts = map(len, (gate.notices, noticed, recovered, unnoticed))
         expected.append((window_s, *counts))
     actual = alarms.compare_windows(headers(spark, records), windows_s, LAG_MS)
     assert_same_rows(actual.collect(), expected)

@@ -80,13 +80,11 @@ def test_plan_copes_with_awkward_and_empty_tables(results, plan):
 @pytest.mark.parametrize("plan", ["event_log_lines"])
 def test_log_lines_parse_back_into_the_events(results, awkward, plan):
     parsed = [downstream.parse_line(row.line_text)[2:] for row in results("awkward", plan)[1]]
-    assert_same_rows(
-        parsed,
-        (
-            (e.event, e.key, e.topic, e.event_ms, None if e.duration_ms < 0 else e.duration_ms, e.error)
-            for e in joins.event_log(awkward)
-        ),
-    )
+    expected = []
+    for e in joins.event_log(awkward):
+        duration_ms = None if e.duration_ms == -1 else e.duration_ms
+        expected.append((e.event, e.key, e.topic, e.event_ms, duration_ms, e.error))
+    assert_same_rows(parsed, expected)
 
 
 @pytest.mark.parametrize("plan", ["sync_job_live_broker"])

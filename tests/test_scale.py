@@ -57,7 +57,8 @@ def test_a_hot_key_is_joined_by_many_tasks(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, sliced, how):
     facts = spark.range(200).selectExpr("nullif(id % 4 * (id % 5), 3) AS key", "id % 90 AS fact")
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (12, "c"), (None, "d")], "key LONG, v STRING")
+    entries = [(0, "a"), (0, "b"), (12, "c"), (None, "d")]
+    lookup = spark.createDataFrame(entries, "key LONG, v STRING")
     expected = facts.join(lookup, "key", how).collect()
     assert_same_rows(salted_join(facts, lookup, "key", how).collect(), expected)
 

@@ -23,7 +23,8 @@ def test_totals_survive_repeats_and_compaction(spark, tmp_path):
     for batch_no in [0, 1, 2, 2, 3, 3, 4]:
         rows = spark.sql(f"SELECT explode(array('all', 'only {batch_no}')) AS key, 1L AS n")
         table.accumulate(rows, batch_no, F.sum("n").alias("n"))
-    assert sorted(table.read().collect()) == [("all", 5, 4), *((f"only {n}", 1, n) for n in range(5))]
+    singles = [(f"only {number}", 1, number) for number in range(5)]
+    assert sorted(table.read().collect()) == [("all", 5, 4), *singles]
     assert not (tmp_path / "changes_0").exists()
 
 
