@@ -1,6 +1,7 @@
 """The command line: ``python -m pairgate``, or ``spark-submit pairgate/__main__.py``."""
 
 import argparse
+import datetime as dt
 import logging
 import sys
 from collections.abc import Sequence
@@ -78,7 +79,7 @@ def run(spark: SparkSession, options: SyncOptions, arguments: argparse.Namespace
         job.adopt(spark.read.schema(SCHEMAS["saved_state"]).parquet(arguments.saved_state))
 
     if arguments.mode == "daily":
-        merge_days(job, records)
+        merge_days(job, records, before=dt.datetime.now(dt.UTC).date())
     else:
         schedule = PRODUCTION if arguments.production else DEVELOPMENT
         job.run(records, replace(schedule, interval_ms=None) if arguments.bounded else schedule)

@@ -9,8 +9,9 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,11 @@ _GUARD = "text.length"
 class Document:
     """A column of JSON text or bytes. Name its parts, ``parse`` those, and then read within them.
 
-    >>> props = Document("props")
-    >>> item = props.at("item")
-    >>> props.parse(events, [item]).selectExpr(item.at("price").long)
+    For example::
+
+        props = Document("props")
+        item = props.at("item")
+        props.parse(events, [item]).selectExpr(item.at("price").long)
     """
 
     column: str
@@ -69,31 +72,24 @@ class Document:
         this method switches it on.
         """
         df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        parts_when = parts_when or {}
-        otherwise = f"({' OR '.join(['false', *parts_when])}) IS NOT TRUE"
-        cases = {
-            condition: {part.anchor for part in (*parts, *own)}
-            for condition, own in {**parts_when, otherwise: ()}.items()
-        }
-        anchors = sorted(set().union(*cases.values()))
-
-        text, skims, branches = self._text, [], []
-        for number, (condition, wanted) in enumerate(cases.items()):
-            shape, skim = _shape(wanted), f"_skim_{number}"
-            if shape is not None:
-                skims.append(f"IF({condition}, {_skim(text, shape)}, NULL) AS {skim}")
-                found = {anchor: _read(skim, shape, anchor) for anchor in wanted}
-                branches.append((_is_skimmed(skim, text), found))
-
-        is_skimmed = " OR ".join(["false", *(succeeded for succeeded, _ in branches)])
-        found = {anchor: descend("get(_whole, 0)", anchor) for anchor in anchors}
-        branches.append((_is_whole("_whole", text), found))
-        chosen = " ".join(f"WHEN {ok} THEN {_struct_of(anchors, found)}" for ok, found in branches)
-        parsed = f"CASE WHEN NOT {is_utf8(text)} THEN NULL {chosen} END"
-        attempts = df.selectExpr("*", *skims).selectExpr(
-            "*", f"IF({is_skimmed}, NULL, {_whole(text)}) AS _whole"
-        )
-        return with_once(attempts, self._parsed, F.expr(parsed)).select(*df.columns, self._parsed)
+        cases = dict(parts_when or {})
+        cases[f"({_any_of(cases)}) IS NOT TRUE"] = ()
+        wanted = {case: {part.anchor for part in (*parts, *own)} for case, own in cases.items()}
+        anchors = sorted(set().union(*wanted.values()))
+
+        skims = [
+            _skim(f"_skim_{number}", self._text, case, own)
+            for number, (case, own) in enumerate(wanted.items())
+            if _shape(own) is not None
+        ]
+        not_skimmed = f"({_any_of(skim.succeeded for skim in skims)}) IS NOT TRUE"
+        whole = _parse_whole("_whole", self._text, not_skimmed, anchors)
+        attempted = df.selectExpr("*", *(skim.column for skim in skims))
+        attempted = attempted.selectExpr("*", whole.column)
+
+        outcomes = " ".join(attempt.outcome(anchors) for attempt in (*skims, whole))
+        parsed = F.expr(f"CASE WHEN NOT {is_utf8(self._text)} THEN NULL {outcomes} END")
+        return with_once(attempted, self._parsed, parsed).select(*df.columns, self._parsed)
 
     @property
     def _text(self) -> str:
@@ -108,29 +104,44 @@ class Document:
         return Json(self._text, anchor, f"{self._parsed}.{_name(anchor)}", steps[len(anchor) :])
 
 
-def _skim(text: str, shape: Mapping[str, Shape]) -> str:
-    """SQL that parses the fields in ``shape``, after adding the text's length as a last field.
+class _Attempt(NamedTuple):
+    """One way to parse a text, as SQL: a new column, whether it worked and the parts it holds."""
 
-    The parser finds that field only if the text's first brace is closed by its last.
-    """
-    closing = rf"CASE WHEN endswith({text}, '}}') THEN 1 WHEN endswith({text}, '}}\n') THEN 2 END"
-    opened = f"substring(CAST({text} AS BINARY), 1, octet_length({text}) - {closing})"
-    guarded = f"""concat(CAST({opened} AS STRING), ',"{_GUARD}":', octet_length({text}), '}}')"""
-    fields = [*_fields(shape), f"`{_GUARD}`:bigint", f"`{CORRUPT}`:string"]
-    return from_json(guarded, f"struct<{','.join(fields)}>")
+    column: str
+    succeeded: str
+    parts: Mapping[Steps, str]
 
+    def outcome(self, anchors: Sequence[Steps]) -> str:
+        fields = (f"'{_name(anchor)}', {self.parts.get(anchor, 'NULL')}" for anchor in anchors)
+        return f"WHEN {self.succeeded} THEN named_struct({', '.join(fields)})"
 
-def _is_skimmed(skim: str, text: str) -> str:
-    return f"{skim}.`{_GUARD}` = octet_length({text}) AND {skim}.`{CORRUPT}` IS NULL"
 
+def _skim(name: str, text: str, condition: str, anchors: Collection[Steps]) -> _Attempt:
+    """Parse only the fields that lead to ``anchors``.
 
-def _whole(text: str) -> str:
-    """SQL that parses an array of the text and its hash, which is second only after one value."""
-    return from_json(f"concat('[', {text}, ',', xxhash64({text}), ']')", "array<variant>")
+    Spark's parser stops after the first value and ignores the rest. So the text's length is added
+    as a last field, which the parser finds only if the text's first brace is closed by its last.
+    """
+    closing = rf"CASE WHEN endswith({text}, '}}') THEN 1 WHEN endswith({text}, '}}\n') THEN 2 END"
+    opened = f"substring(CAST({text} AS BINARY), 1, octet_length({text}) - {closing})"
+    guarded = f"""concat(CAST({opened} AS STRING), ',"{_GUARD}":', octet_length({text}), '}}')"""
+    shape = _shape(anchors)
+    fields = ",".join([*_fields(shape), f"`{_GUARD}`:bigint", f"`{CORRUPT}`:string"])
+    return _Attempt(
+        column=f"IF({condition}, {from_json(guarded, f'struct<{fields}>')}, NULL) AS {name}",
+        succeeded=f"{name}.`{_GUARD}` = octet_length({text}) AND {name}.`{CORRUPT}` IS NULL",
+        parts={anchor: _read(name, shape, anchor) for anchor in anchors},
+    )
 
 
-def _is_whole(items: str, text: str) -> str:
-    return f"try_cast(get({items}, 1) AS BIGINT) = xxhash64({text})"
+def _parse_whole(name: str, text: str, condition: str, anchors: Collection[Steps]) -> _Attempt:
+    """Parse an array of the text and its hash, which comes second only after a single value."""
+    items = from_json(f"concat('[', {text}, ',', xxhash64({text}), ']')", "array<variant>")
+    return _Attempt(
+        column=f"IF({condition}, {items}, NULL) AS {name}",
+        succeeded=f"try_cast(get({name}, 1) AS BIGINT) = xxhash64({text})",
+        parts={anchor: descend(f"get({name}, 0)", anchor) for anchor in anchors},
+    )
 
 
 def _shape(anchors: Collection[Steps]) -> Shape:
@@ -154,9 +165,8 @@ def _read(value: str, shape: Shape, steps: Steps) -> str:
     return _read(f"{value}.`{steps[0]}`", shape[steps[0]], steps[1:])
 
 
-def _struct_of(anchors: Sequence[Steps], found: Mapping[Steps, str]) -> str:
-    fields = (f"'{_name(anchor)}', {found.get(anchor, 'NULL')}" for anchor in anchors)
-    return f"named_struct({', '.join(fields)})"
+def _any_of(conditions: Iterable[str]) -> str:
+    return " OR ".join(["false", *conditions])
 
 
 def _name(anchor: Steps) -> str:

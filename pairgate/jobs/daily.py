@@ -22,11 +22,15 @@ def merge_day(job: SyncJob, records: DataFrame, day: dt.date) -> None:
     job.apply(subscribe(of_day, job.options.topics), int(f"{day:%Y%m%d}"))
 
 
-def merge_days(job: SyncJob, records: DataFrame) -> None:
-    """Merge every day that has records, oldest first. Pass whole days only."""
+def merge_days(job: SyncJob, records: DataFrame, before: dt.date | None = None) -> None:
+    """Merge every day that has records, oldest first.
+
+    A day is merged only once, so give the first day that is not yet complete as ``before``.
+    """
     days = subscribe(records, job.options.topics).select(utc_day(F.unix_millis("received_at")))
     for (day,) in sorted(days.distinct().collect()):
-        merge_day(job, records, day)
+        if before is None or day < before:
+            merge_day(job, records, day)
 
 
 def daily_state(job: SyncJob) -> DataFrame:

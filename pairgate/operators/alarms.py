@@ -33,7 +33,7 @@ def timeline(records: DataFrame, options: SyncOptions, stored: bool = False) ->
     records = records.select(*HEADER)
     records = records if stored else materialize(records)
     merged = records.unionByName(materialize(_placed_alarms(records, options)), True)
-    return decide(merged, order=[*ARRIVAL, "alarm"], stored=True)
+    return decide(merged, order=[*ARRIVAL, "alarm"], stored=True).drop("is_last")
 
 
 def decisions_of(timeline: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ summary row per slice supplies what came before it.
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -72,6 +72,7 @@ def scan(
     by: Sequence[str],
     order: Sequence[str],
     stored: bool = False,
+    last_flag: str | None = None,
     **running: Running,
 ) -> DataFrame:
     """Add, for each keyword, a value accumulated over the *earlier* rows of the row's group.
@@ -81,37 +82,21 @@ def scan(
         by: The columns that make a group; none for the whole table. Null groups are not cut.
         order: Ascending sort columns. Rows that tie stay in one slice, so end with a unique one.
         stored: ``df`` only reads materialized rows and need not be materialized again.
+        last_flag: Name of a further column, true in the last row of each group.
     """
     rows = df if stored else materialize(df)
     group = F.xxhash64(F.lit(0), *by, *map(F.isnull, by))
     position = F.struct(group.alias("_group"), *order)
     cuts = _cut_points(rows.dropna(subset=list(by)), position)
-    if not cuts:
-        within = rows.withColumns(_accumulated(running, by, order))
-        return within.withColumns(
+    if cuts:
+        sliced = _sliced(rows.withColumn("_position", position), cuts)
+        scanned = _scan_slices(sliced, by, order, running)
+    else:
+        scanned = rows.withColumns(_windows(by, order, running)).withColumns(
             {name: how.combine(F.lit(None), name) for name, how in running.items()}
         )
-
-    sliced = _sliced(rows.withColumn("_position", position), cuts)
-    earlier_slices = _preceding(by, ["_slice"])
-    carried = (
-        sliced.where("_is_cut")
-        .groupBy("_slice", *by)
-        .agg(*(how.of_slice(F.struct(*order)).alias(name) for name, how in running.items()))
-        .select(
-            "_slice",
-            *by,
-            *(
-                how.in_window(name).over(earlier_slices).alias(f"_carried_{name}")
-                for name, how in running.items()
-            ),
-        )
-    )
-    within = sliced.withColumns(_accumulated(running, ["_slice", *by], order))
-    return within.join(carried, ["_slice", *by], "left").select(
-        *df.columns,
-        *(how.combine(f"_carried_{name}", name).alias(name) for name, how in running.items()),
-    )
+    flags = [] if last_flag is None else [F.col("_is_last").alias(last_flag)]
+    return scanned.select(*df.columns, *running, *flags)
 
 
 def as_of(
@@ -131,15 +116,34 @@ def numbered(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return scanned.select(*df.columns, (F.col("_earlier") + 1).alias(name))
 
 
-def _preceding(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _windows(
+    group: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
+) -> dict[str, Column]:
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    values = {name: how.in_window(how.value).over(earlier) for name, how in running.items()}
+    return {**values, "_is_last": F.lead(F.lit(1)).over(ordered).isNull()}
 
 
-def _accumulated(
-    running: Mapping[str, Running], group: Sequence[str], order: Sequence[str]
-) -> dict[str, Column]:
-    earlier_rows = _preceding(group, order)
-    return {name: how.in_window(how.value).over(earlier_rows) for name, how in running.items()}
+def _scan_slices(
+    sliced: DataFrame, by: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
+) -> DataFrame:
+    one_slice = ["_slice", *by]
+    summaries = (
+        sliced.where("_is_cut")
+        .groupBy(*one_slice)
+        .agg(*(how.of_slice(F.struct(*order)).alias(name) for name, how in running.items()))
+    )
+    of_summaries = {name: replace(how, value=name) for name, how in running.items()}
+    across = _windows(by, ["_slice"], of_summaries)
+    carried = summaries.select(*one_slice, *(across[name].alias(f"_of_{name}") for name in across))
+
+    combined = {name: how.combine(f"_of_{name}", name) for name, how in running.items()}
+    return (
+        sliced.withColumns(_windows(one_slice, order, running))
+        .join(carried, one_slice, "left")
+        .withColumns({**combined, "_is_last": F.expr("_is_last AND _of__is_last IS NOT FALSE")})
+    )
 
 
 def _cut_points(rows: DataFrame, position: Column) -> dict[int, list[str]]:

@@ -29,7 +29,7 @@ def decide(
     closes_key: str = "false",
     stored: bool = False,
 ) -> DataFrame:
-    """Add to each record its ``decision`` and the key's ``previous`` record, as a struct.
+    """Add each record's ``decision``, its key's ``previous`` record, and whether it ``is_last``.
 
     ``side`` must take two values at most. A row whose side is null is no record but an observer:
     it changes nothing, and is told in ``previous`` which record waits, or ``dropped`` if none does
@@ -42,6 +42,7 @@ def decide(
         [key],
         order,
         stored,
+        last_flag="is_last",
         previous=latest(record),
         _least_side=least(side),
         _greatest_side=greatest(side),
@@ -59,7 +60,7 @@ def decide(
 
 def as_struct(records: DataFrame, key: str = "sync_key") -> Column:
     """A row's own record, in the shape of ``previous``."""
-    added = (key, "previous", "decision")
+    added = (key, "previous", "is_last", "decision")
     return F.struct(*(name for name in records.columns if name not in added))
 
 

@@ -81,7 +81,7 @@ class KeyFilter:
         """Store the filter as ORC, whose run-length coding makes the block numbers nearly free."""
         files = self.block_count // BLOCKS_PER_FILE + 1
         ranges = self.blocks.repartitionByRange(files, "block_no").sortWithinPartitions("block_no")
-        ranges.write.mode("overwrite").orc(child(folder, "blocks"))
+        ranges.write.orc(child(folder, "blocks"))
 
     def test(self, keys: DataFrame, name: str) -> DataFrame:
         """Add to distinct keys a flag that is false only for keys that are certainly absent."""

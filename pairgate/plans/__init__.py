@@ -2,5 +2,6 @@
 
 Every plan is a function of ``(spark, sf_dir)``, where ``sf_dir`` is the folder that holds the
 Parquet tables, and returns a DataFrame. Plans that write something also take ``output``; without
-it they write to a new folder under ``spark.checkpoint.dir``.
+it they write to a new folder under ``spark.checkpoint.dir``. Given the same ``output`` again, a
+streaming plan goes on where it stopped, a backfill replaces its messages and the others refuse.
 """

@@ -33,7 +33,7 @@ def approx_key_overlap(spark: SparkSession, sf_dir: str, output: str | None = No
     """Store a key sketch per day and topic, and estimate the number of keys from those alone."""
     path = child(output_folder(spark, output, "sketches"), "key_sketches")
     sketches = daily_key_sketches(release_records(spark, sf_dir))
-    sketches.write.mode("overwrite").parquet(path)
+    sketches.write.parquet(path)
     return key_overlap(spark.read.schema(sketches.schema).parquet(path), (REPO, META)).selectExpr(
         "coalesce(CAST(day AS STRING), 'all') AS period_name",
         "records",

@@ -110,5 +110,5 @@ def _typed_table(spark: SparkSession, sf_dir: str, topic: str, output: str | Non
     path = child(output_folder(spark, output, "typed"), f"{topic}_typed")
     records = release_records(spark, sf_dir, [topic], {topic: [VALUE.root]})
     typed = schemas.typed_messages(records, LAYOUTS[topic])
-    typed.write.mode("overwrite").parquet(path)
+    typed.write.parquet(path)
     return spark.read.schema(typed.schema).parquet(path)

@@ -76,7 +76,7 @@ def log_events_parse(spark: SparkSession, sf_dir: str, output: str | None = None
     """Parse the job's text logs into a typed table of events, each line once."""
     path = child(output_folder(spark, output, "log"), "log_events")
     parsed = parse_event_lines(read_table(spark, sf_dir, "job_log_lines")).distinct()
-    parsed.write.mode("overwrite").parquet(path)
+    parsed.write.parquet(path)
     return spark.read.schema(parsed.schema).parquet(path)
 
 

@@ -42,7 +42,8 @@ sides AS (
             ELSE 'joined'
         END AS decision,
         max(event_ms) OVER (ORDER BY arrival) - 3600001 AS watermark_ms,
-        max(event_ms) OVER (ORDER BY arrival ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS high_ms
+        max(event_ms) OVER (ORDER BY arrival ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+            AS high_ms
     FROM keyed
     WHERE other_topic IS NOT NULL
     WINDOW earlier AS (
@@ -88,7 +89,9 @@ alarms AS (
 ),
 notices AS (
     SELECT raised.sync_key, alarm_ms, cause, carried
-    FROM (SELECT DISTINCT sync_key, alarm_ms, due FROM alarms WHERE fired AND window_s = 3600) raised
+    FROM (
+        SELECT DISTINCT sync_key, alarm_ms, due FROM alarms WHERE fired AND window_s = 3600
+    ) AS raised
     JOIN sides AS cause ON cause.arrival = due
     ASOF JOIN armed AS carried ON carried.sync_key = raised.sync_key AND due >= carried.arrival
 ),

@@ -281,7 +281,7 @@ def sync_job_bounded_replay(
     read, _ = split_at_commits(captured(spark, sf_dir), commits, RELEASE_SYNC.consumer_group)
     states, saved = rebuild_state(read, RELEASE_SYNC)
     folder = output_folder(spark, output, "replay")
-    saved.write.mode("overwrite").parquet(child(folder, "rebuilt_state"))
+    saved.write.parquet(child(folder, "rebuilt_state"))
     return states.selectExpr(
         "sync_key",
         "join_done",

@@ -7,6 +7,7 @@ released one by one to the folder that the stream watches.
 """
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,11 +71,14 @@ class Replay:
         self._schema = rows.schema.toNullable().toDDL()
         self._no_rows = rows.limit(0)
         self._files = Files(self._spark, folder)
-        self._waiting, self._inbox = child(folder, "waiting"), child(folder, "inbox")
-        if not self._files.exists(self._inbox):
+        self._inbox, note = child(folder, "inbox"), child(folder, "sorted.txt")
+        if not self._files.exists(note):
+            attempt = f"waiting-{uuid.uuid4().hex}"
             deliveries = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-            deliveries.mode("overwrite").parquet(self._waiting)
+            deliveries.parquet(child(folder, attempt))
             self._files.make_folder(self._inbox)
+            self._files.write_text(note, attempt)
+        self._waiting = child(folder, self._files.read_text(note))
 
     def stream(self) -> DataFrame:
         """The stream of everything released, now and later."""

@@ -48,7 +48,9 @@ class SyncState:
         return self.key_table.read(self._next_batch, among)
 
     def alarms(self) -> DataFrame:
-        return self.alarm_table.read(self._next_batch).drop("batch_no")
+        """The pending alarms. While notices are switched off, they rest."""
+        pending = self.alarm_table.read(self._next_batch).drop("batch_no")
+        return pending if self.options.enable_delay else pending.limit(0)
 
     def finish(self, batch_no: int, clock: Clock) -> None:
         """Make a batch's writes to the two tables count."""

@@ -25,20 +25,12 @@ def decide_batch(arrivals: DataFrame, known: DataFrame) -> DataFrame:
 
 def outcomes(decisions: DataFrame, records: DataFrame, known: DataFrame) -> DataFrame:
     """One row per key that was still open: a pair with values, without ``second`` if it waits."""
-    last = F.max_by(
-        F.struct("decision", "previous", as_struct(decisions).alias("own")),
-        F.struct("is_new", *ARRIVAL),
-    )
-    joined = f"last.decision = '{JOINED}'"
-    pairs = (
-        decisions.where(decided(STORED, REPLACED, JOINED))
-        .groupBy("sync_key")
-        .agg(last.alias("last"))
-        .selectExpr(
-            "sync_key",
-            f"IF({joined}, last.previous, last.own) AS first",
-            f"IF({joined}, last.own, NULL) AS second",
-        )
+    joins, waits = decided(JOINED), decided(STORED, REPLACED) & F.col("is_last")
+    own = as_struct(decisions)
+    pairs = decisions.where(joins | waits).select(
+        "sync_key",
+        F.when(joins, F.col("previous")).otherwise(own).alias("first"),
+        F.when(joins, own).alias("second"),
     )
     return with_pair_values(pairs, records, held=known.where("NOT join_done"))
 

@@ -184,9 +184,10 @@ def test_days_are_merged_once_and_leave_the_state_of_one_pass(spark, new_job, to
     tomorrow = NOON + dt.timedelta(days=1)
     first_day = [record(1, "left", "a"), record(2, "left", "b"), record(3, "left", "b", 1)]
     second_day = [record(4, "right", "a", 2.5, received=tomorrow)]
-    for rows in (first_day, first_day + second_day, first_day + second_day):
+    for before, finished in [(tomorrow.date(), 20240305), (None, 20240306), (None, 20240306)]:
         job = new_job()
-        merge_days(job, frame(spark, rows))
+        merge_days(job, frame(spark, first_day + second_day), before)
+        assert job.state.last_batch == finished
 
     assert topics.read(JOINED).select("sync_key", "batch_no").collect() == [("a", 20240306)]
     _, rebuilt = rebuild_state(frame(spark, first_day + second_day), SIMPLE)

@@ -41,11 +41,13 @@ def table(spark, rows):
 def test_scan_equals_a_window(table, monkeypatch, by, max_samples):
     monkeypatch.setattr(ordered, "MAX_SAMPLES", max_samples)
     order, v = ["at", "text", "id"], F.col("v")
-    scanned = scan(table, by, order, a=latest(v), b=greatest(v), c=least(v), d=total(v))
+    running = {"a": latest(v), "b": greatest(v), "c": least(v), "d": total(v)}
+    scanned = scan(table, by, order, last_flag="is_last", **running)
 
     earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     plain = [each.over(earlier) for each in (F.last(v, True), F.max(v), F.min(v))]
-    expected = table.select("*", *plain, F.zeroifnull(F.sum(v).over(earlier)))
+    is_last = F.count("*").over(earlier) + 1 == F.count("*").over(Window.partitionBy(*by))
+    expected = table.select("*", *plain, F.zeroifnull(F.sum(v).over(earlier)), is_last)
     assert_same_rows(scanned.collect(), expected.collect())
 
 
