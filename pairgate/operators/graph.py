@@ -1,11 +1,14 @@
 """Questions about a dependency graph of any depth, cycles included.
 
-Each is answered by passing values from dependencies up to their dependents, one step per pass. Only
-what changed in a pass is passed on, values are combined before they are shuffled, and every pass
-ends in a checkpoint.
+Each is answered by handing values from dependencies up to their dependents, pass by pass. Only what
+is new is handed on, values are combined before they are shuffled, and every pass ends in a
+checkpoint. In a graph that turns out deep, the passes go on with jumps of doubling length.
 """
 
-from collections.abc import Callable
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
 
@@ -16,6 +19,10 @@ from pairgate.operators.balance import Size, hot_keys, measure, salted_join
 from pairgate.operators.ordered import numbered
 from pairgate.sources.storage import materialize
 
+# Jumps start to double after this many passes, and stop where that would take more rows per edge.
+SINGLE_STEPS = 16
+MAX_JUMPS_PER_EDGE = 32
+
 _WORD_BITS = 64
 
 
@@ -23,20 +30,25 @@ class DependencyGraph:
     """Edges from a ``dependent`` to a ``dependency``. Node tables have the column ``node``."""
 
     def __init__(self, edges: DataFrame) -> None:
-        self.edges = materialize(edges.select("dependent", "dependency").distinct())
+        steps = edges.selectExpr("dependent", "dependency AS node").distinct()
+        self._steps = _Jumps(materialize(steps), length=1)
 
     def nearest(self, targets: DataFrame) -> DataFrame:
         """For each node that reaches a target: the fewest ``hops``, and the least such target."""
-
-        def newly_reached(state: DataFrame, step: int) -> DataFrame:
-            return state.where(f"hops = {step}").withColumn("hops", F.lit(step + 1))
-
-        def closest(rows: DataFrame) -> DataFrame:
-            best = rows.groupBy("node").agg(F.min(F.struct("hops", "target")).alias("best"))
-            return best.select("node", "best.*")
-
-        start = targets.selectExpr("node", "0 AS hops", "node AS target")
-        return self._settle(start, newly_reached, closest).where("hops > 0")
+        state = targets.selectExpr("node", "0 AS hops", "node AS target")
+        for jumps, start in self._passes():
+            state = materialize(state)
+            frontier = state.where(f"hops >= {start}")
+            size = measure(frontier)
+            if size.rows == 0:
+                return state.where("hops > 0")
+            further = frontier.withColumn("hops", F.col("hops") + jumps.length)
+            state = (
+                state.unionByName(jumps.hand_up(further, size))
+                .groupBy("node")
+                .agg(F.min(F.struct("hops", "target")).alias("best"))
+                .select("node", "best.*")
+            )
 
     def dependent_counts(self, targets: DataFrame) -> DataFrame:
         """For each target that has any: its ``direct_dependents`` and ``all_dependents``.
@@ -45,27 +57,14 @@ class DependencyGraph:
         dependent, so those that are reached together tend to share a row.
         """
         direct = (
-            salted_join(self._upward, targets, "node", "left_semi", self._popular_nodes)
+            self._steps.ending_in(targets)
             .groupBy("node")
             .agg(F.count("*").alias("direct_dependents"), F.min("dependent").alias("near"))
         )
         labelled = materialize(numbered(direct, ["near", "node"], "label"))
-        start = labelled.selectExpr(
-            "node",
-            f"label div {_WORD_BITS} AS word",
-            "0L AS reached",
-            f"shiftleft(1L, CAST(label % {_WORD_BITS} AS INT)) AS fresh",
-        )
-        settled = self._settle(
-            start,
-            lambda state, _: state.where("fresh != 0").selectExpr("node", "word", "fresh AS sent"),
-            lambda rows: rows.groupBy("node", "word").agg(
-                F.expr("bit_or(coalesce(sent, reached)) AS reached"),
-                F.expr("bit_or(coalesce(sent, 0)) & ~bit_or(coalesce(reached, 0)) AS fresh"),
-            ),
-        )
         reached_by = (
-            settled.groupBy("word", "reached")
+            self._reached_labels(labelled)
+            .groupBy("word", "reached")
             .count()
             .selectExpr("*", f"explode(sequence(0, {_WORD_BITS - 1})) AS bit")
             .where("bit_get(reached, bit) = 1")
@@ -79,55 +78,102 @@ class DependencyGraph:
     def waves(self, nodes: DataFrame) -> DataFrame:
         """Each node's number of ``dependencies`` and its ``wave``: the longest path down from it.
 
-        After n passes, the nodes still rising are those with a path of n steps. Once that set stops
-        shrinking it holds exactly the nodes that reach a cycle, whose wave is null.
+        The set of nodes with a path of n steps shrinks as n grows. Once it stops, it holds exactly
+        the nodes that reach a cycle, whose wave is null.
         """
-        degrees = self.edges.groupBy(F.col("dependent").alias("node")).count()
+        degrees = self._steps.pairs.groupBy(F.col("dependent").alias("node")).count()
         state = nodes.join(degrees, "node", "left").selectExpr(
             "node", "coalesce(count, 0) AS dependencies", "IF(count IS NULL, 0, 1) AS wave"
         )
-        rising_before = None
-        for step in count(1):
+        first_start_with = {}
+        for jumps, start in self._passes():
             state = materialize(state)
-            rising = state.where(f"wave = {step}").selectExpr("node", "wave + 1 AS wave")
+            rising = state.where(f"wave > {start}").select("node", "wave")
             size = measure(rising)
-            if size.rows in (0, rising_before):
-                return state.withColumn("wave", F.expr(f"nullif(wave, {step})"))
-            rising_before = size.rows
+            if size.rows == 0 or first_start_with.setdefault(size.rows, start) < start:
+                return state.withColumn("wave", F.expr(f"IF(wave > {start}, NULL, wave)"))
+            higher = rising.withColumn("wave", F.col("wave") + jumps.length)
             state = (
-                state.unionByName(self._pass_up(rising, size), allowMissingColumns=True)
+                state.unionByName(jumps.hand_up(higher, size), allowMissingColumns=True)
                 .groupBy("node")
                 .agg(F.max("dependencies").alias("dependencies"), F.max("wave").alias("wave"))
             )
 
-    @property
-    def _upward(self) -> DataFrame:
-        return self.edges.withColumnRenamed("dependency", "node")
+    def _reached_labels(self, labelled: DataFrame) -> DataFrame:
+        """Per node and ``word``, the bits of the labels that it has ``reached``."""
+        state = labelled.selectExpr(
+            "node",
+            f"label div {_WORD_BITS} AS word",
+            "0L AS reached",
+            f"shiftleft(1L, CAST(label % {_WORD_BITS} AS INT)) AS fresh",
+        )
+        length = 1
+        for jumps, _ in self._passes():
+            state = materialize(state)
+            # Longer jumps have carried nothing yet, so all that is known is news to them.
+            news, length = "fresh" if jumps.length == length else "reached", jumps.length
+            sent = state.selectExpr("node", "word", f"{news} AS sent").where("sent != 0")
+            size = measure(sent)
+            if size.rows == 0:
+                return state
+            state = (
+                state.unionByName(jumps.hand_up(sent, size), allowMissingColumns=True)
+                .groupBy("node", "word")
+                .agg(
+                    F.expr("bit_or(coalesce(sent, reached)) AS reached"),
+                    F.expr("bit_or(coalesce(sent, 0)) & ~bit_or(coalesce(reached, 0)) AS fresh"),
+                )
+            )
+
+    def _passes(self) -> Iterator[tuple[_Jumps, int]]:
+        """Endless passes: the jumps of each, and the least length of the paths that it extends.
 
-    @cached_property
-    def _popular_nodes(self) -> dict[int, int]:
-        return hot_keys(self.edges, "dependency")
+        Before a pass, all paths shorter than that length plus one jump are accounted for.
+        """
+        jumps, accounted = self._steps, 1
+        for number in count():
+            if number >= SINGLE_STEPS and number % 2 == 0:
+                if jumps.doubled_rows <= MAX_JUMPS_PER_EDGE * self._steps.rows:
+                    jumps = jumps.doubled()
+            yield jumps, accounted - jumps.length
+            accounted += jumps.length
+
+
+@dataclass(frozen=True)
+class _Jumps:
+    """The distinct pairs of a ``dependent`` and a ``node`` that is ``length`` steps below it."""
+
+    pairs: DataFrame
+    length: int
 
-    def _pass_up(self, values: DataFrame, size: Size) -> DataFrame:
-        """Hand each node's row to its direct dependents. Few rows go to the edges, unshuffled."""
+    def ending_in(self, values: DataFrame) -> DataFrame:
+        """Join the pairs to rows of their lower nodes, however popular a node is."""
+        return salted_join(self.pairs, values, "node", hot=self._popular)
+
+    def hand_up(self, values: DataFrame, size: Size) -> DataFrame:
+        """Give each node's rows to its dependents. Few rows go to the pairs, without a shuffle."""
         if size.fits_broadcast:
-            handed = self._upward.join(F.broadcast(values), "node")
+            handed = self.pairs.join(F.broadcast(values), "node")
         else:
-            handed = salted_join(self._upward, values, "node", hot=self._popular_nodes)
+            handed = self.ending_in(values)
         return handed.drop("node").withColumnRenamed("dependent", "node")
 
-    def _settle(
-        self,
-        state: DataFrame,
-        changed: Callable[[DataFrame, int], DataFrame],
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Pass up what ``changed`` and ``combine`` it with the state, until nothing changes."""
-        for step in count():
-            state = materialize(state)
-            values = changed(state, step)
-            size = measure(values)
-            if size.rows == 0:
-                return state
-            passed = self._pass_up(values, size)
-            state = combine(state.unionByName(passed, allowMissingColumns=True))
+    def doubled(self) -> _Jumps:
+        onward = self.pairs.selectExpr("dependent AS node", "node AS below")
+        pairs = self.ending_in(onward).selectExpr("dependent", "below AS node").distinct()
+        return _Jumps(materialize(pairs), 2 * self.length)
+
+    @cached_property
+    def rows(self) -> int:
+        return self.pairs.count()
+
+    @cached_property
+    def doubled_rows(self) -> int:
+        """How many rows doubling would make, from the nodes' degrees alone."""
+        ends = self.pairs.selectExpr("stack(2, dependent, true, node, false) AS (node, leaves)")
+        through = ends.groupBy("node").agg(F.expr("count_if(leaves) * count_if(NOT leaves) AS n"))
+        return through.agg(F.sum("n")).first()[0] or 0
+
+    @cached_property
+    def _popular(self) -> dict[int, int]:
+        return hot_keys(self.pairs, "node")

@@ -1,36 +1,42 @@
-"""Graph questions on a chain, a cycle, a diamond and a popular node, against plain searches."""
+"""Graph questions on a chain, cycles, a diamond and a popular node, against plain searches."""
 
 import pytest
 
+from pairgate.operators import graph
 from pairgate.operators.graph import DependencyGraph
 from tests.helpers import assert_same_rows
 from tests.model.joins import distances, waves
+from tests.model.tables import grouped
 
 TARGETS = [f"t{number}" for number in range(70)]
-NEEDS = {
-    **{f"chain{number}": {f"chain{number + 1}"} for number in range(9)},
-    "chain9": {"hub"},
-    "hub": set(TARGETS[1:]),
-    **{f"fan{number}": {"hub", "t0"} for number in range(20)},
-    "loop_a": {"loop_b", "t5"},
-    "loop_b": {"loop_a"},
-    "above_loop": {"loop_b", "chain7"},
-    "selfish": {"selfish"},
-    "diamond": {"chain8", "chain9"},
-    "alone": set(),
-    **{target: set() for target in TARGETS},
-}
-REACHED = [
-    (node, hops, target)
-    for node in NEEDS
-    for target, hops in distances(NEEDS, node).items()
-    if target in TARGETS
-]
-
-
-@pytest.fixture
-def graph(spark):
-    edges = [(node, need) for node, needs in NEEDS.items() for need in needs]
+
+
+@pytest.fixture(params=["shallow", "deep", "too dense to jump"])
+def needs(request, monkeypatch):
+    """Each node's direct dependencies."""
+    depth = 300 if request.param == "deep" else 6
+    if request.param != "shallow":
+        monkeypatch.setattr(graph, "SINGLE_STEPS", 2)
+    if request.param == "too dense to jump":
+        monkeypatch.setattr(graph, "MAX_JUMPS_PER_EDGE", 1)
+    return {
+        **{f"chain{number}": {f"chain{number + 1}"} for number in range(depth)},
+        f"chain{depth}": {"hub"},
+        "hub": set(TARGETS[1:]),
+        **{f"fan{number}": {"hub", "t0"} for number in range(20)},
+        "loop_a": {"loop_b", "t5"},
+        "loop_b": {"loop_c"},
+        "loop_c": {"loop_a"},
+        "above_loop": {"loop_b", "chain4"},
+        "selfish": {"selfish"},
+        "diamond": {"chain0", f"chain{depth}"},
+        "alone": set(),
+        **{target: set() for target in TARGETS},
+    }
+
+
+def graph_of(spark, needs):
+    edges = [(node, need) for node in needs for need in needs[node]]
     return DependencyGraph(spark.createDataFrame(edges * 2, "dependent STRING, dependency STRING"))
 
 
@@ -38,19 +44,29 @@ def nodes(spark, names):
     return spark.createDataFrame([(name,) for name in names], "node STRING")
 
 
-def test_nearest_target(spark, graph):
-    expected = {min(row for row in REACHED if row[0] == node) for node, _, _ in REACHED}
-    assert_same_rows(graph.nearest(nodes(spark, TARGETS)).collect(), expected)
+def routes(needs):
+    for node in needs:
+        for target, hops in distances(needs, node).items():
+            if target in TARGETS:
+                yield node, hops, target
+
+
+def test_nearest_target(spark, needs):
+    expected = map(min, grouped(routes(needs), lambda route: route[0]).values())
+    assert_same_rows(graph_of(spark, needs).nearest(nodes(spark, TARGETS)).collect(), expected)
 
 
-def test_dependents_count_once_whatever_the_routes(spark, graph):
-    hops_to = {target: [row[1] for row in REACHED if row[2] == target] for target in TARGETS}
-    expected = [(target, hops.count(1), len(hops)) for target, hops in hops_to.items()]
-    assert_same_rows(graph.dependent_counts(nodes(spark, TARGETS)).collect(), expected)
+def test_dependents_count_once_whatever_the_routes(spark, needs):
+    expected = [
+        (target, sum(hops == 1 for _, hops, _ in own), len(own))
+        for target, own in grouped(routes(needs), lambda route: route[2]).items()
+    ]
+    counts = graph_of(spark, needs).dependent_counts(nodes(spark, TARGETS))
+    assert_same_rows(counts.collect(), expected)
 
 
-def test_waves_leave_out_what_reaches_a_cycle(spark, graph):
-    wave = waves(NEEDS)
-    assert wave["chain0"] == 11 and "above_loop" not in wave
-    expected = [(node, len(needs), wave.get(node)) for node, needs in NEEDS.items()]
-    assert_same_rows(graph.waves(nodes(spark, NEEDS)).collect(), expected)
+def test_waves_leave_out_what_reaches_a_cycle(spark, needs):
+    wave = waves(needs)
+    assert "diamond" in wave and "above_loop" not in wave
+    expected = [(node, len(needs[node]), wave.get(node)) for node in needs]
+    assert_same_rows(graph_of(spark, needs).waves(nodes(spark, needs)).collect(), expected)
