@@ -136,7 +136,8 @@ def _skim(name: str, text: str, condition: str, anchors: Collection[Steps]) -> _
 
 def _parse_whole(name: str, text: str, condition: str, anchors: Collection[Steps]) -> _Attempt:
     """Parse an array of the text and its hash, which comes second only after a single value."""
-    items = from_json(f"concat('[', {text}, ',', xxhash64({text}), ']')", "array<variant>")
+    wrapped = f"concat('[', {text}, ',', xxhash64({text}), ']')"
+    items = from_json(wrapped, "array<variant>", wrappers=1)
     return _Attempt(
         column=f"IF({condition}, {items}, NULL) AS {name}",
         succeeded=f"try_cast(get({name}, 1) AS BIGINT) = xxhash64({text})",

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pairgate.functions.sql_text import let, literal
 
 # The parser recurses, so without a limit one hostile message could overflow an executor's stack.
-MAX_DEPTH = 2000
+# This is also the deepest value that Spark's JSON writer takes inside an array.
+MAX_DEPTH = 999
 
 # A struct schema may have a string field of this name; it is set if anything failed to parse.
 CORRUPT = "corrupt.text"
@@ -16,14 +17,18 @@ _PARSER_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": 2**31 - 1,
     "maxNumLen": 2**31 - 1,
-    "maxNestingDepth": MAX_DEPTH,
     "columnNameOfCorruptRecord": CORRUPT,
 }
 
 
-def from_json(text: str, schema: str) -> str:
-    """SQL for ``from_json`` without Spark's leniencies and without its limits on length."""
-    options = ", ".join(f"'{name}', '{value}'" for name, value in _PARSER_OPTIONS.items())
+def from_json(text: str, schema: str, wrappers: int = 0) -> str:
+    """SQL for ``from_json`` without Spark's leniencies and without its limits on length.
+
+    ``wrappers`` is the number of arrays that were put around the message, which do not count
+    towards its depth.
+    """
+    settings = {**_PARSER_OPTIONS, "maxNestingDepth": MAX_DEPTH + wrappers}
+    options = ", ".join(f"'{name}', '{value}'" for name, value in settings.items())
     return f"from_json({text}, {literal(schema)}, map({options}))"
 
 
@@ -50,7 +55,8 @@ def compact(column: str) -> Column:
     Field order is kept. Spark's writer escapes characters beyond the basic plane as surrogate
     pairs, so the rare text that holds one has those pairs turned back into characters.
     """
-    rewritten = from_json(f"concat('[[', CAST({column} AS STRING), ']]')", "array<string>")
+    wrapped = f"concat('[[', CAST({column} AS STRING), ']]')"
+    rewritten = from_json(wrapped, "array<string>", wrappers=2)
     pieces = r"regexp_extract_all(json, r'(?:\\uD...){2}|\\.|[^\\]+', 0)"
     character = "CAST(parse_json(concat('\"', piece, '\"')) AS STRING)"
     unescaped = rf"transform({pieces}, piece -> IF(startswith(piece, r'\uD'), {character}, piece))"

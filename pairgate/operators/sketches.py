@@ -18,6 +18,7 @@ SKETCH_LOG_ENTRIES = 14
 KEYS_PER_WORD = 3
 BITS_PER_KEY = 6
 WORDS_PER_BLOCK = 16
+BYTES_PER_KEY = 3
 BLOCKS_PER_FILE = 1_000_000
 
 
@@ -52,7 +53,7 @@ class KeyFilter:
     """A Bloom filter of under three bytes per key, kept as a table of numbered blocks.
 
     All bits of a key lie in one word, so testing keys is an equi-join on the block number. The
-    filter is never gathered in one place and may be larger than any machine's memory.
+    filter need not be gathered in one place and may be larger than any machine's memory.
     """
 
     blocks: DataFrame
@@ -83,6 +84,10 @@ class KeyFilter:
         ranges = self.blocks.repartitionByRange(files, "block_no").sortWithinPartitions("block_no")
         ranges.write.orc(child(folder, "blocks"))
 
+    def broadcast(self) -> KeyFilter:
+        """The same filter, sent to the keys that it tests. The caller checks that it is small."""
+        return KeyFilter(F.broadcast(self.blocks), self.block_count)
+
     def test(self, keys: DataFrame, name: str) -> DataFrame:
         """Add to distinct keys a flag that is false only for keys that are certainly absent."""
         probed = keys.select("*", *_address(self.block_count)).join(self.blocks, "block_no")

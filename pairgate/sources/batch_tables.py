@@ -5,13 +5,16 @@ the table as it was before, and overwrites only its own earlier attempt.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgate.sources.storage import Files, child, materialize
 
+# Keeps the rows of some keys. It is applied before a key's versions are merged.
+Pick = Callable[[DataFrame], DataFrame]
+
 _VERSION_NAME = re.compile(r"(changes|snapshot)_(-?\d+)")
 
 
@@ -63,9 +66,9 @@ class UpsertTable:
         self._files = Files(spark, path)
         self._written: dict[int, str] = {}
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table as it was before a batch, or as it is; optionally only the keys ``among``."""
-        return self._merged(self._versions(before), among)
+    def read(self, before: int | None = None, pick: Pick | None = None) -> DataFrame:
+        """The table as it was before a batch, or as it is; optionally only the keys picked."""
+        return self._merged(self._versions(before), pick)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
@@ -81,20 +84,21 @@ class UpsertTable:
     def accumulate(self, rows: DataFrame, batch_no: int, *totals: Column) -> None:
         """Upsert the aggregates ``totals`` of ``rows`` and the table's rows of the same keys."""
         rows = materialize(rows.groupBy(*self.keys).agg(*totals))
-        current = self.read(batch_no, rows.select(*self.keys)).drop("batch_no")
-        self.upsert(rows.unionByName(current).groupBy(*self.keys).agg(*totals), batch_no)
+        current = self.read(batch_no, lambda table: table.join(rows, self.keys, "left_semi"))
+        merged = rows.unionByName(current.drop("batch_no"))
+        self.upsert(merged.groupBy(*self.keys).agg(*totals), batch_no)
 
     def replace(self, rows: DataFrame, batch_no: int) -> None:
         """Make ``rows`` the whole content of the table."""
         rows = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         self._write_snapshot(rows, batch_no, self._versions(batch_no))
 
-    def _merged(self, versions: dict[int, str], among: DataFrame | None = None) -> DataFrame:
+    def _merged(self, versions: dict[int, str], pick: Pick | None = None) -> DataFrame:
         if not versions:
             return _no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*versions.values())
-        if among is not None:
-            rows = rows.join(among, self.keys, "left_semi")
+        if pick is not None:
+            rows = pick(rows)
         if len(versions) == 1:
             return rows
         values = F.struct(*(name for name in rows.columns if name not in self.keys))

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pairgate.operators.balance import measure, spread
+from pairgate.operators.balance import spread
 from pairgate.operators.decode import REJECTED_SCHEMA, accepted, rejected, subscribe, triage
 from pairgate.operators.events import EVENT_SCHEMA, delay_events, record_events
 from pairgate.operators.publish import route
@@ -128,14 +128,9 @@ class SyncJob:
         log.info("%s finished batch %d at watermark %s", self.folder, batch_no, clock.watermark_ms)
 
     def _recall(self, arrivals: DataFrame, clock: Clock) -> DataFrame:
-        """The state of the keys with a record in this batch or an alarm due in it.
-
-        When those keys are few they are broadcast, and the state is filtered without a shuffle.
-        """
+        """The state of the keys with a record in this batch or an alarm due in it."""
         if self.state.last_batch is None:
             return self.state.keys()
         due = self.state.alarms().where(step.is_due(clock))
         touched = arrivals.select("sync_key").union(due.select("sync_key"))
-        if measure(touched).fits_broadcast:
-            return materialize(self.state.keys(among=touched.hint("broadcast")))
-        return materialize(self.state.keys(among=touched.distinct().hint("merge")))
+        return materialize(self.state.keys(among=touched))

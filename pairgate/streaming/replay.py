@@ -17,6 +17,9 @@ from pairgate.functions.times import DAY_MS, floor_div
 from pairgate.sources.storage import Files, child
 from pairgate.sources.tables import batch_bytes, stream_files
 
+# Each micro-batch of a job scans its state, so a huge table is cut into larger ones, not into more.
+MAX_DELIVERIES = 10
+
 _PREFIX = "delivery="
 
 
@@ -44,7 +47,8 @@ def in_order(
 
 def deliveries_needed(spark: SparkSession, path: str) -> int:
     """Into how many micro-batches to cut the files at ``path``."""
-    return max(1, math.ceil(Files(spark, path).size(path) / batch_bytes(spark)))
+    wanted = math.ceil(Files(spark, path).size(path) / batch_bytes(spark))
+    return min(max(wanted, 1), MAX_DELIVERIES)
 
 
 def by_day(time: str) -> Column:

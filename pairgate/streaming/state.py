@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairgate.operators.lookup import rows_among
 from pairgate.operators.saved_state import ALARMS_SCHEMA, KEYS_SCHEMA
 from pairgate.options import OptionError, SyncOptions
 from pairgate.sources.batch_tables import UpsertTable
@@ -45,7 +46,8 @@ class SyncState:
 
     def keys(self, among: DataFrame | None = None) -> DataFrame:
         """The state of all keys, or of those ``among``, with the batch that last changed each."""
-        return self.key_table.read(self._next_batch, among)
+        pick = None if among is None else lambda table: rows_among(table, among)
+        return self.key_table.read(self._next_batch, pick)
 
     def alarms(self) -> DataFrame:
         """The pending alarms. While notices are switched off, they rest."""

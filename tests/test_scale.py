@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from pairgate.operators import balance
+from pairgate.operators import balance, lookup
 from pairgate.operators.balance import broadcast_if_small, salted_join
 from pairgate.operators.decode import HEADER
 from pairgate.operators.pairing import decide
@@ -50,17 +50,17 @@ def test_the_watermark_is_traced_by_many_tasks(skewed):
 
 
 def test_a_hot_key_is_joined_by_many_tasks(skewed):
-    lookup = skewed.select("sync_key").distinct().withColumn("found", F.length("sync_key"))
-    assert busiest_task(salted_join(skewed, lookup, "sync_key"), "found") < ROWS / 6
+    known = skewed.select("sync_key").distinct().withColumn("found", F.length("sync_key"))
+    assert busiest_task(salted_join(skewed, known, "sync_key"), "found") < ROWS / 6
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, sliced, how):
     facts = spark.range(200).selectExpr("nullif(id % 4 * (id % 5), 3) AS key", "id % 90 AS fact")
     entries = [(0, "a"), (0, "b"), (12, "c"), (None, "d")]
-    lookup = spark.createDataFrame(entries, "key LONG, v STRING")
-    expected = facts.join(lookup, "key", how).collect()
-    assert_same_rows(salted_join(facts, lookup, "key", how).collect(), expected)
+    known = spark.createDataFrame(entries, "key LONG, v STRING")
+    expected = facts.join(known, "key", how).collect()
+    assert_same_rows(salted_join(facts, known, "key", how).collect(), expected)
 
 
 def test_only_what_measures_small_is_broadcast(spark, monkeypatch):
@@ -72,6 +72,18 @@ def test_only_what_measures_small_is_broadcast(spark, monkeypatch):
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
+@pytest.mark.parametrize("filter_bytes", [0, lookup.FILTER_BYTES])
+def test_keys_too_many_to_broadcast_are_still_looked_up_exactly(
+    spark, sliced, monkeypatch, filter_bytes
+):
+    monkeypatch.setattr(lookup, "FILTER_BYTES", filter_bytes)
+    table = spark.range(100_000).selectExpr("CAST(id AS STRING) AS sync_key", "id")
+    keys = spark.range(4000).selectExpr("CAST(id div 2 * 100 AS STRING) AS sync_key")
+    found = lookup.rows_among(table, keys)
+    assert ("Broadcast" in plan_of(found)) == (filter_bytes > 0)
+    assert sorted(row.id for row in found.collect()) == list(range(0, 100_000, 100))
+
+
 def test_keys_come_from_one_pruned_scan_without_python(spark, given):
     plan = plan_of(release_records(spark, given.folder).select(*HEADER))
     assert plan.count("FileScan") == 1
