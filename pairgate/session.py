@@ -38,7 +38,14 @@ def build_session(name: str, parallelism: int | None = None) -> SparkSession:
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. Cancelling the caller's job group stops them."""
-    inheriting = inheritable_thread_target(spark)
+
+    def in_session(action: Callable[[], T]) -> T:
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
+    # Each wrapper holds one copy of the caller's job properties, and actions change theirs.
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheriting(action)) for action in actions]
+        running = [
+            pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions
+        ]
     return [each.result() for each in running]

@@ -23,21 +23,24 @@ class Kafka:
         brokers: The bootstrap servers.
         starting_offsets: Where a job without a checkpoint starts, in the connector's notation.
         max_records: The most records in one micro-batch.
+        connector: The data source to use, which must take the Kafka connector's options.
     """
 
     brokers: Sequence[str]
     starting_offsets: str = "earliest"
     max_records: int | None = None
+    connector: str = "kafka"
 
     def stream(self, spark: SparkSession, options: SyncOptions) -> DataFrame:
         """Both topics as one stream, split over all cores even if they have few partitions."""
         settings = self.reader_options(options, spark.sparkContext.defaultParallelism)
-        return as_records(spark.readStream.format("kafka").options(**settings).load(), options)
+        polled = spark.readStream.format(self.connector).options(**settings).load()
+        return as_records(polled, options)
 
     def publish(self, messages: DataFrame, topic: str, batch_no: int) -> None:
         """Send messages without a key. A repeated batch sends them again."""
-        values = messages.selectExpr("record_value AS value")
-        values.write.format("kafka").options(**self.writer_options(topic)).save()
+        writer = messages.selectExpr("record_value AS value").write.format(self.connector)
+        writer.options(**self.writer_options(topic)).mode("append").save()
 
     def reader_options(self, options: SyncOptions, tasks: int) -> dict[str, str]:
         settings = {

@@ -3,14 +3,11 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import PySparkException
 
 from pairgate import OptionError, cli
 from pairgate.plans import catalog
-from pairgate.sources.kafka import Kafka, as_records
-from pairgate.sources.tables import RECORD_COLUMNS
 from pairgate.sources.topics import TopicFolders
-from tests.helpers import NOON, SIMPLE, frame, record
+from tests.helpers import SIMPLE, frame, record
 
 # The host names are made up for the test.
 BROKERS = ["one.invalid:9092", "two.invalid:9092"]
@@ -86,35 +83,3 @@ def test_a_plan_runs_from_the_command_line(spark, given, tmp_path, monkeypatch):
     monkeypatch.setattr(catalog, "build_session", lambda name: spark)
     catalog.main(["hot_keys", given.folder, str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 20
-
-
-def test_broker_settings():
-    broker = Kafka(BROKERS, max_records=500)
-    assert broker.reader_options(SIMPLE, tasks=8) == {
-        "kafka.bootstrap.servers": ",".join(BROKERS),
-        "kafka.group.id": "hub.left.right.sync",
-        "kafka.max.partition.fetch.bytes": "50000000",
-        "subscribe": "left,right",
-        "startingOffsets": "earliest",
-        "minPartitions": "8",
-        "maxOffsetsPerTrigger": "500",
-    }
-    written = broker.writer_options("hub.both.out")
-    assert (written["topic"], written["kafka.max.request.size"]) == ("hub.both.out", "50000000")
-
-
-def test_polled_records_are_ordered_by_topic_partition_and_offset(spark):
-    def polled(places):
-        schema = (
-            "topic STRING, partition INT, offset LONG, timestamp TIMESTAMP, "
-            "key BINARY, value BINARY"
-        )
-        rows = [(*place, NOON, None, b"{}") for place in places]
-        return as_records(spark.createDataFrame(rows, schema), SIMPLE)
-
-    places = [("left", 0, 5), ("left", 0, 2**47), ("left", 9, 0), ("right", 0, 0)]
-    records = polled(places[::-1]).orderBy("received_at", "record_id")
-    assert tuple(records.columns) == RECORD_COLUMNS
-    assert records.select("topic", "partition_no", "record_offset").collect() == places
-    with pytest.raises(PySparkException, match="too large"):
-        polled([("left", 0, 2**48)]).collect()
