@@ -8,7 +8,7 @@ alarm is due, and placing it there among its key's records shows what it finds.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.operators.balance import hot_keys, salted_join
@@ -55,47 +55,42 @@ def outcomes(records: DataFrame, options: SyncOptions) -> DataFrame:
     A join cancels only the alarm time of the record that it uses. The alarms of replaced records
     stay, and are stale when they come due after the join.
     """
-    history = materialize(timeline(records, options))
-    joins = pairs_of(decisions_of(history)).selectExpr(
+    return _alarms_with_pairs(records, options).selectExpr(
+        "set_by.record_id",
         "sync_key",
-        f"first.event_ms + {options.window_ms} AS cancelled_ms",
-        "struct(second.received_us, second.record_id) AS joined_by",
-    )
-    alarms = history.where("alarm IS NOT NULL").selectExpr(
-        "sync_key", "alarm.alarm_ms", "alarm.set_by", "record_id AS due_after", f"{_FIRED} AS fired"
-    )
-    return (
-        salted_join(alarms, joins, "sync_key", "left")
-        .where("joined_by IS NULL OR set_by < joined_by")
-        .selectExpr(
-            "set_by.record_id",
-            "sync_key",
-            "alarm_ms",
-            """CASE WHEN fired THEN 'fired'
-                    WHEN alarm_ms = cancelled_ms THEN 'cancelled'
-                    WHEN due_after IS NOT NULL THEN 'stale'
-                    ELSE 'pending'
-               END AS outcome""",
-            "IF(outcome = 'cancelled', joined_by.record_id, due_after) AS decided_by",
-        )
+        "alarm_ms",
+        f"""CASE WHEN fired THEN 'fired'
+                 WHEN alarm_ms = first.event_ms + {options.window_ms} THEN 'cancelled'
+                 WHEN due_after IS NOT NULL THEN 'stale'
+                 ELSE 'pending'
+            END AS outcome""",
+        "IF(outcome = 'cancelled', second.record_id, due_after) AS decided_by",
     )
 
 
 def recoveries(records: DataFrame, options: SyncOptions) -> DataFrame:
     """The keys that were reported as delayed and joined after all."""
-    history = materialize(timeline(records, options))
-    noticed = (
-        notices_of(history, options)
-        .groupBy("sync_key")
-        .agg(F.count("*").alias("notices"), F.min("alarm_ms").alias("first_alarm_ms"))
-    )
-    return noticed.join(pairs_of(decisions_of(history)), "sync_key").selectExpr(
-        "sync_key",
-        "second.topic AS missing_topic",
-        "notices",
-        "first_alarm_ms",
-        "second.record_id AS completing_record_id",
-        "second.event_ms - first_alarm_ms AS recovered_after_ms",
+    return (
+        _alarms_with_pairs(records, options)
+        .where("fired AND second IS NOT NULL")
+        .groupBy(
+            "sync_key",
+            F.col("second.topic").alias("missing_topic"),
+            F.col("second.record_id").alias("completing_record_id"),
+            F.col("second.event_ms").alias("completed_ms"),
+        )
+        .agg(
+            F.count_distinct("alarm_ms", "due_after").alias("notices"),
+            F.min("alarm_ms").alias("first_alarm_ms"),
+        )
+        .selectExpr(
+            "sync_key",
+            "missing_topic",
+            "notices",
+            "first_alarm_ms",
+            "completing_record_id",
+            "completed_ms - first_alarm_ms AS recovered_after_ms",
+        )
     )
 
 
@@ -139,6 +134,24 @@ def compare_windows(records: DataFrame, windows_s: Sequence[int], lag_ms: int) -
     return per_key.agg(F.array(*totals).alias("windows")).select(F.inline("windows"))
 
 
+def _alarms_with_pairs(records: DataFrame, options: SyncOptions) -> DataFrame:
+    """Each alarm that was set, with its key's pair and whether it ``fired`` before the join."""
+    records = materialize(records.select(*HEADER))
+    placed, pairs = _placed_alarms(records, options), pairs_of(decide(records, stored=True))
+    joined_by = F.struct(*(f"second.{name}" for name in ARRIVAL))
+
+    def before_join(arrival: Column) -> Column:
+        return F.col("second").isNull() | (arrival < joined_by)
+
+    fired = F.col("record_id").isNotNull() & before_join(F.struct(*ARRIVAL))
+    return (
+        salted_join(placed, pairs, "sync_key", "left", hot_keys(records, "sync_key"))
+        .where(before_join(F.col("alarm.set_by")))
+        .withColumns({"due_after": F.col("record_id"), "fired": fired})
+        .select("sync_key", "alarm.*", "due_after", "fired", "first", "second")
+    )
+
+
 def _placed_alarms(records: DataFrame, options: SyncOptions) -> DataFrame:
     """Each record's alarm, with the arrival of the record after which it is due.
 
@@ -146,11 +159,15 @@ def _placed_alarms(records: DataFrame, options: SyncOptions) -> DataFrame:
     first of those to arrive is wanted.
     """
     arrival = f"struct({', '.join(ARRIVAL)})"
-    lag_ms, window_ms = options.watermark_lag_ms, options.window_ms
-    watermarks = records.selectExpr(*ARRIVAL, f"-(event_ms - {lag_ms}) AS back_ms")
-    alarms = records.selectExpr(*ARRIVAL, f"-(event_ms + {window_ms}) AS back_ms", "sync_key")
+    ahead_ms = f"IF(is_alarm, {options.window_ms}, -{options.watermark_lag_ms})"
+    twice = records.selectExpr("*", "explode(array(false, true)) AS is_alarm").selectExpr(
+        *ARRIVAL,
+        "is_alarm",
+        "IF(is_alarm, sync_key, NULL) AS sync_key",
+        f"-(event_ms + {ahead_ms}) AS back_ms",
+    )
     reached = scan(
-        watermarks.unionByName(alarms, True).selectExpr("*", "sync_key IS NOT NULL AS is_alarm"),
+        twice,
         [],
         ["back_ms", "is_alarm", "record_id"],
         stored=True,
