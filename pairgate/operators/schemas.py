@@ -3,30 +3,16 @@
 ``typed_messages`` and ``drift`` take records that were decoded whole, with the part ``VALUE.root``.
 """
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import chain, repeat
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairgate.functions.json_nodes import COUNTS_SCHEMA, count_nodes
 from pairgate.functions.keys import VALUE, by_topic
 from pairgate.functions.layout import Layout, outline, typed, violations
 from pairgate.operators.decode import ARRIVAL
 
-_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "integer",
-    float: "decimal",
-    bool: "boolean",
-    type(None): "null",
-}
-_MESSAGES_PER_WALK = 512
-
 
 def typed_messages(records: DataFrame, layout: dict[str, Layout]) -> DataFrame:
     """The ``record_id`` and the declared fields of each record whose value is an object."""
@@ -58,64 +44,11 @@ def drift(records: DataFrame, layouts: Mapping[str, Layout], version_path: str)
 
 
 def profile(records: DataFrame) -> DataFrame:
-    """Every path and kind of value that occurs per topic, with its nodes and records.
-
-    SQL cannot descend to an unknown depth without a pass per level, so the walk is done in Python.
-    It takes all values of a path at once, and only their counts are shuffled.
-    """
-
-    def grouped(label: Callable, owners: Sequence, values: Sequence) -> Iterator[tuple]:
-        places = defaultdict(list)
-        for place, name in enumerate(map(label, values)):
-            places[name].append(place)
-        for name, own in places.items():
-            yield name, [owners[place] for place in own], [values[place] for place in own]
-
-    def walk(roots: list) -> Iterator[tuple[str, type, list[int]]]:
-        """Each path and kind, with the number of the root for every value found there."""
-        pending = [("$", range(len(roots)), roots)]
-        while pending:
-            path, *found = pending.pop()
-            kinds = set(map(type, found[1]))
-            by_kind = [(*kinds, *found)] if len(kinds) == 1 else grouped(type, *found)
-            for kind, owners, values in by_kind:
-                yield path, kind, owners
-                if kind is list:
-                    repeated = chain.from_iterable(map(repeat, owners, map(len, values)))
-                    pending.append((f"{path}[]", list(repeated), list(chain.from_iterable(values))))
-                elif kind is dict:
-                    for names, own, objects in grouped(tuple, owners, values):
-                        fields = zip(names, zip(*map(dict.values, objects)))
-                        pending += [(f"{path}.{name}", own, column) for name, column in fields]
-
-    def count_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Only kinds matter, and ``len`` stands in for an integer of any number of digits.
-        parse = json.JSONDecoder(parse_int=len).decode
-        for batch in batches:
-            nodes, holders = Counter(), Counter()
-            for start in range(0, len(batch), _MESSAGES_PER_WALK):
-                topics, texts = batch.slice(start, _MESSAGES_PER_WALK).to_pydict().values()
-                seen = defaultdict(set)
-                for topic, own, _ in grouped(str, texts, topics):
-                    for path, kind, owners in walk(list(map(parse, own))):
-                        nodes[topic, path, kind] += len(owners)
-                        seen[topic, path, kind].update(owners)
-                holders.update({entry: len(owners) for entry, owners in seen.items()})
-            if nodes:
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "topic": [topic for topic, _, _ in nodes],
-                        "path": [path.encode(errors="replace").decode() for _, path, _ in nodes],
-                        "kind": [_KINDS[kind] for _, _, kind in nodes],
-                        "nodes": list(nodes.values()),
-                        "records": [holders[entry] for entry in nodes],
-                    }
-                )
-
+    """Every path and kind of value that occurs per topic, with its nodes and records."""
     return (
         records.where("record_value IS NOT NULL")
         .selectExpr("topic", "CAST(record_value AS STRING)")
-        .mapInArrow(count_nodes, "topic STRING, path STRING, kind STRING, nodes LONG, records LONG")
+        .mapInArrow(count_nodes, COUNTS_SCHEMA)
         .groupBy("topic", "path", "kind")
         .agg(F.sum("nodes").alias("nodes"), F.sum("records").alias("records"))
     )

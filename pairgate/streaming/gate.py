@@ -8,6 +8,8 @@ or held, so a run of any length folds into one row before the shuffle.
 import sys
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -60,6 +62,23 @@ class Record(NamedTuple):
         return {f"{name}_value": header.pop("value"), name: header}
 
 
+@dataclass
+class Run:
+    """A key's records on one topic in one batch: both ends, their number and their event times."""
+
+    first: dict
+    last: dict
+    records: int
+    times: set[int]
+
+    def extend(self, other: "Run") -> None:
+        place = itemgetter(*BROKER_ORDER)
+        self.first = min(self.first, other.first, key=place)
+        self.last = max(self.last, other.last, key=place)
+        self.records += other.records
+        self.times |= other.times
+
+
 def fold_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold rows of ``sync_key`` and ``record`` per key and topic. A lone record has no ``last``."""
     for batch in batches:
@@ -139,23 +158,15 @@ class Gate(StatefulProcessor):
             fired = alarms[start : min(start + ALARMS_PER_ROW, due)]
             yield Row(sync_key=key[0], fired=fired, **held.as_side("first"))
 
-    def _merge(self, rows: Iterator[Row]) -> list[Row]:
+    def _merge(self, rows: Iterator[Row]) -> list[Run]:
         """Finish the fold: at most one run per topic, in the order of the topics."""
-
-        def place(record: dict) -> list[int]:
-            return [record[name] for name in BROKER_ORDER]
-
         runs = {}
         for row in rows:
-            none_yet = Row(first=row.first, last=row.first, records=0, times=set())
-            run = runs.get(row.first["topic"], none_yet)
-            run.times.update(row.times)
-            runs[row.first["topic"]] = Row(
-                first=min(run.first, row.first, key=place),
-                last=max(run.last, row.last or row.first, key=place),
-                records=run.records + row.records,
-                times=run.times,
-            )
+            run = Run(row.first, row.last or row.first, row.records, set(row.times))
+            if (topic := row.first["topic"]) in runs:
+                runs[topic].extend(run)
+            else:
+                runs[topic] = run
         return [runs[topic] for topic in self.topics if topic in runs]
 
     def _armed(self, alarms: set[int], held: Record, times: set[int]) -> set[int]:
