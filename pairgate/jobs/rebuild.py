@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pairgate.functions.json_text import compact
 from pairgate.operators.balance import spread
 from pairgate.operators.decode import HEADER, keyed, subscribe
+from pairgate.operators.lookup import rows_among
 from pairgate.operators.pairing import key_states
 from pairgate.operators.saved_state import to_saved, with_alarm_lists
 from pairgate.options import SyncOptions
@@ -19,9 +20,9 @@ def rebuild_state(records: DataFrame, options: SyncOptions) -> tuple[DataFrame,
     states = materialize(key_states(headers))
 
     waiting = states.where("NOT join_done").select("sync_key", "join_done", "stored.*")
-    values = records.select("record_id", "record_value").hint("merge")
+    values = rows_among(records.select("record_id", "record_value"), waiting.select("record_id"))
     keys = (
-        waiting.join(values, "record_id")
+        waiting.join(values.hint("merge"), "record_id")
         .select(*waiting.columns, compact("record_value").alias("value"))
         .unionByName(states.where("join_done").select("sync_key", "join_done"), True)
     )

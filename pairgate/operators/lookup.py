@@ -1,4 +1,4 @@
-"""Picking one batch's keys out of a much larger table, without shuffling that table."""
+"""Picking the rows of some keys out of a much larger table, without shuffling that table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +14,15 @@ ROWS_PER_KEY = 4
 
 
 def rows_among(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a stored table whose ``sync_key`` is in ``keys``, which may repeat.
+    """The rows of a stored table that match the one column of ``keys``, which may repeat.
 
     Few keys are broadcast. Of more keys, a Bloom filter is broadcast, and only the rows that pass
     it are shuffled for the exact join. Beyond that, the whole table is.
     """
-    size = measure(keys)
+    (on,), size = keys.columns, measure(keys)
     if size.fits_broadcast:
-        return table.join(F.broadcast(keys), "sync_key", "left_semi")
+        return table.join(F.broadcast(keys), on, "left_semi")
     if size.rows * BYTES_PER_KEY <= FILTER_BYTES and table.count() >= ROWS_PER_KEY * size.rows:
-        tested = KeyFilter.of(keys).broadcast().test(table, "_maybe")
+        tested = KeyFilter.of(keys, on).broadcast().test(table, "_maybe", on)
         table = tested.where("_maybe").drop("_maybe")
-    return table.join(keys.distinct().hint("merge"), "sync_key", "left_semi")
+    return table.join(keys.distinct().hint("merge"), on, "left_semi")

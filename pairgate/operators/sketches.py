@@ -60,12 +60,12 @@ class KeyFilter:
     block_count: int
 
     @classmethod
-    def of(cls, keys: DataFrame) -> KeyFilter:
+    def of(cls, keys: DataFrame, key: str = "sync_key") -> KeyFilter:
         block_count = keys.count() // (KEYS_PER_WORD * WORDS_PER_BLOCK) + 1
         words = ", ".join(f"bit_or(IF(word_no = {n}, bits, 0))" for n in range(WORDS_PER_BLOCK))
         every_block = keys.sparkSession.range(block_count).toDF("block_no")
         blocks = (
-            keys.select(*_address(block_count))
+            keys.select(*_address(key, block_count))
             .unionByName(every_block, allowMissingColumns=True)
             .groupBy("block_no")
             .agg(F.expr(f"array({words}) AS words"))
@@ -88,20 +88,20 @@ class KeyFilter:
         """The same filter, sent to the keys that it tests. The caller checks that it is small."""
         return KeyFilter(F.broadcast(self.blocks), self.block_count)
 
-    def test(self, keys: DataFrame, name: str) -> DataFrame:
+    def test(self, keys: DataFrame, name: str, key: str = "sync_key") -> DataFrame:
         """Add to distinct keys a flag that is false only for keys that are certainly absent."""
-        probed = keys.select("*", *_address(self.block_count)).join(self.blocks, "block_no")
+        probed = keys.select("*", *_address(key, self.block_count)).join(self.blocks, "block_no")
         return probed.select(*keys.columns, F.expr("(words[word_no] & bits) = bits").alias(name))
 
 
-def _address(block_count: int) -> list[Column]:
+def _address(key: str, block_count: int) -> list[Column]:
     """A key's block, its word in that block and its bits in that word, from independent hashes."""
     bits = " | ".join(
-        f"shiftleft(1L, CAST(shiftright(xxhash64(3, sync_key), {6 * n}) & 63 AS INT))"
+        f"shiftleft(1L, CAST(shiftright(xxhash64(3, {key}), {6 * n}) & 63 AS INT))"
         for n in range(BITS_PER_KEY)
     )
     return [
-        F.expr(f"pmod(xxhash64(1, sync_key), {block_count}) AS block_no"),
-        F.expr(f"CAST(pmod(xxhash64(2, sync_key), {WORDS_PER_BLOCK}) AS INT) AS word_no"),
+        F.expr(f"pmod(xxhash64(1, {key}), {block_count}) AS block_no"),
+        F.expr(f"CAST(pmod(xxhash64(2, {key}), {WORDS_PER_BLOCK}) AS INT) AS word_no"),
         F.expr(f"{bits} AS bits"),
     ]
