@@ -1,6 +1,6 @@
 """Keeping tasks evenly loaded: salted joins, checked broadcasts and enough splits to parse with."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -73,13 +73,14 @@ def salted_join(
     on: str,
     how: str = "inner",
     hot: Mapping[int, int] | None = None,
+    dealt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key, however many facts share one key.
 
     The facts of a hot key are dealt over several salts and its lookup rows are repeated once per
     salt; all other rows are shuffled once, as in a plain join. ``how`` is an inner or a left join
     of any kind, and ``on`` has the same type on both sides. ``facts`` is read twice unless its
-    ``hot_keys`` are passed in.
+    ``hot_keys`` are passed in. A fact's salt follows from the columns ``dealt_by``, or from all.
     """
     hot = hot_keys(facts, on) if hot is None else hot
     if not hot:
@@ -88,6 +89,6 @@ def salted_join(
     hashes, counts = ", ".join(f"{key}L" for key in hot), ", ".join(map(str, hot.values()))
     of_key = f"map_from_arrays(array({hashes}), array({counts}))[xxhash64(`{on}`)]"
     salts = F.expr(f"IF(xxhash64(`{on}`) IN ({hashes}), {of_key}, 1)")
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*(dealt_by or facts.columns)), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated.hint("merge"), [on, "_salt"], how).drop("_salt")
