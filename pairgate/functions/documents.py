@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
+import secrets
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,15 +17,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairgate.functions.json_text import CORRUPT, from_json, is_utf8
+from pairgate.functions.json_text import CORRUPT, TREE_DEPTH, buildable, from_json, is_json, is_utf8
 from pairgate.functions.json_values import Json, Steps, descend, is_index, is_plain, steps_of
-from pairgate.functions.sql_text import with_once
+from pairgate.functions.sql_text import let, with_once
 
 # The fields to step into, each with its own shape. None means that the value is built whole.
 Shape = dict[str, "Shape"] | None
 
-# No dotted path can name this field.
-_GUARD = "text.length"
+# A field that no dotted path can name, and a value for it that no message can know.
+_GUARD, _PASSWORD = "text.end", secrets.randbits(62) | 1 << 62
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,8 @@ class Document:
         """Build ``parts`` in every row, and ``parts_when`` where its SQL conditions hold.
 
         The conditions must exclude each other. A text that cannot be skimmed, because it is
-        malformed or holds no object where a path goes on, is parsed again as a whole.
+        malformed or holds no object where a path goes on, is parsed again as a whole. If it is valid
+        but too much for Spark's parser, its parts are read from a stand-in.
 
         Of repeated field names the last counts. Spark offers that as a session setting only, so
         this method switches it on.
@@ -88,7 +90,10 @@ class Document:
         attempted = attempted.selectExpr("*", whole.column)
 
         outcomes = " ".join(attempt.outcome(anchors) for attempt in (*skims, whole))
-        parsed = F.expr(f"CASE WHEN NOT {is_utf8(self._text)} THEN NULL {outcomes} END")
+        parsed = F.expr(
+            f"CASE WHEN NOT {is_utf8(self._text)} THEN NULL {outcomes} "
+            f"WHEN {is_json(self.column)} THEN {_from_stand_in(self._text, anchors)} END"
+        )
         return with_once(attempted, self._parsed, parsed).select(*df.columns, self._parsed)
 
     @property
@@ -101,7 +106,8 @@ class Document:
 
     def _part(self, steps: Steps) -> Json:
         anchor = tuple(itertools.takewhile(lambda step: not is_index(step), steps))
-        return Json(self._text, anchor, f"{self._parsed}.{_name(anchor)}", steps[len(anchor) :])
+        source = f"coalesce({self._parsed}.stand_in, {self._text})"
+        return Json(source, anchor, f"{self._parsed}.{_name(anchor)}", steps[len(anchor) :])
 
 
 class _Attempt(NamedTuple):
@@ -112,39 +118,50 @@ class _Attempt(NamedTuple):
     parts: Mapping[Steps, str]
 
     def outcome(self, anchors: Sequence[Steps]) -> str:
-        fields = (f"'{_name(anchor)}', {self.parts.get(anchor, 'NULL')}" for anchor in anchors)
-        return f"WHEN {self.succeeded} THEN named_struct({', '.join(fields)})"
+        return f"WHEN {self.succeeded} THEN {_gathered(self.parts, anchors)}"
+
+
+def _gathered(parts: Mapping[Steps, str], anchors: Sequence[Steps], stand_in: str = "NULL") -> str:
+    fields = "".join(f", '{_name(anchor)}', {parts.get(anchor, 'NULL')}" for anchor in anchors)
+    return f"named_struct('stand_in', {stand_in}{fields})"
 
 
 def _skim(name: str, text: str, condition: str, anchors: Collection[Steps]) -> _Attempt:
     """Parse only the fields that lead to ``anchors``.
 
-    Spark's parser stops after the first value and ignores the rest. So the text's length is added
-    as a last field, which the parser finds only if the text's first brace is closed by its last.
+    Spark's parser stops after the first value and ignores the rest. So a guard is added as a last
+    field, which the parser finds only if the text's first brace is closed by its last.
     """
     closing = rf"CASE WHEN endswith({text}, '}}') THEN 1 WHEN endswith({text}, '}}\n') THEN 2 END"
     opened = f"substring(CAST({text} AS BINARY), 1, octet_length({text}) - {closing})"
-    guarded = f"""concat(CAST({opened} AS STRING), ',"{_GUARD}":', octet_length({text}), '}}')"""
+    guarded = f"""concat(CAST({opened} AS STRING), ',"{_GUARD}":{_PASSWORD}}}')"""
     shape = _shape(anchors)
     fields = ",".join([*_fields(shape), f"`{_GUARD}`:bigint", f"`{CORRUPT}`:string"])
     return _Attempt(
         column=f"IF({condition}, {from_json(guarded, f'struct<{fields}>')}, NULL) AS {name}",
-        succeeded=f"{name}.`{_GUARD}` = octet_length({text}) AND {name}.`{CORRUPT}` IS NULL",
+        succeeded=f"{name}.`{_GUARD}` = {_PASSWORD} AND {name}.`{CORRUPT}` IS NULL",
         parts={anchor: _read(name, shape, anchor) for anchor in anchors},
     )
 
 
 def _parse_whole(name: str, text: str, condition: str, anchors: Collection[Steps]) -> _Attempt:
-    """Parse an array of the text and its hash, which comes second only after a single value."""
-    wrapped = f"concat('[', {text}, ',', xxhash64({text}), ']')"
-    items = from_json(wrapped, "array<variant>", wrappers=1)
+    """Parse an array of the text and the guard, which comes second only after a single value."""
+    wrapped = f"concat('[', {text}, ',{_PASSWORD}]')"
+    items = from_json(wrapped, "array<variant>", TREE_DEPTH + 1)
     return _Attempt(
         column=f"IF({condition}, {items}, NULL) AS {name}",
-        succeeded=f"try_cast(get({name}, 1) AS BIGINT) = xxhash64({text})",
+        succeeded=f"try_cast(get({name}, 1) AS BIGINT) = {_PASSWORD}",
         parts={anchor: descend(f"get({name}, 0)", anchor) for anchor in anchors},
     )
 
 
+def _from_stand_in(text: str, anchors: Sequence[Steps]) -> str:
+    items = from_json("concat('[', stand_in, ']')", "array<variant>", TREE_DEPTH + 1)
+    parts = {anchor: descend("tree", anchor) for anchor in anchors}
+    built = f"transform({items}, tree -> {_gathered(parts, anchors, 'stand_in')})[0]"
+    return let("stand_in", buildable(text), built)
+
+
 def _shape(anchors: Collection[Steps]) -> Shape:
     """A value is also built whole if its fields' names are unusual or differ only in case."""
     names = sorted({anchor[0] for anchor in anchors if anchor})

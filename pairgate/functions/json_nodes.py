@@ -5,6 +5,7 @@ one path at once, so that its loops run over paths and not over nodes.
 """
 
 import json
+import re
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterator, Sequence
@@ -20,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 COUNTS_SCHEMA = "topic STRING, path STRING, kind STRING, nodes BIGINT, records BIGINT"
 
 _MESSAGES_PER_WALK = 512
+_TOKEN = re.compile(r'("(?:[^"\\]|\\.)*+")\s*:|"(?:[^"\\]|\\.)*+"|[\[\]{}]|[^\s,\]}]+')
 _KINDS = {
     dict: "object",
     list: "array",
@@ -86,10 +88,33 @@ def _parsed_chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, list]]:
     for start in range(0, len(batch), _MESSAGES_PER_WALK):
         by_topic = defaultdict(list)
         for topic, text in zip(*batch.slice(start, _MESSAGES_PER_WALK).to_pydict().values()):
-            by_topic[topic].append(parse(text))
+            try:
+                by_topic[topic].append(parse(text))
+            except RecursionError:
+                by_topic[topic].append(_parse_deep(text, parse))
         yield from by_topic.items()
 
 
+def _parse_deep(text: str, parse_scalar: Callable[[str], object]) -> object:
+    """Parse valid JSON with a stack of its open containers."""
+    root, name = [], None
+    unclosed = [root]
+    for token in _TOKEN.finditer(text):
+        if token[1] is not None:
+            name = parse_scalar(token[1])
+        elif token[0] in ("]", "}"):
+            unclosed.pop()
+        else:
+            value = [] if token[0] == "[" else {} if token[0] == "{" else parse_scalar(token[0])
+            if isinstance(unclosed[-1], list):
+                unclosed[-1].append(value)
+            else:
+                unclosed[-1][name] = value
+            if token[0] in ("[", "{"):
+                unclosed.append(value)
+    return root[0]
+
+
 def _walk(messages: list) -> Iterator[tuple[type, _Found]]:
     pending = [_Found("$", range(len(messages)), messages)]
     while pending:

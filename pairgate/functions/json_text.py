@@ -1,33 +1,38 @@
-"""JSON as text: strict parsing and compact rewriting, with built-in expressions only."""
+"""JSON as text: strict parsing and compact rewriting, with built-in expressions only.
+
+Spark's parser refuses some valid JSON: very deep nesting, and very long field names. Each function
+here tries that parser first and takes a slower way, which neither recurses nor has limits, only for
+the texts that it refuses.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pairgate.functions.sql_text import let, literal
 
-# The parser recurses, so without a limit one hostile message could overflow an executor's stack.
-# This is also the deepest value that Spark's JSON writer takes inside an array.
-MAX_DEPTH = 999
+# The deepest tree that is built, since building recurses. Deeper levels are checked and passed on.
+TREE_DEPTH = 200
 
 # A struct schema may have a string field of this name; it is set if anything failed to parse.
 CORRUPT = "corrupt.text"
 
+_UNLIMITED = 2**31 - 1
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": 2**31 - 1,
-    "maxNumLen": 2**31 - 1,
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
     "columnNameOfCorruptRecord": CORRUPT,
 }
 
+# Possessive repeats keep Java's regular expressions from recursing.
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_STRING = f'"{_CHARACTER}*+"'
 
-def from_json(text: str, schema: str, wrappers: int = 0) -> str:
-    """SQL for ``from_json`` without Spark's leniencies and without its limits on length.
 
-    ``wrappers`` is the number of arrays that were put around the message, which do not count
-    towards its depth.
-    """
-    settings = {**_PARSER_OPTIONS, "maxNestingDepth": MAX_DEPTH + wrappers}
+def from_json(text: str, schema: str, depth: int = TREE_DEPTH) -> str:
+    """SQL for ``from_json`` without Spark's leniencies and without its limits on length."""
+    settings = {**_PARSER_OPTIONS, "maxNestingDepth": depth}
     options = ", ".join(f"'{name}', '{value}'" for name, value in settings.items())
     return f"from_json({text}, {literal(schema)}, map({options}))"
 
@@ -38,28 +43,72 @@ def is_utf8(text: str) -> str:
 
 
 def is_json(column: str) -> str:
-    """SQL for whether a column is one strict JSON value in UTF-8. Meant for short texts.
+    """SQL for whether a column is one strict JSON value in UTF-8, of any size and depth.
 
-    Spark's parsers stop after the first value and ignore the rest. But nothing can follow a value
-    that lets it parse both inside an array and inside an object.
+    Valid strings are emptied, and the parser skips over the rest without building it. It would
+    ignore what follows the first value; but nothing can follow a value that lets it parse both
+    inside an array and inside an object.
     """
     text = f"CAST({column} AS STRING)"
-    return f"""(is_valid_utf8({text})
-        AND try_parse_json(concat('[', {text}, ']')) IS NOT NULL
-        AND try_parse_json(concat('{{"":', {text}, '}}')) IS NOT NULL)"""
+    emptied = rf"""regexp_replace({text}, r'\G([^"]*+){_STRING}', '$1""')"""
+    twice = f"""format_string('{{"a":[%1$s],"b":%1$s,"end":true}}', {emptied})"""
+    reached = from_json(twice, "struct<end:boolean>", _UNLIMITED)
+    return f"(is_valid_utf8({text}) AND ({reached} <=> named_struct('end', true)))"
+
+
+def buildable(text: str) -> str:
+    """SQL for a stand-in for valid JSON that Spark refuses, alike wherever a path can lead.
+
+    Containers at ``TREE_DEPTH`` are emptied, and names of over 10,000 characters are replaced.
+    """
+    harmless = rf'[^"]|"{_CHARACTER}{{0,10000}}+"|{_STRING}(?!\s*:)'
+    renamed = rf"""regexp_replace({text}, r'\G((?:{harmless})*+){_STRING}', '$1"long.name"')"""
+    pieces = rf"""regexp_extract_all({renamed}, r'(?:{_STRING}|[^"\[\]{{}}])++|.', 0)"""
+    depths = """aggregate(
+        sequence(0, CAST(log2(size(pieces)) AS INT)),
+        transform(pieces, piece -> decode(piece, '[', 1, '{', 1, ']', -1, '}', -1, 0)),
+        (sums, k) -> transform(sums, (own, at) -> own + coalesce(get(sums, at - (1 << k)), 0)))"""
+    shallow = f"depth - IF(piece IN ('[', '{{'), 1, 0) < {TREE_DEPTH}"
+    kept = f"zip_with(pieces, {depths}, (piece, depth) -> IF({shallow}, piece, NULL))"
+    return let("pieces", pieces, f"array_join({kept}, '')")
+
+
+def shortest_text(double: str) -> str:
+    """SQL for the shortest text that reads back as a double. Java before 19 misses it for some."""
+    return f"reflect('com.fasterxml.jackson.core.io.NumberOutput', 'toString', {double}, true)"
 
 
 def compact(column: str) -> Column:
     """Rewrite the valid JSON in a column without white space and needless escapes.
 
-    Field order is kept. Spark's writer escapes characters beyond the basic plane as surrogate
-    pairs, so the rare text that holds one has those pairs turned back into characters.
+    Field order is kept. A fraction becomes the shortest text of its double, unless it is too large
+    for one. Spark's writer escapes characters beyond the basic plane as surrogate pairs, so the rare
+    text that holds one has those pairs turned back into characters.
     """
-    wrapped = f"concat('[[', CAST({column} AS STRING), ']]')"
-    rewritten = from_json(wrapped, "array<string>", wrappers=2)
-    pieces = r"regexp_extract_all(json, r'(?:\\uD...){2}|\\.|[^\\]+', 0)"
+    text = f"CAST({column} AS STRING)"
+    doubtful = r"""json IS NULL OR contains(json, 'Infinity"') OR json RLIKE r'E(?:(?<=\d{15}E)|-3)'"""
+    exact = let("json", _rewritten(text), f"IF({doubtful}, {_rewritten_by_token(text)}, json)")
+    pieces = r"regexp_extract_all(json, r'\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]+', 0)"
     character = "CAST(parse_json(concat('\"', piece, '\"')) AS STRING)"
     unescaped = rf"transform({pieces}, piece -> IF(startswith(piece, r'\uD'), {character}, piece))"
-    bracketed = rf"CAST(IF(contains(json, r'\uD'), array_join({unescaped}, ''), json) AS BINARY)"
+    return F.expr(let("json", exact, rf"IF(contains(json, r'\uD'), array_join({unescaped}, ''), json)"))
+
+
+def _rewritten(text: str) -> str:
+    """The text as Spark's writer gives it back; null if Spark refuses it."""
+    items = from_json(f"concat('[[', {text}, ']]')", "array<string>", TREE_DEPTH + 2)
     bare = "CAST(substring(bytes, 2, length(bytes) - 2) AS STRING)"
-    return F.expr(let("json", f"get({rewritten}, 0)", let("bytes", bracketed, bare)))
+    return let("bytes", f"CAST(get({items}, 0) AS BINARY)", bare)
+
+
+def _rewritten_by_token(text: str) -> str:
+    """Strings with escapes and fractions are rewritten one by one, and what lies between is kept."""
+    as_it_is = r'(?:"[^"\\]*+"|[^"\s\d-]|(?!-0)-?\d++(?![.eE]))++'
+    tokens = rf"regexp_extract_all({text}, r'{as_it_is}|{_STRING}|[-+.\deE]++', 0)"
+    rewritten = rf"""CASE
+        WHEN contains(token, chr(92)) THEN {_rewritten("token")}
+        WHEN token = '-0' THEN '0'
+        WHEN token RLIKE r'^-?\d++[.eE]' AND abs(try_cast(token AS DOUBLE)) < DOUBLE('inf')
+        THEN {shortest_text("DOUBLE(token)")}
+        ELSE token END"""
+    return f"array_join(transform({tokens}, token -> {rewritten}), '')"

@@ -12,8 +12,8 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pairgate.functions.json_text import from_json
-from pairgate.functions.sql_text import literal
+from pairgate.functions.json_text import TREE_DEPTH, from_json, shortest_text
+from pairgate.functions.sql_text import let, literal
 
 # The segments of a path, as written.
 Steps = tuple[str, ...]
@@ -27,7 +27,10 @@ _ARRAY_INDEX = re.compile(r"[0-9]{1,9}")
 
 def steps_of(path: str) -> Steps:
     """Split a dotted path. Trailing dots are ignored."""
-    return tuple(path.rstrip(".").split("."))
+    steps = tuple(path.rstrip(".").split("."))
+    if len(steps) >= TREE_DEPTH:
+        raise ValueError(f"a path must have fewer than {TREE_DEPTH} steps")
+    return steps
 
 
 def is_index(step: str) -> bool:
@@ -119,9 +122,10 @@ class Json:
         A string gives its content, an integer its digits, another number its text as a double,
         JSON null the four letters, and an object, an array or a missing value the empty text.
         """
+        exact = f"""IF(contains(n, 'E'), {shortest_text("DOUBLE(n)")}, btrim(n, '"'))"""
         return (
             f"CASE WHEN {self._type} IN ('STRING', 'BIGINT', 'BOOLEAN') THEN {self.cast('string')} "
-            f"WHEN {self._type} RLIKE '^(DECIMAL|DOUBLE)' THEN {self._spelling} "
+            f"WHEN {self._type} RLIKE '^(DECIMAL|DOUBLE)' THEN {let('n', self._spelling, exact)} "
             f"WHEN {self.is_null} THEN 'null' ELSE '' END"
         )
 
