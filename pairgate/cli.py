@@ -17,16 +17,14 @@ from pairgate.options import DELAY_POLICIES, WATERMARK_RULES, OptionError, SyncO
 from pairgate.session import build_session
 from pairgate.sources.kafka import Kafka
 from pairgate.sources.storage import child, output_folder, shared_root
-from pairgate.sources.tables import RECORD_SCHEMA, SCHEMAS, stream_files, table_path
+from pairgate.sources.tables import RECORD_SCHEMA, SCHEMAS, batch_bytes, stream_files, table_path
 from pairgate.sources.topics import TopicFolders
 from pairgate.streaming.job import SyncJob
-from pairgate.streaming.live import LiveJob
+from pairgate.streaming.replay import in_order
 from pairgate.streaming.runner import DEVELOPMENT, PRODUCTION
 
 log = logging.getLogger(__name__)
 
-_STREAMING_JOBS = {"stream": SyncJob, "live": LiveJob}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one deployment. Wrong options are reported before Spark starts, with status 1."""
@@ -51,58 +49,66 @@ def parse_arguments(argv: Sequence[str] | None) -> tuple[SyncOptions, argparse.N
     options = SyncOptions.parse({name: getattr(arguments, name) for name in names})
     if not arguments.brokers and not (arguments.capture and arguments.topic_folder):
         raise OptionError("brokers is required, unless capture and topic_folder are both given")
-    if not arguments.capture and arguments.mode not in _STREAMING_JOBS:
+    if not arguments.capture and arguments.mode != "stream":
         raise OptionError(f"capture is required for the {arguments.mode} mode")
-    if arguments.mode == "backfill" and (arguments.saved_state or arguments.save_to):
-        raise OptionError("saved_state and save_to do not apply to a backfill, which has no state")
+
+    ignored = {}
+    if arguments.capture:
+        ignored |= dict.fromkeys(["starting_offsets", "max_records"], "a capture")
+    if options.watermark_rule != "slowest_partition":
+        ignored["idle_seconds"] = f"the watermark rule {options.watermark_rule}"
+    if arguments.mode == "backfill":
+        ignored |= dict.fromkeys(["saved_state", "save_to", "watermark_rule"], "a backfill")
+    for name, reason in ignored.items():
+        if getattr(arguments, name) is not None:
+            raise OptionError(f"{name} does not apply to {reason}")
     return options, arguments
 
 
 def run(spark: SparkSession, options: SyncOptions, arguments: argparse.Namespace) -> None:
     """Connect source, job and sink as the arguments say."""
-    broker = Kafka(arguments.brokers, arguments.starting_offsets, arguments.max_records)
-    records, sink = _records(spark, options, arguments, broker), broker
+    capture, offsets = arguments.capture, arguments.starting_offsets or "earliest"
+    sink = broker = Kafka(arguments.brokers, offsets, arguments.max_records)
     if arguments.topic_folder:
         sink = TopicFolders(spark, arguments.topic_folder, f"{options.state_name}_{arguments.mode}")
-
     lasting = shared_root(spark) if arguments.production else None
     state_folder = output_folder(spark, arguments.state_folder or lasting, "trial")
+
+    def unread(records: DataFrame) -> DataFrame:
+        if not arguments.commits:
+            return records
+        commits = spark.read.schema(SCHEMAS["offset_commits"]).parquet(arguments.commits)
+        return split_at_commits(records, commits, options.consumer_group)[1]
+
+    def captured() -> DataFrame:
+        return unread(spark.read.schema(RECORD_SCHEMA).parquet(capture))
+
     if arguments.mode == "backfill":
-        backfill(records, options, sink, child(state_folder, f"{options.state_name}_quarantine"))
+        backfill(captured(), options, sink, child(state_folder, f"{options.state_name}_quarantine"))
         return
 
-    if arguments.mode == "daily":
-        job = SyncJob(spark, options, sink, child(state_folder, "daily"))
-    else:
-        job = _STREAMING_JOBS[arguments.mode](spark, options, sink, state_folder)
+    folder = child(state_folder, "daily") if arguments.mode == "daily" else state_folder
+    job = SyncJob(spark, options, sink, folder, monitored=True, cache_input=not capture)
     if arguments.saved_state:
         job.adopt(spark.read.schema(SCHEMAS["saved_state"]).parquet(arguments.saved_state))
 
+    schedule = PRODUCTION if arguments.production else DEVELOPMENT
+    schedule = replace(schedule, interval_ms=None) if arguments.bounded else schedule
     if arguments.mode == "daily":
-        merge_days(job, records, before=dt.datetime.now(dt.UTC).date())
+        merge_days(job, captured(), before=dt.datetime.now(dt.UTC).date())
+    elif not capture:
+        job.run(unread(broker.stream(spark, options)), schedule)
+    elif arguments.bounded:
+        replay = child(job.folder, "replay")
+        for records in in_order(spark, capture, RECORD_SCHEMA, "received_at", replay, unread):
+            job.run(records, schedule)
     else:
-        schedule = PRODUCTION if arguments.production else DEVELOPMENT
-        job.run(records, replace(schedule, interval_ms=None) if arguments.bounded else schedule)
+        files = stream_files(spark, capture, RECORD_SCHEMA, maxBytesPerTrigger=batch_bytes(spark))
+        job.run(unread(files), schedule)
 
     if arguments.save_to:
         job.export().write.parquet(table_path(arguments.save_to, "saved_state"))
-        if isinstance(job, SyncJob):
-            job.commits().write.parquet(table_path(arguments.save_to, "offset_commits"))
-
-
-def _records(
-    spark: SparkSession, options: SyncOptions, arguments: argparse.Namespace, broker: Kafka
-) -> DataFrame:
-    if not arguments.capture:
-        records = broker.stream(spark, options)
-    elif arguments.mode in _STREAMING_JOBS:
-        records = stream_files(spark, arguments.capture, RECORD_SCHEMA)
-    else:
-        records = spark.read.schema(RECORD_SCHEMA).parquet(arguments.capture)
-    if arguments.commits:
-        commits = spark.read.schema(SCHEMAS["offset_commits"]).parquet(arguments.commits)
-        _, records = split_at_commits(records, commits, options.consumer_group)
-    return records
+        job.commits().write.parquet(table_path(arguments.save_to, "offset_commits"))
 
 
 class _Parser(argparse.ArgumentParser):
@@ -147,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--save_to", metavar="PATH", help="save state and offsets here when a bounded run ends")
 
     add = parser.add_argument_group("how to run").add_argument
-    add("--mode", choices=(*_STREAMING_JOBS, "daily", "backfill"), default="stream")
+    add("--mode", choices=("stream", "daily", "backfill"), default="stream")
     add("-p", "--production", action="store_true", help="keep state and restart after failures")
     add("--state_folder", "--backendFolder", metavar="PATH", help="default: spark.checkpoint.dir")
     add("--bounded", action="store_true", help="stop once all records present are handled")

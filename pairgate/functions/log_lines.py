@@ -20,6 +20,7 @@ INCOMING, DUPLICATE, OVERRIDE, JOIN, DELAY = EVENTS = (
 BOTH = "BOTH"
 NONE = "NONE"
 ALREADY_JOINED = "JoinAlreadyDoneException"
+REFUSED = "JobException"
 NO_DURATION = -1
 
 _TEXT = r"[^\[\]]*"
@@ -34,13 +35,17 @@ _EVENT_LINE = (
 _FIELDS = "${time}.${millis}Z]${level}]${event}]${topic}]${at}]${duration}]${error}]${key}"
 
 
-def event_line(thread: str, logger: str) -> Column:
-    """A row of the event table as a line of the text log. Only a replacement is a warning."""
+def event_line(thread: str, logger: Column | str) -> Column:
+    """A row of the event table as a line of the text log.
+
+    A replacement is a warning, and so is an alarm that finds nothing waiting.
+    """
+    is_warning = F.expr(f"event = '{OVERRIDE}' OR event = '{DELAY}' AND topic = '{NONE}'")
     logged_at = F.expr("timestampadd(MILLISECOND, logged_ms, TIMESTAMP_NTZ '1970-01-01')")
     return F.format_string(
         "[%s] [%-5s] [%s] [%s] - [%s] [%s] [%s] [%si] [%s] [%s]",
         F.date_format(logged_at, "yyyy-MM-dd HH:mm:ss,SSS"),
-        F.when(F.col("event") == OVERRIDE, "WARN").otherwise("INFO"),
+        F.when(is_warning, "WARN").otherwise("INFO"),
         F.lit(thread),
         F.lit(logger),
         *("event", "sync_key", "topic", "event_ms", "duration_ms", "error"),

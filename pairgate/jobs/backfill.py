@@ -8,15 +8,15 @@ from pairgate.operators import alarms
 from pairgate.operators.balance import spread
 from pairgate.operators.decode import HEADER, REJECTED_SCHEMA, accepted, rejected, subscribe, triage
 from pairgate.operators.pairing import decide, pairs_of
-from pairgate.operators.publish import route, with_carried_value, with_pair_values
+from pairgate.operators.publish import route, with_pair_values, with_values
 from pairgate.options import SyncOptions
 from pairgate.session import concurrently
 from pairgate.sources.batch_tables import AppendTable
 from pairgate.sources.storage import materialize
 from pairgate.sources.topics import Sink
 
-# A backfill is always this one batch, so running it again replaces what it wrote to folders.
-_BATCH_NO = 0
+# A backfill is always the same run and batch, so running it again replaces what it wrote to folders.
+_RUN_ID, _BATCH_NO = "backfill", 0
 
 
 def backfill(records: DataFrame, options: SyncOptions, sink: Sink, quarantine_path: str) -> None:
@@ -28,13 +28,14 @@ def backfill(records: DataFrame, options: SyncOptions, sink: Sink, quarantine_pa
 
     if options.enable_delay:
         history = materialize(alarms.timeline(headers, options, stored=True))
-        pairs = pairs_of(alarms.decisions_of(history))
-        notices = with_carried_value(materialize(alarms.notices_of(history, options)), records)
+        pairs, notices = with_values(
+            pairs_of(alarms.decisions_of(history)), alarms.notices_of(history, options), records
+        )
     else:
-        pairs, notices = pairs_of(decide(headers, stored=True)), None
+        pairs, notices = with_pair_values(pairs_of(decide(headers, stored=True)), records), None
 
     quarantine = AppendTable(spark, quarantine_path, REJECTED_SCHEMA)
     writes = [partial(quarantine.append, rejected(triaged), _BATCH_NO)]
-    for topic, messages in route(with_pair_values(pairs, records), notices, options).items():
-        writes.append(partial(sink.publish, messages, topic, _BATCH_NO))
+    for topic, messages in route(pairs, notices, options).items():
+        writes.append(partial(sink.publish, messages, topic, _RUN_ID, _BATCH_NO))
     concurrently(spark, writes)

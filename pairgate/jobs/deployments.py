@@ -1,6 +1,7 @@
 """Run a table of deployments over one capture, each with its own options, state and output."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,13 +24,13 @@ class Launch:
     refused: dict[str, str]
 
 
-def launch(deployments: DataFrame, records: DataFrame, folder: str) -> Launch:
-    """Check each row of options, and drain the stream ``records`` through those that are valid.
+def launch(deployments: DataFrame, deliveries: Iterable[DataFrame], folder: str) -> Launch:
+    """Check each row of options, and drain a stream through the valid ones, once per delivery.
 
     ``deployments`` is configuration, one row per job, and is read by the coordinating process.
     Malformed records are quarantined, so that one cannot stop the jobs that share it.
     """
-    spark = records.sparkSession
+    spark = deployments.sparkSession
     jobs, refused = {}, {}
     for row in deployments.collect():
         settings = {**row.asDict(), "quarantine": True}
@@ -45,7 +46,8 @@ def launch(deployments: DataFrame, records: DataFrame, folder: str) -> Launch:
             topics = TopicFolders(spark, child(folder, "topics"), writer=name)
             jobs[name] = SyncJob(spark, options, topics, child(folder, "state", f"job_{name}"))
 
-    concurrently(spark, (partial(job.run, records) for job in jobs.values()))
+    for records in deliveries:
+        concurrently(spark, (partial(job.run, records) for job in jobs.values()))
     joined = {
         name: job.sink.read(job.options.joined_target).where("NOT is_notice")
         for name, job in jobs.items()

@@ -19,7 +19,7 @@ from pairgate.operators.watermarks import with_high_water
 from pairgate.options import SyncOptions
 from pairgate.sources.storage import materialize
 
-_FIRED = "alarm IS NOT NULL AND record_id IS NOT NULL AND decision IS NULL"
+FIRED = "alarm IS NOT NULL AND record_id IS NOT NULL AND decision IS NULL"
 
 
 def timeline(records: DataFrame, options: SyncOptions, stored: bool = False) -> DataFrame:
@@ -32,7 +32,7 @@ def timeline(records: DataFrame, options: SyncOptions, stored: bool = False) ->
     """
     records = records.select(*HEADER)
     records = records if stored else materialize(records)
-    merged = records.unionByName(materialize(_placed_alarms(records, options)), True)
+    merged = records.unionByName(materialize(placed_alarms(records, options)), True)
     return decide(merged, order=[*ARRIVAL, "alarm"], stored=True).drop("is_last")
 
 
@@ -42,7 +42,7 @@ def decisions_of(timeline: DataFrame) -> DataFrame:
 
 def notices_of(timeline: DataFrame, options: SyncOptions) -> DataFrame:
     """One row per key, ``alarm_ms`` and triggering record, with the record ``carried`` by then."""
-    fired = timeline.where(_FIRED if options.enable_delay else "false")
+    fired = timeline.where(FIRED if options.enable_delay else "false")
     if options.delay_policy == "latest_only":
         fired = fired.where("previous.record_id = alarm.set_by.record_id")
     notices = fired.selectExpr("sync_key", "alarm.alarm_ms", *ARRIVAL, "previous AS carried")
@@ -137,7 +137,7 @@ def compare_windows(records: DataFrame, windows_s: Sequence[int], lag_ms: int) -
 def _alarms_with_pairs(records: DataFrame, options: SyncOptions) -> DataFrame:
     """Each alarm that was set, with its key's pair and whether it ``fired`` before the join."""
     records = materialize(records.select(*HEADER))
-    placed, pairs = _placed_alarms(records, options), pairs_of(decide(records, stored=True))
+    placed, pairs = placed_alarms(records, options), pairs_of(decide(records, stored=True))
     joined_by = F.struct(*(f"second.{name}" for name in ARRIVAL))
 
     def before_join(arrival: Column) -> Column:
@@ -152,33 +152,47 @@ def _alarms_with_pairs(records: DataFrame, options: SyncOptions) -> DataFrame:
     )
 
 
-def _placed_alarms(records: DataFrame, options: SyncOptions) -> DataFrame:
-    """Each record's alarm, with the arrival of the record after which it is due.
+def placed_alarms(
+    records: DataFrame,
+    options: SyncOptions,
+    earlier: DataFrame | None = None,
+    watermark_ms: int | None = None,
+) -> DataFrame:
+    """Each materialized record's alarm, with the arrival of the record after which it is due.
 
     Going back through event time, an alarm is preceded by the watermarks that reach it, and the
-    first of those to arrive is wanted.
+    first of those to arrive is wanted. Records that go on from others start at their
+    ``watermark_ms``, and also place their ``earlier`` alarms, which have no ``set_by``.
     """
     arrival = f"struct({', '.join(ARRIVAL)})"
-    ahead_ms = f"IF(is_alarm, {options.window_ms}, -{options.watermark_lag_ms})"
-    twice = records.selectExpr("*", "explode(array(false, true)) AS is_alarm").selectExpr(
-        *ARRIVAL,
+    watermark = f"event_ms - {options.watermark_lag_ms}"
+    if watermark_ms is not None:
+        watermark = f"greatest({watermark}, {watermark_ms}L)"
+    times = records.selectExpr("*", "explode(array(false, true)) AS is_alarm").selectExpr(
+        f"{arrival} AS arrival",
         "is_alarm",
         "IF(is_alarm, sync_key, NULL) AS sync_key",
-        f"-(event_ms + {ahead_ms}) AS back_ms",
+        f"-IF(is_alarm, event_ms + {options.window_ms}, {watermark}) AS back_ms",
+        "record_id AS tie",
     )
+    if earlier is not None:
+        pending = earlier.selectExpr(
+            "true AS is_alarm", "sync_key", "-alarm_ms AS back_ms", "xxhash64(sync_key) AS tie"
+        )
+        times = times.unionByName(pending, allowMissingColumns=True)
     reached = scan(
-        twice,
+        times,
         [],
-        ["back_ms", "is_alarm", "record_id"],
+        ["back_ms", "is_alarm", "tie"],
         stored=True,
-        reached_by=least(F.expr(f"IF(is_alarm, NULL, {arrival})")),
+        reached_by=least(F.expr("IF(is_alarm, NULL, arrival)")),
     )
     return (
         reached.where("is_alarm")
         .selectExpr(
             "sync_key",
-            f"struct(-back_ms AS alarm_ms, {arrival} AS set_by) AS alarm",
-            f"IF(reached_by IS NULL, NULL, greatest(reached_by, {arrival})) AS due",
+            "struct(-back_ms AS alarm_ms, arrival AS set_by) AS alarm",
+            "IF(reached_by IS NULL, NULL, greatest(reached_by, arrival)) AS due",
         )
         .select("sync_key", "alarm", "due.*")
     )

@@ -13,6 +13,7 @@ from pairgate.functions.log_lines import (
     NO_DURATION,
     NONE,
     OVERRIDE,
+    REFUSED,
 )
 from pairgate.functions.times import floor_div, utc_day
 from pairgate.operators.pairing import DROPPED, JOINED, REPLACED
@@ -66,6 +67,36 @@ def delay_events(notices: DataFrame) -> DataFrame:
     )
 
 
+def stale_events(alarms: DataFrame) -> DataFrame:
+    """DELAY without a topic, for each alarm that found nothing waiting."""
+    return alarms.withColumn("logged_ms", floor_div("received_us", 1000)).selectExpr(
+        f"'{DELAY}' AS event",
+        "record_id",
+        "sync_key",
+        "alarm_ms",
+        f"'{NONE}' AS topic",
+        "0L AS event_ms",
+        f"{NO_DURATION}L AS duration_ms",
+        f"'{NONE}' AS error",
+        "logged_ms",
+    )
+
+
+def refusals(rejected: DataFrame) -> DataFrame:
+    """INCOMING without a key and with an error, for each readable record of a third topic."""
+    return rejected.where("reason = 'unexpected_topic'").selectExpr(
+        f"'{INCOMING}' AS event",
+        "record_id",
+        f"'{NONE}' AS sync_key",
+        f"{NO_ALARM}L AS alarm_ms",
+        "topic",
+        "unix_millis(event_ts) AS event_ms",
+        f"{NO_DURATION}L AS duration_ms",
+        f"'{REFUSED}' AS error",
+        "unix_millis(received_at) AS logged_ms",
+    )
+
+
 def daily_summary(events: DataFrame) -> DataFrame:
     """Counts and waiting times per UTC day of event time, event and topic."""
     group = ["event_day", "event", "topic"]

@@ -1,10 +1,15 @@
 """Picking the rows of some keys out of a much larger table, without shuffling that table."""
 
+import math
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.operators.balance import measure
 from pairgate.operators.sketches import BYTES_PER_KEY, KeyFilter
+from pairgate.sources.storage import materialize
 
 # A Bloom filter is broadcast up to this size, which is enough for some 90 million keys.
 FILTER_BYTES = 256 << 20
@@ -23,6 +28,28 @@ def rows_among(table: DataFrame, keys: DataFrame) -> DataFrame:
     if size.fits_broadcast:
         return table.join(F.broadcast(keys), on, "left_semi")
     if size.rows * BYTES_PER_KEY <= FILTER_BYTES and table.count() >= ROWS_PER_KEY * size.rows:
-        tested = KeyFilter.of(keys, on).broadcast().test(table, "_maybe", on)
-        table = tested.where("_maybe").drop("_maybe")
+        table = _passing(table, keys)
     return table.join(keys.distinct().hint("merge"), on, "left_semi")
+
+
+def narrowed_to(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of the whole numbers in ``ids``, and a few others, without a shuffle.
+
+    Where one Bloom filter cannot hold the ids, they are cut into ranges, and one range after the
+    other is scanned with its own filter. The ranges reach the scan, which skips files by them.
+    """
+    (on,), ranges = ids.columns, math.ceil(ids.count() * BYTES_PER_KEY / FILTER_BYTES)
+    if ranges <= 1:
+        return _passing(table, ids)
+    shares = [number / ranges for number in range(1, ranges)]
+    cuts = F.percentile_approx(on, shares, 100 * ranges)
+    least, inner, greatest = ids.agg(F.min(on), cuts, F.max(on)).first()
+    bounds = pairwise(sorted({least - 1, *inner, greatest}))
+    within = (F.col(on).between(below + 1, last) for below, last in bounds)
+    parts = (materialize(_passing(table.where(each), ids.where(each))) for each in within)
+    return reduce(DataFrame.union, parts)
+
+
+def _passing(table: DataFrame, keys: DataFrame) -> DataFrame:
+    (on,) = keys.columns
+    return KeyFilter.of(keys, on).broadcast().test(table, "_maybe", on).where("_maybe").drop("_maybe")

@@ -1,56 +1,71 @@
 """From pairs and notices to the messages of the output topics.
 
-The join runs on headers alone. Payloads are fetched here, by record id, and only those that are
-published are rewritten as compact JSON.
+The join runs on headers alone. Payloads are fetched here, in one scan that drops all others before
+anything is shuffled, and only then rewritten as compact JSON.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.functions.json_text import compact
 from pairgate.functions.keys import other_topic
 from pairgate.functions.messages import delay_message, joined_message
-from pairgate.operators.balance import salted_join
+from pairgate.operators.balance import measure, salted_join
+from pairgate.operators.lookup import narrowed_to
 from pairgate.options import SyncOptions
+from pairgate.sources.storage import materialize
+
+# Gives the ``sync_key`` and compact ``value`` of the records that wait under the given keys.
+Held = Callable[[DataFrame], DataFrame]
 
 
-def with_pair_values(
-    pairs: DataFrame, records: DataFrame, held: DataFrame | None = None
-) -> DataFrame:
+def with_pair_values(pairs: DataFrame, records: DataFrame, held: Held | None = None) -> DataFrame:
     """Add ``first_value`` and ``second_value``; null for a tombstone or a pair without ``second``.
 
-    A first record that is not among ``records`` takes its key's ``value`` from ``held``.
+    With ``held``, a first record whose ``is_new`` is false takes its value from there.
     """
+    pairs = materialize(pairs.selectExpr("monotonically_increasing_id() AS pair_no", "struct(*) AS pair"))
+    is_held = "false" if held is None else "NOT pair.first.is_new"
     wanted = pairs.selectExpr(
-        "*", "posexplode(array(first.record_id, second.record_id)) AS (place, record_id)"
+        "pair_no",
+        f"posexplode(array(IF({is_held}, NULL, pair.first.record_id), pair.second.record_id))",
+    ).toDF("pair_no", "place", "record_id")
+    parts = pairs.unionByName(_payloads(wanted.dropna(), records), allowMissingColumns=True)
+    if held is None:
+        parts = parts.withColumn("value", F.lit(None).cast("string"))
+    else:
+        holders = pairs.where(is_held).select("pair_no", "pair.sync_key")
+        values = held(holders.select("sync_key")).hint("merge").join(holders, "sync_key")
+        parts = parts.unionByName(values.drop("sync_key"), allowMissingColumns=True)
+
+    # A pair has three rows at most, so combining them before the shuffle would only cost a sort.
+    rewritten = parts.repartition("pair_no").select(
+        "pair_no", "pair", "place", F.coalesce("value", compact("record_value")).alias("value")
     )
-    values = _with_values(wanted.where("place = 0 OR second IS NOT NULL"), records)
-    first_value = "max(value) FILTER (WHERE place = 0)"
-    if held is not None:
-        values = values.unionByName(held.select("sync_key", "value"), allowMissingColumns=True)
-        held_value = "max(value) FILTER (WHERE place IS NULL)"
-        first_value = f"IF(bool_or(place = 0 AND is_found), {first_value}, {held_value})"
-    # A key has three rows at most, so combining them before the shuffle would only cost a sort.
-    return (
-        values.repartition("sync_key")
-        .groupBy("sync_key")
-        .agg(
-            F.any_value("first", True).alias("first"),
-            F.any_value("second", True).alias("second"),
-            F.expr(f"{first_value} AS first_value"),
-            F.expr("max(value) FILTER (WHERE place = 1) AS second_value"),
-        )
+    gathered = rewritten.groupBy("pair_no").agg(
+        F.any_value("pair", True).alias("pair"),
+        F.expr("max(IF(place = 1, NULL, value)) AS first_value"),
+        F.expr("max(IF(place = 1, value, NULL)) AS second_value"),
     )
+    return gathered.select("pair.*", "first_value", "second_value")
 
 
 def with_carried_value(notices: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``carried_value`` to materialized notices, any number of which may carry one record."""
-    notices = notices.withColumn("carried_id", F.col("carried.record_id"))
-    carried = notices.select(F.col("carried_id").alias("record_id")).distinct()
-    values = _with_values(carried, records).selectExpr(
-        "record_id AS carried_id", "value AS carried_value"
-    )
-    return salted_join(notices, values, "carried_id").drop("carried_id")
+    return _carrying(notices, with_pair_values(_carried(notices), records))
+
+
+def with_values(
+    pairs: DataFrame, notices: DataFrame | None, records: DataFrame, held: Held | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Both of the above from one scan of ``records``, materialized for several readers."""
+    if notices is None:
+        return materialize(with_pair_values(pairs, records, held)), None
+    both = pairs.withColumn("is_pair", F.lit(True)).unionByName(_carried(notices), True)
+    loaded = materialize(with_pair_values(both, records, held))
+    return loaded.where("is_pair"), _carrying(notices, loaded.where("is_pair IS NULL"))
 
 
 def joined_messages(pairs: DataFrame, options: SyncOptions) -> DataFrame:
@@ -81,23 +96,24 @@ def route(
     return {options.joined_target: joined, options.delay_target: delayed}
 
 
-def _with_values(wanted: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the compact ``value`` of each ``record_id``, and whether that record ``is_found``.
+def _payloads(wanted: DataFrame, records: DataFrame) -> DataFrame:
+    """Add each ``record_id``'s ``record_value``. Few ids go to the scan, and of many a filter does."""
+    payloads = records.select("record_id", "record_value")
+    if measure(wanted).fits_broadcast:
+        return payloads.join(F.broadcast(wanted), "record_id")
+    return narrowed_to(payloads, wanted.select("record_id")).join(wanted.hint("merge"), "record_id")
 
-    Rows without an id are dealt over the tasks by their content instead of all going to one.
-    """
-    payloads = records.selectExpr("record_id AS _place", "record_id AS _found", "record_value")
-    placed = wanted.withColumn("_place", F.coalesce("record_id", F.xxhash64(*wanted.columns)))
-    matches = (placed["_place"] == payloads["_place"]) & F.expr("record_id IS NOT NULL")
-    return (
-        placed.hint("merge")
-        .join(payloads, matches, "left")
-        .select(
-            *wanted.columns,
-            F.expr("_found IS NOT NULL AS is_found"),
-            compact("record_value").alias("value"),
-        )
-    )
+
+def _carried(notices: DataFrame) -> DataFrame:
+    """Each record that notices carry, as a pair without ``second``."""
+    carried = notices.selectExpr("sync_key", "carried AS first").distinct()
+    return carried.withColumn("second", F.lit(None).cast(carried.schema["first"].dataType))
+
+
+def _carrying(notices: DataFrame, carried: DataFrame) -> DataFrame:
+    values = carried.selectExpr("struct(sync_key, first) AS holder", "first_value AS carried_value")
+    addressed = notices.selectExpr("*", "struct(sync_key, carried AS first) AS holder")
+    return salted_join(addressed, values, "holder").drop("holder")
 
 
 def _as_records(rows: DataFrame, topic: str, message: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pairgate.functions.json_text import compact
 from pairgate.functions.times import floor_div
+from pairgate.operators.balance import salted_join
 from pairgate.options import SyncOptions
 
 KEYS_SCHEMA = (
@@ -37,11 +38,13 @@ def from_saved(saved: DataFrame, options: SyncOptions) -> tuple[DataFrame, DataF
 
 
 def with_alarm_lists(keys: DataFrame, alarms: DataFrame) -> DataFrame:
-    """Add to each key the sorted list of its pending ``alarms``.
+    """Add to each waiting key the sorted list of its pending ``alarms``.
 
     A list holds distinct milliseconds beyond the watermark. Its length is thus bounded by the
     window plus the watermark's lag, however many records the key has had.
     """
+    waiting = keys.where("NOT join_done").select("sync_key")
+    alarms = salted_join(alarms, waiting, "sync_key", "left_semi")
     times = F.sort_array(F.collect_set("alarm_ms")).alias("alarms")
     return keys.join(alarms.groupBy("sync_key").agg(times).hint("merge"), "sync_key", "left")
 
@@ -53,7 +56,7 @@ def to_saved(keys: DataFrame) -> DataFrame:
         "join_done",
         F.col("topic").alias("stored_topic"),
         F.col("value").alias("stored_value"),
-        F.timestamp_millis("event_ms").alias("stored_event_ts"),
+        F.expr("IF(join_done, NULL, timestamp_millis(event_ms)) AS stored_event_ts"),
         floor_div("received_us", 1000).cast("string").alias("state_timestamp"),
         F.expr("IF(join_done, NULL, alarms) AS alarm_times"),
     )

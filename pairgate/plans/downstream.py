@@ -59,8 +59,7 @@ def release_catalog_upsert(
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         releases.append(batch, batch_no)
-        added = releases.table.read().where(F.col("batch_no") == batch_no)
-        entries = added.selectExpr(
+        entries = releases.table.batch(batch_no).selectExpr(
             *artifact,
             "1L AS releases",
             "struct(released_s, sync_key AS newest_key, version_text, repo_url) AS newest",

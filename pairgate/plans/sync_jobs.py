@@ -5,13 +5,11 @@ These plans replay the captured topics in place of a broker. Each writes its mes
 """
 
 import datetime as dt
-from collections.abc import Callable
 from dataclasses import replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from pairgate.functions.keys import other_topic
 from pairgate.jobs.backfill import backfill
@@ -24,19 +22,20 @@ from pairgate.operators.offsets import split_at_commits
 from pairgate.operators.pairing import key_states
 from pairgate.options import SyncOptions
 from pairgate.plans.releases import LICENSE, RELEASE_PATHS, RELEASE_SYNC, REPO, captured
+from pairgate.sources.kafka import Kafka
 from pairgate.sources.storage import child, output_folder
 from pairgate.sources.tables import (
     RECORD_COLUMNS,
     RECORD_SCHEMA,
     read_table,
-    stream_files,
+    stream_table,
     table_path,
 )
 from pairgate.sources.topics import TopicFolders
 from pairgate.streaming.job import SyncJob
 from pairgate.streaming.metrics import DecisionCounts
-from pairgate.streaming.replay import Replay, by_day, by_volume, deliveries_needed, in_order
-from pairgate.streaming.runner import DRAIN, PRODUCTION
+from pairgate.streaming.replay import Replay, by_day, in_order
+from pairgate.streaming.runner import PRODUCTION
 
 # Pairs an artifact, whatever its version, with its license scan, and raises no notices.
 TERMS_SYNC = replace(
@@ -73,15 +72,19 @@ class _Deployment:
     ) -> None:
         self.spark = spark
         self.options = options
+        self.sf_dir = sf_dir
         self.capture_path = table_path(sf_dir, "topic_records")
-        self.records = subscribe(captured(spark, sf_dir), options.topics)
         self.folder = output_folder(spark, output, "sync")
         self.topics = TopicFolders(spark, child(self.folder, "topics"))
         self.state_folder = child(self.folder, "state")
 
-    def job(self, observer: Callable[[DataFrame, int], None] | None = None) -> SyncJob:
+    @cached_property
+    def records(self) -> DataFrame:
+        return subscribe(captured(self.spark, self.sf_dir), self.options.topics)
+
+    def job(self, **settings: object) -> SyncJob:
         """A new run of the job, which knows only what lies in the state folder."""
-        return SyncJob(self.spark, self.options, self.topics, self.state_folder, observer)
+        return SyncJob(self.spark, self.options, self.topics, self.state_folder, **settings)
 
     def replay(self, delivery: Column) -> Replay:
         return Replay(self.records, delivery, child(self.folder, "replay"))
@@ -110,7 +113,7 @@ def sync_job_stream(spark: SparkSession, sf_dir: str, output: str | None = None)
     """The production job: stream both topics, publish joined releases and notices for late ones.
 
     Returns every joined message, and the notices of the releases that never join. Notices for
-    releases that join later are published too, but depend on where batches are cut.
+    releases that join later are published too. Where batches are cut changes neither.
     """
     deployment = _Deployment(spark, sf_dir, output, RELEASE_SYNC)
     deployment.drain(deployment.job())
@@ -201,27 +204,24 @@ def sync_job_from_commits(spark: SparkSession, sf_dir: str, output: str | None =
     )
 
 
-def sync_job_live_broker(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Rehearse the endless job on the capture, and return its log of decisions.
+def sync_job_live_broker(
+    spark: SparkSession, sf_dir: str, output: str | None = None, broker: Kafka | None = None
+) -> DataFrame:
+    """The job as it runs against brokers, returning its log of decisions if it ever ends.
 
-    One query keeps running on five-second triggers while records are delivered to it. The slowest
-    partition heard from in the last minute sets its watermark, and durations are on the consumer's
-    wall clock. It is stopped when the capture runs out; ``python -m pairgate --production`` runs
-    the same job against brokers without end.
+    The slowest partition heard from in the last minute sets the watermark, and durations are on the
+    consumer's wall clock. With a ``broker`` it reads and publishes there without end, checkpointing
+    every five seconds. Without one it reads the capture's files as they lie, and ends with them.
     """
     options = replace(RELEASE_SYNC, watermark_rule="slowest_partition", idle_seconds=60)
     deployment = _Deployment(spark, sf_dir, output, options)
-    deliveries = max(2, deliveries_needed(spark, deployment.capture_path))
-    replay = deployment.replay(by_volume(deployment.records, "received_at", deliveries))
-    job = deployment.job()
-
-    def deliver(query: StreamingQuery) -> None:
-        for _ in replay.deliveries():
-            while not job.state.has_finished(replay.released() - 1) and query.isActive:
-                query.awaitTermination(0.05)
-        query.awaitTermination(0.05)
-
-    job.run(replay.stream(), replace(PRODUCTION, restarts=DRAIN.restarts), deliver)
+    if broker is None:
+        job = deployment.job()
+        job.run(stream_table(spark, sf_dir, "topic_records"))
+    else:
+        folder = deployment.state_folder
+        job = SyncJob(spark, options, broker, folder, monitored=True, cache_input=True)
+        job.run(broker.stream(spark, options), PRODUCTION)
     return job.events.read()
 
 
@@ -340,9 +340,10 @@ def sync_jobs_from_options(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:
     """Check each deployment's options, refuse the bad ones and run the others side by side."""
-    records = stream_files(spark, table_path(sf_dir, "topic_records"), RECORD_SCHEMA)
+    folder, capture = output_folder(spark, output, "deployments"), table_path(sf_dir, "topic_records")
+    deliveries = in_order(spark, capture, RECORD_SCHEMA, "received_at", child(folder, "replay"))
     deployments = read_table(spark, sf_dir, "sync_deployments")
-    launched = launch(deployments, records, output_folder(spark, output, "deployments"))
+    launched = launch(deployments, deliveries, folder)
 
     refusals = deployments.where(F.col("job_name").isin(list(launched.refused))).selectExpr(
         "job_name",

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -46,6 +47,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     # Each wrapper holds one copy of the caller's job properties, and actions change theirs.
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [
-            pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(in_session), action)
+            for action in actions
         ]
     return [each.result() for each in running]

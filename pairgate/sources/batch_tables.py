@@ -4,18 +4,23 @@ Each batch has a folder of its own. A job that fails midway therefore runs its b
 the table as it was before, and overwrites only its own earlier attempt.
 """
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgate.sources.storage import Files, child, materialize
+from pairgate.operators.lookup import rows_among
+from pairgate.sources.storage import Files, child, materialize, short_lived
 
-# Keeps the rows of some keys. It is applied before a key's versions are merged.
-Pick = Callable[[DataFrame], DataFrame]
+# A folder with more rows than this is split into buckets of at most about as many.
+BUCKET_ROWS = 100_000
+MAX_BUCKETS = 1 << 16
 
-_VERSION_NAME = re.compile(r"(changes|snapshot)_(-?\d+)")
+_FOLDER_NAME = re.compile(r"batch_(-?\d+)")
+_NOTE = "_layout.json"
 
 
 class AppendTable:
@@ -29,7 +34,7 @@ class AppendTable:
     @property
     def columns(self) -> list[str]:
         """The columns that a batch supplies."""
-        return _no_rows(self.spark, self.schema).columns[:-1]
+        return no_rows(self.spark, self.schema).columns[:-1]
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         rows.write.mode("overwrite").parquet(child(self.path, f"batch_no={batch_no}"))
@@ -37,17 +42,38 @@ class AppendTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it was before a batch, or as it is."""
         if not Files(self.spark, self.path).exists(self.path):
-            return _no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows if before is None else rows.where(F.col("batch_no") < before)
 
+    def batch(self, batch_no: int) -> DataFrame:
+        """What one batch added, without listing the others."""
+        folder = child(self.path, f"batch_no={batch_no}")
+        return self.spark.read.schema(self.schema).parquet(folder).drop("batch_no")
+
+
+class _Folder(NamedTuple):
+    """The changes of the batches from ``first`` to ``last``, in at most ``rows`` rows."""
+
+    first: int
+    last: int
+    rows: int
+
+    @property
+    def buckets(self) -> int:
+        return min(1 << ((self.rows - 1) // BUCKET_ROWS).bit_length(), MAX_BUCKETS)
+
 
 class UpsertTable:
-    """A table with one row per key, of which a batch writes only the rows it changes.
+    """A table with one row per key, which a batch reads and writes at a cost of about its own size.
+
+    A batch writes only the rows that it changes, and reading takes each key's row from the last
+    batch that wrote it, naming that in ``batch_no``. Large folders are split into buckets by a row's
+    ``place``, by default the hash of its key, so that looking up a few keys opens few files.
 
-    Reading takes each key's row from the last batch that wrote it, and names that batch in
-    ``batch_no``. Once ``compact_after`` batches have piled up, the next is written as a whole
-    snapshot, so a read never opens more folders than that.
+    Once ``compact_after`` folders have piled up, a batch takes in the newest of them, back to the
+    oldest that is no larger than all after it. So a large folder rests until as much has changed, and
+    the number of folders grows only with the logarithm of the number of rows.
     """
 
     def __init__(
@@ -56,81 +82,130 @@ class UpsertTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int = 16,
+        compact_after: int = 12,
+        place: Column | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = f"{schema}, batch_no BIGINT"
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._place = F.xxhash64(*keys) if place is None else place
         self._files = Files(spark, path)
-        self._written: dict[int, str] = {}
-
-    def read(self, before: int | None = None, pick: Pick | None = None) -> DataFrame:
-        """The table as it was before a batch, or as it is; optionally only the keys picked."""
-        return self._merged(self._versions(before), pick)
-
-    def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        earlier = self._versions(batch_no)
-        rows = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        if len(earlier) < self.compact_after:
-            self._write(rows, "changes", batch_no)
+        self._written: set[int] = set()
+
+    def read(
+        self,
+        before: int | None = None,
+        among: DataFrame | None = None,
+        columns: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The table before a batch, or as it is; optionally only some keys and further columns."""
+        folders = self._folders(before)
+        if among is None or not folders:
+            rows = self._scan(folders)
         else:
-            rows = materialize(rows)
-            kept = self._merged(earlier).join(rows, self.keys, "left_anti")
-            self._write_snapshot(kept.unionByName(rows), batch_no, earlier)
+            rows = self._scan(folders, self._places_of(among, max(folders.values())))
+            single = len(self.keys) == 1
+            rows = rows_among(rows, among) if single else rows.join(among, self.keys, "left_semi")
+        if columns is not None:
+            rows = rows.select(*self.keys, *columns, "batch_no")
+        return self._latest(rows) if len(folders) > 1 else rows
+
+    def versions(self, before: int | None, places: Collection[int] | None = None) -> DataFrame:
+        """All stored rows, superseded ones too, of at least the buckets that hold ``places``."""
+        return self._scan(self._folders(before), places)
+
+    def upsert(
+        self, rows: DataFrame, batch_no: int, at_most: int | None = None, keep: str = "true"
+    ) -> None:
+        """Insert or replace ``rows``, which hold each key at most once.
+
+        ``at_most`` bounds their number and spares counting them. Of earlier rows that are rewritten
+        on the way, only those for which the SQL condition ``keep`` holds stay.
+        """
+        folders = self._folders(batch_no)
+        rows, own = self._sized(rows, batch_no, at_most)
+        if len(folders) >= self.compact_after:
+            newer = own.rows
+            for folder in folders:
+                if folder.rows <= newer:
+                    own = _Folder(folder.first, batch_no, newer + folder.rows)
+                newer += folder.rows
+            taken_in = {folder: n for folder, n in folders.items() if folder.first >= own.first}
+            rows = self._latest(self._scan(taken_in).where(keep).unionByName(rows))
+        self._write(rows, own, folders)
 
     def accumulate(self, rows: DataFrame, batch_no: int, *totals: Column) -> None:
         """Upsert the aggregates ``totals`` of ``rows`` and the table's rows of the same keys."""
-        rows = materialize(rows.groupBy(*self.keys).agg(*totals))
-        current = self.read(batch_no, lambda table: table.join(rows, self.keys, "left_semi"))
-        merged = rows.unionByName(current.drop("batch_no"))
-        self.upsert(merged.groupBy(*self.keys).agg(*totals), batch_no)
-
-    def replace(self, rows: DataFrame, batch_no: int) -> None:
-        """Make ``rows`` the whole content of the table."""
-        rows = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        self._write_snapshot(rows, batch_no, self._versions(batch_no))
-
-    def _merged(self, versions: dict[int, str], pick: Pick | None = None) -> DataFrame:
-        if not versions:
-            return _no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*versions.values())
-        if pick is not None:
-            rows = pick(rows)
-        if len(versions) == 1:
-            return rows
+        with short_lived(self.spark):
+            rows = materialize(rows.groupBy(*self.keys).agg(*totals))
+            current = self.read(batch_no, among=rows.select(*self.keys))
+            merged = rows.unionByName(current.drop("batch_no"))
+            self.upsert(merged.groupBy(*self.keys).agg(*totals), batch_no, rows.count())
+
+    def _sized(self, rows: DataFrame, batch_no: int, count: int | None) -> tuple[DataFrame, _Folder]:
+        if count is None:
+            rows = materialize(rows)
+            count = rows.count()
+        numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        return numbered, _Folder(batch_no, batch_no, max(count, 1))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.keys))
         latest = rows.groupBy(*self.keys).agg(F.max_by(values, "batch_no").alias("latest"))
         return latest.select(*self.keys, "latest.*")
 
-    def _versions(self, before: int | None) -> dict[int, str]:
-        """The folders of the finished batches, back to the last snapshot."""
-        names = filter(None, map(_VERSION_NAME.fullmatch, self._files.names(self.path)))
-        versions = {}
-        for name in sorted(names, key=lambda name: int(name[2]), reverse=True):
-            batch_no, folder = int(name[2]), child(self.path, name[0])
-            if (before is None or batch_no < before) and self._files.exists(f"{folder}/_SUCCESS"):
-                versions[batch_no] = folder
-                if name[1] == "snapshot":
-                    break
-        return versions
-
-    def _write(self, rows: DataFrame, kind: str, batch_no: int) -> None:
-        folder = child(self.path, f"{kind}_{batch_no}")
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.mode("overwrite").parquet(folder)
-        self._written[batch_no] = folder
-
-    def _write_snapshot(self, rows: DataFrame, batch_no: int, earlier: dict[int, str]) -> None:
-        """Write a snapshot, then remove this run's folders that not even a retry of it needs."""
-        self._write(rows, "snapshot", batch_no)
-        oldest_needed = min(earlier, default=batch_no)
-        for obsolete in [number for number in self._written if number < oldest_needed]:
-            self._files.remove(self._written.pop(obsolete))
-
-
-def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    def _folders(self, before: int | None) -> dict[_Folder, int]:
+        """The finished folders that no later one has taken in, newest first, and their buckets."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names(self.path)))
+        folders = {}
+        for batch_no in sorted((int(name[1]) for name in names), reverse=True):
+            path = f"{self._path_of(batch_no)}/{_NOTE}"
+            if (before is None or batch_no < before) and self._files.exists(path):
+                note = json.loads(self._files.read_text(path))
+                folders[_Folder(note["first"], batch_no, note["rows"])] = note["buckets"]
+                before = note["first"]
+        return folders
+
+    def _places_of(self, keys: DataFrame, buckets: int) -> list[int] | None:
+        if buckets == 1:
+            return None
+        return [row[0] for row in keys.select(F.pmod(self._place, F.lit(buckets))).distinct().collect()]
+
+    def _scan(self, folders: dict[_Folder, int], places: Collection[int] | None = None) -> DataFrame:
+        paths = []
+        for folder, buckets in folders.items():
+            path = self._path_of(folder.last)
+            if places is None or 2 * len(places) >= buckets or buckets == 1:
+                paths.append(path)
+            else:
+                wanted = {f"{path}/bucket={place % buckets}" for place in places}
+                paths += filter(self._files.exists, wanted)
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, own: _Folder, needed: Collection[_Folder]) -> None:
+        """Write a folder, then remove those written by this object that not even a retry needs."""
+        path = self._path_of(own.last)
+        if own.buckets == 1:
+            rows.write.mode("overwrite").parquet(path)
+        else:
+            dealt = rows.withColumn("bucket", F.pmod(self._place, F.lit(own.buckets)))
+            dealt.hint("rebalance", "bucket").write.parquet(path, "overwrite", partitionBy="bucket")
+        note = {"first": own.first, "rows": own.rows, "buckets": own.buckets}
+        self._files.write_text(f"{path}/{_NOTE}", json.dumps(note))
+
+        obsolete = self._written - {own.last, *(folder.last for folder in needed)}
+        for batch_no in obsolete:
+            self._files.remove(self._path_of(batch_no))
+        self._written = self._written - obsolete | {own.last}
+
+    def _path_of(self, batch_no: int) -> str:
+        return child(self.path, f"batch_{batch_no}")
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.read.schema(schema).parquet().limit(0)

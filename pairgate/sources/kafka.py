@@ -37,7 +37,7 @@ class Kafka:
         polled = spark.readStream.format(self.connector).options(**settings).load()
         return as_records(polled, options)
 
-    def publish(self, messages: DataFrame, topic: str, batch_no: int) -> None:
+    def publish(self, messages: DataFrame, topic: str, run_id: str, batch_no: int) -> None:
         """Send messages without a key. A repeated batch sends them again."""
         writer = messages.selectExpr("record_value AS value").write.format(self.connector)
         writer.options(**self.writer_options(topic)).mode("append").save()

@@ -6,10 +6,16 @@ Paths go through Hadoop's file system classes, so they may name any store the cl
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The results that were materialized inside the innermost ``short_lived`` block.
+_SHORT_LIVED: ContextVar[list[DataFrame]] = ContextVar("short_lived")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -27,7 +33,22 @@ def shared_root(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it survives lost executors."""
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    kept = df.checkpoint()
+    _SHORT_LIVED.get([]).append(kept)
+    return kept
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the files of all that it has materialized."""
+    token = _SHORT_LIVED.set(materialized := [])
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for df in materialized:
+            if (path := df._jdf.queryExecution().analyzed().rdd().getCheckpointFile()).isDefined():
+                Files(spark, path.get()).remove(path.get())
 
 
 def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:

@@ -17,14 +17,15 @@ MESSAGE_SCHEMA = (
 
 
 class Sink(Protocol):
-    def publish(self, messages: DataFrame, topic: str, batch_no: int) -> None:
-        """Deliver one batch's messages for ``topic``, at least once."""
+    def publish(self, messages: DataFrame, topic: str, run_id: str, batch_no: int) -> None:
+        """Deliver the messages for ``topic`` from one batch of a run, at least once."""
 
 
 class TopicFolders:
     """One folder per topic. A repeated batch replaces itself, so delivery is exactly once.
 
-    Jobs that publish to the same topic keep apart by their ``writer`` names.
+    Jobs that publish to the same topic keep apart by their ``writer`` names, and the runs of one job
+    by their ids, so a run that starts from a new state folder adds to what the earlier ones wrote.
     """
 
     def __init__(self, spark: SparkSession, folder: str, writer: str = "sync") -> None:
@@ -32,13 +33,13 @@ class TopicFolders:
         self.folder = folder
         self.writer = writer
 
-    def publish(self, messages: DataFrame, topic: str, batch_no: int) -> None:
-        self._table(topic).append(messages, batch_no)
+    def publish(self, messages: DataFrame, topic: str, run_id: str, batch_no: int) -> None:
+        path = child(self._path(topic), f"run_id={run_id}")
+        AppendTable(self.spark, path, MESSAGE_SCHEMA).append(messages, batch_no)
 
     def read(self, topic: str) -> DataFrame:
-        """All that this writer has published on ``topic``, with its ``batch_no``."""
-        return self._table(topic).read()
+        """All that this writer has published on ``topic``, with its ``run_id`` and ``batch_no``."""
+        return AppendTable(self.spark, self._path(topic), f"{MESSAGE_SCHEMA}, run_id STRING").read()
 
-    def _table(self, topic: str) -> AppendTable:
-        path = child(self.folder, topic, f"from_{self.writer}")
-        return AppendTable(self.spark, path, MESSAGE_SCHEMA)
+    def _path(self, topic: str) -> str:
+        return child(self.folder, topic, f"from_{self.writer}")

@@ -6,7 +6,7 @@ The job must keep those rows and may follow the slowest partition, so it keeps t
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -18,56 +18,101 @@ from pairgate.options import SyncOptions
 
 
 class PartitionTime(NamedTuple):
-    """A partition's last record, its greatest event time and the offset after its greatest."""
+    """A partition's last readable record, and its greatest event time."""
 
     received_us: int
     record_id: int
     high_ms: int
+
+
+class Position(NamedTuple):
+    """The offset after a partition's greatest, readable or not, and when it was last read."""
+
     next_offset: int
+    read_us: int
+
+
+class Traffic(NamedTuple):
+    """What a batch held. Partitions are named ``<number>/<topic>``."""
+
+    records: int
+    times: Mapping[str, PartitionTime]
+    positions: Mapping[str, Position]
 
+    @classmethod
+    def of(cls, triaged: DataFrame) -> Traffic:
+        """This collects one small row per broker partition, whatever the size of the batch."""
+        readable = F.col("rejected").isNull()
+        summary = triaged.groupBy(F.concat_ws("/", "partition_no", "topic").alias("name")).agg(
+            F.count("*").alias("records"),
+            F.max(F.when(readable, F.struct(*ARRIVAL))).alias("last"),
+            F.max(F.when(readable, F.col("event_ms"))).alias("high_ms"),
+            F.struct(F.max("record_offset") + 1, F.max("received_us")).alias("position"),
+        )
+        rows = summary.collect()
+        return cls(
+            sum(row.records for row in rows),
+            {row.name: PartitionTime(*row.last, row.high_ms) for row in rows if row.last},
+            {row.name: Position(*row.position) for row in rows},
+        )
 
-def partition_times(records: DataFrame) -> dict[str, PartitionTime]:
-    """Summarize a batch. This collects one small row per broker partition, whatever its size."""
-    summary = records.groupBy(F.concat_ws("/", "partition_no", "topic")).agg(
-        F.max(F.struct(*ARRIVAL)), F.max("event_ms"), F.max("record_offset") + 1
-    )
-    return {name: PartitionTime(*last, *reached) for name, last, *reached in summary.collect()}
+
+SILENCE = Traffic(0, {}, {})
 
 
 @dataclass(frozen=True)
 class Clock:
     """``watermark_ms`` is the time up to which alarms are due. It never falls.
 
-    Partitions are named ``<number>/<topic>``.
+    ``started_us`` is when the first partition was heard from.
     """
 
     watermark_ms: int | None = None
+    started_us: int | None = None
     partitions: Mapping[str, PartitionTime] = field(default_factory=dict)
+    positions: Mapping[str, Position] = field(default_factory=dict)
+
+    @classmethod
+    def from_note(cls, note: Mapping) -> Clock:
+        """The clock whose attributes were written as JSON."""
+        partitions = {name: PartitionTime(*each) for name, each in note["partitions"].items()}
+        positions = {name: Position(*each) for name, each in note["positions"].items()}
+        return cls(note["watermark_ms"], note["started_us"], partitions, positions)
 
     @property
     def now(self) -> PartitionTime | None:
         """The entry with the last record received."""
         return max(self.partitions.values(), default=None)
 
-    def advance(self, batch: Mapping[str, PartitionTime], options: SyncOptions) -> Clock:
-        partitions = dict(self.partitions)
-        for name, time in batch.items():
-            earlier = partitions.get(name, time)
-            partitions[name] = time._replace(
-                high_ms=max(time.high_ms, earlier.high_ms),
-                next_offset=max(time.next_offset, earlier.next_offset),
-            )
-
-        counted = self.partitions if options.watermark_rule == "previous_batch" else partitions
-        if not counted:
-            return Clock(self.watermark_ms, partitions)
-        if options.watermark_rule == "slowest_partition":
-            idle_before = max(counted.values()).received_us - options.idle_seconds * 1_000_000
-            high_ms = min(t.high_ms for t in counted.values() if t.received_us >= idle_before)
+    def advance(self, batch: Traffic, options: SyncOptions, quiet_s: float = 0) -> Clock:
+        """The clock after a batch, and after ``quiet_s`` more seconds without a record."""
+        partitions, positions = dict(self.partitions), dict(self.positions)
+        for name, time in batch.times.items():
+            high_ms = max(time.high_ms, partitions.get(name, time).high_ms)
+            partitions[name] = time._replace(high_ms=high_ms)
+        for name, position in batch.positions.items():
+            positions[name] = Position(*map(max, position, positions.get(name, position)))
+        started_us = self.started_us
+        if started_us is None and partitions:
+            started_us = min(partitions.values()).received_us
+
+        if options.watermark_rule == "slowest_partition" and partitions:
+            high_ms = _slowest(partitions.values(), started_us, options.idle_seconds - quiet_s)
         else:
-            high_ms = max(time.high_ms for time in counted.values())
+            counted = self.partitions if options.watermark_rule == "previous_batch" else partitions
+            high_ms = max((time.high_ms for time in counted.values()), default=None)
+        reached = [] if high_ms is None else [high_ms - options.watermark_lag_ms]
+        earlier = [] if self.watermark_ms is None else [self.watermark_ms]
+        return Clock(max(reached + earlier, default=None), started_us, partitions, positions)
+
 
-        reached = high_ms - options.watermark_lag_ms
-        if self.watermark_ms is not None:
-            reached = max(reached, self.watermark_ms)
-        return Clock(reached, partitions)
+def _slowest(times: Collection[PartitionTime], started_us: int, patience_s: float) -> int | None:
+    """The event time of the slowest partition heard within ``patience_s`` before the last record.
+
+    A partition that has sent nothing yet is not known, so all are waited for that long at the start.
+    Once all are idle, the one that was heard last sets the time.
+    """
+    idle_before = max(times).received_us - max(patience_s, 0) * 1_000_000
+    if started_us > idle_before:
+        return None
+    return min(time.high_ms for time in times if time.received_us >= idle_before)

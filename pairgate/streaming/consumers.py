@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairgate.operators.published import ERROR, MESSAGE_ID, PUBLISH_ORDER, keyed_messages
 from pairgate.options import SyncOptions
 from pairgate.sources.batch_tables import AppendTable, UpsertTable
-from pairgate.sources.storage import child
+from pairgate.sources.storage import child, short_lived
 from pairgate.streaming.runner import DRAIN, Schedule, run_stream
 
 
@@ -18,7 +18,12 @@ def keep_table(
     """Upsert the changing rows of a streaming aggregate into a table, and return that table."""
     schema = aggregates.schema.toNullable().toDDL()
     table = UpsertTable(aggregates.sparkSession, child(folder, "table"), schema, keys)
-    run_stream(aggregates, table.upsert, child(folder, "checkpoint"), schedule)
+
+    def upsert(changed: DataFrame, batch_no: int) -> None:
+        with short_lived(changed.sparkSession):
+            table.upsert(changed, batch_no)
+
+    run_stream(aggregates, upsert, child(folder, "checkpoint"), schedule)
     return table.read().drop("batch_no")
 
 
@@ -47,8 +52,8 @@ def open_delays(published: DataFrame, options: SyncOptions) -> DataFrame:
 class FirstPerKey:
     """A table that takes the first message of each key from batches in publish order.
 
-    The table is its own memory of the keys seen, so that memory survives restarts and never
-    expires. ``dropDuplicates`` would keep any one of a batch's messages, not the first.
+    The keys seen are kept in a table beside it, where a batch looks up only its own, and never
+    expire. ``dropDuplicates`` would keep any one of a batch's messages, not the first.
     """
 
     _HEADER = (
@@ -59,6 +64,7 @@ class FirstPerKey:
     def __init__(self, spark: SparkSession, path: str, content: str) -> None:
         """``content`` declares the columns to keep besides the key and the message's place."""
         self.table = AppendTable(spark, path, f"{self._HEADER}, {content}")
+        self._seen = UpsertTable(spark, f"{path}_keys", "sync_key STRING", ["sync_key"])
 
     def project(self, messages: DataFrame) -> DataFrame:
         """Narrow a stream to the table's columns, so that its batches carry nothing else."""
@@ -66,10 +72,9 @@ class FirstPerKey:
 
     def append(self, messages: DataFrame, batch_no: int) -> None:
         first = F.min_by(F.struct(*messages.columns), F.struct(*PUBLISH_ORDER))
-        seen = self.table.read(before=batch_no).select("sync_key")
-        unseen = (
-            messages.groupBy("sync_key")
-            .agg(first.alias("first"))
-            .join(seen, "sync_key", "left_anti")
-        )
-        self.table.append(unseen.select("first.*"), batch_no)
+        with short_lived(messages.sparkSession):
+            firsts = materialize(messages.groupBy("sync_key").agg(first.alias("first")))
+            seen = self._seen.read(batch_no, among=firsts.select("sync_key"))
+            self.table.append(firsts.join(seen, "sync_key", "anti").select("first.*"), batch_no)
+            added = self.table.batch(batch_no).select("sync_key")
+            self._seen.upsert(added, batch_no, added.count())

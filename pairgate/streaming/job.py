@@ -1,37 +1,39 @@
 """The sync job: pair two topics batch by batch, and publish joined messages and delay notices.
 
 The state lives in tables and each batch is joined set-wise, in the JVM, so a batch may be of any
-size and a hot key is spread over many tasks. ``LiveJob`` is the counterpart for small batches.
+size and a hot key is spread over many tasks. A batch reads only the state of its own keys.
 """
 
-import datetime as dt
+import json
 import logging
+import threading
+import time
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pairgate.operators import events
 from pairgate.operators.balance import spread
 from pairgate.operators.decode import REJECTED_SCHEMA, accepted, rejected, subscribe, triage
-from pairgate.operators.events import EVENT_SCHEMA, delay_events, record_events
-from pairgate.operators.publish import route
+from pairgate.operators.publish import route, with_values
 from pairgate.operators.saved_state import from_saved, to_saved, with_alarm_lists
-from pairgate.options import SyncOptions
+from pairgate.options import OptionError, SyncOptions
 from pairgate.session import concurrently
-from pairgate.sources.batch_tables import AppendTable
-from pairgate.sources.storage import child, materialize
-from pairgate.sources.tables import SCHEMAS
+from pairgate.sources.batch_tables import AppendTable, no_rows
+from pairgate.sources.storage import child, materialize, short_lived
+from pairgate.sources.tables import RECORD_SCHEMA, SCHEMAS, table_path
 from pairgate.sources.topics import Sink
 from pairgate.streaming import step
-from pairgate.streaming.clock import Clock, partition_times
-from pairgate.streaming.runner import DRAIN, Schedule, run_stream
-from pairgate.streaming.state import ADOPTED_BATCH, SyncState
+from pairgate.streaming.clock import SILENCE, Clock, Traffic
+from pairgate.streaming.runner import DRAIN, Schedule, has_committed, run_stream, stream_id
+from pairgate.streaming.state import ADOPTED_BATCH, StreamMark, SyncState
+from pairgate.streaming.text_log import TextLog
 
 log = logging.getLogger(__name__)
 
-_EPOCH = dt.datetime.fromtimestamp(0, dt.UTC)
-
 
 class SyncJob:
     """One deployment, with everything it keeps in ``<state_folder>/<topic one>_<topic two>_sync``.
@@ -41,6 +43,9 @@ class SyncJob:
         events: The log of decisions, as a table.
         quarantine: The rejected records with their untouched bytes.
         observer: Called with each batch's decisions and number, for instance to keep metrics.
+        monitored: Whether each batch also adds to ``text_log`` and to ``commit_table``. The job's
+            folder then holds the tables ``job_log_lines`` and ``offset_commits``.
+        cache_input: Whether a batch is cached, so that a broker is asked for it only once.
     """
 
     def __init__(
@@ -50,22 +55,33 @@ class SyncJob:
         sink: Sink,
         state_folder: str,
         observer: Callable[[DataFrame, int], None] | None = None,
+        monitored: bool = False,
+        cache_input: bool = False,
     ) -> None:
         self.spark = spark
         self.options = options
         self.sink = sink
         self.observer = observer
+        self.monitored = monitored
+        self.cache_input = cache_input
         self.folder = child(state_folder, options.state_name)
         self.state = SyncState(spark, self.folder, options)
-        self.events = AppendTable(spark, child(self.folder, "events"), EVENT_SCHEMA)
+        self.events = AppendTable(spark, child(self.folder, "events"), events.EVENT_SCHEMA)
         self.quarantine = AppendTable(spark, child(self.folder, "quarantine"), REJECTED_SCHEMA)
+        self.text_log = TextLog(spark, self.folder)
+        commits_path = table_path(self.folder, "offset_commits")
+        self.commit_table = AppendTable(spark, commits_path, SCHEMAS["offset_commits"])
+        self._checkpoint = child(self.folder, "stream")
+        self._one_at_a_time = threading.Lock()
+        self._last_heard = time.monotonic()
 
     def adopt(self, saved: DataFrame) -> None:
         """Start from the state that another run saved, unless there is state already."""
         if self.state.last_batch is None:
-            tables = self.state.key_table, self.state.alarm_table
-            loads = zip(tables, from_saved(saved, self.options))
-            concurrently(self.spark, (partial(t.replace, rows, ADOPTED_BATCH) for t, rows in loads))
+            writers = self.state.key_table.upsert, self.state.add_alarms
+            loads = zip(writers, from_saved(saved, self.options))
+            with short_lived(self.spark):
+                concurrently(self.spark, (partial(load, rows, ADOPTED_BATCH) for load, rows in loads))
             self.state.finish(ADOPTED_BATCH, Clock())
 
     def export(self) -> DataFrame:
@@ -74,63 +90,132 @@ class SyncJob:
 
     def commits(self) -> DataFrame:
         """How far the job has read each partition, since Spark commits no offsets to a broker."""
-        group, rows = self.options.consumer_group, []
-        for name, time in self.state.clock.partitions.items():
-            number, topic = name.split("/", 1)
-            read_at = _EPOCH + dt.timedelta(microseconds=time.received_us)
-            rows.append((group, topic, int(number), time.next_offset, read_at))
-        return self.spark.createDataFrame(rows, SCHEMAS["offset_commits"])
+        listed = F.lit(json.dumps(self.state.clock.positions))
+        positions = F.explode(F.from_json(listed, "map<string,array<bigint>>"))
+        return self.spark.range(1, numPartitions=1).select(positions).select(
+            F.lit(self.options.consumer_group).alias("consumer_group"),
+            F.expr("split(key, '/', 2)[1] AS topic"),
+            F.expr("BIGINT(split(key, '/', 2)[0]) AS partition_no"),
+            F.expr("value[0] AS next_offset"),
+            F.expr("timestamp_micros(value[1]) AS committed_at"),
+        )
 
     def run(
         self,
         records: DataFrame,
         schedule: Schedule = DRAIN,
-        attend: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination,
+        attend: Callable[[StreamingQuery], object] | None = None,
+        all_topics: bool = False,
     ) -> None:
-        """Consume the job's two topics from a stream of records, going on where it last stopped."""
-        subscribed = subscribe(records, self.options.topics)
-        run_stream(subscribed, self.apply, child(self.folder, "stream"), schedule, attend)
+        """Consume a stream of records, going on where the job last stopped.
+
+        Records of other topics are skipped, or with ``all_topics`` refused like malformed ones.
+        """
+        self._check_checkpoint()
+        offered = records if all_topics else subscribe(records, self.options.topics)
+        run_stream(offered, self._take, self._checkpoint, schedule, attend or self._keep_time)
 
     def apply(self, records: DataFrame, batch_no: int) -> None:
         """Handle one batch of raw records. Numbers must rise; a finished batch is skipped."""
-        if self.state.has_finished(batch_no):
-            return
-        options, state = self.options, self.state
+        if not self.state.has_finished(batch_no):
+            self._handle(records, batch_no)
+
+    def pass_time(self, quiet_s: float) -> None:
+        """Fire the alarms that are due once no record has come for ``quiet_s`` seconds."""
+        options, clock = self.options, self.state.clock
+        if options.enable_delay and options.watermark_rule == "slowest_partition":
+            if clock.advance(SILENCE, options, quiet_s).watermark_ms != clock.watermark_ms:
+                self._handle(no_rows(self.spark, RECORD_SCHEMA), self.state.next_batch, None, quiet_s)
+
+    def _check_checkpoint(self) -> None:
+        """Refuse to go on if either the stream's checkpoint or the state was reset alone."""
+        if self.state.mark is None:
+            agree = not has_committed(self.spark, self._checkpoint)
+        else:
+            agree = self.state.mark.stream_id == stream_id(self.spark, self._checkpoint)
+        if not agree:
+            raise OptionError(
+                f"state_folder: {self._checkpoint} does not belong to the state beside it; to read "
+                "from other offsets, hand the state over to a new folder with save_to and saved_state"
+            )
+
+    def _keep_time(self, query: StreamingQuery) -> None:
+        """Wait for the stream to end. Spark runs no batch without records, but partitions go idle."""
+        while not query.awaitTermination(max(self.options.idle_seconds / 10, 1)):
+            with self._one_at_a_time:
+                self.pass_time(time.monotonic() - self._last_heard)
+
+    def _take(self, records: DataFrame, micro_batch: int) -> None:
+        with self._one_at_a_time:
+            if self.state.mark is None or micro_batch > self.state.mark.micro_batch:
+                mark = StreamMark(stream_id(self.spark, self._checkpoint), micro_batch)
+                self._handle(records, self.state.next_batch, mark)
+            else:
+                self._commit()
+            self._last_heard = time.monotonic()
+
+    def _handle(
+        self, records: DataFrame, batch_no: int, mark: StreamMark | None = None, quiet_s: float = 0
+    ) -> None:
+        try:
+            with short_lived(self.spark):
+                clock = self._write(records.cache() if self.cache_input else records, batch_no, quiet_s)
+        finally:
+            if self.cache_input:
+                records.unpersist()
+        self.state.finish(batch_no, clock, mark)
+        self._commit()
+        log.info("%s finished batch %d at watermark %s", self.folder, batch_no, clock.watermark_ms)
+
+    def _commit(self) -> None:
+        if self.monitored:
+            self.commit_table.append(self.commits(), self.state.last_batch)
 
+    def _write(self, records: DataFrame, batch_no: int, quiet_s: float) -> Clock:
+        """Write all that a batch gives rise to, and return the clock after it."""
+        options, state = self.options, self.state
         triaged = materialize(triage(spread(records), options.key_paths, options.quarantine))
-        arrivals = accepted(triaged)
-        clock = state.clock.advance(partition_times(arrivals), options)
-        known = self._recall(arrivals, clock)
-        decisions = materialize(step.decide_batch(arrivals, known))
-        outcomes = materialize(step.outcomes(decisions, records, known))
+        traffic = Traffic.of(subscribe(triaged, options.topics))
+        clock = state.clock.advance(traffic, options, quiet_s)
+        history = materialize(self._history(accepted(triaged), clock))
+
+        notices = step.notices(history, options) if options.enable_delay else None
+        held = None if state.last_batch is None else state.values
+        outcomes, carrying = with_values(step.outcomes(history), notices, records, held)
+        logged = events.record_events(step.decisions(history))
 
         writes = [
             partial(self.quarantine.append, rejected(triaged)),
-            partial(state.key_table.upsert, step.changed_keys(outcomes)),
+            partial(state.key_table.upsert, step.changed_keys(outcomes), at_most=traffic.records),
         ]
-        events, notices = record_events(decisions.where("is_new")), None
         if options.enable_delay:
-            alarms = step.new_alarms(decisions, options).unionByName(state.alarms())
-            pending = alarms.where(~step.is_due(clock)).distinct()
-            writes.append(partial(state.alarm_table.replace, pending))
-            if clock.watermark_ms is not None:
-                notices = step.notices(alarms, outcomes, clock, options)
-                events = events.unionByName(delay_events(notices))
-        writes.append(partial(self.events.append, events))
-        pairs = outcomes.where("second IS NOT NULL")
-        for topic, messages in route(pairs, notices, options).items():
-            writes.append(partial(self.sink.publish, messages, topic))
+            pending = step.pending_alarms(history, clock, options)
+            writes.append(partial(state.add_alarms, pending, at_most=traffic.records))
+            logged = logged.unionByName(events.delay_events(notices))
+        writes.append(partial(self.events.append, logged))
+        for topic, messages in route(outcomes.where("second IS NOT NULL"), carrying, options).items():
+            writes.append(partial(self.sink.publish, messages, topic, state.run_id))
         if self.observer is not None:
-            writes.append(partial(self.observer, decisions.where("is_new")))
+            writes.append(partial(self.observer, step.decisions(history)))
+        if self.monitored:
+            stale = events.stale_events(step.stale_alarms(history, options))
+            everything = logged.unionByName(stale).unionByName(events.refusals(rejected(triaged)))
+            writes.append(partial(self.text_log.append, everything))
 
         concurrently(self.spark, (partial(write, batch_no) for write in writes))
-        state.finish(batch_no, clock)
-        log.info("%s finished batch %d at watermark %s", self.folder, batch_no, clock.watermark_ms)
+        return clock
 
-    def _recall(self, arrivals: DataFrame, clock: Clock) -> DataFrame:
-        """The state of the keys with a record in this batch or an alarm due in it."""
-        if self.state.last_batch is None:
-            return self.state.keys()
-        due = self.state.alarms().where(step.is_due(clock))
-        touched = arrivals.select("sync_key").union(due.select("sync_key"))
-        return materialize(self.state.keys(among=touched))
+    def _history(self, arrivals: DataFrame, clock: Clock) -> DataFrame:
+        """The decisions on a batch, from the state of the keys with a record or a due alarm in it."""
+        options, state = self.options, self.state
+        ringing = options.enable_delay and clock.watermark_ms is not None
+        stored = state.alarms(clock.watermark_ms).where(F.lit(ringing))
+
+        def recall() -> DataFrame:
+            known = state.headers(arrivals.select("sync_key").union(stored.select("sync_key")))
+            return known if state.last_batch is None else materialize(known)
+
+        def place() -> DataFrame | None:
+            return step.due_alarms(arrivals, stored, state.clock, clock, options) if ringing else None
+
+        return step.history(arrivals, *concurrently(self.spark, [recall, place]))

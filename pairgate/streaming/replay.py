@@ -6,6 +6,7 @@ lies. A larger one is first sorted into deliveries, in one pass without a shuffl
 released one by one to the folder that the stream watches.
 """
 
+import json
 import math
 import uuid
 from collections.abc import Callable, Iterator
@@ -17,9 +18,6 @@ from pairgate.functions.times import DAY_MS, floor_div
 from pairgate.sources.storage import Files, child
 from pairgate.sources.tables import batch_bytes, stream_files
 
-# Each micro-batch of a job scans its state, so a huge table is cut into larger ones, not into more.
-MAX_DELIVERIES = 10
-
 _PREFIX = "delivery="
 
 
@@ -29,28 +27,30 @@ def in_order(
     schema: str,
     time: str,
     folder: str,
-    select: Callable[[DataFrame], DataFrame],
+    select: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Iterator[DataFrame]:
     """Yield the stream of a table once per delivery; the caller drains it each time.
 
-    ``select`` picks the rows to replay, and ``folder`` takes the deliveries if any are needed.
+    ``select`` picks the rows to replay, and ``folder`` takes the deliveries if any are needed. A
+    replay that is resumed goes on as it began: in place it takes up new files, whereas a table that
+    was sorted into deliveries must not have changed.
     """
-    deliveries = deliveries_needed(spark, path)
-    if deliveries == 1:
-        yield select(stream_files(spark, path, schema))
+    files, note = Files(spark, folder), child(folder, "plan.json")
+    size, limit = Files(spark, path).size(path), batch_bytes(spark)
+    if not files.exists(note):
+        files.write_text(note, json.dumps({"size": size, "deliveries": math.ceil(size / limit)}))
+    plan = json.loads(files.read_text(note))
+    if plan["deliveries"] <= 1:
+        yield select(stream_files(spark, path, schema, maxBytesPerTrigger=max(limit, plan["size"])))
         return
+    if size != plan["size"]:
+        raise ValueError(f"{path} has changed since its replay in {folder} began")
     rows = select(spark.read.schema(schema).parquet(path))
-    replay = Replay(rows, by_volume(rows, time, deliveries), folder)
+    replay = Replay(rows, by_volume(rows, time, plan["deliveries"]), folder)
     for _ in replay.deliveries():
         yield replay.stream()
 
 
-def deliveries_needed(spark: SparkSession, path: str) -> int:
-    """Into how many micro-batches to cut the files at ``path``."""
-    wanted = math.ceil(Files(spark, path).size(path) / batch_bytes(spark))
-    return min(max(wanted, 1), MAX_DELIVERIES)
-
-
 def by_day(time: str) -> Column:
     """One delivery for each UTC day of the timestamp column ``time``."""
     return floor_div(F.unix_millis(time), DAY_MS)
@@ -108,10 +108,6 @@ class Replay:
         folder = child(self._inbox, f"{_PREFIX}{number}")
         return self._spark.read.schema(self._schema).parquet(folder)
 
-    def released(self) -> int:
-        """How many deliveries have been released so far."""
-        return len(self._numbers(self._inbox))
-
     def _numbers(self, folder: str) -> list[int]:
         names = self._files.names(folder)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))

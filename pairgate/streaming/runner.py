@@ -1,5 +1,6 @@
 """Running a stream: how often it triggers, where it checkpoints and how it restarts."""
 
+import json
 import logging
 import threading
 import time
@@ -7,10 +8,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pairgate.sources.storage import Files, child
+
 log = logging.getLogger(__name__)
 
 # Used for streams with stateful operators, unless the session sets them itself.
@@ -59,7 +63,7 @@ def run_stream(
         try:
             attend(query)
             return
-        except StreamingQueryException:
+        except (PySparkException, Py4JJavaError):
             if schedule.restarts is not None and failures >= schedule.restarts:
                 raise
             log.exception("stream failed; restarting in %s s", schedule.restart_delay_s)
@@ -68,6 +72,17 @@ def run_stream(
         time.sleep(schedule.restart_delay_s)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id that Spark gave a stream when it made its checkpoint; None if there is none."""
+    files, path = Files(spark, checkpoint), child(checkpoint, "metadata")
+    return json.loads(files.read_text(path))["id"] if files.exists(path) else None
+
+
+def has_committed(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether the stream with this checkpoint has completed a micro-batch."""
+    return any(map(str.isdigit, Files(spark, checkpoint).names(child(checkpoint, "commits"))))
+
+
 def _start(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],

@@ -2,15 +2,19 @@
 
 import json
 import re
+import uuid
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairgate.operators.lookup import rows_among
+from pairgate.functions.times import MINUTE_MS, floor_div
+from pairgate.operators.decode import ARRIVAL
 from pairgate.operators.saved_state import ALARMS_SCHEMA, KEYS_SCHEMA
 from pairgate.options import OptionError, SyncOptions
-from pairgate.sources.batch_tables import UpsertTable
+from pairgate.sources.batch_tables import UpsertTable, no_rows
 from pairgate.sources.storage import Files, child
-from pairgate.streaming.clock import Clock, PartitionTime
+from pairgate.streaming.clock import Clock
 
 # State that is taken over from another run counts as a batch before the first.
 ADOPTED_BATCH = -1
@@ -18,19 +22,34 @@ ADOPTED_BATCH = -1
 _FINISHED_NAME = re.compile(r"(-?\d+)\.json")
 
 
+class StreamMark(NamedTuple):
+    """A micro-batch of a stream: the id in the stream's checkpoint, and the batch's number there."""
+
+    stream_id: str
+    micro_batch: int
+
+
 class SyncState:
     """The state in ``folder``, as of the last finished batch.
 
     A batch is finished once its note lies in the subfolder ``finished``. Whatever a later batch has
     written to the tables before failing is not seen, and is overwritten when that batch runs again.
+
+    Alarms are only ever added, in buckets by the minute in which they are due. Those up to
+    ``fired_ms`` have fired, and are left out when their folder is next merged.
     """
 
     def __init__(self, spark: SparkSession, folder: str, options: SyncOptions) -> None:
         self.spark = spark
+        self.folder = folder
         self.options = options
         self.key_table = UpsertTable(spark, child(folder, "keys"), KEYS_SCHEMA, ["sync_key"])
-        self.alarm_table = UpsertTable(
-            spark, child(folder, "alarms"), ALARMS_SCHEMA, ["sync_key", "alarm_ms"]
+        self._alarm_table = UpsertTable(
+            spark,
+            child(folder, "alarms"),
+            ALARMS_SCHEMA,
+            ["sync_key", "alarm_ms"],
+            place=floor_div("alarm_ms", MINUTE_MS),
         )
         self._files = Files(spark, folder)
         self._notes = child(folder, "finished")
@@ -39,44 +58,84 @@ class SyncState:
 
         names = filter(None, map(_FINISHED_NAME.fullmatch, self._files.names(self._notes)))
         self.last_batch: int | None = max((int(name[1]) for name in names), default=None)
-        self.clock = Clock() if self.last_batch is None else self._read_clock()
+        self.clock = Clock()
+        self.fired_ms: int | None = None
+        self.mark: StreamMark | None = None
+        if self.last_batch is not None:
+            self._read_note()
+
+    @cached_property
+    def run_id(self) -> str:
+        """A name that is made with the state, and tells its batches from those of any other."""
+        path = child(self.folder, "run.txt")
+        if not self._files.exists(path):
+            self._files.write_text(path, uuid.uuid4().hex)
+        return self._files.read_text(path)
+
+    @property
+    def next_batch(self) -> int:
+        return 0 if self.last_batch is None else self.last_batch + 1
 
     def has_finished(self, batch_no: int) -> bool:
         return self.last_batch is not None and batch_no <= self.last_batch
 
-    def keys(self, among: DataFrame | None = None) -> DataFrame:
-        """The state of all keys, or of those ``among``, with the batch that last changed each."""
-        pick = None if among is None else lambda table: rows_among(table, among)
-        return self.key_table.read(self._next_batch, pick)
-
-    def alarms(self) -> DataFrame:
-        """The pending alarms. While notices are switched off, they rest."""
-        pending = self.alarm_table.read(self._next_batch).drop("batch_no")
-        return pending if self.options.enable_delay else pending.limit(0)
-
-    def finish(self, batch_no: int, clock: Clock) -> None:
+    def keys(self) -> DataFrame:
+        """The state of all keys, with the batch that last changed each."""
+        return self.key_table.read(self._unfinished)
+
+    def headers(self, among: DataFrame) -> DataFrame:
+        """The state of some keys, without reading any stored message."""
+        columns = ["join_done", "topic", "event_ms", *ARRIVAL]
+        return self.key_table.read(self._unfinished, among, columns)
+
+    def values(self, among: DataFrame) -> DataFrame:
+        """The stored messages of some keys."""
+        return self.key_table.read(self._unfinished, among, ["value"]).drop("batch_no")
+
+    def alarms(self, until_ms: int | None = None) -> DataFrame:
+        """The pending alarms, perhaps repeated, or those up to a time. Without notices they rest."""
+        if not self.options.enable_delay:
+            return no_rows(self.spark, ALARMS_SCHEMA)
+        minutes = None
+        if until_ms is not None and self.fired_ms is not None:
+            minutes = range(self.fired_ms // MINUTE_MS, until_ms // MINUTE_MS + 1)
+        pending = self._alarm_table.versions(self._unfinished, minutes).where(self._is_pending)
+        due = "true" if until_ms is None else f"alarm_ms <= {until_ms}"
+        return pending.where(due).drop("batch_no")
+
+    def add_alarms(self, alarms: DataFrame, batch_no: int, at_most: int | None = None) -> None:
+        self._alarm_table.upsert(alarms, batch_no, at_most, keep=self._is_pending)
+
+    def finish(self, batch_no: int, clock: Clock, mark: StreamMark | None = None) -> None:
         """Make a batch's writes to the two tables count."""
+        fired_ms = clock.watermark_ms if self.options.enable_delay else self.fired_ms
+        mark = mark or self.mark
         note = {
             "key_paths": self._key_paths,
-            "watermark_ms": clock.watermark_ms,
-            "partitions": clock.partitions,
+            "clock": vars(clock),
+            "fired_ms": fired_ms,
+            "mark": mark,
         }
         path = child(self._notes, f"{batch_no}.json")
         self._files.write_text(path, json.dumps(note))
-        self.last_batch, self.clock = batch_no, clock
+        self.last_batch, self.clock, self.fired_ms, self.mark = batch_no, clock, fired_ms, mark
         superseded, self._own_note = self._own_note, path
         if superseded is not None:
             self._files.remove(superseded)
 
     @property
-    def _next_batch(self) -> int:
+    def _unfinished(self) -> int:
         return ADOPTED_BATCH if self.last_batch is None else self.last_batch + 1
 
-    def _read_clock(self) -> Clock:
+    @property
+    def _is_pending(self) -> str:
+        return "true" if self.fired_ms is None else f"alarm_ms > {self.fired_ms}"
+
+    def _read_note(self) -> None:
         note = json.loads(self._files.read_text(child(self._notes, f"{self.last_batch}.json")))
         if note["key_paths"] != self._key_paths:
             raise OptionError(
-                f"topic_one_keys and topic_two_keys differ from those of the state in {self._notes}"
+                f"topic_one_keys and topic_two_keys differ from those of the state in {self.folder}"
             )
-        partitions = {name: PartitionTime(*time) for name, time in note["partitions"].items()}
-        return Clock(note["watermark_ms"], partitions)
+        self.clock, self.fired_ms = Clock.from_note(note["clock"]), note["fired_ms"]
+        self.mark = note["mark"] and StreamMark(*note["mark"])

@@ -1,75 +1,120 @@
 """One batch of the incremental join, as DataFrame transformations.
 
-The state of a key takes part as a record that arrived before the batch. So the same operator that
-joins a whole table also joins a micro-batch, and spreads a hot key over many tasks in the same way.
+The state of a key takes part as a record that arrived before the batch, and an alarm as an observer
+at the place where it is due. So the same operator that joins a whole table also joins a micro-batch,
+and spreads a hot key over many tasks in the same way.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairgate.operators.balance import hot_keys, salted_join
+from pairgate.operators.alarms import FIRED, placed_alarms
+from pairgate.operators.balance import salted_join
 from pairgate.operators.decode import ARRIVAL, HEADER
-from pairgate.operators.pairing import JOINED, REPLACED, STORED, as_struct, decide, decided
-from pairgate.operators.publish import with_pair_values
+from pairgate.operators.pairing import DROPPED, JOINED, REPLACED, STORED, as_struct, decide, decided
 from pairgate.options import SyncOptions
+from pairgate.sources.storage import materialize
 from pairgate.streaming.clock import Clock
 
+_ARRIVAL = f"struct({', '.join(ARRIVAL)})"
+_NO_ALARM = "CAST(NULL AS STRUCT<alarm_ms LONG, set_by STRUCT<received_us LONG, record_id LONG>>)"
 
-def decide_batch(arrivals: DataFrame, known: DataFrame) -> DataFrame:
-    """Decide on a batch's records, given the ``known`` state rows; those have ``is_new`` false."""
-    earlier = known.selectExpr(*HEADER, "false AS is_new", "join_done")
-    records = arrivals.selectExpr(*HEADER, "true AS is_new", "false AS join_done")
-    merged = records.unionByName(earlier)
-    return decide(merged, order=["is_new", *ARRIVAL], closes_key="join_done", stored=True)
 
+def due_alarms(
+    arrivals: DataFrame, stored: DataFrame, before: Clock, after: Clock, options: SyncOptions
+) -> DataFrame:
+    """The batch's own and the ``stored`` alarms that come due in it, each with its trigger.
 
-def outcomes(decisions: DataFrame, records: DataFrame, known: DataFrame) -> DataFrame:
-    """One row per key that was still open: a pair with values, without ``second`` if it waits."""
-    joins, waits = decided(JOINED), decided(STORED, REPLACED) & F.col("is_last")
-    own = as_struct(decisions)
-    pairs = decisions.where(joins | waits).select(
+    Under the rule ``newest`` the watermark moves with every record, so where batches are cut makes
+    no difference. Under the others it moves once, after the last record received.
+    """
+    if options.watermark_rule == "newest":
+        placed = placed_alarms(arrivals, options, stored, before.watermark_ms)
+        return materialize(placed.where("record_id IS NOT NULL"))
+    own = arrivals.selectExpr(
+        "sync_key", f"event_ms + {options.window_ms} AS alarm_ms", f"{_ARRIVAL} AS set_by"
+    )
+    due = own.where(F.col("alarm_ms") <= after.watermark_ms).unionByName(stored, True)
+    return due.selectExpr(
         "sync_key",
-        F.when(joins, F.col("previous")).otherwise(own).alias("first"),
-        F.when(joins, own).alias("second"),
+        "struct(alarm_ms, set_by) AS alarm",
+        f"{after.now.received_us}L AS received_us",
+        f"{after.now.record_id}L AS record_id",
+    )
+
+
+def history(arrivals: DataFrame, known: DataFrame, alarms: DataFrame | None) -> DataFrame:
+    """Decide on a batch's records and alarms, after the ``known`` state rows, which are not new."""
+    common = [*HEADER, f"{_NO_ALARM} AS alarm"]
+    merged = arrivals.selectExpr(*common, "true AS is_new", "false AS join_done").union(
+        known.selectExpr(*common, "false AS is_new", "join_done")
+    )
+    if alarms is not None:
+        observers = alarms.selectExpr("*", "true AS is_new", "false AS join_done")
+        merged = merged.unionByName(observers, allowMissingColumns=True)
+    return decide(merged, order=["is_new", *ARRIVAL, "alarm"], closes_key="join_done", stored=True)
+
+
+def decisions(history: DataFrame) -> DataFrame:
+    return history.where("is_new AND alarm IS NULL")
+
+
+def outcomes(history: DataFrame) -> DataFrame:
+    """One row per key that the batch changes: a pair, or without ``second`` the record that waits."""
+    joins, own = decided(JOINED), as_struct(history)
+    waits = F.expr(f"is_last AND NOT decision <=> '{DROPPED}'")
+    first = F.when(joins | F.col("alarm").isNotNull(), F.col("previous")).otherwise(own)
+    return (
+        history.where(joins | waits)
+        .select("sync_key", first.alias("first"), F.when(joins, own).alias("second"))
+        .where("first.is_new OR second IS NOT NULL")
     )
-    return with_pair_values(pairs, records, held=known.where("NOT join_done"))
 
 
 def changed_keys(outcomes: DataFrame) -> DataFrame:
-    """The state rows to write. A joined key keeps nothing but its flag."""
-    held = ["first.topic", "first.event_ms", "first.received_us", "first.record_id"]
-    return outcomes.where("first.is_new OR second IS NOT NULL").selectExpr(
+    """The state rows to write. A joined key keeps its flag and the time whose alarm it cancelled."""
+    return outcomes.selectExpr(
         "sync_key",
         "second IS NOT NULL AS join_done",
-        *(f"IF(join_done, NULL, {field}) AS {field.removeprefix('first.')}" for field in held),
+        "IF(join_done, NULL, first.topic) AS topic",
+        "first.event_ms",
+        *(f"IF(join_done, NULL, first.{name}) AS {name}" for name in ARRIVAL),
         "IF(join_done, NULL, first_value) AS value",
     )
 
 
-def new_alarms(decisions: DataFrame, options: SyncOptions) -> DataFrame:
-    return decisions.where(decided(STORED, REPLACED) & F.col("is_new")).selectExpr(
-        "sync_key", f"event_ms + {options.window_ms} AS alarm_ms"
-    )
-
+def pending_alarms(history: DataFrame, clock: Clock, options: SyncOptions) -> DataFrame:
+    """The alarms that the batch sets and that are not due by its end."""
+    armed = decisions(history).where(decided(STORED, REPLACED))
+    alarms = armed.selectExpr("sync_key", f"event_ms + {options.window_ms} AS alarm_ms").distinct()
+    return alarms if clock.watermark_ms is None else alarms.where(f"alarm_ms > {clock.watermark_ms}")
 
-def is_due(clock: Clock) -> Column:
-    return F.lit(False) if clock.watermark_ms is None else F.col("alarm_ms") <= clock.watermark_ms
 
-
-def notices(
-    alarms: DataFrame, outcomes: DataFrame, clock: Clock, options: SyncOptions
-) -> DataFrame:
-    """The due alarms that find their key waiting, as triggered by the last record received.
+def notices(history: DataFrame, options: SyncOptions) -> DataFrame:
+    """The due alarms that find their key waiting, with the record ``carried`` by then.
 
     Cancelled alarms are never searched for and removed; they come due and find nothing.
     """
-    waiting = outcomes.where("second IS NULL").selectExpr(
-        "sync_key", "first AS carried", "first_value AS carried_value"
-    )
-    due = alarms.where(is_due(clock))
-    fired = salted_join(due.distinct(), waiting, "sync_key", hot=hot_keys(due, "sync_key"))
+    fired = history.where(FIRED).where("previous IS NOT NULL")
     if options.delay_policy == "latest_only":
-        fired = fired.where(f"alarm_ms = carried.event_ms + {options.window_ms}")
-    return fired.selectExpr(
-        "*", f"{clock.now.received_us}L AS received_us", f"{clock.now.record_id}L AS record_id"
+        fired = fired.where(
+            f"""IF(previous.is_new, previous.record_id = alarm.set_by.record_id,
+                alarm.alarm_ms = previous.event_ms + {options.window_ms})"""
+        )
+    return fired.selectExpr("sync_key", "alarm.alarm_ms", *ARRIVAL, "previous AS carried").distinct()
+
+
+def stale_alarms(history: DataFrame, options: SyncOptions) -> DataFrame:
+    """The alarms of replaced records that come due after their key's join, each time once."""
+    joins = history.where(decided(JOINED) | F.col("join_done")).selectExpr(
+        "sync_key",
+        f"IF(is_new, {_ARRIVAL}, NULL) AS joined_by",
+        f"IF(is_new, previous.event_ms, event_ms) + {options.window_ms} AS cancelled_ms",
+    )
+    late = history.where(F.col("alarm").isNotNull() & decided(DROPPED))
+    return (
+        salted_join(late.select("sync_key", "alarm.*", *ARRIVAL), joins, "sync_key")
+        .where("(set_by IS NULL OR set_by < joined_by) AND NOT alarm_ms <=> cancelled_ms")
+        .select("sync_key", "alarm_ms", *ARRIVAL)
+        .distinct()
     )

@@ -100,8 +100,8 @@ def test_a_failed_batch_is_repeated_without_loss_or_doubles(spark, new_job, topi
     class FailsOnce:
         failed = False
 
-        def publish(self, messages, topic, batch_no):
-            topics.publish(messages, topic, batch_no)
+        def publish(self, messages, topic, run_id, batch_no):
+            topics.publish(messages, topic, run_id, batch_no)
             if batch_no == 1 and not self.failed:
                 self.failed = True
                 raise ConnectionError("lost after sending")

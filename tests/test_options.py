@@ -63,7 +63,7 @@ def test_options_built_in_code_are_checked_too(changes):
         replace(SIMPLE, **changes)
 
 
-@pytest.mark.parametrize("mode", ["stream", "live", "daily", "backfill"])
+@pytest.mark.parametrize("mode", ["stream", "daily", "backfill"])
 def test_each_mode_runs_from_the_command_line(spark, tmp_path, mode):
     rows = [record(1, "left", "a"), record(2, "left", "b"), record(3, "right", "a", 5)]
     frame(spark, rows).write.parquet(str(tmp_path / "in"))
