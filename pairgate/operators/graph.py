@@ -9,20 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.operators.balance import Size, hot_keys, measure, salted_join
+from pairgate.operators.lookup import rows_among
 from pairgate.operators.ordered import numbered
-from pairgate.sources.storage import materialize
+from pairgate.sources.storage import materialize, short_lived
 
 # Jumps start to double after this many passes, and stop where that would take more rows per edge.
 SINGLE_STEPS = 16
 MAX_JUMPS_PER_EDGE = 32
 
+# Targets are followed in groups so small that one group cannot make more rows than this.
+MAX_LABEL_ROWS = 2_000_000_000
+
 _WORD_BITS = 64
 
 
@@ -53,25 +57,29 @@ class DependencyGraph:
     def dependent_counts(self, targets: DataFrame) -> DataFrame:
         """For each target that has any: its ``direct_dependents`` and ``all_dependents``.
 
-        A node records the targets it reaches as bits, 64 to a row. Targets are numbered by a direct
-        dependent, so those that are reached together tend to share a row.
+        Targets with the same direct dependents share a label, and a node records the labels that it
+        reaches as bits, 64 to a row. Labels are numbered by a direct dependent, so those that are
+        reached together tend to share a row. They are followed in bounded groups, and each group is
+        reduced to counts before the next one starts.
         """
-        direct = (
+        fingerprint = (F.bit_xor(F.xxhash64(F.lit(seed), "dependent")) for seed in (1, 2))
+        direct = materialize(
             self._steps.ending_in(targets)
             .groupBy("node")
-            .agg(F.count("*").alias("direct_dependents"), F.min("dependent").alias("near"))
-        )
-        labelled = materialize(numbered(direct, ["near", "node"], "label"))
-        reached_by = (
-            self._reached_labels(labelled)
-            .groupBy("word", "reached")
-            .count()
-            .selectExpr("*", f"explode(sequence(0, {_WORD_BITS - 1})) AS bit")
-            .where("bit_get(reached, bit) = 1")
-            .groupBy(F.expr(f"word * {_WORD_BITS} + bit AS label"))
-            .agg(F.sum("count").alias("all_dependents"))
+            .agg(
+                F.count("*").alias("direct_dependents"),
+                F.concat_ws(" ", F.min("dependent"), *fingerprint).alias("kind"),
+            )
         )
-        return labelled.join(reached_by, "label").select(
+        kinds = direct.groupBy("kind").agg(F.min("node").alias("node"))
+        labelled = materialize(numbered(kinds, ["kind"], "label"))
+        group = _WORD_BITS * max(MAX_LABEL_ROWS // max(self._steps.rows, 1), 1)
+        counts = [
+            self._count_reaching(labelled.where(F.col("label").between(first, first + group - 1)))
+            for first in range(0, labelled.count() + 1, group)
+        ]
+        of_kinds = labelled.drop("node").join(reduce(DataFrame.union, counts), "label")
+        return salted_join(direct, of_kinds, "kind").select(
             "node", "direct_dependents", "all_dependents"
         )
 
@@ -99,31 +107,47 @@ class DependencyGraph:
                 .agg(F.max("dependencies").alias("dependencies"), F.max("wave").alias("wave"))
             )
 
+    def _count_reaching(self, labelled: DataFrame) -> DataFrame:
+        """Per label, how many nodes reach it. Only these counts outlast the search."""
+        with short_lived(labelled.sparkSession):
+            return (
+                self._reached_labels(labelled)
+                .groupBy("word", "bits")
+                .count()
+                .selectExpr("*", f"explode(sequence(0, {_WORD_BITS - 1})) AS bit")
+                .where("bit_get(bits, bit) = 1")
+                .groupBy(F.expr(f"word * {_WORD_BITS} + bit AS label"))
+                .agg(F.sum("count").alias("all_dependents"))
+                .checkpoint()
+            )
+
     def _reached_labels(self, labelled: DataFrame) -> DataFrame:
-        """Per node and ``word``, the bits of the labels that it has ``reached``."""
-        state = labelled.selectExpr(
+        """Rows of node, ``word`` and the ``bits`` of labels that it reaches, each bit once.
+
+        A pass writes only the bits that are new, and reads the earlier ones of the nodes it touches.
+        """
+        news = labelled.selectExpr(
             "node",
             f"label div {_WORD_BITS} AS word",
-            "0L AS reached",
-            f"shiftleft(1L, CAST(label % {_WORD_BITS} AS INT)) AS fresh",
+            f"shiftleft(1L, CAST(label % {_WORD_BITS} AS INT)) AS bits",
         )
-        length = 1
+        known, length = news.limit(0), 1
         for jumps, _ in self._passes():
-            state = materialize(state)
-            # Longer jumps have carried nothing yet, so all that is known is news to them.
-            news, length = "fresh" if jumps.length == length else "reached", jumps.length
-            sent = state.selectExpr("node", "word", f"{news} AS sent").where("sent != 0")
-            size = measure(sent)
+            if jumps.length != length:
+                # Longer jumps have carried nothing yet, so all that is known is news to them.
+                news, length = known, jumps.length
+            size = measure(news)
             if size.rows == 0:
-                return state
-            state = (
-                state.unionByName(jumps.hand_up(sent, size), allowMissingColumns=True)
+                return known
+            offered = jumps.hand_up(news, size).groupBy("node", "word")
+            offered = materialize(offered.agg(F.bit_or("bits").alias("offer")))
+            news = materialize(
+                offered.unionByName(rows_among(known, offered.select("node")), True)
                 .groupBy("node", "word")
-                .agg(
-                    F.expr("bit_or(coalesce(sent, reached)) AS reached"),
-                    F.expr("bit_or(coalesce(sent, 0)) & ~bit_or(coalesce(reached, 0)) AS fresh"),
-                )
+                .agg(F.expr("bit_or(offer) & ~bit_or(coalesce(bits, 0)) AS bits"))
+                .where("bits != 0")
             )
+            known = known.union(news)
 
     def _passes(self) -> Iterator[tuple[_Jumps, int]]:
         """Endless passes: the jumps of each, and the least length of the paths that it extends.
