@@ -14,6 +14,9 @@ SAMPLES_PER_SALT = 8
 MAX_SALTS = 4_096
 MAX_HOT_KEYS = 2_000
 
+# Where a key has many rows on both sides of a join, it gets a salt for this many resulting rows.
+PAIRS_PER_SALT = 100_000
+
 
 def spread(records: DataFrame) -> DataFrame:
     """Shuffle records over all cores if they come in under half as many splits.
@@ -67,6 +70,14 @@ def hot_keys(facts: DataFrame, on: str) -> dict[int, int]:
     return {key: min(count // SAMPLES_PER_SALT, MAX_SALTS) for key, count in frequent.collect()}
 
 
+def prolific_keys(left: DataFrame, right: DataFrame, on: str) -> dict[int, int]:
+    """Like ``hot_keys``, but by the number of rows that joining the two sides makes of a key."""
+    one, other = (side.groupBy(on).count() for side in (left, right))
+    salts = F.ceil(one["count"].cast("double") * other["count"] / PAIRS_PER_SALT).alias("salts")
+    sized = one.join(other, on).select(F.xxhash64(on), salts).where("salts > 1")
+    return {key: min(n, MAX_SALTS) for key, n in sized.orderBy(F.desc("salts")).take(MAX_HOT_KEYS)}
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pairgate.functions.json_values import steps_of
 from pairgate.functions.keys import SEPARATOR, VALUE, KeyPaths, by_topic
 from pairgate.functions.sql_text import let, literal
-from pairgate.operators.balance import salted_join
+from pairgate.operators.balance import prolific_keys, salted_join
 from pairgate.operators.decode import HEADER
 from pairgate.operators.pairing import JOINED, decide, decided, key_states
 from pairgate.sources.storage import materialize
@@ -84,7 +84,7 @@ def near_misses(records: DataFrame, topics: Sequence[str]) -> DataFrame:
         folded.where(F.col("topic") == topic).selectExpr("lowered", f"spelling AS {side}")
         for topic, side in zip(topics, ("one", "two"))
     )
-    return salted_join(one, two, "lowered").selectExpr(
+    return salted_join(one, two, "lowered", hot=prolific_keys(one, two, "lowered")).selectExpr(
         "one.sync_key AS key_one",
         "two.sync_key AS key_two",
         """CASE WHEN one.bare = two.bare THEN 'white_space'
