@@ -42,51 +42,76 @@ RELEASE_SYNC = SyncOptions(
 )
 
 
-def _strings(names: str) -> dict[str, Layout]:
-    return dict.fromkeys(names.split(), STRING)
-
-
 def _stage(cause: Layout, payload: Layout) -> dict[str, Layout]:
     return {
         "input": cause,
-        "payload": payload,
+        "plugin_version": STRING,
         "consumed_at": LONG,
+        "payload": payload,
+        "host": STRING,
         "created_at": LONG,
-        **_strings("plugin_name plugin_version host"),
+        "plugin_name": STRING,
     }
 
 
-# The declared layouts of the messages. Dates and times are epoch seconds.
-_REQUEST = {"date": LONG, **_strings("groupId artifactId version")}
+# The declared layouts of the messages, field by field. Dates and times are epoch seconds.
+_REQUEST = {"date": LONG, "groupId": STRING, "artifactId": STRING, "version": STRING}
 _CONSTRAINT = {
-    **_strings("lowerBound upperBound"),
-    "isLowerHardRequirement": BOOLEAN,
     "isUpperHardRequirement": BOOLEAN,
+    "isLowerHardRequirement": BOOLEAN,
+    "upperBound": STRING,
+    "lowerBound": STRING,
 }
 _DEPENDENCY = {
-    **_strings("groupId artifactId scope classifier type exclusions"),
-    "optional": BOOLEAN,
     "versionConstraints": [_CONSTRAINT],
+    "groupId": STRING,
+    "scope": STRING,
+    "classifier": STRING,
+    "artifactId": STRING,
+    "exclusions": STRING,
+    "optional": BOOLEAN,
+    "type": STRING,
 }
 _MANIFEST = {
-    **_REQUEST,
-    **_strings("forge repoUrl sourcesUrl commitTag projectName packagingType parentCoordinate"),
+    "date": LONG,
+    "repoUrl": STRING,
+    "forge": STRING,
+    "groupId": STRING,
+    "sourcesUrl": STRING,
+    "artifactId": STRING,
+    "projectName": STRING,
+    "version": STRING,
+    "commitTag": STRING,
+    "packagingType": STRING,
+    "parentCoordinate": STRING,
     "dependencyData": {
         "dependencyManagement": {"dependencies": [_DEPENDENCY]},
         "dependencies": [_DEPENDENCY],
     },
 }
-_CHECKOUT = {**_REQUEST, **_strings("forge repoUrl sourcesUrl commitTag repoType repoPath")}
+_CHECKOUT = {
+    "repoUrl": STRING,
+    "date": LONG,
+    "repoType": STRING,
+    "forge": STRING,
+    "groupId": STRING,
+    "sourcesUrl": STRING,
+    "artifactId": STRING,
+    "repoPath": STRING,
+    "version": STRING,
+    "commitTag": STRING,
+}
 _CALL_GRAPH = {
-    **_strings("product version"),
-    "index": LONG,
-    "numInternalNodes": LONG,
+    "product": STRING,
     "nodes": [LONG],
     "edges": [[LONG]],
+    "index": LONG,
+    "version": STRING,
+    "numInternalNodes": LONG,
 }
 LAYOUTS = {
     REPO: _stage(_stage(_REQUEST, _MANIFEST), _CHECKOUT),
-    META: _stage(_stage(_stage(_REQUEST, _MANIFEST), _strings("link dir")), _CALL_GRAPH),
+    META: _stage(_stage(_stage(_REQUEST, _MANIFEST), {"link": STRING, "dir": STRING}), _CALL_GRAPH),
 }
 
 
