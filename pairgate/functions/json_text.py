@@ -64,13 +64,18 @@ def buildable(text: str) -> str:
     harmless = rf'[^"]|"{_CHARACTER}{{0,10000}}+"|{_STRING}(?!\s*:)'
     renamed = rf"""regexp_replace({text}, r'\G((?:{harmless})*+){_STRING}', '$1"long.name"')"""
     pieces = rf"""regexp_extract_all({renamed}, r'(?:{_STRING}|[^"\[\]{{}}])++|.', 0)"""
-    depths = """aggregate(
-        sequence(0, CAST(log2(size(pieces)) AS INT)),
-        transform(pieces, piece -> decode(piece, '[', 1, '{', 1, ']', -1, '}', -1, 0)),
-        (sums, k) -> transform(sums, (own, at) -> own + coalesce(get(sums, at - (1 << k)), 0)))"""
     shallow = f"depth - IF(piece IN ('[', '{{'), 1, 0) < {TREE_DEPTH}"
-    kept = f"zip_with(pieces, {depths}, (piece, depth) -> IF({shallow}, piece, NULL))"
-    return let("pieces", pieces, f"array_join({kept}, '')")
+    return _by_depth(pieces, f"IF({shallow}, piece, '')")
+
+
+def member(text: str, name: str) -> str:
+    """SQL for the value of the last top-level field of a name, cut out of a compact JSON object."""
+    pieces = rf"""regexp_extract_all({text}, r'(?:{_STRING}|[^",\[\]{{}}])++|.', 0)"""
+    # Compact JSON has no line feed of its own.
+    lines = _by_depth(pieces, "IF(depth = 0 OR depth = 1 AND piece IN ('{', ','), chr(10), piece)")
+    label = f"concat(to_json(CAST({name} AS VARIANT)), ':')"
+    named = f"filter(split({lines}, chr(10)), line -> startswith(line, {label}))"
+    return f"substring(try_element_at({named}, -1), length({label}) + 1)"
 
 
 def shortest_text(double: str) -> str:
@@ -94,6 +99,16 @@ def compact(column: str) -> Column:
     return F.expr(let("json", exact, rf"IF(contains(json, r'\uD'), array_join({unescaped}, ''), json)"))
 
 
+def _by_depth(pieces: str, replacement: str) -> str:
+    """Join the ``replacement`` of each ``piece``, which may use the ``depth`` of nesting after it."""
+    depths = """aggregate(
+        sequence(0, CAST(log2(size(pieces)) AS INT)),
+        transform(pieces, piece -> decode(piece, '[', 1, '{', 1, ']', -1, '}', -1, 0)),
+        (sums, k) -> transform(sums, (own, at) -> own + coalesce(get(sums, at - (1 << k)), 0)))"""
+    replaced = f"zip_with(pieces, {depths}, (piece, depth) -> {replacement})"
+    return let("pieces", pieces, f"array_join({replaced}, '')")
+
+
 def _rewritten(text: str) -> str:
     """The text as Spark's writer gives it back; null if Spark refuses it."""
     items = from_json(f"concat('[[', {text}, ']]')", "array<string>", TREE_DEPTH + 2)

@@ -24,10 +24,12 @@ REFUSED = "JobException"
 NO_DURATION = -1
 
 _TEXT = r"[^\[\]]*"
-_EVENT_LINE = (
+_HEAD = (
     r"(?s)\A\[(?<time>\d{4}-\d\d-\d\d \d\d:\d\d:\d\d),(?<millis>\d{3})\]"
-    rf" \[(?<level>{_TEXT})\] \[{_TEXT}\] \[{_TEXT}\] -"
-    rf" \[(?<event>{'|'.join(EVENTS)})\] \[(?<key>.*)\] \[(?<topic>{_TEXT})\]"
+    rf" \[(?<level>{_TEXT})\] \[{_TEXT}\] \[(?<logger>{_TEXT})\] - "
+)
+_EVENT_LINE = _HEAD + (
+    rf"\[(?<event>{'|'.join(EVENTS)})\] \[(?<key>.*)\] \[(?<topic>{_TEXT})\]"
     rf" \[(?<at>-?\d+)i\] \[(?<duration>-?\d+)\] \[(?<error>{_TEXT})\]\z"
 )
 
@@ -52,6 +54,22 @@ def event_line(thread: str, logger: Column | str) -> Column:
     )
 
 
+def parse_heads(lines: DataFrame) -> DataFrame:
+    """The lines that begin like an event line, with their time, level, logger and ``message``."""
+    marked = F.regexp_replace("line_text", _HEAD, "${time}.${millis}Z]${level}]${logger}]")
+    return (
+        with_once(lines.where(F.col("line_text").rlike(_HEAD)), "field", F.split(marked, r"\]", 4))
+        .selectExpr(
+            "* EXCEPT (field)",
+            "unix_millis(try_cast(field[0] AS TIMESTAMP)) AS logged_ms",
+            "trim(field[1]) AS log_level",
+            "field[2] AS logger",
+            "field[3] AS message",
+        )
+        .where("logged_ms IS NOT NULL")
+    )
+
+
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """The event lines of a batch or stream of log lines, as typed columns. Repeats are kept."""
     fields = F.split(F.regexp_replace("line_text", _EVENT_LINE, _FIELDS), r"\]", 8)

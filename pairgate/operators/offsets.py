@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.operators.balance import broadcast_if_small
-from pairgate.operators.ordered import greatest, scan
+from pairgate.operators.ordered import greatest, scan, total
 from pairgate.sources.storage import materialize
 
 PARTITION = ["topic", "partition_no"]
@@ -57,6 +57,16 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def with_unread(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to each commit the number of its partition's distinct offsets that it leaves ``unread``."""
+    offsets = records.select(*PARTITION, (-F.col("record_offset")).alias("back")).distinct()
+    probes = commits.withColumn("back", -F.col("next_offset"))
+    is_offset = F.col("next_offset").isNull()
+    merged = offsets.unionByName(probes, allowMissingColumns=True)
+    counted = scan(merged, PARTITION, ["back", "next_offset"], unread=total(is_offset.cast("long")))
+    return counted.where(~is_offset).select(*commits.columns, "unread")
+
+
 def audit(records: DataFrame) -> DataFrame:
     """Per partition: its range of offsets, the redelivered ones and the holes."""
     order = ["record_offset", "record_id"]

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairgate.functions.json_text import compact, member
 from pairgate.functions.json_values import Json
 from pairgate.functions.keys import VALUE, key_of
 from pairgate.functions.log_lines import DELAY, NONE
@@ -39,6 +40,12 @@ def keyed_messages(
 
 def faulty_messages(published: DataFrame, options: SyncOptions) -> DataFrame:
     """The messages that break the published format, each with its first ``problem``."""
+    faulty = checked_messages(published, options).where("problem IS NOT NULL")
+    return faulty.select(*MESSAGE_ID, "problem", "sync_key").distinct()
+
+
+def checked_messages(published: DataFrame, options: SyncOptions) -> DataFrame:
+    """The rows of the job's output topics with their ``sync_key``, kind and ``problem``, if any."""
     one, two = sides = [VALUE.field(topic) for topic in options.topics]
     mismatch = " OR ".join(
         f"{side.exists} AND {key_of(map(side.at, paths))} != sync_key"
@@ -60,11 +67,32 @@ def faulty_messages(published: DataFrame, options: SyncOptions) -> DataFrame:
         WHEN IF(is_notice, has_one = has_two, NOT (has_one AND has_two)) THEN 'wrong_sides'
         WHEN is_notice AND NOT {ERROR.string} <=> {error} THEN 'wrong_error'
         WHEN {mismatch} THEN 'key_mismatch' END"""
-    return (
-        with_once(messages, "problem", F.expr(problem))
-        .where("problem IS NOT NULL")
-        .select(*MESSAGE_ID, "problem", "sync_key")
-        .distinct()
+    return with_once(messages, "problem", F.expr(problem))
+
+
+def state_from_messages(checked: DataFrame, options: SyncOptions) -> DataFrame:
+    """Each key's state as its sound messages show it, and the place of the message that decides.
+
+    That is its first joined message, or else its last notice, which carries the record that waits.
+    """
+    joined = F.when(~F.col("is_notice"), F.struct(*PUBLISH_ORDER))
+    noticed = F.when(F.col("is_notice"), F.struct(*PUBLISH_ORDER, "has_one", "record_value"))
+    one, two = map(literal, options.topics)
+    waiting = (
+        checked.where("problem IS NULL")
+        .groupBy("sync_key")
+        .agg(F.min(joined).alias("joined"), F.max(noticed).alias("noticed"))
+        .withColumn("noticed", F.expr("IF(joined IS NULL, noticed, NULL)"))
+        .withColumn("message", compact("noticed.record_value"))
+        .withColumn("stored_topic", F.expr(f"decode(noticed.has_one, true, {one}, false, {two})"))
+        .withColumn("value", F.expr(member("message", "stored_topic")))
+    )
+    return waiting.selectExpr(
+        "sync_key",
+        "joined IS NOT NULL AS join_done",
+        "stored_topic",
+        "nullif(value, 'null') AS stored_value",
+        *(f"coalesce(joined.{name}, noticed.{name}) AS {name}" for name in MESSAGE_ID[1:]),
     )
 
 

@@ -7,10 +7,11 @@ from pairgate.functions.json_values import Json
 from pairgate.functions.keys import VALUE, by_topic, key_of, other_topic
 from pairgate.functions.layout import BOOLEAN, LONG, outline, typed
 from pairgate.operators.balance import salted_join
+from pairgate.operators.calls import call_edges, call_usage
 from pairgate.operators.decode import HEADER
 from pairgate.operators.graph import DependencyGraph
 from pairgate.operators.ordered import numbered
-from pairgate.operators.pairing import decide, key_states, paired_record, pairs_of
+from pairgate.operators.pairing import decide, first_pairs, key_states, paired_record, pairs_of
 from pairgate.plans.releases import MANIFEST_PATHS, META, RELEASE_SYNC, REPO, release_records
 from pairgate.sources.storage import materialize
 
@@ -46,32 +47,27 @@ def synced_dependencies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def synced_call_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The call graphs of joined releases as one edge table, with where each callee belongs."""
-    own = _CALL_GRAPH.at("numInternalNodes")
-    own_count = f"IF({own.kind} = 'number', regexp_substr({own.text}, '^[0-9]+$'), NULL)"
-    graph = f"""struct(
-        {typed(outline(_CALL_GRAPH.at("edges"), [[LONG]]), [[LONG]])} AS edges,
-        {typed(outline(_CALL_GRAPH.at("nodes"), [LONG]), [LONG])} AS nodes,
-        CAST({own_count} AS DOUBLE) AS own_count)"""
-    joined, _ = _paired_details(spark, sf_dir, META, _CALL_GRAPH, graph)
-    graphs = materialize(joined.select("sync_key", "details.*").where("array_size(edges) > 0"))
-
-    edges = (
-        graphs.selectExpr("sync_key", "explode(edges) AS edge")
-        .where("array_size(edge) = 2")
-        .selectExpr("sync_key", "get(edge, 0) AS caller", "get(edge, 1) AS callee")
-        .dropna()
-        .groupBy("sync_key", "caller", "callee")
-        .agg(F.count("*").alias("calls"))
-    )
-    nodes = (
-        graphs.selectExpr("sync_key", "own_count", "posexplode(nodes) AS (place, callee)")
-        .groupBy("sync_key", "callee")
-        .agg(F.expr("bool_or((place < own_count) IS TRUE) AS is_own"))
+    joined, _ = _paired_details(spark, sf_dir, META, _CALL_GRAPH, _call_graph())
+    return call_edges(materialize(joined.select("sync_key", "details.*")))
+
+
+def dependency_call_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link the call graphs of joined releases, and tell which declared dependencies are called."""
+    parsed = release_records(spark, sf_dir, parts={REPO: [_DEPENDENCIES], META: [_CALL_GRAPH]})
+    records = parsed.select(
+        *HEADER,
+        by_topic({REPO: _DEPENDENCIES.each(_target_key)}).alias("targets"),
+        by_topic({META: _call_graph()}).alias("graph"),
     )
-    return edges.join(nodes, ["sync_key", "callee"], "left").selectExpr(
-        *edges.columns,
-        "decode(is_own, true, 'internal', false, 'external', 'dangling') AS callee_kind",
+    releases = materialize(
+        first_pairs(records).select(
+            "sync_key",
+            paired_record(REPO)["targets"].alias("targets"),
+            paired_record(META)["graph"].alias("graph"),
+        )
     )
+    declared = F.explode(F.array_except("targets", F.array("sync_key"))).alias("target_key")
+    return call_usage(releases.select("sync_key", "graph.*"), releases.select("sync_key", declared))
 
 
 def blocked_releases(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -125,5 +121,14 @@ def _dependency_edges(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Data
     return joined.selectExpr("sync_key AS dependent", "explode(details) AS dependency"), states
 
 
+def _call_graph() -> str:
+    own = _CALL_GRAPH.at("numInternalNodes")
+    own_count = f"IF({own.kind} = 'number', regexp_substr({own.text}, '^[0-9]+$'), NULL)"
+    return f"""struct(
+        {typed(outline(_CALL_GRAPH.at("edges"), [[LONG]]), [[LONG]])} AS edges,
+        {typed(outline(_CALL_GRAPH.at("nodes"), [LONG]), [LONG])} AS nodes,
+        CAST({own_count} AS DOUBLE) AS own_count)"""
+
+
 def _target_key(dependency: Json) -> str:
     return key_of(map(dependency.at, _TARGET_PATHS))

@@ -12,8 +12,8 @@ from pairgate.operators import published
 from pairgate.operators.decode import subscribe
 from pairgate.operators.published import keyed_messages
 from pairgate.plans.releases import META, RELEASE_SYNC, REPO
-from pairgate.sources.batch_tables import UpsertTable
-from pairgate.sources.storage import child, output_folder
+from pairgate.sources.batch_tables import UpsertTable, no_rows
+from pairgate.sources.storage import child, materialize, output_folder
 from pairgate.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from pairgate.streaming.consumers import FirstPerKey, keep_table, open_delays
 from pairgate.streaming.replay import in_order
@@ -90,6 +90,31 @@ def state_output_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return published.reconcile(messages, read_table(spark, sf_dir, "saved_state"), RELEASE_SYNC)
 
 
+def sync_state_from_outputs(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Rebuild the job's state from its output topics, when its checkpoint and its input are lost.
+
+    Writes the faulty messages to ``<output>/quarantine`` and the state, from which a job can start,
+    to ``<output>/saved_state.parquet``. Keys that waited without a notice cannot be recovered.
+    """
+    folder, messages = output_folder(spark, output, "state"), read_table(spark, sf_dir, "published_records")
+    needed = F.expr("IF(is_notice OR problem IS NOT NULL, record_value, NULL)")
+    checked = materialize(
+        published.checked_messages(messages, RELEASE_SYNC)
+        .withColumn("record_value", needed)
+        .select(*messages.columns, "sync_key", "is_notice", "has_one", "problem")
+    )
+    faulty = checked.where("problem IS NOT NULL").select(*messages.columns, "problem")
+    faulty.distinct().write.parquet(child(folder, "quarantine"))
+
+    state = materialize(published.state_from_messages(checked, RELEASE_SYNC))
+    layout = no_rows(spark, SCHEMAS["saved_state"])
+    saved = layout.unionByName(state, allowMissingColumns=True).select(*layout.columns)
+    saved.write.parquet(table_path(folder, "saved_state"))
+    return state
+
+
 def lost_delay_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The notices that the log says were raised but that never reached the delay topic."""
     events = parse_event_lines(read_table(spark, sf_dir, "job_log_lines"))

@@ -7,6 +7,7 @@ from pairgate.functions.log_lines import event_line, parse_event_lines
 from pairgate.functions.times import MINUTE_MS
 from pairgate.operators import alarms, events, traffic
 from pairgate.operators.decode import ARRIVAL
+from pairgate.operators.failures import failure_entries
 from pairgate.operators.pairing import key_states
 from pairgate.plans.releases import META, RELEASE_SYNC, REPO, release_records
 from pairgate.sources.storage import child, materialize, output_folder
@@ -86,6 +87,11 @@ def log_metrics_stream(spark: SparkSession, sf_dir: str, output: str | None = No
     return keep_table(metrics, ["hour_ms", "event", "topic"], output_folder(spark, output, "log"))
 
 
+def log_failure_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Errors, client warnings and exceptions in the logs, where an endless job's failures show."""
+    return failure_entries(read_table(spark, sf_dir, "job_log_lines"))
+
+
 def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = materialize(alarms.timeline(release_records(spark, sf_dir), RELEASE_SYNC))
     delays = events.delay_events(alarms.notices_of(history, RELEASE_SYNC))

@@ -8,7 +8,7 @@ import datetime as dt
 from dataclasses import replace
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairgate.functions.keys import other_topic
@@ -16,12 +16,14 @@ from pairgate.jobs.backfill import backfill
 from pairgate.jobs.daily import daily_state, merge_days
 from pairgate.jobs.deployments import launch
 from pairgate.jobs.rebuild import rebuild_state
+from pairgate.jobs.redrive import mended
 from pairgate.operators.balance import salted_join, spread
 from pairgate.operators.decode import decode, keyed, subscribe
-from pairgate.operators.offsets import split_at_commits
-from pairgate.operators.pairing import key_states
+from pairgate.operators.offsets import PARTITION, split_at_commits, with_unread
+from pairgate.operators.pairing import JOINED, REPLACED, decided, key_states
 from pairgate.options import SyncOptions
 from pairgate.plans.releases import LICENSE, RELEASE_PATHS, RELEASE_SYNC, REPO, captured
+from pairgate.sources.batch_tables import AppendTable
 from pairgate.sources.kafka import Kafka
 from pairgate.sources.storage import child, output_folder
 from pairgate.sources.tables import (
@@ -258,6 +260,77 @@ def decision_counts_stream(
     return counts.table.read().drop("batch_no")
 
 
+def sync_job_text_log(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Offer the job every topic, and return the lines of the text log that it writes as it runs."""
+    deployment = _Deployment(spark, sf_dir, output, RELEASE_SYNC)
+    job, replay = deployment.job(monitored=True), child(deployment.folder, "replay")
+    for stream in in_order(spark, deployment.capture_path, RECORD_SCHEMA, "received_at", replay):
+        job.run(stream, all_topics=True)
+    return job.text_log.lines.read().select("record_id", "line_text")
+
+
+def sync_job_offset_commits(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Stream daily deliveries, and return the offsets that the job committed after each of them.
+
+    Each position comes with the joins that its partition had completed and the offsets still unread.
+    """
+    deployment = _Deployment(spark, sf_dir, output, replace(RELEASE_SYNC, enable_delay=False))
+    job, replay = deployment.job(monitored=True), deployment.replay(by_day("received_at"))
+    for _ in replay.deliveries():
+        job.run(replay.stream())
+
+    places = deployment.records.select("record_id", *PARTITION)
+    completing = deployment.joined().select("record_id", "batch_no").join(places, "record_id")
+    joins = completing.groupBy(*PARTITION, "batch_no").count()
+    so_far = F.sum("count").over(Window.partitionBy(*PARTITION).orderBy("batch_no"))
+    commits = job.commit_table.read().join(joins, [*PARTITION, "batch_no"], "left")
+    progress = commits.select(
+        "consumer_group",
+        F.expr("CAST(batch_no + 1 AS INT) AS delivery_no"),
+        *PARTITION,
+        "next_offset",
+        F.zeroifnull(so_far).alias("joins"),
+    )
+    return with_unread(progress, deployment.records)
+
+
+def quarantine_redrive(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Run the job, then hand its quarantined records back to it mended; say what became of each.
+
+    The second run takes over the saved state of the first in a new state folder and adds to the same
+    topics. Repeating all this on the same ``output`` publishes nothing again.
+    """
+    deployment = _Deployment(spark, sf_dir, output, RELEASE_SYNC)
+    first, folder = deployment.job(), child(deployment.folder, "redrive")
+    deployment.drain(first)
+    first.export().write.mode("ignore").parquet(table_path(folder, "saved_state"))
+
+    columns = "record_id LONG, topic STRING, sync_key STRING, outcome STRING, other_record_id LONG"
+    outcomes = AppendTable(spark, child(folder, "outcomes"), f"{columns}, met_saved BOOLEAN")
+
+    def note(decisions: DataFrame, batch_no: int) -> None:
+        met = F.when(decided(JOINED, REPLACED), F.col("previous"))
+        noted = decisions.select("record_id", "topic", "sync_key", "decision", met.record_id, ~met.is_new)
+        outcomes.append(noted.toDF(*outcomes.columns), batch_no)
+
+    second = SyncJob(spark, RELEASE_SYNC, deployment.topics, child(folder, "state"), note)
+    second.adopt(read_table(spark, folder, "saved_state"))
+    held_back, replay = first.quarantine, child(folder, "replay")
+    for stream in in_order(spark, held_back.path, held_back.schema, "received_at", replay, mended):
+        second.run(stream)
+
+    # A saved state has no record ids, so those of its records come from the first run's own state.
+    saved_ids = first.state.key_table.read(columns=["record_id"]).toDF("sync_key", "saved_id", "_")
+    handled = salted_join(outcomes.read(), saved_ids, "sync_key", "left").selectExpr(
+        *("record_id", "topic", "sync_key", "outcome"),
+        "IF(met_saved, saved_id, other_record_id) AS other_record_id",
+    )
+    unmended = second.quarantine.read().selectExpr("record_id", "topic", "'unmended' AS outcome")
+    return handled.unionByName(unmended, allowMissingColumns=True)
+
+
 def sync_job_backfill(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Replay the whole capture in one batch and route every message to its topic's folder."""
     deployment = _Deployment(spark, sf_dir, output, RELEASE_SYNC)

@@ -4,7 +4,7 @@ import datetime as dt
 import re
 from collections import namedtuple
 
-from tests.model.json_text import is_long, key_text, long_at, parse, string_at, text
+from tests.model.json_text import compact, is_long, key_text, long_at, parse, string_at, text
 from tests.model.tables import DELAY_TOPIC, JOINED_TOPIC, OTHER, PATHS, REPO, grouped, hour_of, mean
 
 Message = namedtuple("Message", "topic partition_no offset published_ms raw value key")
@@ -138,3 +138,31 @@ def lost_delay_notices(tables):
         if len(logged) > published:
             joined_since = any(m.published_ms >= last_ms for m in joins[key])
             yield key, len(logged), published, len(logged) - published, last_ms, joined_since
+
+
+def sync_state_from_outputs(tables):
+    sound = (m for m in _messages(tables) if m.topic in (JOINED_TOPIC, DELAY_TOPIC))
+    for key, own in grouped((m for m in sound if not _problem(m)), lambda m: m.key).items():
+        if joins := [m for m in own if m.topic == JOINED_TOPIC]:
+            yield key, True, None, None, joins[0].partition_no, joins[0].offset
+        else:
+            (topic,) = OTHER.keys() & own[-1].value.keys()
+            value = None if own[-1].value[topic] is None else compact(own[-1].value[topic])
+            yield key, False, topic, value, own[-1].partition_no, own[-1].offset
+
+
+def log_failure_entries(tables):
+    once = {(r.log_file, r.line_no): r.line_text for r in tables.rows("job_log_lines")}
+    traces, entry = {}, None
+    for place, line in sorted(once.items()):
+        if line is None or line.startswith("["):
+            entry, traces[place] = place, []
+        elif line and entry and entry[0] == place[0]:
+            traces[entry].append(line)
+    head = re.compile(r"\[(.{23})\] \[([^][]*)\] \[[^][]*\] \[([^][]*)\] - (.*)", re.DOTALL)
+    for place, trace in traces.items():
+        if match := head.fullmatch(once[place] or ""):
+            time, level, logger, message = match.groups()
+            timed = parse_line(f"[{time}] [{level}] [] [] - [JOIN] [] [] [0i] [0] []")
+            if timed and (trace or timed[1] == "ERROR" or timed[1] == "WARN" and message[:1] != "["):
+                yield *place, *timed[:2], logger, message, "\n".join(trace) or None

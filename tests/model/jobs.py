@@ -1,11 +1,13 @@
 """Expected rows of the plans that run the whole job."""
 
+import datetime as dt
 from collections import Counter
 from dataclasses import replace
 
 from tests.model.gate import Gate
 from tests.model.intake import committed_offsets
-from tests.model.json_text import parse
+from tests.model.joins import alarm_outcomes, event_log
+from tests.model.json_text import MALFORMED, parse, text
 from tests.model.tables import (
     DELAY_TOPIC,
     JOINED_TOPIC,
@@ -149,3 +151,54 @@ def decision_counts_stream(tables):
         counts = Counter(step.decision for step in steps)
         decisions = "stored", "replaced", "joined", "dropped"
         yield *group, len(steps), *(counts[decision] for decision in decisions)
+
+
+def sync_job_text_log(tables):
+    by_id = {r.id: r for r in tables.records}
+
+    def line(record_id, level, logger, *fields):
+        at = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=by_id[record_id].received_ms)
+        head = f"[{at:%Y-%m-%d %H:%M:%S},{at.microsecond // 1000:03}] [{level} ] [match-task]"
+        return record_id, f"{head} [{logger}] - " + "[{}] [{}] [{}] [{}i] [{}] [{}]".format(*fields)
+
+    for event, record_id, key, _, *rest in event_log(tables):
+        level = "WARN" if event == "DUPLICATE-OVERRIDE" else "INFO"
+        yield line(record_id, level, "Matcher", event, key, *rest)
+    for key, _, _, due_after in {each[1:] for each in alarm_outcomes(tables) if each[3] == "stale"}:
+        yield line(due_after, "WARN", "Matcher", "DELAY", key, "NONE", 0, -1, "NONE")
+    for r in tables.records:
+        if r.topic not in OTHER and not r.fault:
+            fields = "INCOMING", "NONE", r.topic, r.event_ms, -1, "JobException"
+            yield line(r.id, "INFO", "Keying", *fields)
+
+
+def sync_job_offset_commits(tables):
+    records = [r for r in tables.records if r.topic in OTHER]
+    completing = {second.id for _, second in tables.gate.pairs.values()}
+    for number, day in enumerate(grouped(records, lambda r: day_of(r.received_ms)), 1):
+        for partition, own in grouped(records, lambda r: (r.topic, r.partition_no)).items():
+            if read := [r for r in own if day_of(r.received_ms) <= day]:
+                position = max(r.offset for r in read) + 1
+                joins = sum(r.id in completing for r in read)
+                unread = len({r.offset for r in own if r.offset >= position})
+                yield "hub.repo.out.meta.out.sync", number, *partition, position, joins, unread
+
+
+def redriven(tables):
+    """The quarantined records, mended as far as they can be."""
+    for r in tables.records:
+        if r.topic in OTHER and r.fault:
+            is_utf8 = r.raw is None or r.raw.decode(errors="ignore").encode() == r.raw
+            value = r.value if is_utf8 else parse(r.raw.decode("latin-1"))
+            yield replace(r, value=value, fields=tuple(text(value, p) for p in PATHS[r.topic]))
+
+
+def quarantine_redrive(tables):
+    gate = Gate().replay(tables.sides)
+    for r in redriven(tables):
+        if r.value is MALFORMED:
+            yield r.id, r.topic, None, "unmended", None
+        else:
+            gate.take(r)
+            _, decision, held = gate.steps[-1]
+            yield r.id, r.topic, r.key, decision, held and held.id

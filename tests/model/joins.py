@@ -297,6 +297,21 @@ def synced_call_edges(tables):
             yield key, caller, callee, repeats, kinds.get(callee, "dangling")
 
 
+def dependency_call_usage(tables):
+    owned = {}
+    for key in tables.gate.pairs:
+        graph = at(tables.gate.paired(key, META).value, "payload")
+        count = at(graph, "numInternalNodes")
+        own = list_at(graph, "nodes")[: max(count, 0)] if type(count) is int else []
+        owned[key] = set(filter(is_long, own))
+    edges = grouped(synced_call_edges(tables), lambda edge: (edge[0], edge[4]))
+    for key, targets in _dependencies(tables).items():
+        for target in targets - {key}:
+            used = [edge for edge in edges[key, "external"] if edge[2] in owned.get(target, ())]
+            verdict = "called" if used else "unused" if owned[key] and owned.get(target) else "unknown"
+            yield key, target, sum(edge[3] for edge in used), len({edge[1] for edge in used}), verdict
+
+
 def distances(dependencies, start):
     """The fewest steps, one at least, to everything that ``start`` reaches."""
     found, frontier, hops = {}, {start}, 0
