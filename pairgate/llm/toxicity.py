@@ -49,15 +49,18 @@ class KneserNey:
     @classmethod
     def of(cls, keys: np.ndarray, counts: np.ndarray, symbols: int) -> "KneserNey":
         contexts, words = np.divmod(keys, symbols)
+        # The shared symbol stands for so many words that each bigram with it counts as a new one.
+        kinds = np.where((contexts == _SHARED) | (words == _SHARED), counts, counts > 0)
 
         def by(symbol: np.ndarray, weights: np.ndarray) -> np.ndarray:
             return np.array([np.bincount(symbol, row, symbols) for row in weights], float)
 
-        shared = _interpolated(np.bincount(words, minlength=symbols), np.full(symbols, 1 / symbols))
-        lower = np.array([_interpolated(own, shared) for own in by(words, counts > 0)])
-        totals, followers = by(contexts, counts), by(contexts, counts > 0)
-        backoff = np.where(totals > 0, DISCOUNT * followers / np.maximum(totals, 1), 1)
-        discounted = np.maximum(counts - DISCOUNT, 0) / np.maximum(totals[:, contexts], 1)
+        continuations = by(words, kinds)
+        shared = _interpolated(continuations.sum(axis=0), np.full(symbols, 1 / symbols))
+        lower = np.array([_interpolated(own, shared) for own in continuations])
+        totals = by(contexts, counts)
+        backoff = np.where(totals > 0, DISCOUNT * by(contexts, kinds) / np.maximum(totals, 1), 1)
+        discounted = (counts - DISCOUNT * kinds) / np.maximum(totals[:, contexts], 1)
         return cls(pd.Index(keys), np.pad(discounted, ((0, 0), (0, 1))), backoff, lower)
 
     def probabilities(self, keys: np.ndarray) -> np.ndarray:
