@@ -109,8 +109,8 @@ class DependencyGraph:
 
     def _count_reaching(self, labelled: DataFrame) -> DataFrame:
         """Per label, how many nodes reach it. Only these counts outlast the search."""
-        with short_lived(labelled.sparkSession):
-            return (
+        with short_lived(labelled.sparkSession) as lasting:
+            return lasting(
                 self._reached_labels(labelled)
                 .groupBy("word", "bits")
                 .count()
@@ -118,7 +118,6 @@ class DependencyGraph:
                 .where("bit_get(bits, bit) = 1")
                 .groupBy(F.expr(f"word * {_WORD_BITS} + bit AS label"))
                 .agg(F.sum("count").alias("all_dependents"))
-                .checkpoint()
             )
 
     def _reached_labels(self, labelled: DataFrame) -> DataFrame:

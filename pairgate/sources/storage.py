@@ -6,15 +6,15 @@ Paths go through Hadoop's file system classes, so they may name any store the cl
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The results that were materialized inside the innermost ``short_lived`` block.
-_SHORT_LIVED: ContextVar[list[DataFrame]] = ContextVar("short_lived")
+# The folders that were written inside the innermost ``short_lived`` block.
+_SHORT_LIVED: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,21 +34,34 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it survives lost executors."""
     shared_root(df.sparkSession)
     kept = df.checkpoint()
-    _SHORT_LIVED.get([]).append(kept)
+    if (made := _SHORT_LIVED.get()) is not None:
+        made.append(kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
     return kept
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: smaller, and readers skip unwanted columns."""
+    path = output_folder(df.sparkSession, None, "table")
+    if (made := _SHORT_LIVED.get()) is not None:
+        made.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
-def short_lived(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the files of all that it has materialized."""
-    token = _SHORT_LIVED.set(materialized := [])
+def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, all that it has materialized or stored.
+
+    Yields a function like ``stored`` for the results that must outlast the block.
+    """
+    outside = copy_context()
+    token = _SHORT_LIVED.set(made := [])
     try:
-        yield
+        yield lambda df: outside.run(stored, df)
     finally:
         _SHORT_LIVED.reset(token)
-        for df in materialized:
-            if (path := df._jdf.queryExecution().analyzed().rdd().getCheckpointFile()).isDefined():
-                Files(spark, path.get()).remove(path.get())
+        for path in made:
+            Files(spark, path).remove(path)
 
 
 def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
