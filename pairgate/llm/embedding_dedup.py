@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.llm.components import Components, merge_roots
-from pairgate.llm.frames import Lookup, Store, column, scratch_tables, stored
+from pairgate.llm.frames import Lookup, column
+from pairgate.sources.storage import short_lived, stored
 
 _TILE = "dim int, tile long, vectors binary"
 _LINKS = "id long, links long, root long"
@@ -51,8 +52,8 @@ def embedding_near_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
     rows = _fingerprinted(embeddings, column(vec_id).cast("long"), column(embedding))
-    with scratch_tables(embeddings.sparkSession) as store:
-        distinct = store(
+    with short_lived(embeddings.sparkSession) as lasting:
+        distinct = stored(
             rows.where("fingerprint IS NOT NULL")
             .groupBy("fingerprint")
             .agg(
@@ -63,7 +64,7 @@ def embedding_near_duplicates(
             .withColumns({"id": F.monotonically_increasing_id(), "dim": F.size("vector")})
         )
         screen = partial(_screen, threshold=threshold)
-        screened = store(_tile_pairs(distinct, tile_rows, store).mapInArrow(screen, _SCREENED))
+        screened = stored(_tile_pairs(distinct, tile_rows).mapInArrow(screen, _SCREENED))
 
         def recompute(doubtful: pa.Table) -> pa.Table:
             return _recompute(doubtful, threshold)
@@ -74,8 +75,8 @@ def embedding_near_duplicates(
             .groupBy("dim", "tile", "partner")
             .applyInArrow(recompute, _LINKS)
         )
-        found = screened.select(*recomputed.columns).union(store(recomputed)).where("links > 0")
-        return stored(_per_row(rows.drop("vector"), distinct, found, store), "near-embeddings")
+        found = screened.select(*recomputed.columns).union(stored(recomputed)).where("links > 0")
+        return lasting(_per_row(rows.drop("vector"), distinct, found))
 
 
 def _fingerprinted(embeddings: DataFrame, vec_id: Column, vector: Column) -> DataFrame:
@@ -87,11 +88,11 @@ def _fingerprinted(embeddings: DataFrame, vec_id: Column, vector: Column) -> Dat
     return embeddings.select(vec_id, vector, fingerprint).toDF("vec_id", "vector", "fingerprint")
 
 
-def _tile_pairs(distinct: DataFrame, tile_rows: int, store: Store) -> DataFrame:
+def _tile_pairs(distinct: DataFrame, tile_rows: int) -> DataFrame:
     """Pair each tile with itself and with the half of the others that follow it in a circle."""
     count = distinct.count() // tile_rows + 1
     dealt = distinct.withColumn("tile", F.pmod(F.xxhash64("fingerprint"), F.lit(count)))
-    tiles = store(dealt.groupBy("dim", "tile").applyInArrow(_quantised, _TILE))
+    tiles = stored(dealt.groupBy("dim", "tile").applyInArrow(_quantised, _TILE))
     # With an even count, opposite tiles would meet twice.
     reach = F.when(F.col("tile") < count // 2, count // 2).otherwise((count - 1) // 2)
     ahead = F.transform(F.sequence(F.lit(0), reach), lambda step: (F.col("tile") + step) % count)
@@ -103,12 +104,12 @@ def _tile_pairs(distinct: DataFrame, tile_rows: int, store: Store) -> DataFrame:
     return guests.join(hosts.hint("shuffle_hash"), ["dim", "partner"])
 
 
-def _per_row(rows: DataFrame, distinct: DataFrame, found: DataFrame, store: Store) -> DataFrame:
+def _per_row(rows: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFrame:
     """Carry the links of distinct vectors over to all their rows."""
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
     counted = distinct.join(totals, "id", "left").select("fingerprint", "original", n_links)
-    rows = store(Lookup(store(counted.where("n_links > 0"))).onto(rows, how="left"))
+    rows = stored(Lookup(stored(counted.where("n_links > 0"))).onto(rows, how="left"))
     forest = found.select("id", "root").distinct().join(distinct, "id").select("original", "root")
     components = Components(forest.union(rows.select("vec_id", "original")))
     return components.label(rows, "vec_id", "component_id").selectExpr(

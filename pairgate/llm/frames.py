@@ -1,16 +1,12 @@
 """DataFrame idioms that the corpus operators share."""
 
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.operators.balance import measure, salted_join
-from pairgate.sources.storage import Files, child, output_folder
-
-Store = Callable[[DataFrame], DataFrame]
+from pairgate.sources.storage import stored
 
 
 def column(source: Column | str) -> Column:
@@ -62,26 +58,6 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values.cast("array<bigint>"), scan)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as a new Parquet table in the shared folder and read it back."""
-    return _written(df, output_folder(df.sparkSession, None, purpose))
-
-
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """A function like ``stored``, whose tables are removed when the block ends."""
-    folder = output_folder(spark, None, "scratch")
-    try:
-        yield lambda df: _written(df, child(folder, uuid.uuid4().hex))
-    finally:
-        Files(spark, folder).remove(folder)
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 class Lookup:
     """A stored table with one row per value of its first column, to be joined to larger tables.
 
@@ -105,12 +81,12 @@ class Lookup:
         return salted_join(facts, table, on, how, dealt_by=hashable)
 
 
-def class_sample(examples: DataFrame, rows_per_class: int, store: Store) -> DataFrame:
+def class_sample(examples: DataFrame, rows_per_class: int) -> DataFrame:
     """Of rows with ``label`` and ``text``, the distinct ones, thinned to about a number per label.
 
     Rows are chosen by a hash of their text, so the sample does not depend on ids or partitioning.
     """
     labelled = examples.where(F.col("label").isNotNull())
-    sizes = Lookup(store(labelled.groupBy("label").count()))
+    sizes = Lookup(stored(labelled.groupBy("label").count()))
     chosen = F.pmod(F.xxhash64("text"), F.col("count")) < rows_per_class
     return sizes.onto(labelled).where(chosen).drop("count").distinct()

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.llm.batches import CHUNK_BYTES, Words, chunks, over_texts, struct_of, words_of
-from pairgate.llm.frames import class_sample, column, scratch_tables, text_of, with_fields
+from pairgate.llm.frames import class_sample, column, text_of, with_fields
 from pairgate.llm.lattice import Lattice, PieceTrie
 from pairgate.llm.vocabulary import read_vocabulary
+from pairgate.sources.storage import short_lived, stored
 
 UNDETERMINED = "und"
 
@@ -89,10 +90,10 @@ def fit_languages(
     """
     trie = PieceTrie(read_vocabulary(model_path))
     rows = examples.select(column(label).cast("string"), F.make_valid_utf8(text_of(text)))
-    with scratch_tables(examples.sparkSession) as store:
-        sample = class_sample(rows.toDF("label", "text"), rows_per_language, store)
+    with short_lived(examples.sparkSession):
+        sample = class_sample(rows.toDF("label", "text"), rows_per_language)
         counted = sample.mapInArrow(_word_counts, "label string, word string, count long")
-        words = store(counted.groupBy("label", "word").agg(F.sum("count").alias("count")))
+        words = stored(counted.groupBy("label", "word").agg(F.sum("count").alias("count")))
         languages = sorted(name for (name,) in words.select("label").distinct().take(MAX_LANGUAGES + 1))
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"more than {MAX_LANGUAGES} languages; is the label column right?")

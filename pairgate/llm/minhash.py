@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from pairgate.llm.batches import offsets_of, over_texts
 from pairgate.llm.components import Components, merge_roots
-from pairgate.llm.frames import Lookup, Store, column, packed, scratch_tables, stored, text_of
+from pairgate.llm.frames import Lookup, column, packed, text_of
 from pairgate.llm.shingles import SKETCH_TYPE, Banding, overlaps, shingle_sets
+from pairgate.sources.storage import short_lived, stored
 
 # Small chunks keep a batch's shingles in the processor's cache while they are permuted.
 _SKETCH_BYTES = 1 << 20
@@ -79,14 +80,14 @@ def near_duplicates(
     an empty table gives an empty one.
     """
     texts = docs.select(column(doc_id).cast("long").alias("id"), text_of(text).alias("text"))
-    with scratch_tables(docs.sparkSession) as store:
-        sketches = store(_sketches(texts, similarity))
-        distinct = store(
+    with short_lived(docs.sparkSession) as lasting:
+        sketches = stored(_sketches(texts, similarity))
+        distinct = stored(
             sketches.where("id IS NOT NULL AND n_shingles > 0")
             .groupBy("fingerprint", "n_shingles")
             .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
         )
-        components = _confirmed(texts, _clusters(distinct, store), similarity, store)
+        components = _confirmed(texts, _clusters(distinct), similarity)
 
         originals = Lookup(distinct.where("copies > 1").selectExpr("fingerprint", "id AS original"))
         node = F.when(F.col("id").isNotNull(), F.coalesce("original", "id"))
@@ -94,7 +95,7 @@ def near_duplicates(
         result = components.label(nodes, "node", "component_id").selectExpr(
             "id AS doc_id", "n_shingles", "component_id", "id <=> component_id AS kept"
         )
-        return stored(result, "near-duplicates")
+        return lasting(result)
 
 
 def drop_near_duplicates(
@@ -106,7 +107,7 @@ def drop_near_duplicates(
     """The rows that ``near_duplicates`` keeps, unchanged. Of rows equal in id and text, one stays."""
     classes = near_duplicates(docs, similarity, doc_id, text).where("doc_id IS NOT NULL")
     per_id = classes.groupBy(F.col("doc_id").alias("id"), "kept").count()
-    unusual = stored(per_id.where("NOT kept OR count > 1").drop("count"), "dropped")
+    unusual = stored(per_id.where("NOT kept OR count > 1").drop("count"))
     rows = docs.select(
         packed(docs), column(doc_id).cast("long").alias("id"), text_of(text).alias("text")
     )
@@ -127,29 +128,27 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("id", sketched.alias("sketch")).select("id", "sketch.*")
 
 
-def _clusters(distinct: DataFrame, store: Store) -> DataFrame:
+def _clusters(distinct: DataFrame) -> DataFrame:
     """``id``, ``cluster`` and ``n_shingles`` of the documents that share a band with another."""
     bands = distinct.select("id", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    shared = Lookup(store(buckets.where("first < last").drop("last")))
+    shared = Lookup(stored(buckets.where("first < last").drop("last")))
     links = Components(shared.onto(bands).select("id", "first")).links.toDF("id", "cluster")
-    members = Lookup(store(links.union(links.select("cluster", "cluster").distinct())))
+    members = Lookup(stored(links.union(links.select("cluster", "cluster").distinct())))
     sized = members.onto(distinct.select("id", "n_shingles")).groupBy("id", "cluster")
-    return store(sized.agg(F.sum("n_shingles").alias("n_shingles")))
+    return stored(sized.agg(F.sum("n_shingles").alias("n_shingles")))
 
 
-def _confirmed(
-    texts: DataFrame, members: DataFrame, similarity: Similarity, store: Store
-) -> Components:
+def _confirmed(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Components:
     """The components of all true links within the clusters."""
 
     def with_sets(chosen: DataFrame) -> DataFrame:
         sets = partial(shingle_sets, width=similarity.shingle_words)
-        fetched = Lookup(store(chosen)).onto(texts)
+        fetched = Lookup(stored(chosen)).onto(texts)
         return fetched.withColumn("shingles", over_texts(sets, "array<bigint>", "text")).drop("text")
 
     tiles = members.groupBy("cluster").agg(_tile_count(similarity).alias("tiles"))
-    large = Lookup(store(tiles.where("tiles > 1")))
+    large = Lookup(stored(tiles.where("tiles > 1")))
     tiled = large.onto(members, how="left").fillna({"tiles": 1}).select("id", "cluster", "tiles")
     tile = F.pmod(F.xxhash64("id"), "tiles")
     ring = F.array_distinct(F.array(tile, (tile + 1) % F.col("tiles")))
@@ -158,33 +157,33 @@ def _confirmed(
     if large.table.where(F.col("tiles") > _RING_TILES).isEmpty():
         return components
     crowded = components.label(tiled.where(F.col("tiles") > _RING_TILES), "id", "component")
-    sets = store(with_sets(crowded.select("id", "cluster", "component")))
-    return Components(components.links.union(_remaining_links(sets, similarity, store)))
+    sets = stored(with_sets(crowded.select("id", "cluster", "component")))
+    return Components(components.links.union(_remaining_links(sets, similarity)))
 
 
-def _remaining_links(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _remaining_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that join the components which the rings of large clusters have left apart."""
     sizes = sets.groupBy("cluster", "component").count()
     largest = F.max_by("component", F.struct("count", "component")).alias("core")
-    cores = Lookup(store(sizes.groupBy("cluster").agg(largest)))
+    cores = Lookup(stored(sizes.groupBy("cluster").agg(largest)))
     sets = cores.onto(sets).withColumns(
         {"loose": F.col("component") != F.col("core"), "n_shingles": F.size("shingles")}
     )
 
     held = sets.select("id", "component", "loose", "n_shingles", F.explode("shingles").alias("shingle"))
     reach = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
-    shared = Lookup(store(reach.where("shared").drop("shared")))
+    shared = Lookup(stored(reach.where("shared").drop("shared")))
     counted = shared.onto(held.where("loose")).groupBy("id", "n_shingles").count()
     needed = F.col("n_shingles").cast("long") * similarity.ratio.numerator
     able = counted.where(F.col("count") * similarity.ratio.denominator >= needed)
-    marked = Lookup(store(able.select("id", F.lit(True).alias("able")))).onto(sets, how="left")
+    marked = Lookup(stored(able.select("id", F.lit(True).alias("able")))).onto(sets, how="left")
     players = marked.where("able OR NOT loose")
 
     counts = players.groupBy("cluster").agg(
         _tile_count(similarity, F.col("loose")).alias("loose_tiles"),
         _tile_count(similarity, ~F.col("loose")).alias("core_tiles"),
     )
-    tiled = Lookup(store(counts.where("loose_tiles > 0"))).onto(players)
+    tiled = Lookup(stored(counts.where("loose_tiles > 0"))).onto(players)
     # Loose tiles are numbered upwards from 0 and core tiles downwards from -1.
     tile = F.expr("IF(loose, pmod(xxhash64(id), loose_tiles), -1 - pmod(xxhash64(id), core_tiles))")
     partners = F.expr("sequence(IF(loose, -core_tiles, 0), loose_tiles - 1)")

@@ -15,9 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairgate.llm.frames import Lookup, column, packed, scratch_tables, text_of, unpacked
+from pairgate.llm.frames import Lookup, column, packed, text_of, unpacked
 from pairgate.operators.ordered import scan, total
-from pairgate.sources.storage import materialize
+from pairgate.sources.storage import materialize, short_lived, stored
 
 
 @dataclass(frozen=True)
@@ -87,17 +87,17 @@ def mix_sources(
         F.xxhash64(F.lit(recipe.seed), column(doc_id)).alias("identity"),
         F.greatest(size.cast("long"), F.lit(0)).alias("n_tokens"),
     )
-    with scratch_tables(docs.sparkSession) as store:
-        sizes = store(rows.drop("row"))
-        leaves = store(sizes.groupBy("leaf").agg(F.sum("n_tokens").alias("tokens")))
-        quotas = store(
+    with short_lived(docs.sparkSession) as lasting:
+        sizes = stored(rows.drop("row"))
+        leaves = stored(sizes.groupBy("leaf").agg(F.sum("n_tokens").alias("tokens")))
+        quotas = stored(
             leaf_quotas(leaves, recipe).selectExpr(
                 "leaf", "quota DIV tokens AS epochs", "quota % tokens AS wanted"
             )
         )
         pool = Lookup(quotas.where("wanted > 0")).onto(sizes)
         ends = _prefix_ends(pool.select("leaf", "wanted", "n_tokens", _draw_order("epochs")))
-        plan = Lookup(materialize(quotas.drop("wanted").join(ends, "leaf", "left")))
+        plan = Lookup(lasting(quotas.drop("wanted").join(ends, "leaf", "left")))
 
     last_epoch = F.col("epochs") - F.when(_draw_order("epochs") <= F.col("end"), 0).otherwise(1)
     epochs = F.when(last_epoch >= 0, F.sequence(F.lit(0), last_epoch))

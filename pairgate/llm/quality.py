@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairgate.llm.frames import Lookup, packed, stored, text_of, unpacked
-from pairgate.sources.storage import materialize
+from pairgate.llm.frames import Lookup, packed, text_of, unpacked
+from pairgate.sources.storage import materialize, stored
 
 SIGNALS = (
     "n_words",
@@ -69,7 +69,7 @@ def judge_quality(
     folder, so carry only what is needed.
     """
     rows = docs.select(packed(docs, carry), host_of(origin).alias("host"), text_of(text).alias("text"))
-    measured = stored(_with_signals(rows).withColumn("failed_rules", rules.failures()), "quality")
+    measured = stored(_with_signals(rows).withColumn("failed_rules", rules.failures()))
     failed = F.size("failed_rules") > 0
     hosts = host_verdicts(measured.select("host", failed.alias("failed")), rules.max_host_failure_rate)
     verdicts = Lookup(hosts.select("host", "host_failure_rate", "host_rejected"))

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.llm.batches import Words, lists_of, offsets_of, over_texts, struct_of, words_of
-from pairgate.llm.frames import class_sample, column, scratch_tables, text_of, with_fields
+from pairgate.llm.frames import class_sample, column, text_of, with_fields
+from pairgate.sources.storage import short_lived, stored
 
 DISCOUNT = 0.75
 
@@ -115,10 +116,10 @@ def fit_toxicity(
     flag = column(label).try_cast("double")
     rows = examples.where(flag.isin(0, 1)).select(flag.cast("int"), text_of(text))
     rows = rows.toDF("label", "text")
-    with scratch_tables(examples.sparkSession) as store:
-        sample = store(class_sample(rows, rows_per_class, store))
+    with short_lived(examples.sparkSession):
+        sample = stored(class_sample(rows, rows_per_class))
         held = over_texts(_distinct_stems, "array<string>", "text")
-        stems = _telling_stems(store(_class_counts(sample, held)), min_evidence, max_stems)
+        stems = _telling_stems(stored(_class_counts(sample, held)), min_evidence, max_stems)
 
         def bigram_lists(texts: pa.Array) -> pa.Array:
             keys, owners = _bigrams(texts, stems)
