@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgate.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table, training_recipe
-from pairgate.llm.frames import stored, text_of
+from pairgate.llm.frames import text_of
 from pairgate.llm.minhash import Similarity, drop_near_duplicates
 from pairgate.llm.mixing import mix_sources
 from pairgate.llm.piece_codec import encode_pieces
 from pairgate.llm.quality import judge_quality
 from pairgate.llm.secret_scan import scan_secrets
+from pairgate.sources.storage import short_lived
 
 REDACTION_MARK = "[REDACTED]"
 
@@ -71,8 +72,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table in ``sf_dir``."""
+    """Apply all stages to the documents table in ``sf_dir``. Only the last one's table stays."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    with short_lived(spark) as beyond_the_run:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            with short_lived(spark) as beyond_the_stage:
+                write = beyond_the_run if number == len(STAGES) else beyond_the_stage
+                docs = write(stage(spark, docs, sf_dir))
     return docs
