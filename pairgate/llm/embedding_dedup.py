@@ -1,16 +1,15 @@
 """Near-duplicate embeddings from products of int8 tiles, with the result of double precision.
 
-Each distinct vector is scaled to unit length and rounded to int8 codes, and the length of what the
-rounding lost is kept beside them. For unit vectors with errors ``a`` and ``b``, the product of the
-codes is within ``a + b + a * b`` of the cosine (Cauchy-Schwarz). A pair is therefore surely linked,
-surely not, or in doubt; only the vectors of doubtful pairs are fetched again in full precision.
-
-Tiles of codes meet in a round robin, so every task has the same work whatever the vectors are.
-Tasks return counts and a spanning forest per vector, never pairs. The search is exact, and its
-arithmetic grows with the square of the number of distinct vectors.
+Equal vectors become one. The distinct ones are dealt into tiles of int8 codes, and the tiles meet
+in a round robin, so every task has the same work whatever the vectors are. Error bounds decide
+nearly all pairs (``int8_tiles``); only the vectors of the rest are fetched again in full precision.
+
+By default no link is missed, and the arithmetic grows with the square of the number of distinct
+vectors. A ``Routing`` trades a stated chance of missing a link for far fewer meetings.
 """
 
-from collections.abc import Iterator
+import math
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,19 +17,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairgate.llm.components import Components, merge_roots
+from pairgate.llm import int8_tiles
+from pairgate.llm.batches import lists_of
+from pairgate.llm.components import Components
 from pairgate.llm.frames import Lookup, column
 from pairgate.sources.storage import short_lived, stored
 
-_TILE = "dim int, tile long, vectors binary"
-_LINKS = "id long, links long, root long"
-_SCREENED = f"{_LINKS}, tile long, partner long, slot long, doubts binary"
 
-# The most products that a task holds at a time.
-_BLOCK_CELLS = 1 << 20
+@dataclass(frozen=True)
+class Routing:
+    """Two vectors meet if, on any of the ``routes``, none of its random ``planes`` parts them.
+
+    That leaves about ``routes / 2 ** planes`` of all products. Without planes, all vectors meet.
+    """
+
+    planes: int = 0
+    routes: int = 1
+
+    @classmethod
+    def missing(cls, probability: float, threshold: float, planes: int) -> "Routing":
+        """The fewest routes that miss a pair at the threshold with at most this probability."""
+        parted = 1 - (1 - math.acos(threshold) / math.pi) ** planes
+        return cls(planes, math.ceil(math.log(probability, parted)) if parted else 1)
+
+    def buckets(self, vector: str) -> Column:
+        """On each route, the sides of its planes on which the vector lies, as bits."""
+
+        def sides(vectors: pa.Array) -> pa.Array:
+            dims = vectors.value_lengths().to_numpy()
+            found = np.zeros((len(vectors), self.routes), np.int32)
+            for dim in np.unique(dims):
+                rows = int8_tiles.matrix_of(vectors.filter(dims == dim))
+                for route in range(self.routes):
+                    normals = np.random.default_rng(route).normal(size=(dim, self.planes))
+                    found[dims == dim, route] = (rows @ normals > 0) @ 2 ** np.arange(self.planes)
+            return lists_of(found.ravel(), np.arange(len(vectors) + 1) * self.routes)
 
-# Covers the floating-point rounding of scales, errors and scaled products.
-_ROUNDING = 1e-6
+        return F.arrow_udf(sides, "array<int>")(vector) if self.planes else F.lit([0])
 
 
 def embedding_near_duplicates(
@@ -39,18 +62,24 @@ def embedding_near_duplicates(
     vec_id: Column | str = "vec_id",
     embedding: Column | str = "embedding",
     tile_rows: int = 4_096,
+    routing: Routing = Routing(),
 ) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors of one length are linked if their cosine reaches ``threshold``. ``n_links`` counts the
-    other rows linked directly, equal and repeated ones included. ``component_id`` is the smallest id
-    reachable by links, and that vector is kept. A vector that is null, empty or zero, or holds a null
-    or non-finite number, links with nothing. So does a row without an id: it is kept, with a null
-    component. Rows that share an id share their component. Other columns are ignored, and an empty
-    table gives an empty one. ``tile_rows`` bounds a task's memory and does not change the result.
+    other rows linked directly, equal and repeated ones included. ``component_id`` is the smallest
+    id reachable by links, and that vector is kept. A vector that is null, empty or zero, or holds a
+    null or non-finite number, links with nothing. So does a row without an id: it is kept, with a
+    null component. Rows that share an id share their component. Other columns are ignored, and an
+    empty table gives an empty one. ``tile_rows`` bounds a task's memory and does not change the
+    result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
+
+    def recompute(doubtful: pa.Table) -> pa.Table:
+        return int8_tiles.recompute(doubtful, threshold)
+
     rows = _fingerprinted(embeddings, column(vec_id).cast("long"), column(embedding))
     with short_lived(embeddings.sparkSession) as lasting:
         distinct = stored(
@@ -61,21 +90,18 @@ def embedding_near_duplicates(
                 F.count("*").alias("copies"),
                 F.first("vector").alias("vector"),
             )
-            .withColumns({"id": F.monotonically_increasing_id(), "dim": F.size("vector")})
+            .withColumn("id", F.monotonically_increasing_id())
         )
-        screen = partial(_screen, threshold=threshold)
-        screened = stored(_tile_pairs(distinct, tile_rows).mapInArrow(screen, _SCREENED))
-
-        def recompute(doubtful: pa.Table) -> pa.Table:
-            return _recompute(doubtful, threshold)
-
-        recomputed = (
+        pairs = _tile_pairs(_tiles(distinct, routing, tile_rows))
+        screen = partial(int8_tiles.screen, threshold=threshold)
+        screened = stored(pairs.mapInArrow(screen, int8_tiles.SCREENED_SCHEMA))
+        recomputed = stored(
             screened.where("doubts IS NOT NULL")
-            .join(distinct.select("id", "dim", "original", "copies", "vector"), "id")
-            .groupBy("dim", "tile", "partner")
-            .applyInArrow(recompute, _LINKS)
+            .join(distinct.drop("fingerprint"), "id")
+            .groupBy("meeting")
+            .applyInArrow(recompute, int8_tiles.LINKS_SCHEMA)
         )
-        found = screened.select(*recomputed.columns).union(stored(recomputed)).where("links > 0")
+        found = screened.select(*recomputed.columns).union(recomputed).where("links > 0")
         return lasting(_per_row(rows.drop("vector"), distinct, found))
 
 
@@ -88,20 +114,32 @@ def _fingerprinted(embeddings: DataFrame, vec_id: Column, vector: Column) -> Dat
     return embeddings.select(vec_id, vector, fingerprint).toDF("vec_id", "vector", "fingerprint")
 
 
-def _tile_pairs(distinct: DataFrame, tile_rows: int) -> DataFrame:
-    """Pair each tile with itself and with the half of the others that follow it in a circle."""
-    count = distinct.count() // tile_rows + 1
-    dealt = distinct.withColumn("tile", F.pmod(F.xxhash64("fingerprint"), F.lit(count)))
-    tiles = stored(dealt.groupBy("dim", "tile").applyInArrow(_quantised, _TILE))
-    # With an even count, opposite tiles would meet twice.
-    reach = F.when(F.col("tile") < count // 2, count // 2).otherwise((count - 1) // 2)
-    ahead = F.transform(F.sequence(F.lit(0), reach), lambda step: (F.col("tile") + step) % count)
+def _tiles(distinct: DataFrame, routing: Routing, tile_rows: int) -> DataFrame:
+    """Deal the vectors of each cell, a bucket of one route and vector length, into its tiles."""
+    routed = (
+        distinct.withColumns({"dim": F.size("vector"), "buckets": routing.buckets("vector")})
+        .select("*", F.posexplode("buckets").alias("route", "bucket"))
+        .withColumn("cell", F.concat_ws(" ", "dim", "route", "bucket"))
+        .withColumn("earlier", F.slice("buckets", 1, F.col("route")))
+    )
+    counts = routed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    dealt = Lookup(stored(counts)).onto(routed).drop("buckets", "fingerprint")
+    tiles = dealt.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles")).groupBy("cell", "tile")
+    return stored(tiles.applyInArrow(int8_tiles.as_tile, int8_tiles.TILE_SCHEMA))
+
+
+def _tile_pairs(tiles: DataFrame) -> DataFrame:
+    """Pair each tile with itself and with the half of its cell that follows it in a circle."""
+    # With an even number of tiles, opposite ones would meet twice.
+    reach = "IF(tile < tiles DIV 2, tiles DIV 2, (tiles - 1) DIV 2)"
+    ahead = F.expr(f"transform(sequence(0, {reach}), step -> (tile + step) % tiles)")
     guests = tiles.withColumn("partner", F.explode(ahead))
-    hosts = tiles.toDF("dim", "partner", "partner_vectors")
-    # Tiles are small for the work that they cause, so the number of tasks is not left to their size.
-    tasks = max(4 * count, distinct.sparkSession.sparkContext.defaultParallelism)
-    guests, hosts = (side.repartition(tasks, "dim", "partner") for side in (guests, hosts))
-    return guests.join(hosts.hint("shuffle_hash"), ["dim", "partner"])
+    hosts = tiles.selectExpr("cell", "tile AS partner", "vectors AS partner_vectors")
+    # Tiles are small for the work that they cause, so their size must not set the number of tasks.
+    cores = tiles.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(2 * tiles.count(), 1), 32 * cores)
+    guests, hosts = (side.repartition(tasks, "cell", "partner") for side in (guests, hosts))
+    return guests.join(hosts.hint("merge"), ["cell", "partner"])
 
 
 def _per_row(rows: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFrame:
@@ -112,126 +150,6 @@ def _per_row(rows: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFram
     rows = stored(Lookup(stored(counted.where("n_links > 0"))).onto(rows, how="left"))
     forest = found.select("id", "root").distinct().join(distinct, "id").select("original", "root")
     components = Components(forest.union(rows.select("vec_id", "original")))
-    return components.label(rows, "vec_id", "component_id").selectExpr(
-        "vec_id", "zeroifnull(n_links) AS n_links", "component_id", "vec_id <=> component_id AS kept"
+    return components.label(rows.fillna({"n_links": 0}), "vec_id", "component_id").selectExpr(
+        "vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept"
     )
-
-
-def _layout(dim: int) -> np.dtype:
-    """A vector in a tile."""
-    counts = [(name, "<i8") for name in ("id", "original", "copies")]
-    return np.dtype([*counts, ("scale", "<f4"), ("error", "<f4"), ("codes", "i1", (dim,))])
-
-
-def _matrix(table: pa.Table) -> np.ndarray:
-    """Vectors in double precision, scaled by powers of two so that no square overflows."""
-    values = table["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    vectors = values.reshape(len(table), -1)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The int8 codes of the vectors at unit length, their scales and the lengths of their errors."""
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    scales = (np.abs(units).max(axis=1) / 127).astype(np.float32)
-    codes = np.rint(units / scales[:, None])
-    return codes.astype(np.int8), scales, np.linalg.norm(units - codes * scales[:, None], axis=1)
-
-
-def _quantised(table: pa.Table) -> pa.Table:
-    tile = np.empty(len(table), _layout(table["dim"][0].as_py()))
-    for name in ("id", "original", "copies"):
-        tile[name] = table[name]
-    tile["codes"], tile["scale"], tile["error"] = quantise(_matrix(table))
-    return table.select(["dim", "tile"])[:1].append_column("vectors", [[tile.tobytes()]])
-
-
-class _Tally:
-    """The links found among the vectors of one meeting, as counts and a spanning forest."""
-
-    def __init__(self, vectors: np.ndarray | pa.Table) -> None:
-        self._ids, self._originals, self._copies = (
-            np.array(vectors[name]) for name in ("id", "original", "copies")
-        )
-        self._links = np.zeros(len(vectors), np.int64)
-        self._roots = np.arange(len(vectors))
-
-    def add(self, left: np.ndarray, right: np.ndarray) -> None:
-        np.add.at(self._links, left, self._copies[right])
-        np.add.at(self._links, right, self._copies[left])
-        self._roots = merge_roots(self._roots, left, right)
-
-    def columns(self) -> dict[str, np.ndarray]:
-        smallest = self._originals.copy()
-        np.minimum.at(smallest, self._roots, self._originals)
-        return {"id": self._ids, "links": self._links, "root": smallest[self._roots]}
-
-
-def _screen(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(len(batch)):
-            yield _screen_meeting(threshold, **batch[row : row + 1].to_pylist()[0])
-
-
-def _screen_meeting(
-    threshold: float, dim: int, tile: int, partner: int, vectors: bytes, partner_vectors: bytes
-) -> pa.RecordBatch:
-    """Count the sure links of two tiles, and give each vector in doubt a bitmap of later slots."""
-    left, right = (np.frombuffer(side, _layout(dim)) for side in (vectors, partner_vectors))
-    both = left if tile == partner else np.concatenate([left, right])
-    shift = len(both) - len(right)
-    tally, doubts = _Tally(both), np.full(len(both), None)
-    named = np.zeros(len(both), bool)
-    for rows, columns, cosines in _possible_pairs(left, right, threshold):
-        columns += shift
-        one, other = both["error"][rows], both["error"][columns]
-        bound = one + other + one * other + _ROUNDING
-        possible = (rows < columns) & (cosines + bound >= threshold)
-        sure = possible & (cosines - bound >= threshold)
-        tally.add(rows[sure], columns[sure])
-
-        doubters, ranks = np.unique(rows[possible & ~sure], return_inverse=True)
-        bitmaps = np.zeros((len(doubters), len(both)), bool)
-        bitmaps[ranks, columns[possible & ~sure]] = True
-        named |= bitmaps.any(axis=0)
-        for slot, bitmap in zip(doubters, np.packbits(bitmaps, axis=1)):
-            doubts[slot] = bitmap.tobytes()
-
-    doubts[named & np.equal(doubts, None)] = b""
-    found = tally.columns()
-    place = {"tile": np.full(len(both), tile), "partner": np.full(len(both), partner)}
-    slots = {"slot": np.arange(len(both)), "doubts": pa.array(doubts, pa.binary())}
-    involved = (found["links"] > 0) | np.not_equal(doubts, None)
-    return pa.record_batch(found | place | slots).filter(involved)
-
-
-def _possible_pairs(
-    left: np.ndarray, right: np.ndarray, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Block by block, the pairs that the right tile's largest error could lift to the threshold."""
-    # Floating-point matrix routines multiply integers exactly while the sums fit the mantissa.
-    exact = np.float32 if left["codes"].shape[1] * 127**2 < 2**24 else np.float64
-    codes, scales = right["codes"].astype(exact).T, right["scale"].astype(exact)
-    worst = float(right["error"].max())
-    floors = (threshold - left["error"] * (1 + worst) - worst - 2 * _ROUNDING) / left["scale"]
-    height = max(_BLOCK_CELLS // len(right), 1)
-    for top in range(0, len(left), height):
-        products = left["codes"][top : top + height].astype(exact) @ codes
-        products *= scales
-        cells = np.flatnonzero(products >= floors[top : top + height, None])
-        rows, columns = top + cells // len(right), cells % len(right)
-        yield rows, columns, products.ravel()[cells].astype(np.float64) * left["scale"][rows]
-
-
-def _recompute(doubtful: pa.Table, threshold: float) -> pa.Table:
-    """Decide the doubtful pairs of one meeting by their cosine in double precision."""
-    doubtful = doubtful.sort_by("slot")
-    vectors, slots, tally = _matrix(doubtful), doubtful["slot"].to_numpy(), _Tally(doubtful)
-    lengths = np.linalg.norm(vectors, axis=1)
-    for row, bitmap in enumerate(doubtful["doubts"].to_pylist()):
-        if bitmap:
-            others = slots.searchsorted(np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8))))
-            cosines = vectors[others] @ vectors[row] / (lengths[others] * lengths[row])
-            linked = others[cosines >= threshold]
-            tally.add(np.full(len(linked), row), linked)
-    return pa.table(tally.columns())

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from pairgate.llm.embedding_dedup import embedding_near_duplicates, quantise
+from pairgate.llm.embedding_dedup import Routing, embedding_near_duplicates
+from pairgate.llm.int8_tiles import quantise
 from pairgate.llm.queries import embedding_duplicates
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import components_of, table, with_clashes
@@ -33,6 +34,14 @@ def test_the_result_is_that_of_double_precision_however_tiles_are_cut(spark, sli
     assert_same_rows(found, brute_force(range(len(vectors)), vectors))
 
 
+def test_routing_counts_a_link_once_however_many_routes_find_it(spark):
+    vectors, routing = around_the_threshold(), Routing.missing(1e-7, 0.95, planes=4)
+    rows = spark.createDataFrame(list(enumerate(vectors)), SCHEMA)
+    assert rows.select(routing.buckets("embedding")[0]).distinct().count() > 8
+    found = embedding_near_duplicates(rows, tile_rows=90, routing=routing).collect()
+    assert_same_rows(found, brute_force(range(len(vectors)), vectors))
+
+
 def test_the_report_equals_a_comparison_of_all_pairs(spark, corpus):
     ids, vectors = zip(*((row["vec_id"], row["embedding"]) for row in table(corpus, "embeddings")))
     assert_same_rows(embedding_duplicates(spark, str(corpus)).collect(), brute_force(ids, vectors))
@@ -45,7 +54,8 @@ def test_odd_vectors_and_ids(spark):
     rows += [(30, [1.0] * 3_000), (31, [2.0] * 3_000)]
     found = embedding_near_duplicates(with_clashes(spark.createDataFrame(rows, SCHEMA), "vector"))
     expected = [(n, 0, n, True) for n in (*range(12), 22, 23, None)]
-    expected += [(20, 2, 20, True), *[(21, 2, 20, False)] * 2, (30, 1, 30, True), (31, 1, 30, False)]
+    expected += [(20, 2, 20, True), *[(21, 2, 20, False)] * 2]
+    expected += [(30, 1, 30, True), (31, 1, 30, False)]
     assert_same_rows(found.collect(), expected)
 
 
