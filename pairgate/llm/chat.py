@@ -1,9 +1,9 @@
 """Formatting conversations as training windows within a token budget.
 
-A window is ``<s>`` and then, for each turn, ``<|role|>``, a line feed, the text, ``</s>`` and a line
-feed. It holds whole turns only. After the first window of a conversation, each begins with the system
-turn in force and a little history; these repeats are outside the loss mask, so every assistant turn
-is trained on exactly once.
+A window is ``<s>`` and then, for each turn, ``<|role|>``, a line feed, the text, ``</s>`` and a
+line feed. It holds whole turns only. After the first window of a conversation, each begins with the
+system turn in force and a little history; these repeats are outside the loss mask, so every
+assistant turn is trained on exactly once.
 
 Prefix sums of turn tokens cut a conversation into sections of a few windows, and only a section is
 ever held in one row, so a conversation may be of any length. Everything runs in Spark's built-in
@@ -125,7 +125,7 @@ def _placed(turns: DataFrame, tokens: Column | str | None) -> DataFrame:
 
 
 def _sections(placed: DataFrame, length: int, history: int) -> DataFrame:
-    """Per section: the ``turns`` that start in it or just before, and the ``system`` turn before."""
+    """Per section: the ``turns`` that start in or just before it, and its ``system`` turn."""
     own, reached = F.expr(f"start DIV {length}"), F.expr(f"(start + {history}) DIV {length}")
     new = F.col("section") == own
     turn = F.struct(
@@ -161,7 +161,8 @@ def _frames(turns: Column, budget: int, history: int) -> Column:
 
     def with_turn(frames: Column, turn: Column) -> Column:
         fits = turn.stop <= F.try_element_at(frames, F.lit(-1)).until
-        return F.when(fits | ~turn.new, frames).otherwise(F.concat(frames, F.array(opened_by(turn))))
+        one_more = F.concat(frames, F.array(opened_by(turn)))
+        return F.when(fits | ~turn.new, frames).otherwise(one_more)
 
     none = F.array().cast("array<struct<number:long,start:long,since:long,until:long>>")
     return F.aggregate(turns, none, with_turn)
@@ -196,4 +197,5 @@ def _window(frame: Column) -> Column:
 
 def _loss_span(turn: Column, marked_end: Column) -> Column:
     end = marked_end + len(BEGIN) - len(TURN_END)
-    return F.when(turn.target, F.struct((end - F.length(turn.body)).alias("start"), end.alias("end")))
+    start = end - F.length(turn.body)
+    return F.when(turn.target, F.struct(start.alias("start"), end.alias("end")))

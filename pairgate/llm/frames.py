@@ -20,7 +20,7 @@ def text_of(source: Column | str) -> Column:
 
 
 def packed(df: DataFrame, names: Sequence[str] | None = None) -> Column:
-    """The caller's columns in one struct named ``row``, where no working column clashes with them."""
+    """The caller's columns in one struct named ``row``, where they clash with no others."""
     return F.struct(*map(column, df.columns if names is None else names)).alias("row")
 
 

@@ -1,9 +1,9 @@
 """Language identification by unigram models over one fixed vocabulary of pieces.
 
 Every language has its own probabilities for the same pieces. A text's likelihood in a language is
-summed over all ways of cutting it into pieces, so no language is tied to another's segmentation. The
-probabilities are fitted by expectation maximisation, one Spark job per step, over the table of each
-language's distinct words.
+summed over all ways of cutting it into pieces, so no language is tied to another's segmentation.
+The probabilities are fitted by expectation maximisation, one Spark job per step, over the table of
+each language's distinct words.
 """
 
 from collections.abc import Iterator
@@ -42,12 +42,12 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     def predict(self, docs: DataFrame, text: Column | str = "text") -> DataFrame:
-        """Add ``lang_pred`` and ``score``, its posterior probability among equally likely languages.
+        """Add ``lang_pred`` and ``score``, its probability among equally likely languages.
 
-        Both replace columns of the same name. Every row is scored whole and on its own, repeated ones
-        too. A text that is null or has no letter is ``und`` with score 0, as is every text if no
-        language was learned. Of tied languages the first by name wins. An empty table gives an empty
-        one.
+        Both replace columns of the same name. Every row is scored whole and on its own, repeated
+        ones too. A text that is null or has no letter is ``und`` with score 0, as is every text if
+        no language was learned. Of tied languages the first by name wins. An empty table gives an
+        empty one.
         """
         result_type = "struct<lang_pred:string,score:double>"
         return with_fields(docs, over_texts(self._predict, result_type, text, 2 * CHUNK_BYTES))
@@ -94,7 +94,8 @@ def fit_languages(
         sample = class_sample(rows.toDF("label", "text"), rows_per_language)
         counted = sample.mapInArrow(_word_counts, "label string, word string, count long")
         words = stored(counted.groupBy("label", "word").agg(F.sum("count").alias("count")))
-        languages = sorted(name for (name,) in words.select("label").distinct().take(MAX_LANGUAGES + 1))
+        labels = words.select("label").distinct().limit(MAX_LANGUAGES + 1)
+        languages = sorted(label for (label,) in labels.collect())
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"more than {MAX_LANGUAGES} languages; is the label column right?")
 

@@ -54,7 +54,7 @@ class Lattice:
         depths = (np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))).astype(np.int16)
         self._nodes, self._last_nodes = len(data), bounds[1:] - 1
 
-        # A step holds the edges that end equally deep in their words, and the nodes that they reach.
+        # A step holds the edges that end equally deep in their words, and the nodes reached.
         starts, ends, pieces = trie.matches(data)
         order = np.argsort(depths[ends], kind="stable")
         self._steps = []
@@ -81,6 +81,7 @@ class Lattice:
         """The forward algorithm. A node's sum is taken relative to that of the node before it."""
         forward, sums = np.zeros(self._nodes), np.zeros(self._nodes)
         for start, end, piece, nodes in self._steps:
-            np.add.at(sums, end, np.exp(forward[start] + log_probabilities[piece] - forward[end - 1]))
+            paths = forward[start] + log_probabilities[piece]
+            np.add.at(sums, end, np.exp(paths - forward[end - 1]))
             forward[nodes] = forward[nodes - 1] + np.log(sums[nodes])
         return forward

@@ -1,8 +1,8 @@
 r"""The table of license signatures, in order of priority.
 
 A signature is a regular expression over lower-case words with single spaces between them, so
-``GPL-3.0`` reads ``gpl 3 0``. It matches whole words only, and ``\w+`` is any one word. Its keywords
-are words that every match holds. ``license_signatures.txt`` lists the signatures by tier.
+``GPL-3.0`` reads ``gpl 3 0``. It matches whole words only, and ``\w+`` is any one word. Its
+keywords are words that every match holds. ``license_signatures.txt`` lists the signatures by tier.
 """
 
 from importlib.resources import files

@@ -1,9 +1,9 @@
 """Finding license statements with an ordered table of regular expressions.
 
 A text is reduced to lower-case words. A signature is tried only if all its keywords are among them,
-so most texts meet no expression at all. Where detections overlap, one that lies within another gives
-way to it, and of the others the earlier signature wins. Everything runs in Spark's built-in functions,
-row by row, without a shuffle.
+so most texts meet no expression at all. Where detections overlap, one that lies within another
+gives way to it, and of the others the earlier signature wins. Everything runs in Spark's built-in
+functions, row by row, without a shuffle.
 """
 
 import json
@@ -16,18 +16,19 @@ from pairgate.llm.frames import let, packed, running, text_of, unpacked
 from pairgate.llm.license_signatures import SIGNATURES, Signature
 
 _SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
-_RULES = "array<struct<rule:int,label:string,confidence:double,keywords:array<string>,regex:string>>"
+_RULE = "struct<rule:int,label:string,confidence:double,keywords:array<string>,regex:string>"
+_DETECTION_FIELDS = ("start", "end", "rule", "label", "confidence")
 
 
 def scan_licenses(
     docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES, text: Column | str = "text"
 ) -> DataFrame:
-    """Add ``n_words``, ``detections``, ``licenses`` and ``score``, replacing columns of these names.
+    """Add ``n_words``, ``detections``, ``licenses`` and ``score``, replacing any such columns.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, numbered from 0. A detection has
-    its ``start`` and exclusive ``end`` in words, its ``rule`` (the position of the signature), that
-    signature's ``label`` and ``confidence``, and whether it is ``suppressed``. ``licenses`` are the
-    sorted labels of the others, and ``score`` their greatest confidence, or 0.
+    Words are runs of ASCII letters, digits and non-ASCII characters, numbered from 0. A detection
+    has its ``start`` and exclusive ``end`` in words, its ``rule`` (the position of the signature),
+    that signature's ``label`` and ``confidence``, and whether it is ``suppressed``. ``licenses``
+    are the sorted labels of the others, and ``score`` their greatest confidence, or 0.
 
     Every row is scanned whole and on its own, repeated ones too. A null text has no words, and an
     empty table gives an empty one.
@@ -50,7 +51,7 @@ def scan_licenses(
 
 
 def _detections(words: Column, present: Column, signatures: Sequence[Signature]) -> Column:
-    """The matches of the signatures whose keywords are present: by start, longest and earliest first.
+    """The matches of the signatures whose keywords are present: by start, length and rule.
 
     They run over the words with their numbers attached, as in `` mit:7 license:8``, so each match
     says where it is.
@@ -90,14 +91,14 @@ def _rule_table(signatures: Sequence[Signature]) -> Column:
         {"rule": rule, "regex": over_numbered_words(each.pattern), **each._asdict()}
         for rule, each in enumerate(signatures)
     ]
-    return F.from_json(F.lit(json.dumps(rules)), _RULES)
+    return F.from_json(F.lit(json.dumps(rules)), f"array<{_RULE}>")
 
 
 def _resolved(found: Column) -> Column:
     """Mark the sorted detections that lie within another, or overlap one of an earlier rule."""
 
     def marked(each: Column, suppressed: Column) -> Column:
-        fields = (each[name].alias(name) for name in ("start", "end", "rule", "label", "confidence"))
+        fields = (each[name].alias(name) for name in _DETECTION_FIELDS)
         return F.struct(*fields, suppressed.alias("suppressed"))
 
     def by_priority(outer: Column) -> Column:

@@ -60,7 +60,7 @@ class MergeTable:
         return self._pieces[self._pairs.get_indexer(self._keys(left, right))]
 
     def _in_rounds(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """In each round, every word merges its leftmost pair of least rank; finished words leave."""
+        """Each round, every word merges its leftmost pair of least rank; finished words leave."""
         pieces, places = np.full_like(symbols, NONE), np.arange(len(symbols), dtype=np.int32)
         with_next = self._piece_of(symbols, np.roll(symbols, -1))
         with_next[np.cumsum(lengths) - 1] = NONE

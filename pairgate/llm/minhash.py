@@ -85,7 +85,11 @@ def near_duplicates(
         distinct = stored(
             sketches.where("id IS NOT NULL AND n_shingles > 0")
             .groupBy("fingerprint", "n_shingles")
-            .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+            .agg(
+                F.min("id").alias("id"),
+                F.count("*").alias("copies"),
+                F.first("bands").alias("bands"),
+            )
         )
         components = _confirmed(texts, _clusters(distinct), similarity)
 
@@ -104,7 +108,7 @@ def drop_near_duplicates(
     doc_id: Column | str = "doc_id",
     text: Column | str = "text",
 ) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, unchanged. Of rows equal in id and text, one stays."""
+    """The rows that ``near_duplicates`` keeps. Of rows equal in id and text, one stays."""
     classes = near_duplicates(docs, similarity, doc_id, text).where("doc_id IS NOT NULL")
     per_id = classes.groupBy(F.col("doc_id").alias("id"), "kept").count()
     unusual = stored(per_id.where("NOT kept OR count > 1").drop("count"))
@@ -119,7 +123,9 @@ def drop_near_duplicates(
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    banding = Banding.reaching(similarity.threshold, similarity.band_rows, similarity.miss_probability)
+    banding = Banding.reaching(
+        similarity.threshold, similarity.band_rows, similarity.miss_probability
+    )
 
     def sketch(chunk: pa.Array) -> pa.Array:
         return banding.sketch(shingle_sets(chunk, similarity.shingle_words))
@@ -144,8 +150,8 @@ def _confirmed(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
 
     def with_sets(chosen: DataFrame) -> DataFrame:
         sets = partial(shingle_sets, width=similarity.shingle_words)
-        fetched = Lookup(stored(chosen)).onto(texts)
-        return fetched.withColumn("shingles", over_texts(sets, "array<bigint>", "text")).drop("text")
+        shingles = over_texts(sets, "array<bigint>", "text")
+        return Lookup(stored(chosen)).onto(texts).withColumn("shingles", shingles).drop("text")
 
     tiles = members.groupBy("cluster").agg(_tile_count(similarity).alias("tiles"))
     large = Lookup(stored(tiles.where("tiles > 1")))
@@ -170,7 +176,7 @@ def _remaining_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
         {"loose": F.col("component") != F.col("core"), "n_shingles": F.size("shingles")}
     )
 
-    held = sets.select("id", "component", "loose", "n_shingles", F.explode("shingles").alias("shingle"))
+    held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
     reach = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
     shared = Lookup(stored(reach.where("shared").drop("shared")))
     counted = shared.onto(held.where("loose")).groupBy("id", "n_shingles").count()
@@ -210,7 +216,9 @@ def _meet(sets: DataFrame, meetings: Column, similarity: Similarity) -> DataFram
     return gathered.select("members").mapInArrow(forests, "node long, hook long")
 
 
-def _spanning_forests(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[pa.RecordBatch]:
+def _spanning_forests(
+    batches: Iterator[pa.RecordBatch], ratio: Fraction
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, sets = batch["members"].flatten().flatten()
         ids, values = ids.to_numpy(), sets.flatten().to_numpy()

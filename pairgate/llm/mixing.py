@@ -74,10 +74,10 @@ def mix_sources(
 
     Adds ``n_tokens``, ``epoch`` (from 0) and ``draw_order``, the document's place in that epoch, in
     place of columns of the same name. ``tokens`` defaults to the words of the whole ``text``; null
-    or negative counts are 0. A leaf's prefix ends with the document that fills its quota. A document
-    without tokens is drawn like any other, unless its whole leaf has none. A null key names a node of
-    its own. Rows of a leaf whose ids are equal, or null, tie in the order and are drawn together. An
-    empty table gives an empty one.
+    or negative counts are 0. A leaf's prefix ends with the document that fills its quota. A
+    document without tokens is drawn like any other, unless its whole leaf has none. A null key
+    names a node of its own. Rows of a leaf whose ids are equal, or null, tie in the order and are
+    drawn together. An empty table gives an empty one.
     """
     size = word_count() if tokens is None else column(tokens)
     path = F.array(*(column(level.key).cast("string") for level in recipe.levels))
@@ -124,7 +124,7 @@ def leaf_quotas(leaves: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _nodes(leaves: DataFrame, recipe: Recipe) -> DataFrame:
-    """Every node's weight and capacity, and their sums over the siblings that would run out later."""
+    """Every node's weight and capacity, and their sums over the siblings that last longer."""
     path = F.from_json("leaf", "array<string>")
     weights = [level.weight(path[depth]) for depth, level in enumerate(recipe.levels)]
     ancestors = (
@@ -163,7 +163,7 @@ def _draw_order(epoch: str) -> Column:
 
 
 def _prefix_ends(pool: DataFrame) -> DataFrame:
-    """Per leaf, the ``end`` in the draw order at which its documents reach the ``wanted`` tokens."""
+    """Per leaf, the ``end`` in the draw order at which it reaches the ``wanted`` tokens."""
     earlier = Window.partitionBy("leaf").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
     ends = []
     for shift in range(56, -1, -8):

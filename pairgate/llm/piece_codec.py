@@ -108,10 +108,11 @@ class PieceCodec:
 
         ids = per_word.values.to_numpy()
         offsets = per_word.offsets.to_numpy()[bounds.searchsorted(offsets)]
+        one_per_text = np.arange(len(offsets))
         if add_begin:
-            ids, offsets = np.insert(ids, offsets[:-1], self._begin), offsets + np.arange(len(offsets))
+            ids, offsets = np.insert(ids, offsets[:-1], self._begin), offsets + one_per_text
         if add_end:
-            ids, offsets = np.insert(ids, offsets[1:], self._end), offsets + np.arange(len(offsets))
+            ids, offsets = np.insert(ids, offsets[1:], self._end), offsets + one_per_text
         return lists_of(ids, offsets)
 
     def decode(self, lists: pa.Array) -> pa.Array:

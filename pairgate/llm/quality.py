@@ -62,16 +62,17 @@ def judge_quality(
 
     Returns one row per input row, repeated ones too: the columns in ``carry`` (default: all), then
     ``SIGNALS``, ``failed_rules``, ``host``, ``host_failure_rate``, ``host_rejected`` and ``kept``,
-    which replace columns of the same name. A null text has no words. A document with a null or empty
-    ``origin`` has no host and is judged on its own. An empty table gives an empty one.
+    which replace columns of the same name. A null text has no words. A document with a null or
+    empty ``origin`` has no host and is judged on its own. An empty table gives an empty one.
 
     Texts of any length are measured whole and once; the measured rows are stored in the shared
     folder, so carry only what is needed.
     """
-    rows = docs.select(packed(docs, carry), host_of(origin).alias("host"), text_of(text).alias("text"))
+    rows = docs.select(packed(docs, carry), host_of(origin), text_of(text))
+    rows = rows.toDF("row", "host", "text")
     measured = stored(_with_signals(rows).withColumn("failed_rules", rules.failures()))
     failed = F.size("failed_rules") > 0
-    hosts = host_verdicts(measured.select("host", failed.alias("failed")), rules.max_host_failure_rate)
+    hosts = host_verdicts(measured.withColumn("failed", failed), rules.max_host_failure_rate)
     verdicts = Lookup(hosts.select("host", "host_failure_rate", "host_rejected"))
     judged = (
         verdicts.onto(measured, how="left")
@@ -128,8 +129,8 @@ def _beta_prior(hosts: DataFrame) -> tuple[float, float]:
 def _with_signals(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by ``SIGNALS``.
 
-    Repeated three-word windows are found by sorting twice: all windows by a 32-bit hash, packed into
-    one number with their position, and then only those that share a hash by their words.
+    Repeated three-word windows are found by sorting twice: all windows by a 32-bit hash, packed
+    into one number with their position, and then only those that share a hash by their words.
     """
     text, parts, words, lines = map(F.col, ("text", "parts", "words", "lines"))
     hashed, suspects, repeats = map(F.col, ("hashed", "suspects", "repeats"))
@@ -139,7 +140,8 @@ def _with_signals(rows: DataFrame) -> DataFrame:
 
     def words_and_position(key: Column) -> Column:
         at = key.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.array_join(F.slice(words, at + 1, 3), " ").alias("window"), at.alias("at"))
+        window = F.array_join(F.slice(words, at + 1, 3), " ")
+        return F.struct(window.alias("window"), at.alias("at"))
 
     def newly_covered(at: Column, rank: Column) -> Column:
         return F.least(at - F.get(repeats, rank - 1), F.lit(3))

@@ -74,7 +74,8 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*wanted))
 
     def written(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     return scan_secrets(read_corpus_table(spark, folder, "documents")).select(
         "doc_id",
@@ -96,7 +97,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The draws of the training mix: one row per document and epoch, with its leaf and its words."""
+    """The training mix: one row per document and epoch, with its leaf and its words."""
     drawn = mix_sources(read_corpus_table(spark, folder, "documents"), training_recipe())
     return drawn.select(
         "doc_id", domain().alias("domain"), "lang", "source", "n_tokens", "epoch", "draw_order"

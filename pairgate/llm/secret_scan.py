@@ -1,8 +1,8 @@
 """Finding and redacting credentials in texts.
 
 The corpus is indexed shard by shard, where it lies: a task builds the trigram postings of the texts
-in hand, answers each rule's trigram query from them and runs the rule's expression on the candidates
-alone. A rule without mandatory trigrams scans every text. Nothing is shuffled.
+in hand, answers each rule's trigram query from them and runs the rule's expression on the
+candidates alone. A rule without mandatory trigrams scans every text. Nothing is shuffled.
 """
 
 import re
@@ -81,7 +81,9 @@ def scan_secrets(
     overlapping spans. Both replace columns of the same name. Every row is scanned whole and on its
     own, repeated ones too. A null text counts as empty, and an empty table gives an empty one.
     """
-    searches = [(rule, re.compile(rule.pattern, re.ASCII), trigram_query(rule.pattern)) for rule in rules]
+    searches = [
+        (rule, re.compile(rule.pattern, re.ASCII), trigram_query(rule.pattern)) for rule in rules
+    ]
     wanted = set().union(*(trigrams_in(query) for *_, query in searches))
 
     def scan(shard: pa.Array) -> pa.Array:

@@ -46,8 +46,9 @@ class Banding:
     """Signatures of ``2 * groups`` bands, from only ``groups * rows`` permutations.
 
     The minimum and the maximum of two sets under a permutation each agree with a probability equal
-    to their Jaccard similarity. A group of ``rows`` permutations gives one band of minima and one of
-    maxima. The two are negatively correlated, so they miss a pair less often than independent bands.
+    to their Jaccard similarity. A group of ``rows`` permutations gives one band of minima and one
+    of maxima. The two are negatively correlated, so they miss a pair less often than independent
+    bands.
     """
 
     rows: int

@@ -2,9 +2,10 @@
 
 Each model discounts its own bigram counts and backs off to its own continuation counts, and from
 there to continuation counts that both share, so an expression that one class never showed is rare
-in it but not impossible. A word that does not tell the classes apart beyond chance is counted as one
-shared symbol: which such word stands there has the same probability in both models and cancels out.
-The difference of the log-likelihoods per word is turned into a probability by a logistic curve.
+in it but not impossible. A word that does not tell the classes apart beyond chance is counted as
+one shared symbol: which such word stands there has the same probability in both models and cancels
+out. The difference of the log-likelihoods per word is turned into a probability by a logistic
+curve.
 """
 
 from dataclasses import dataclass, replace
@@ -153,7 +154,9 @@ def _telling_stems(counts: DataFrame, min_evidence: float, max_stems: int) -> li
     return [row.item for row in strongest.take(max_stems)]
 
 
-def _calibrated(model: ToxicityModel, sample: DataFrame, class_rows: dict[int, int]) -> ToxicityModel:
+def _calibrated(
+    model: ToxicityModel, sample: DataFrame, class_rows: dict[int, int]
+) -> ToxicityModel:
     """Fit the curve to a histogram of the sample's ratios, with the classes at their true odds."""
     ratio = F.round(F.greatest(F.least("log_ratio", F.lit(10.0)), F.lit(-10.0)), 3)
     histogram = model.score(sample).groupBy("label", ratio).count().collect()
@@ -211,7 +214,8 @@ def _stems(texts: pa.Array) -> Words:
 def _distinct_stems(texts: pa.Array) -> pa.Array:
     stems = _stems(texts)
     owners, codes = np.divmod(pd.unique(stems.owners.astype(np.int64) << 32 | stems.codes), 1 << 32)
-    return lists_of(stems.distinct.take(codes), offsets_of(np.bincount(owners, minlength=len(texts))))
+    counts = np.bincount(owners, minlength=len(texts))
+    return lists_of(stems.distinct.take(codes), offsets_of(counts))
 
 
 def _bigrams(texts: pa.Array, known: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -31,7 +31,7 @@ class Vocabulary:
 
 
 def open_model(path: str | None = None) -> sentencepiece.SentencePieceProcessor:
-    """The model at ``path``, or else ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names."""
+    """The model at ``path``, or else ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     return sentencepiece.SentencePieceProcessor(model_file=path)
 

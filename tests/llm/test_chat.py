@@ -35,7 +35,8 @@ def test_windows_keep_the_system_turn_repeat_history_and_mask_repeats(spark):
 
 def test_a_huge_conversation_is_whole_and_within_the_budget(spark, sliced):
     draw = random.Random(0)
-    roles = ["system", *draw.choices(["user", "assistant", "tool", "system"], [9, 9, 2, 1], k=1_500)]
+    roles = draw.choices(["user", "assistant", "tool", "system"], [9, 9, 2, 1], k=1_500)
+    roles.insert(0, "system")
     sizes = [3 if role == "system" else draw.choice([0, 2, 9, 30, 30, 500]) for role in roles]
     rows = [(7, n, role, f"t{n}", size) for n, (role, size) in enumerate(zip(roles, sizes))]
     turns = spark.createDataFrame(draw.sample(rows, len(rows)), f"{SCHEMA}, size int")
@@ -55,7 +56,8 @@ def test_a_huge_conversation_is_whole_and_within_the_budget(spark, sliced):
 
 
 def test_escaping_removes_control_strings_and_can_be_undone(spark):
-    draw, parts = random.Random(1), ["<", "[", "\\", "/", "s>", "|", ">", "INST]", "</s>", "\n", "$1"]
+    draw = random.Random(1)
+    parts = ["<", "[", "\\", "/", "s>", "|", ">", "INST]", "</s>", "\n", "$1"]
     texts = [("".join(draw.choices(parts, k=8)),) for _ in range(3_000)] + [("a < b[0] \\n <p>",)]
     escaped = spark.createDataFrame(texts, "text string").withColumn("safe", escape(F.col("text")))
     rows = escaped.withColumn("back", unescape(F.col("safe"))).collect()
@@ -66,7 +68,8 @@ def test_escaping_removes_control_strings_and_can_be_undone(spark):
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     long = "😀 word " * 100_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, "x")]
-    rows += [(1, 2, "assistant", None)] * 2 + [(None, 0, "|>\n é", "</s>\n"), (2, 0, "assistant", long)]
+    rows += [(1, 2, "assistant", None)] * 2
+    rows += [(None, 0, "|>\n é", "</s>\n"), (2, 0, "assistant", long)]
     turns = with_clashes(spark.createDataFrame(rows, SCHEMA), "tokens", "start", "system")
     new, targets = read_back(format_chats(turns))
     ordered = [("user", "a"), ("user", "b"), ("", "x"), *[("assistant", "")] * 2, ("user", "last")]

@@ -9,7 +9,7 @@ from tests.llm.helpers import components_of
 
 def labels(spark, links, nodes):
     found = Components(spark.createDataFrame(links, "a long, b long"))
-    return dict(found.label(spark.range(nodes), "id", "component").select("id", "component").collect())
+    return {row.id: row.root for row in found.label(spark.range(nodes), "id", "root").collect()}
 
 
 @pytest.mark.parametrize("task_links", [0, 100_000])

@@ -83,7 +83,7 @@ def test_suppression_equals_a_comparison_of_all_detections(spark):
         outer = {
             (start, end, rule)
             for start, end, rule in found
-            if not any(s <= start and end <= e and (e - s, -r) > (end - start, -rule) for s, e, r in found)
+            if not any(end <= e and (s, -e, r) < (start, -end, rule) for s, e, r in found)
         }
         standing = {
             (start, end, rule)

@@ -32,7 +32,8 @@ def brute_force(texts, width, percent):
         common = len(sets[one] & sets[other])
         return common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common)
 
-    return [(n, len(sets[n]), root, n == root) for n, root in components_of(sets, is_linked).items()]
+    roots = components_of(sets, is_linked)
+    return [(n, len(sets[n]), root, n == root) for n, root in roots.items()]
 
 
 def edited(text, edits, seed):

@@ -65,7 +65,8 @@ def test_each_leaf_gives_whole_epochs_and_then_the_shortest_prefix(spark):
         mixed = mix_sources(docs, recipe, tokens="size")
         return sorted(mixed.select("epoch", "draw_order", "source", "n_tokens", "doc_id").collect())
 
-    everything, mix = drawn(replace(recipe, budget_tokens=10**9)), drawn(recipe, docs.repartition(3))
+    everything = drawn(replace(recipe, budget_tokens=10**9))
+    mix = drawn(recipe, docs.repartition(3))
     assert len(everything) == 3 * len(rows)
     for source, quota in {"hot": 45_000, "rare": 5_000}.items():
         order = [row for row in everything if row.source == source]

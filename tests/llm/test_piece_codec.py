@@ -11,9 +11,9 @@ from pairgate.llm.queries import token_digests
 from pairgate.llm.vocabulary import open_model
 from tests.llm.helpers import by_id, documents, table, with_clashes
 
-fragments = st.sampled_from([" ", "   ", "▁", "a", "aa", "the", "=", "\r", "\n", "<s>", "é", "🧪", "語"])
+fragments = st.sampled_from([*" ▁a=\r\né🧪語", "   ", "aa", "the", "<s>"])
 texts = st.one_of(st.text(), st.lists(fragments, max_size=40).map("".join))
-ids = st.one_of(st.integers(0, 270), st.integers(0, 31_999), st.sampled_from([1, 2, 28_705, 229, 153]))
+ids = st.integers(0, 270) | st.integers(0, 31_999) | st.sampled_from([1, 2, 28_705, 229, 153])
 
 
 @pytest.fixture(scope="module")

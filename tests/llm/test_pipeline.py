@@ -7,7 +7,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     # The password is made up for the test.
     texts = [f"{prose(n, 200)} password = notarealpassword{n}" for n in range(40)]
     texts += [texts[0], texts[1] + " again", None, "", "too short", "buy it now " * 99]
-    rows = [(n, text, [None, "en"][n % 2], [None, "src1"][n % 3 > 0], 0) for n, text in enumerate(texts)]
+    langs, sources = [None, "en"], [None, "src1", "src1"]
+    rows = [(n, text, langs[n % 2], sources[n % 3], 0) for n, text in enumerate(texts)]
     docs, outputs = spark.createDataFrame(rows + rows[:1], DOCUMENTS), []
     schema = docs.schema
     for name, stage in corpus_pipeline.STAGES:
@@ -20,7 +21,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     filtered, distinct, redacted, mixed, encoded = outputs
     assert [row.doc_id for row in filtered] == [0, *range(42)]
     assert [row.doc_id for row in distinct] == list(range(40))
-    assert [row.text for row in redacted] == [f"{prose(n, 200)} password = [REDACTED]" for n in range(40)]
+    cleaned = [f"{prose(n, 200)} password = [REDACTED]" for n in range(40)]
+    assert [row.text for row in redacted] == cleaned
     assert all(row.n_chars == len(row.text) for row in redacted)
     assert set(mixed) < set(redacted) and 32 <= len(set(mixed)) == len(mixed) <= 36
     assert [open_model().decode(row.ids) for row in encoded[:3]] == [row.text for row in mixed[:3]]

@@ -42,13 +42,16 @@ def test_the_report_counts_exactly_keeps_good_documents_and_drops_junk(spark, co
 
 def test_odd_texts_are_counted_exactly(spark):
     draw = random.Random(0)
-    texts = [None, "", " ", "a", "a a a a", "x\n\nx\n \n \nx\r\n", "😀 \xa0\x0b#<>", "a b c " * 50_000]
+    texts = [None, "", " ", "a", "a a a a", "x\n\nx\n \n \nx\r\n", "😀 \xa0\x0b#<>"]
+    texts += ["a b c " * 50_000]
     texts += ["".join(draw.choices(["a", "b", " ", " ", "\n", "\t"], k=90)) for _ in range(150)]
     judged = judge_quality(with_clashes(documents(spark, texts), "kept", "words", "Host"))
     assert_native(judged)
     rows = by_id(judged)
-    assert [tuple(rows[n][name] for name in COUNTS) for n in sorted(rows)] == list(map(counts, texts))
-    assert (rows[0].kept, rows[0].words, rows[0]["a.b"], rows[0].host) == (False, "mine", "mine", "site")
+    for n, text in enumerate(texts):
+        assert tuple(rows[n][name] for name in COUNTS) == counts(text)
+    assert (rows[0].kept, rows[0].host) == (False, "site")
+    assert rows[0].words == rows[0]["a.b"] == "mine"
 
 
 def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_given_the_doubt(spark, sliced):
@@ -74,7 +77,7 @@ def test_no_host_is_rejected_in_a_corpus_that_is_poor_throughout(spark):
 
 def test_urls_are_grouped_by_domain(spark):
     origins = ["https://WWW.Example.org/a?b", "http://m.example.org:80", "Wiki", " ", "http://m.me"]
-    hosts = spark.createDataFrame([(each,) for each in origins], "url string").select(host_of("url"))
+    hosts = spark.createDataFrame(zip(origins), "url string").select(host_of("url"))
     assert [row[0] for row in hosts.collect()] == ["example.org"] * 2 + ["wiki", None, "m.me"]
 
 

@@ -14,7 +14,11 @@ from pairgate.llm.trigrams import TrigramIndex, trigram_query, trigrams_in
 from tests.llm.helpers import by_id, documents, prose, table, with_clashes
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
-GENERIC = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+GENERIC = [
+    ("assign", ASSIGN, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 
 FORMATS = {
     "aws_session": "ASIA" + "Z" * 16,
@@ -37,11 +41,11 @@ FORMATS = {
 }
 
 patterns = st.recursive(
-    st.sampled_from(["a", "b", "C", "abc", "bca", "é", "[ab]", "[^a]", ".", r"\b", "(?=a)", "(?i:Ab)"]),
+    st.sampled_from([*"abCé.", "abc", "bca", "[ab]", "[^a]", r"\b", "(?=a)", "(?i:Ab)"]),
     lambda inner: st.one_of(
         st.lists(inner, min_size=2, max_size=4).map("".join),
         st.tuples(inner, inner).map(lambda pair: "({}|{})".format(*pair)),
-        st.tuples(inner, st.sampled_from(["?", "*", "+", "{2}"])).map(lambda p: "(?:{}){}".format(*p)),
+        st.tuples(inner, st.sampled_from([*"?*+", "{2}"])).map(lambda p: "(?:{}){}".format(*p)),
     ),
     max_leaves=8,
 )
@@ -67,7 +71,8 @@ def candidates(pattern, texts):
 def test_the_report_equals_a_full_scan(spark, corpus, tmp_path):
     texts = [row["text"] for row in table(corpus, "documents")]
     texts += [None, "", "ab", "😀 API_KEY':  'abcdef0123456789x", "toKen=" + "z" * 20, "f" * 15]
-    texts += ["token=secret = " + "z" * 12, "AKIAAKIA" + "Z" * 10, prose(1, 300_000) + " " + "0" * 16]
+    texts += ["token=secret = " + "z" * 12, "AKIAAKIA" + "Z" * 10]
+    texts += [prose(1, 300_000) + " " + "0" * 16]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     report = by_id(secret_report(spark, str(tmp_path)))
     for n, spans in enumerate(map(generic_spans, texts)):
@@ -99,7 +104,8 @@ def test_each_format_is_found_and_redacted(spark):
 def test_overlapping_spans_repeated_rows_and_clashing_columns(spark):
     rows = [(None, f'token = "{"a" * 20}" ok')] * 2 + [(1, None)]
     docs = with_clashes(spark.createDataFrame(rows, "doc_id long, text string"), "secrets")
-    found = [(len(row.secrets), row.redacted) for row in scan_secrets(docs, redact_with="#").collect()]
+    scanned = scan_secrets(docs, redact_with="#").collect()
+    found = [(len(row.secrets), row.redacted) for row in scanned]
     assert found == [(2, 'token = "#" ok')] * 2 + [(0, "")]
 
 

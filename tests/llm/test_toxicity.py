@@ -25,7 +25,7 @@ def test_both_models_are_distributions_and_count_continuations():
     chances = KneserNey.of(keys, counts, 6).probabilities(np.arange(36)).reshape(2, 6, 6)
     assert chances.sum(axis=2) == pytest.approx(np.ones((2, 6))) and (chances > 0).all()
     after_unseen_context = chances[0, 5]
-    # Three contexts outweigh ninety occurrences, and a word of the other class beats one of neither.
+    # Three contexts outweigh ninety occurrences; a word of the other class beats one of neither.
     assert after_unseen_context[3] > after_unseen_context[2]
     assert after_unseen_context[4] > after_unseen_context[5]
 
