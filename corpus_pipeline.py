@@ -21,7 +21,7 @@ REDACTION_MARK = "[REDACTED]"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule, as null and empty texts do, or come from a rejected host."""
+    """Drop documents that break a rule, as null and empty ones do, or whose host is rejected."""
     return judge_quality(docs, carry=DOCUMENT_COLUMNS).where("kept").select(*DOCUMENT_COLUMNS)
 
 
