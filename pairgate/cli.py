@@ -145,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = parser.add_argument_group("input and output").add_argument
     add("-b", "--brokers", type=lambda text: text.split(","), help="Kafka brokers, as in a:1,b:2")
-    add("--starting_offsets", metavar="JSON", default="earliest", help="where to begin on them")
+    add("--starting_offsets", metavar="JSON", help="where to begin on them (default: earliest)")
     add("--capture", metavar="PATH", help="read Parquet records from here, not from the brokers")
     add("--topic_folder", metavar="PATH", help="write topics as folders here, not to the brokers")
     add("--commits", metavar="PATH", help="skip what the job's group has committed in this table")

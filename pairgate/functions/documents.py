@@ -67,8 +67,8 @@ class Document:
         """Build ``parts`` in every row, and ``parts_when`` where its SQL conditions hold.
 
         The conditions must exclude each other. A text that cannot be skimmed, because it is
-        malformed or holds no object where a path goes on, is parsed again as a whole. If it is valid
-        but too much for Spark's parser, its parts are read from a stand-in.
+        malformed or holds no object where a path goes on, is parsed again as a whole. If it is
+        valid but too much for Spark's parser, its parts are read from a stand-in.
 
         Of repeated field names the last counts. Spark offers that as a session setting only, so
         this method switches it on.

@@ -87,20 +87,23 @@ def compact(column: str) -> Column:
     """Rewrite the valid JSON in a column without white space and needless escapes.
 
     Field order is kept. A fraction becomes the shortest text of its double, unless it is too large
-    for one. Spark's writer escapes characters beyond the basic plane as surrogate pairs, so the rare
-    text that holds one has those pairs turned back into characters.
+    for one. Spark's writer escapes characters beyond the basic plane as surrogate pairs, so the
+    rare text that holds one has those pairs turned back into characters.
     """
     text = f"CAST({column} AS STRING)"
-    doubtful = r"""json IS NULL OR contains(json, 'Infinity"') OR json RLIKE r'E(?:(?<=\d{15}E)|-3)'"""
+    # Java may misspell a double that has an exponent and over 15 digits, or is nearly zero.
+    doubtful = r"""json IS NULL OR contains(json, 'Infinity"')
+        OR json RLIKE r'E(?:(?<=\d{15}E)|-3\d\d)'"""
     exact = let("json", _rewritten(text), f"IF({doubtful}, {_rewritten_by_token(text)}, json)")
     pieces = r"regexp_extract_all(json, r'\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]+', 0)"
     character = "CAST(parse_json(concat('\"', piece, '\"')) AS STRING)"
     unescaped = rf"transform({pieces}, piece -> IF(startswith(piece, r'\uD'), {character}, piece))"
-    return F.expr(let("json", exact, rf"IF(contains(json, r'\uD'), array_join({unescaped}, ''), json)"))
+    finished = rf"IF(contains(json, r'\uD'), array_join({unescaped}, ''), json)"
+    return F.expr(let("json", exact, finished))
 
 
 def _by_depth(pieces: str, replacement: str) -> str:
-    """Join the ``replacement`` of each ``piece``, which may use the ``depth`` of nesting after it."""
+    """Join the ``replacement`` of each ``piece``, which may use the ``depth`` after it."""
     depths = """aggregate(
         sequence(0, CAST(log2(size(pieces)) AS INT)),
         transform(pieces, piece -> decode(piece, '[', 1, '{', 1, ']', -1, '}', -1, 0)),
@@ -117,7 +120,7 @@ def _rewritten(text: str) -> str:
 
 
 def _rewritten_by_token(text: str) -> str:
-    """Strings with escapes and fractions are rewritten one by one, and what lies between is kept."""
+    """Strings with escapes and fractions are rewritten one by one; what lies between is kept."""
     as_it_is = r'(?:"[^"\\]*+"|[^"\s\d-]|(?!-0)-?\d++(?![.eE]))++'
     tokens = rf"regexp_extract_all({text}, r'{as_it_is}|{_STRING}|[-+.\deE]++', 0)"
     rewritten = rf"""CASE

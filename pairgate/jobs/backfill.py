@@ -15,7 +15,7 @@ from pairgate.sources.batch_tables import AppendTable
 from pairgate.sources.storage import materialize
 from pairgate.sources.topics import Sink
 
-# A backfill is always the same run and batch, so running it again replaces what it wrote to folders.
+# A backfill is always the same run and batch, so running it again replaces its own folders.
 _RUN_ID, _BATCH_NO = "backfill", 0
 
 

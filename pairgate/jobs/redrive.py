@@ -10,19 +10,16 @@ from pairgate.sources.tables import RECORD_COLUMNS
 def mended(quarantined: DataFrame) -> DataFrame:
     """Drop a malformed record key, and read a value that is not UTF-8 as ISO-8859-1.
 
-    A record whose value is no JSON even then is left untouched, so that it goes back into quarantine
-    with the bytes that it came with.
+    A record whose value is no JSON even then is left untouched, so that it goes back into
+    quarantine with the bytes that it came with.
     """
     value = """IF(is_valid_utf8(STRING(record_value)), record_value,
         BINARY(decode(record_value, 'ISO-8859-1')))"""
+    key = f"IF(NOT mendable OR {is_json('record_key')}, record_key, NULL)"
     return (
         quarantined.withColumn("value", F.expr(value))
         .withColumn("mendable", F.expr(f"value IS NULL OR {is_json('value')}"))
-        .withColumns(
-            {
-                "record_key": F.expr(f"IF(NOT mendable OR {is_json('record_key')}, record_key, NULL)"),
-                "record_value": F.expr("IF(mendable, value, record_value)"),
-            }
-        )
+        .withColumn("record_key", F.expr(key))
+        .withColumn("record_value", F.expr("IF(mendable, value, record_value)"))
         .select(*RECORD_COLUMNS)
     )

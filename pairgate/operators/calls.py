@@ -1,7 +1,7 @@
 """Call graphs of releases: their edges, and which declared dependencies they really call.
 
-A graph is a row of ``sync_key``, ``edges``, ``nodes`` and ``own_count``, the number of leading nodes
-that belong to the release itself.
+A graph is a row of ``sync_key``, ``edges``, ``nodes`` and ``own_count``, the number of leading
+nodes that belong to the release itself.
 """
 
 from pyspark.sql import DataFrame
@@ -39,15 +39,16 @@ def call_usage(graphs: DataFrame, dependencies: DataFrame) -> DataFrame:
     A node with one owner leads straight to it. A node with several is looked for among the caller's
     dependencies instead, so that many owners never meet many callers.
     """
-    own = F.expr("array_distinct(array_compact(filter(nodes, (node, place) -> place < own_count)))")
-    owned = materialize(graphs.select(F.col("sync_key").alias("target_key"), F.explode(own).alias("callee")))
+    own = F.array_compact(F.expr("filter(nodes, (node, place) -> place < own_count)"))
     owning = graphs.where(F.size(own) > 0).select("sync_key", F.lit(True).alias("owns"))
-    owners = owned.groupBy("callee").agg(F.expr("IF(count(*) = 1, min(target_key), NULL) AS target_key"))
+    owned = graphs.select("sync_key", F.explode(F.array_distinct(own))).toDF("target_key", "callee")
+    sole_owner = F.expr("IF(count(*) = 1, min(target_key), NULL) AS target_key")
 
     external = materialize(call_edges(graphs).where("callee_kind = 'external'"))
-    linked = materialize(salted_join(external, owners, "callee"))
-    shared = salted_join(linked.where("target_key IS NULL").drop("target_key"), dependencies, "sync_key")
-    addressed = materialize(shared.withColumn("node", F.struct("target_key", "callee")))
+    linked = materialize(salted_join(external, owned.groupBy("callee").agg(sole_owner), "callee"))
+    shared = linked.where("target_key IS NULL").drop("target_key")
+    addressed = salted_join(shared, dependencies, "sync_key")
+    addressed = materialize(addressed.withColumn("node", F.struct("target_key", "callee")))
     confirmed = salted_join(addressed, owned.selectExpr("struct(*) AS node"), "node", "left_semi")
     calls = (
         linked.where("target_key IS NOT NULL")

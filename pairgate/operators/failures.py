@@ -29,7 +29,7 @@ def failure_entries(lines: DataFrame) -> DataFrame:
         .withColumnRenamed("entry_no", "line_no")
     )
     traced = lines.join(broadcast_if_small(materialize(traces)), ["log_file", "line_no"], "left")
-    suspect = "trace_text IS NOT NULL OR contains(line_text, 'ERROR') OR contains(line_text, 'WARN')"
+    suspect = "trace_text IS NOT NULL OR line_text LIKE ANY ('%ERROR%', '%WARN%')"
     return (
         parse_heads(traced.where(suspect))
         .where(

@@ -123,7 +123,8 @@ class DependencyGraph:
     def _reached_labels(self, labelled: DataFrame) -> DataFrame:
         """Rows of node, ``word`` and the ``bits`` of labels that it reaches, each bit once.
 
-        A pass writes only the bits that are new, and reads the earlier ones of the nodes it touches.
+        A pass writes only the bits that are new, and reads the earlier ones of the nodes it
+        touches.
         """
         news = labelled.selectExpr(
             "node",

@@ -52,4 +52,5 @@ def narrowed_to(table: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _passing(table: DataFrame, keys: DataFrame) -> DataFrame:
     (on,) = keys.columns
-    return KeyFilter.of(keys, on).broadcast().test(table, "_maybe", on).where("_maybe").drop("_maybe")
+    tested = KeyFilter.of(keys, on).broadcast().test(table, "_maybe", on)
+    return tested.where("_maybe").drop("_maybe")

@@ -58,7 +58,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def with_unread(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """Add to each commit the number of its partition's distinct offsets that it leaves ``unread``."""
+    """Add to each commit the number of distinct offsets that it leaves ``unread``."""
     offsets = records.select(*PARTITION, (-F.col("record_offset")).alias("back")).distinct()
     probes = commits.withColumn("back", -F.col("next_offset"))
     is_offset = F.col("next_offset").isNull()

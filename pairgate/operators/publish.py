@@ -26,7 +26,8 @@ def with_pair_values(pairs: DataFrame, records: DataFrame, held: Held | None = N
 
     With ``held``, a first record whose ``is_new`` is false takes its value from there.
     """
-    pairs = materialize(pairs.selectExpr("monotonically_increasing_id() AS pair_no", "struct(*) AS pair"))
+    numbered = pairs.selectExpr("monotonically_increasing_id() AS pair_no", "struct(*) AS pair")
+    pairs = materialize(numbered)
     is_held = "false" if held is None else "NOT pair.first.is_new"
     wanted = pairs.selectExpr(
         "pair_no",
@@ -97,7 +98,7 @@ def route(
 
 
 def _payloads(wanted: DataFrame, records: DataFrame) -> DataFrame:
-    """Add each ``record_id``'s ``record_value``. Few ids go to the scan, and of many a filter does."""
+    """Add each id's ``record_value``. Few ids go to the scan, and of many a filter does."""
     payloads = records.select("record_id", "record_value")
     if measure(wanted).fits_broadcast:
         return payloads.join(F.broadcast(wanted), "record_id")

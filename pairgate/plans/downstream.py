@@ -98,7 +98,8 @@ def sync_state_from_outputs(
     Writes the faulty messages to ``<output>/quarantine`` and the state, from which a job can start,
     to ``<output>/saved_state.parquet``. Keys that waited without a notice cannot be recovered.
     """
-    folder, messages = output_folder(spark, output, "state"), read_table(spark, sf_dir, "published_records")
+    folder = output_folder(spark, output, "state")
+    messages = read_table(spark, sf_dir, "published_records")
     needed = F.expr("IF(is_notice OR problem IS NOT NULL, record_value, NULL)")
     checked = materialize(
         published.checked_messages(messages, RELEASE_SYNC)

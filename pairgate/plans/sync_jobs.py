@@ -274,7 +274,8 @@ def sync_job_offset_commits(
 ) -> DataFrame:
     """Stream daily deliveries, and return the offsets that the job committed after each of them.
 
-    Each position comes with the joins that its partition had completed and the offsets still unread.
+    Each position comes with the joins that its partition had completed and the offsets still
+    unread.
     """
     deployment = _Deployment(spark, sf_dir, output, replace(RELEASE_SYNC, enable_delay=False))
     job, replay = deployment.job(monitored=True), deployment.replay(by_day("received_at"))
@@ -299,8 +300,8 @@ def sync_job_offset_commits(
 def quarantine_redrive(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Run the job, then hand its quarantined records back to it mended; say what became of each.
 
-    The second run takes over the saved state of the first in a new state folder and adds to the same
-    topics. Repeating all this on the same ``output`` publishes nothing again.
+    The second run takes over the saved state of the first in a new state folder and adds to the
+    same topics. Repeating all this on the same ``output`` publishes nothing again.
     """
     deployment = _Deployment(spark, sf_dir, output, RELEASE_SYNC)
     first, folder = deployment.job(), child(deployment.folder, "redrive")
@@ -312,7 +313,8 @@ def quarantine_redrive(spark: SparkSession, sf_dir: str, output: str | None = No
 
     def note(decisions: DataFrame, batch_no: int) -> None:
         met = F.when(decided(JOINED, REPLACED), F.col("previous"))
-        noted = decisions.select("record_id", "topic", "sync_key", "decision", met.record_id, ~met.is_new)
+        own = "record_id", "topic", "sync_key", "decision"
+        noted = decisions.select(*own, met.record_id, ~met.is_new)
         outcomes.append(noted.toDF(*outcomes.columns), batch_no)
 
     second = SyncJob(spark, RELEASE_SYNC, deployment.topics, child(folder, "state"), note)
@@ -413,7 +415,8 @@ def sync_jobs_from_options(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:
     """Check each deployment's options, refuse the bad ones and run the others side by side."""
-    folder, capture = output_folder(spark, output, "deployments"), table_path(sf_dir, "topic_records")
+    folder = output_folder(spark, output, "deployments")
+    capture = table_path(sf_dir, "topic_records")
     deliveries = in_order(spark, capture, RECORD_SCHEMA, "received_at", child(folder, "replay"))
     deployments = read_table(spark, sf_dir, "sync_deployments")
     launched = launch(deployments, deliveries, folder)

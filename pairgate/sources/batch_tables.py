@@ -68,12 +68,12 @@ class UpsertTable:
     """A table with one row per key, which a batch reads and writes at a cost of about its own size.
 
     A batch writes only the rows that it changes, and reading takes each key's row from the last
-    batch that wrote it, naming that in ``batch_no``. Large folders are split into buckets by a row's
-    ``place``, by default the hash of its key, so that looking up a few keys opens few files.
+    batch that wrote it, naming that in ``batch_no``. Large folders are split into buckets by a
+    row's ``place``, by default the hash of its key, so that looking up a few keys opens few files.
 
     Once ``compact_after`` folders have piled up, a batch takes in the newest of them, back to the
-    oldest that is no larger than all after it. So a large folder rests until as much has changed, and
-    the number of folders grows only with the logarithm of the number of rows.
+    oldest that is no larger than all after it. So a large folder rests until as much has changed,
+    and the number of folders grows only with the logarithm of the number of rows.
     """
 
     def __init__(
@@ -124,8 +124,11 @@ class UpsertTable:
         ``at_most`` bounds their number and spares counting them. Of earlier rows that are rewritten
         on the way, only those for which the SQL condition ``keep`` holds stay.
         """
-        folders = self._folders(batch_no)
-        rows, own = self._sized(rows, batch_no, at_most)
+        if at_most is None:
+            rows = materialize(rows)
+            at_most = rows.count()
+        rows = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        folders, own = self._folders(batch_no), _Folder(batch_no, batch_no, max(at_most, 1))
         if len(folders) >= self.compact_after:
             newer = own.rows
             for folder in folders:
@@ -144,13 +147,6 @@ class UpsertTable:
             merged = rows.unionByName(current.drop("batch_no"))
             self.upsert(merged.groupBy(*self.keys).agg(*totals), batch_no, rows.count())
 
-    def _sized(self, rows: DataFrame, batch_no: int, count: int | None) -> tuple[DataFrame, _Folder]:
-        if count is None:
-            rows = materialize(rows)
-            count = rows.count()
-        numbered = rows.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        return numbered, _Folder(batch_no, batch_no, max(count, 1))
-
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.keys))
         latest = rows.groupBy(*self.keys).agg(F.max_by(values, "batch_no").alias("latest"))
@@ -171,9 +167,12 @@ class UpsertTable:
     def _places_of(self, keys: DataFrame, buckets: int) -> list[int] | None:
         if buckets == 1:
             return None
-        return [row[0] for row in keys.select(F.pmod(self._place, F.lit(buckets))).distinct().collect()]
+        places = keys.select(F.pmod(self._place, F.lit(buckets))).distinct()
+        return [place for (place,) in places.collect()]
 
-    def _scan(self, folders: dict[_Folder, int], places: Collection[int] | None = None) -> DataFrame:
+    def _scan(
+        self, folders: dict[_Folder, int], places: Collection[int] | None = None
+    ) -> DataFrame:
         paths = []
         for folder, buckets in folders.items():
             path = self._path_of(folder.last)

@@ -87,6 +87,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._store.isFile(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The entries of a folder; none if it does not exist."""
         if not self.exists(folder):

@@ -1,9 +1,9 @@
 """The input tables: one ``<name>.parquet`` file or folder each, read with a declared schema."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from pairgate.sources.storage import Files
+
 # A record as a consumer read it. Arrival order is received_at, then the unique record_id.
 RECORD_SCHEMA = (
     "record_id BIGINT, topic STRING, partition_no BIGINT, record_offset BIGINT, "
@@ -54,8 +54,9 @@ def stream_files(spark: SparkSession, path: str, schema: str, **options: int) ->
 
     A file stream refuses the path of a single file, but takes a pattern that matches only it.
     """
-    pattern = re.sub(r"\.parquet$", ".{parquet}", path)
-    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+    if Files(spark, path).is_file(path):
+        path = f"{path[:-1]}{{{path[-1]}}}"
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -24,8 +24,9 @@ class Sink(Protocol):
 class TopicFolders:
     """One folder per topic. A repeated batch replaces itself, so delivery is exactly once.
 
-    Jobs that publish to the same topic keep apart by their ``writer`` names, and the runs of one job
-    by their ids, so a run that starts from a new state folder adds to what the earlier ones wrote.
+    Jobs that publish to the same topic keep apart by their ``writer`` names, and the runs of one
+    job by their ids, so a run that starts from a new state folder adds to what the earlier ones
+    wrote.
     """
 
     def __init__(self, spark: SparkSession, folder: str, writer: str = "sync") -> None:

@@ -109,8 +109,8 @@ class Clock:
 def _slowest(times: Collection[PartitionTime], started_us: int, patience_s: float) -> int | None:
     """The event time of the slowest partition heard within ``patience_s`` before the last record.
 
-    A partition that has sent nothing yet is not known, so all are waited for that long at the start.
-    Once all are idle, the one that was heard last sets the time.
+    A partition that has sent nothing yet is not known, so all are waited for that long at the
+    start. Once all are idle, the one that was heard last sets the time.
     """
     idle_before = max(times).received_us - max(patience_s, 0) * 1_000_000
     if started_us > idle_before:

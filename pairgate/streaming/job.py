@@ -79,9 +79,10 @@ class SyncJob:
         """Start from the state that another run saved, unless there is state already."""
         if self.state.last_batch is None:
             writers = self.state.key_table.upsert, self.state.add_alarms
-            loads = zip(writers, from_saved(saved, self.options))
+            tables = from_saved(saved, self.options)
+            loads = (partial(write, rows, ADOPTED_BATCH) for write, rows in zip(writers, tables))
             with short_lived(self.spark):
-                concurrently(self.spark, (partial(load, rows, ADOPTED_BATCH) for load, rows in loads))
+                concurrently(self.spark, loads)
             self.state.finish(ADOPTED_BATCH, Clock())
 
     def export(self) -> DataFrame:
@@ -125,7 +126,8 @@ class SyncJob:
         options, clock = self.options, self.state.clock
         if options.enable_delay and options.watermark_rule == "slowest_partition":
             if clock.advance(SILENCE, options, quiet_s).watermark_ms != clock.watermark_ms:
-                self._handle(no_rows(self.spark, RECORD_SCHEMA), self.state.next_batch, None, quiet_s)
+                nothing = no_rows(self.spark, RECORD_SCHEMA)
+                self._handle(nothing, self.state.next_batch, quiet_s=quiet_s)
 
     def _check_checkpoint(self) -> None:
         """Refuse to go on if either the stream's checkpoint or the state was reset alone."""
@@ -136,11 +138,11 @@ class SyncJob:
         if not agree:
             raise OptionError(
                 f"state_folder: {self._checkpoint} does not belong to the state beside it; to read "
-                "from other offsets, hand the state over to a new folder with save_to and saved_state"
+                "from other offsets, hand the state to a new folder with save_to and saved_state"
             )
 
     def _keep_time(self, query: StreamingQuery) -> None:
-        """Wait for the stream to end. Spark runs no batch without records, but partitions go idle."""
+        """Wait for the stream to end. Partitions go idle even while Spark runs no batch."""
         while not query.awaitTermination(max(self.options.idle_seconds / 10, 1)):
             with self._one_at_a_time:
                 self.pass_time(time.monotonic() - self._last_heard)
@@ -157,9 +159,11 @@ class SyncJob:
     def _handle(
         self, records: DataFrame, batch_no: int, mark: StreamMark | None = None, quiet_s: float = 0
     ) -> None:
+        if self.cache_input:
+            records.cache()
         try:
             with short_lived(self.spark):
-                clock = self._write(records.cache() if self.cache_input else records, batch_no, quiet_s)
+                clock = self._write(records, batch_no, quiet_s)
         finally:
             if self.cache_input:
                 records.unpersist()
@@ -193,7 +197,8 @@ class SyncJob:
             writes.append(partial(state.add_alarms, pending, at_most=traffic.records))
             logged = logged.unionByName(events.delay_events(notices))
         writes.append(partial(self.events.append, logged))
-        for topic, messages in route(outcomes.where("second IS NOT NULL"), carrying, options).items():
+        pairs = outcomes.where("second IS NOT NULL")
+        for topic, messages in route(pairs, carrying, options).items():
             writes.append(partial(self.sink.publish, messages, topic, state.run_id))
         if self.observer is not None:
             writes.append(partial(self.observer, step.decisions(history)))
@@ -206,7 +211,7 @@ class SyncJob:
         return clock
 
     def _history(self, arrivals: DataFrame, clock: Clock) -> DataFrame:
-        """The decisions on a batch, from the state of the keys with a record or a due alarm in it."""
+        """The decisions on a batch, from the state of the keys with a record or a due alarm."""
         options, state = self.options, self.state
         ringing = options.enable_delay and clock.watermark_ms is not None
         stored = state.alarms(clock.watermark_ms).where(F.lit(ringing))
@@ -216,6 +221,8 @@ class SyncJob:
             return known if state.last_batch is None else materialize(known)
 
         def place() -> DataFrame | None:
-            return step.due_alarms(arrivals, stored, state.clock, clock, options) if ringing else None
+            if not ringing:
+                return None
+            return step.due_alarms(arrivals, stored, state.clock, clock, options)
 
         return step.history(arrivals, *concurrently(self.spark, [recall, place]))

@@ -23,7 +23,7 @@ _FINISHED_NAME = re.compile(r"(-?\d+)\.json")
 
 
 class StreamMark(NamedTuple):
-    """A micro-batch of a stream: the id in the stream's checkpoint, and the batch's number there."""
+    """A micro-batch of a stream: the id in the stream's checkpoint, and its number there."""
 
     stream_id: str
     micro_batch: int
@@ -93,7 +93,7 @@ class SyncState:
         return self.key_table.read(self._unfinished, among, ["value"]).drop("batch_no")
 
     def alarms(self, until_ms: int | None = None) -> DataFrame:
-        """The pending alarms, perhaps repeated, or those up to a time. Without notices they rest."""
+        """The pending alarms, perhaps repeated, or those up to a time; none without notices."""
         if not self.options.enable_delay:
             return no_rows(self.spark, ALARMS_SCHEMA)
         minutes = None

@@ -1,8 +1,8 @@
 """One batch of the incremental join, as DataFrame transformations.
 
 The state of a key takes part as a record that arrived before the batch, and an alarm as an observer
-at the place where it is due. So the same operator that joins a whole table also joins a micro-batch,
-and spreads a hot key over many tasks in the same way.
+at the place where it is due. So the same operator that joins a whole table also joins a
+micro-batch, and spreads a hot key over many tasks in the same way.
 """
 
 from pyspark.sql import DataFrame
@@ -60,7 +60,7 @@ def decisions(history: DataFrame) -> DataFrame:
 
 
 def outcomes(history: DataFrame) -> DataFrame:
-    """One row per key that the batch changes: a pair, or without ``second`` the record that waits."""
+    """Per key that the batch changes: a pair, or without ``second`` the record that waits."""
     joins, own = decided(JOINED), as_struct(history)
     waits = F.expr(f"is_last AND NOT decision <=> '{DROPPED}'")
     first = F.when(joins | F.col("alarm").isNotNull(), F.col("previous")).otherwise(own)
@@ -72,7 +72,7 @@ def outcomes(history: DataFrame) -> DataFrame:
 
 
 def changed_keys(outcomes: DataFrame) -> DataFrame:
-    """The state rows to write. A joined key keeps its flag and the time whose alarm it cancelled."""
+    """The state rows to write. A joined key keeps its flag and the time of the record it used."""
     return outcomes.selectExpr(
         "sync_key",
         "second IS NOT NULL AS join_done",
@@ -87,7 +87,9 @@ def pending_alarms(history: DataFrame, clock: Clock, options: SyncOptions) -> Da
     """The alarms that the batch sets and that are not due by its end."""
     armed = decisions(history).where(decided(STORED, REPLACED))
     alarms = armed.selectExpr("sync_key", f"event_ms + {options.window_ms} AS alarm_ms").distinct()
-    return alarms if clock.watermark_ms is None else alarms.where(f"alarm_ms > {clock.watermark_ms}")
+    if clock.watermark_ms is None:
+        return alarms
+    return alarms.where(F.col("alarm_ms") > clock.watermark_ms)
 
 
 def notices(history: DataFrame, options: SyncOptions) -> DataFrame:
@@ -101,7 +103,8 @@ def notices(history: DataFrame, options: SyncOptions) -> DataFrame:
             f"""IF(previous.is_new, previous.record_id = alarm.set_by.record_id,
                 alarm.alarm_ms = previous.event_ms + {options.window_ms})"""
         )
-    return fired.selectExpr("sync_key", "alarm.alarm_ms", *ARRIVAL, "previous AS carried").distinct()
+    raised = fired.selectExpr("sync_key", "alarm.alarm_ms", *ARRIVAL, "previous AS carried")
+    return raised.distinct()
 
 
 def stale_alarms(history: DataFrame, options: SyncOptions) -> DataFrame:

@@ -164,5 +164,6 @@ def log_failure_entries(tables):
         if match := head.fullmatch(once[place] or ""):
             time, level, logger, message = match.groups()
             timed = parse_line(f"[{time}] [{level}] [] [] - [JOIN] [] [] [0i] [0] []")
-            if timed and (trace or timed[1] == "ERROR" or timed[1] == "WARN" and message[:1] != "["):
+            notable = ("ERROR",) if message.startswith("[") else ("ERROR", "WARN")
+            if timed and (trace or timed[1] in notable):
                 yield *place, *timed[:2], logger, message, "\n".join(trace) or None

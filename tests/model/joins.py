@@ -308,8 +308,9 @@ def dependency_call_usage(tables):
     for key, targets in _dependencies(tables).items():
         for target in targets - {key}:
             used = [edge for edge in edges[key, "external"] if edge[2] in owned.get(target, ())]
-            verdict = "called" if used else "unused" if owned[key] and owned.get(target) else "unknown"
-            yield key, target, sum(edge[3] for edge in used), len({edge[1] for edge in used}), verdict
+            calls, callers = sum(edge[3] for edge in used), len({edge[1] for edge in used})
+            otherwise = "unused" if owned[key] and owned.get(target) else "unknown"
+            yield key, target, calls, callers, "called" if used else otherwise
 
 
 def distances(dependencies, start):

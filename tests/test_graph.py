@@ -65,6 +65,18 @@ def test_dependents_count_once_whatever_the_routes(spark, needs):
     assert_same_rows(counts.collect(), expected)
 
 
+def test_many_targets_are_followed_in_groups_of_bounded_size(spark, monkeypatch):
+    needs = {f"user{number}": {f"t{number}", f"twin{number}"} for number in range(150)}
+    needs |= {"hub": set(needs), **{f"fan{number}": {"hub"} for number in range(100)}}
+    sizes, measure = [], graph.measure
+    monkeypatch.setattr(graph, "MAX_LABEL_ROWS", 1)
+    monkeypatch.setattr(graph, "measure", lambda rows: sizes.append(measure(rows)) or sizes[-1])
+    targets = [f"{name}{number}" for name in ("t", "twin") for number in range(150)]
+    counts = graph_of(spark, needs).dependent_counts(nodes(spark, targets))
+    assert_same_rows(counts.collect(), [(target, 1, 102) for target in targets])
+    assert max(size.rows for size in sizes) <= 100
+
+
 def test_waves_leave_out_what_reaches_a_cycle(spark, needs):
     wave = waves(needs)
     assert "diamond" in wave and "above_loop" not in wave

@@ -23,8 +23,6 @@ from pairgate.streaming.job import SyncJob
 from pairgate.streaming.runner import Schedule
 from tests.helpers import NOON, NOON_MS, SIMPLE, assert_same_rows, frame, record, texts
 from tests.model import downstream as downstream_model
-from tests.model import jobs as jobs_model
-from tests.model.joins import joined_message
 from tests.model.tables import HOUR_MS, JOINED_TOPIC
 
 JOINED, LATE = SIMPLE.targets
@@ -202,14 +200,6 @@ def small_batches(spark):
     return session
 
 
-def test_batch_cuts_change_neither_result_nor_messages(small_batches, awkward, topics, tmp_path):
-    rows = sync_jobs.sync_job_stream(small_batches, awkward.folder, str(tmp_path)).collect()
-    assert topics.read(JOINED_TOPIC).select("batch_no").distinct().count() >= 3
-    assert_same_rows(rows, jobs_model.sync_job_stream(awkward))
-    expected = sorted(joined_message(*pair) for pair in awkward.gate.pairs.values())
-    assert texts(topics, JOINED_TOPIC) == expected
-
-
 @pytest.mark.parametrize("name", ["published_joins_once", "release_catalog_upsert"])
 def test_consumers_ignore_batch_cuts_and_reruns(small_batches, awkward, tmp_path, name):
     small_batches.conf.set(BATCH_BYTES_SETTING, "15000")

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import SparkSession
 
 from pairgate import OptionError, cli
 from pairgate.plans import catalog
@@ -63,6 +64,27 @@ def test_options_built_in_code_are_checked_too(changes):
         replace(SIMPLE, **changes)
 
 
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"max_records": 5},
+        {"starting_offsets": "latest"},
+        {"idle_seconds": 5, "watermark_rule": "newest"},
+        {"watermark_rule": "newest", "mode": "backfill"},
+    ],
+)
+def test_an_option_that_would_be_ignored_is_refused(changes):
+    with pytest.raises(OptionError, match=f"{next(iter(changes))} does not apply"):
+        cli.parse_arguments(arguments(capture="in", topic_folder="out", **changes))
+
+
+def test_parallelism_sets_the_number_of_shuffle_partitions(spark, monkeypatch):
+    setting, seen = "spark.sql.shuffle.partitions", []
+    monkeypatch.setattr(cli, "run", lambda session, *_: seen.append(session.conf.get(setting)))
+    monkeypatch.setattr(SparkSession, "_instantiatedSession", spark.newSession())
+    assert cli.main(arguments(parallelism=3)) == 0 and seen == ["3"]
+
+
 @pytest.mark.parametrize("mode", ["stream", "daily", "backfill"])
 def test_each_mode_runs_from_the_command_line(spark, tmp_path, mode):
     rows = [record(1, "left", "a"), record(2, "left", "b"), record(3, "right", "a", 5)]

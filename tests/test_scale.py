@@ -1,19 +1,24 @@
 """Properties that only matter on a cluster: spread of hot keys, pushdown and checked broadcasts."""
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from pairgate.operators import balance, lookup
+from pairgate.jobs.backfill import backfill
+from pairgate.operators import balance, lookup, publish
 from pairgate.operators.balance import broadcast_if_small, salted_join
 from pairgate.operators.decode import HEADER
+from pairgate.operators.key_audit import near_misses
 from pairgate.operators.pairing import decide
+from pairgate.operators.saved_state import with_alarm_lists
 from pairgate.operators.watermarks import with_high_water
 from pairgate.plans import delays, joins
 from pairgate.plans.releases import release_records
 from pairgate.sources.storage import shared_root
-from tests.helpers import assert_same_rows, plan_of
+from pairgate.sources.topics import TopicFolders
+from tests.helpers import SIMPLE, assert_same_rows, frame, plan_of, record
 
 ROWS = 600_000
 
@@ -92,9 +97,59 @@ def test_keys_come_from_one_pruned_scan_without_python(spark, given):
     assert "Python" not in plan
 
 
+def scan_to_exchange(df):
+    """The plan's operators from the scan of payloads up to the first exchange above it."""
+
+    def path(node):
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        if not children:
+            return [node.nodeName()] if "record_value" in node.toString() else []
+        below = next(filter(None, map(path, children)), [])
+        return below and [*below, node.nodeName()]
+
+    names = path(df._jdf.queryExecution().executedPlan().executedPlan())
+    return names[: next(at for at, name in enumerate(names) if "Exchange" in name) + 1]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, balance.BROADCAST_BYTES])
 @pytest.mark.parametrize("messages", [joins.joined_envelope_json, delays.delay_envelope_json])
-def test_payloads_are_never_broadcast(spark, given, messages):
-    assert "Broadcast" not in plan_of(messages(spark, given.folder))
+def test_payloads_are_filtered_at_the_scan_and_never_broadcast(
+    spark, awkward, monkeypatch, messages, broadcast_bytes
+):
+    monkeypatch.setattr(balance, "BROADCAST_BYTES", broadcast_bytes)
+    operators = scan_to_exchange(messages(spark, awkward.folder))
+    assert "BroadcastHashJoin" in operators and operators[-1] == "Exchange"
+
+
+def test_a_backfill_fetches_payloads_once(spark, tmp_path):
+    rows = [record(1, "left", "a"), record(2, "left", "b"), record(3, "right", "a", 5)]
+    topics = TopicFolders(spark, str(tmp_path))
+    with patch.object(publish, "_payloads", wraps=publish._payloads) as fetch:
+        backfill(frame(spark, rows), SIMPLE, topics, str(tmp_path / "quarantine"))
+    assert fetch.call_count == 1
+    assert [topics.read(target).count() for target in SIMPLE.targets] == [1, 1]
+
+
+def test_ids_too_many_for_one_filter_are_taken_in_ranges(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "FILTER_BYTES", 1_000)
+    passed = lookup.narrowed_to(spark.range(100_000), spark.range(0, 100_000, 100))
+    found = [row.id for row in passed.collect()]
+    assert set(range(0, 100_000, 100)) <= set(found) and len(set(found)) == len(found) < 2_000
+
+
+def test_a_fold_with_many_spellings_is_paired_by_many_tasks(skewed):
+    spellings = skewed.sparkSession.range(3_000).selectExpr(
+        "concat('k', translate(bin(id), '01', concat(' ', chr(9)))) AS sync_key",
+        "IF(id % 2 = 0, 'left', 'right') AS topic",
+        *("id AS event_ms", "0L AS received_us", "id AS record_id"),
+    )
+    assert busiest_task(near_misses(spellings, SIMPLE.topics), "cause") < 1_500**2 / 5
+
+
+def test_the_alarms_of_a_joined_key_are_never_gathered(skewed):
+    keys = skewed.sparkSession.sql("SELECT 'hot' AS sync_key, true AS join_done")
+    alarms = skewed.selectExpr("sync_key", "event_ms AS alarm_ms")
+    assert with_alarm_lists(keys, alarms).first().alarms is None
 
 
 def test_a_cluster_must_name_a_shared_folder():

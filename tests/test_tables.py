@@ -1,10 +1,13 @@
 """The tables that are written batch by batch, and the paths below a job's folder."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from pairgate.sources import batch_tables
 from pairgate.sources.batch_tables import AppendTable, UpsertTable
-from pairgate.sources.storage import child
+from pairgate.sources.storage import child, materialize, short_lived, stored
 
 SCHEMA = "key STRING, n BIGINT"
 
@@ -25,16 +28,34 @@ def test_totals_survive_repeats_and_compaction(spark, tmp_path):
         table.accumulate(rows, batch_no, F.sum("n").alias("n"))
     singles = [(f"only {number}", 1, number) for number in range(5)]
     assert sorted(table.read().collect()) == [("all", 5, 4), *singles]
-    assert not (tmp_path / "changes_0").exists()
+    assert not (tmp_path / "batch_0").exists()
+
+
+def test_folders_stay_few_and_a_large_one_rests_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "BUCKET_ROWS", 100)
+    first_run, table = (UpsertTable(spark, str(tmp_path), SCHEMA, ["key"]) for _ in range(2))
+    first_run.upsert(spark.range(1_000).selectExpr("STRING(id) AS key", "0L AS n"), 0)
+    loaded = set(tmp_path.glob("batch_0/*/*.parquet"))
+    for number in range(1, 41):
+        rows = spark.sql(f"SELECT '{number % 20}' AS key, {number}L AS n")
+        (first_run if number < 3 else table).upsert(rows, number, at_most=1)
+        assert len(list(tmp_path.iterdir())) <= table.compact_after + 3
+
+    assert set(tmp_path.glob("batch_0/*/*.parquet")) == loaded
+    assert (tmp_path / "batch_1").exists(), "a run removes only the folders that it wrote itself"
+    assert table.read().count() == 1_000
+    found = table.read(among=spark.sql("SELECT explode(array('1', '500', 'none')) AS key"))
+    assert sorted(found.collect()) == [("1", 21, 21), ("500", 0, 0)]
+    assert sum("batch_0" in path for path in found.inputFiles()) <= 3 < len(loaded)
 
 
-def test_compaction_leaves_the_folders_of_other_runs(spark, tmp_path):
-    rows = spark.sql("SELECT 'k' AS key, 1L AS n")
-    UpsertTable(spark, str(tmp_path), SCHEMA, ["key"]).replace(rows, 0)
-    second_run = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
-    for batch_no in (1, 2, 3):
-        second_run.replace(rows, batch_no)
-    assert {path.name for path in tmp_path.iterdir()} == {"snapshot_0", "snapshot_2", "snapshot_3"}
+def test_a_block_removes_its_intermediates_but_not_its_result(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = {*shared.glob("table-*"), *shared.glob("*/rdd-*")}
+    with short_lived(spark) as lasting:
+        result = lasting(stored(materialize(spark.range(3))))
+    assert len({*shared.glob("table-*"), *shared.glob("*/rdd-*")} - before) == 1
+    assert result.count() == 3
 
 
 @pytest.mark.parametrize("name", ["..", "../up", "a/b", "_hidden", ".hidden", "a*", "{a,b}", "a:b"])
