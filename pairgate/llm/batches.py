@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pairgate.llm.frames import text_of
 
-CHUNK_BYTES = 4 << 20
+# Work on a chunk takes some forty times its size, outside the memory that Spark manages.
+CHUNK_BYTES = 1 << 20
 
 
 def over_texts(
@@ -26,6 +27,7 @@ def over_texts(
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, chunks(batch, pc.binary_length(batch), chunk_bytes))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_chunks, result_type)(F.make_valid_utf8(text_of(text)))
 

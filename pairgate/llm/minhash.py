@@ -28,9 +28,6 @@ from pairgate.llm.frames import Lookup, column, packed, text_of
 from pairgate.llm.shingles import SKETCH_TYPE, Banding, overlaps, shingle_sets
 from pairgate.sources.storage import short_lived, stored
 
-# Small chunks keep a batch's shingles in the processor's cache while they are permuted.
-_SKETCH_BYTES = 1 << 20
-
 # In a ring of up to three tiles, every two of them meet.
 _RING_TILES = 3
 
@@ -130,7 +127,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(chunk: pa.Array) -> pa.Array:
         return banding.sketch(shingle_sets(chunk, similarity.shingle_words))
 
-    sketched = over_texts(sketch, SKETCH_TYPE, "text", _SKETCH_BYTES)
+    sketched = over_texts(sketch, SKETCH_TYPE, "text")
     return texts.select("id", sketched.alias("sketch")).select("id", "sketch.*")
 
 
