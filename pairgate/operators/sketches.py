@@ -62,7 +62,7 @@ class KeyFilter:
     @classmethod
     def of(cls, keys: DataFrame, key: str = "sync_key") -> KeyFilter:
         block_count = keys.count() // (KEYS_PER_WORD * WORDS_PER_BLOCK) + 1
-        words = ", ".join(f"bit_or(IF(word_no = {n}, bits, 0))" for n in range(WORDS_PER_BLOCK))
+        words = ", ".join(f"bit_or(IF(_word = {n}, _bits, 0))" for n in range(WORDS_PER_BLOCK))
         every_block = keys.sparkSession.range(block_count).toDF("block_no")
         blocks = (
             keys.select(*_address(key, block_count))
@@ -91,7 +91,7 @@ class KeyFilter:
     def test(self, keys: DataFrame, name: str, key: str = "sync_key") -> DataFrame:
         """Add to distinct keys a flag that is false only for keys that are certainly absent."""
         probed = keys.select("*", *_address(key, self.block_count)).join(self.blocks, "block_no")
-        return probed.select(*keys.columns, F.expr("(words[word_no] & bits) = bits").alias(name))
+        return probed.select(*keys.columns, F.expr("(words[_word] & _bits) = _bits").alias(name))
 
 
 def _address(key: str, block_count: int) -> list[Column]:
@@ -102,6 +102,6 @@ def _address(key: str, block_count: int) -> list[Column]:
     )
     return [
         F.expr(f"pmod(xxhash64(1, {key}), {block_count}) AS block_no"),
-        F.expr(f"CAST(pmod(xxhash64(2, {key}), {WORDS_PER_BLOCK}) AS INT) AS word_no"),
-        F.expr(f"{bits} AS bits"),
+        F.expr(f"CAST(pmod(xxhash64(2, {key}), {WORDS_PER_BLOCK}) AS INT) AS _word"),
+        F.expr(f"{bits} AS _bits"),
     ]
