@@ -3,8 +3,12 @@
 Each stage takes the documents that the one before it kept, and its result is written as Parquet in
 the shared folder before the next one starts. All stages but the last return the columns of the
 documents table and drop any others. An empty table passes through all of them.
+
+Run it as ``spark-submit corpus_pipeline.py <folder with documents.parquet> <new result folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from pairgate.llm.mixing import mix_sources
 from pairgate.llm.piece_codec import encode_pieces
 from pairgate.llm.quality import judge_quality
 from pairgate.llm.secret_scan import scan_secrets
+from pairgate.session import build_session
 from pairgate.sources.storage import short_lived
 
 REDACTION_MARK = "[REDACTED]"
@@ -80,3 +85,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 write = beyond_the_run if number == len(STAGES) else beyond_the_stage
                 docs = write(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a table of documents into token ids.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("result", help="new Parquet folder for the encoded documents")
+    arguments = parser.parse_args()
+    spark = build_session("corpus_pipeline")
+    with short_lived(spark):
+        run(spark, arguments.tables).write.parquet(arguments.result)
+
+
+if __name__ == "__main__":
+    main()
