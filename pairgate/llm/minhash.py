@@ -5,7 +5,8 @@
    cluster. Each lies in one cluster, so its set is not shipped once per band.
 3. Sets meet in tasks, which count exact overlaps and return a spanning forest, never all pairs. A
    cluster too large for one meeting is dealt into tiles, and each tile meets the next in a ring.
-   That joins a large family of near copies in linear work.
+   The cluster's most typical document attends every meeting. That joins a large family of near
+   copies in linear work, even if each is close enough only to their original.
 4. What the ring left apart is settled exactly. A document outside its cluster's largest component
    can gain a link only if enough of its shingles occur in other components; those that pass this
    test meet every tile of their cluster.
@@ -132,14 +133,15 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _clusters(distinct: DataFrame) -> DataFrame:
-    """``id``, ``cluster`` and ``n_shingles`` of the documents that share a band with another."""
-    bands = distinct.select("id", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    shared = Lookup(stored(buckets.where("first < last").drop("last")))
-    links = Components(shared.onto(bands).select("id", "first")).links.toDF("id", "cluster")
-    members = Lookup(stored(links.union(links.select("cluster", "cluster").distinct())))
-    sized = members.onto(distinct.select("id", "n_shingles")).groupBy("id", "cluster")
-    return stored(sized.agg(F.sum("n_shingles").alias("n_shingles")))
+    """The documents that share a band, with their ``cluster`` and number of ``contacts``."""
+    bands = distinct.select("id", "n_shingles", F.explode("bands").alias("band"))
+    buckets = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    touching = Lookup(stored(buckets.where("size > 1"))).onto(bands)
+    stars = stored(touching.groupBy("id", "n_shingles", "first").agg(F.sum("size").alias("size")))
+    members = stars.groupBy("id").agg(
+        F.max("n_shingles").alias("n_shingles"), F.sum("size").alias("contacts")
+    )
+    return stored(Components(stars.select("id", "first")).label(members, "id", "cluster"))
 
 
 def _confirmed(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Components:
@@ -150,12 +152,15 @@ def _confirmed(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
         shingles = over_texts(sets, "array<bigint>", "text")
         return Lookup(stored(chosen)).onto(texts).withColumn("shingles", shingles).drop("text")
 
-    tiles = members.groupBy("cluster").agg(_tile_count(similarity).alias("tiles"))
+    hub = F.max_by("id", F.struct("contacts", "id")).alias("hub")
+    tiles = members.groupBy("cluster").agg(_tile_count(similarity).alias("tiles"), hub)
     large = Lookup(stored(tiles.where("tiles > 1")))
-    tiled = large.onto(members, how="left").fillna({"tiles": 1}).select("id", "cluster", "tiles")
+    tiled = large.onto(members, how="left").fillna({"tiles": 1})
     tile = F.pmod(F.xxhash64("id"), "tiles")
     ring = F.array_distinct(F.array(tile, (tile + 1) % F.col("tiles")))
-    components = Components(_meet(with_sets(tiled), ring, similarity))
+    meetings = F.when(F.col("id") == F.col("hub"), F.expr("sequence(0, tiles - 1)")).otherwise(ring)
+    invited = with_sets(tiled.select("id", "cluster", "tiles", "hub"))
+    components = Components(_meet(invited, meetings, similarity))
 
     if large.table.where(F.col("tiles") > _RING_TILES).isEmpty():
         return components
@@ -166,19 +171,23 @@ def _confirmed(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
 
 def _remaining_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that join the components which the rings of large clusters have left apart."""
-    sizes = sets.groupBy("cluster", "component").count()
-    largest = F.max_by("component", F.struct("count", "component")).alias("core")
-    cores = Lookup(stored(sizes.groupBy("cluster").agg(largest)))
-    sets = cores.onto(sets).withColumns(
-        {"loose": F.col("component") != F.col("core"), "n_shingles": F.size("shingles")}
+    sets = sets.withColumn("n_shingles", F.size("shingles").cast("long"))
+    parts = sets.groupBy("cluster", "component").agg(
+        F.count("*").alias("count"), F.min("n_shingles").alias("fewest")
+    )
+    cores = parts.groupBy("cluster").agg(
+        F.max_by("component", F.struct("count", "component")).alias("core"),
+        F.min("fewest").alias("fewest"),
     )
+    sets = Lookup(stored(cores)).onto(sets).withColumn("loose", F.expr("component != core"))
 
     held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
     reach = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
     shared = Lookup(stored(reach.where("shared").drop("shared")))
-    counted = shared.onto(held.where("loose")).groupBy("id", "n_shingles").count()
-    needed = F.col("n_shingles").cast("long") * similarity.ratio.numerator
-    able = counted.where(F.col("count") * similarity.ratio.denominator >= needed)
+    counted = shared.onto(held.where("loose")).groupBy("id", "n_shingles", "fewest").count()
+    least_union = F.expr("n_shingles + greatest(fewest - count, 0)")
+    ratio = similarity.ratio
+    able = counted.where(F.col("count") * ratio.denominator >= least_union * ratio.numerator)
     marked = Lookup(stored(able.select("id", F.lit(True).alias("able")))).onto(sets, how="left")
     players = marked.where("able OR NOT loose")
 

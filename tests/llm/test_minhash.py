@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pairgate.llm import minhash
 from pairgate.llm.minhash import Similarity, drop_near_duplicates, near_duplicates
 from pairgate.llm.queries import text_duplicates
 from pairgate.llm.shingles import Banding, overlaps, shingle_sets
@@ -65,6 +66,26 @@ def test_a_crowded_cluster_loses_no_link_between_its_tiles(spark, sliced):
     assert_same_rows(found.collect(), brute_force(dict(enumerate(texts)), 3, 85))
 
 
+def test_copies_that_resemble_only_their_original_are_joined_in_one_pass(spark, monkeypatch):
+    words = prose(1, 200).split()
+
+    def copy(number, edits):
+        places = random.Random(number).sample(range(2, 198, 3), edits)
+        return " ".join(f"own{number}" if at in places else word for at, word in enumerate(words))
+
+    texts = [copy(n, 7 if n % 10 == 9 else 4) for n in range(400)] + [" ".join(words)]
+    attending, meet = [], minhash._meet
+
+    def counted_meet(sets, *arguments):
+        attending.append(sets.count())
+        return meet(sets, *arguments)
+
+    monkeypatch.setattr(minhash, "_meet", counted_meet)
+    found = near_duplicates(documents(spark, texts), Similarity(3, 0.85, tile_documents=20))
+    assert_same_rows(found.collect(), brute_force(dict(enumerate(texts)), 3, 85))
+    assert attending[1:] == [0]
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, prose(1)), (1, prose(1)), (2, prose(1)), (None, prose(1)), (3, None), (3, None)]
     docs = with_clashes(spark.createDataFrame(rows, "doc_id long, text string"))
