@@ -6,8 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairgate.sources.storage import input_bytes
+
 BROADCAST_BYTES = 32 << 20
 
+# Rows that come from no more stored bytes than this are not searched for skew.
+ONE_TASK_BYTES = 4 << 20
+
 # A key is hot from about 8,000 rows on, and gets a salt for every 4,000.
 ROWS_PER_SAMPLE = 500
 SAMPLES_PER_SALT = 8
@@ -53,12 +58,19 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if measure(df).fits_broadcast else df.hint("merge")
 
 
+def may_be_skewed(rows: DataFrame) -> bool:
+    """Whether the rows could be too many for one task, so that sampling them is worth a job."""
+    return input_bytes(rows) > ONE_TASK_BYTES
+
+
 def hot_keys(facts: DataFrame, on: str) -> dict[int, int]:
     """The hashes of the most frequent keys in a sample, and over how many tasks to spread each.
 
     A key that is not listed has few rows, or under ``1 / MAX_HOT_KEYS`` of them all, and is joined
     without salt.
     """
+    if not may_be_skewed(facts):
+        return {}
     frequent = (
         facts.sample(1 / ROWS_PER_SAMPLE, seed=0)
         .groupBy(F.xxhash64(on))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from pairgate.operators.balance import may_be_skewed
 from pairgate.sources.storage import materialize
 
 # Groups of more than about 65,000 rows are cut into slices of about 16,000. Beyond 400 million rows
@@ -87,7 +88,7 @@ def scan(
     rows = df if stored else materialize(df)
     group = F.xxhash64(F.lit(0), *by, *map(F.isnull, by))
     position = F.struct(group.alias("_group"), *order)
-    cuts = _cut_points(rows.dropna(subset=list(by)), position)
+    cuts = _cut_points(rows.dropna(subset=list(by)), position) if may_be_skewed(rows) else {}
     if cuts:
         sliced = _sliced(rows.withColumn("_position", position), cuts)
         scanned = _scan_slices(sliced, by, order, running)

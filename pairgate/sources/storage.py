@@ -64,6 +64,17 @@ def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
             Files(spark, path).remove(path)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of all that ``df`` reads, without running a job. An unknown size counts as huge."""
+    leaves, total = df._jdf.queryExecution().analyzed().collectLeaves(), 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRDD" and (path := leaf.rdd().getCheckpointFile()).isDefined():
+            total += Files(df.sparkSession, path.get()).size(path.get())
+        else:
+            total += int(str(leaf.stats().sizeInBytes()))
+    return total
+
+
 def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
     """The folder a caller gave, or else a new one in the shared folder."""
     return given or child(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")

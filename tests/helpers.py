@@ -72,7 +72,8 @@ def fine_slices():
     """Slice, salt and shuffle a few hundred rows as if they were billions."""
     with (
         patch.multiple(ordered, ROWS_PER_SAMPLE=3, SAMPLES_PER_LARGE_GROUP=4),
-        patch.multiple(balance, ROWS_PER_SAMPLE=1, SAMPLES_PER_SALT=2, BROADCAST_BYTES=0),
+        patch.multiple(balance, ROWS_PER_SAMPLE=1, SAMPLES_PER_SALT=2),
+        patch.multiple(balance, BROADCAST_BYTES=0, ONE_TASK_BYTES=0),
     ):
         yield
 
