@@ -27,8 +27,8 @@ def rows_among(table: DataFrame, keys: DataFrame) -> DataFrame:
     (on,), size = keys.columns, measure(keys)
     if size.fits_broadcast:
         return table.join(F.broadcast(keys), on, "left_semi")
-    if size.rows * BYTES_PER_KEY <= FILTER_BYTES and table.count() >= ROWS_PER_KEY * size.rows:
-        table = _passing(table, keys)
+    if fits_filter(size.rows) and table.count() >= ROWS_PER_KEY * size.rows:
+        table = passing_filter(table, keys)
     return table.join(keys.distinct().hint("merge"), on, "left_semi")
 
 
@@ -40,17 +40,22 @@ def narrowed_to(table: DataFrame, ids: DataFrame) -> DataFrame:
     """
     (on,), ranges = ids.columns, math.ceil(ids.count() * BYTES_PER_KEY / FILTER_BYTES)
     if ranges <= 1:
-        return _passing(table, ids)
+        return passing_filter(table, ids)
     shares = [number / ranges for number in range(1, ranges)]
     cuts = F.percentile_approx(on, shares, 100 * ranges)
     least, inner, greatest = ids.agg(F.min(on), cuts, F.max(on)).first()
     bounds = pairwise(sorted({least - 1, *inner, greatest}))
     within = (F.col(on).between(below + 1, last) for below, last in bounds)
-    parts = (materialize(_passing(table.where(each), ids.where(each))) for each in within)
+    parts = (materialize(passing_filter(table.where(each), ids.where(each))) for each in within)
     return reduce(DataFrame.union, parts)
 
 
-def _passing(table: DataFrame, keys: DataFrame) -> DataFrame:
+def fits_filter(keys: int) -> bool:
+    return keys * BYTES_PER_KEY <= FILTER_BYTES
+
+
+def passing_filter(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that pass a Bloom filter of the keys. The caller checks that it ``fits_filter``."""
     (on,) = keys.columns
     tested = KeyFilter.of(keys, on).broadcast().test(table, "_maybe", on)
     return tested.where("_maybe").drop("_maybe")
