@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairgate.llm.chat import format_chats, parse_windows
 from pairgate.llm.corpus import domain, read_corpus_table, training_recipe
 from pairgate.llm.embedding_dedup import embedding_near_duplicates
 from pairgate.llm.frames import Lookup
@@ -85,6 +86,37 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation: digests of its turns and of its loss targets, read back from its windows.
+
+    SHA-256 cannot be taken in parts, so this audit gathers a conversation's text in one row.
+    """
+    windows = parse_windows(format_chats(turns))
+    line_feed = F.lit("\n")
+    lines = F.transform("new_turns", lambda t: F.concat(t.role, line_feed, t.text, line_feed))
+    part = F.struct(
+        "first_turn",
+        F.array_join(lines, "").alias("turns"),
+        F.array_join("targets", "").alias("loss"),
+    )
+    whole = windows.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(part)).alias("parts"),
+        F.sum(F.size("new_turns")).alias("n_turns"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+    )
+    loss = F.array_join("parts.loss", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_windows",
+    )
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of SentencePiece ids, and digests of them and of their decoding."""
     encoded = encode_pieces(read_corpus_table(spark, folder, "documents"), decode=True)
