@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.operators.balance import measure, salted_join
+from pairgate.operators.lookup import fits_filter, passing_filter
 from pairgate.sources.storage import stored
 
 
@@ -80,6 +81,12 @@ class Lookup:
         hashable = [name for name in facts.columns if name != "row"]
         return salted_join(facts, table, on, how, dealt_by=hashable)
 
+    def pick(self, facts: DataFrame) -> DataFrame:
+        """An inner join that few facts survive. A Bloom filter spares the others the shuffle."""
+        if not self.size.fits_broadcast and fits_filter(self.size.rows):
+            facts = passing_filter(facts, self.table.select(self.table.columns[0]))
+        return self.onto(facts)
+
 
 def class_sample(examples: DataFrame, rows_per_class: int) -> DataFrame:
     """Of rows with ``label`` and ``text``, the distinct ones, thinned to about a number per label.
@@ -88,5 +95,9 @@ def class_sample(examples: DataFrame, rows_per_class: int) -> DataFrame:
     """
     labelled = examples.where(F.col("label").isNotNull())
     sizes = Lookup(stored(labelled.groupBy("label").count()))
-    chosen = F.pmod(F.xxhash64("text"), F.col("count")) < rows_per_class
-    return sizes.onto(labelled).where(chosen).drop("count").distinct()
+    (smallest,) = sizes.table.agg(F.zeroifnull(F.min("count"))).first()
+    lot = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
+    # This first cut needs no label, so Spark can make it before any join that attaches the labels.
+    eligible = labelled.where(lot * smallest < rows_per_class)
+    chosen = sizes.onto(eligible).where(lot * F.col("count") < rows_per_class)
+    return chosen.drop("count").distinct()

@@ -71,7 +71,7 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id reachable by links, and that document is kept. Words are
+    ``component_id`` is the smallest whole-number id reachable by links; that one is kept. Words are
     separated by ASCII white space, and texts of any length are taken whole. A null or wordless text
     links with nothing. So does a row without an id: it is kept, with a null component. Rows that
     share an id are one document, with the links of all their texts. Other columns are ignored, and
@@ -136,7 +136,7 @@ def _clusters(distinct: DataFrame) -> DataFrame:
     """The documents that share a band, with their ``cluster`` and number of ``contacts``."""
     bands = distinct.select("id", "n_shingles", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size"))
-    touching = Lookup(stored(buckets.where("size > 1"))).onto(bands)
+    touching = Lookup(stored(buckets.where("size > 1"))).pick(bands)
     stars = stored(touching.groupBy("id", "n_shingles", "first").agg(F.sum("size").alias("size")))
     members = stars.groupBy("id").agg(
         F.max("n_shingles").alias("n_shingles"), F.sum("size").alias("contacts")
@@ -150,7 +150,7 @@ def _confirmed(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
     def with_sets(chosen: DataFrame) -> DataFrame:
         sets = partial(shingle_sets, width=similarity.shingle_words)
         shingles = over_texts(sets, "array<bigint>", "text")
-        return Lookup(stored(chosen)).onto(texts).withColumn("shingles", shingles).drop("text")
+        return Lookup(stored(chosen)).pick(texts).withColumn("shingles", shingles).drop("text")
 
     hub = F.max_by("id", F.struct("contacts", "id")).alias("hub")
     tiles = members.groupBy("cluster").agg(_tile_count(similarity).alias("tiles"), hub)
