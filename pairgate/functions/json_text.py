@@ -47,13 +47,14 @@ def is_json(column: str) -> str:
 
     Valid strings are emptied, and the parser skips over the rest without building it. It would
     ignore what follows the first value; but nothing can follow a value that lets it parse both
-    inside an array and inside an object.
+    inside an array and inside an object. A flat object of strings needs no parser.
     """
     text = f"CAST({column} AS STRING)"
     emptied = rf"""regexp_replace({text}, r'\G([^"]*+){_STRING}', '$1""')"""
     twice = f"""format_string('{{"a":[%1$s],"b":%1$s,"end":true}}', {emptied})"""
     reached = from_json(twice, "struct<end:boolean>", _UNLIMITED)
-    return f"(is_valid_utf8({text}) AND ({reached} <=> named_struct('end', true)))"
+    flat = rf"{text} RLIKE r'\A\{{{_STRING}:{_STRING}(?:,{_STRING}:{_STRING})*+\}}\z'"
+    return f"(is_valid_utf8({text}) AND ({flat} OR {reached} <=> named_struct('end', true)))"
 
 
 def buildable(text: str) -> str:
