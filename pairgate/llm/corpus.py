@@ -22,10 +22,10 @@ OTHER_LANGUAGE_WEIGHT = 0.05
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table, dealt over all cores if it is stored in under half as many splits."""
+    """A table, dealt over all cores if it is stored in fewer splits than that."""
     table = spark.read.parquet(table_path(folder, name))
     cores = spark.sparkContext.defaultParallelism
-    return table if 2 * table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
 
 
 def domain() -> Column:
