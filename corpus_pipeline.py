@@ -24,6 +24,9 @@ from pairgate.sources.storage import short_lived
 
 REDACTION_MARK = "[REDACTED]"
 
+# A batch for Python is held several times over outside the heap, and Spark allows it 64 MB.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a rule, as null and empty ones do, or whose host is rejected."""
@@ -32,12 +35,14 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Texts without words all stay."""
+    _bound_arrow_batches(spark)
     similarity = Similarity(shingle_words=5, threshold=0.8)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), similarity)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of each secret and recount ``n_chars``. Other rows stay as they are."""
+    _bound_arrow_batches(spark)
     scanned = scan_secrets(docs.select(*DOCUMENT_COLUMNS), redact_with=REDACTION_MARK)
     changed = F.size("secrets") > 0
     cleaned = {
@@ -57,6 +62,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text (null: empty) by its ids, and say whether decoding them restores it."""
+    _bound_arrow_batches(spark)
     return encode_pieces(docs.select(*DOCUMENT_COLUMNS), decode=True).select(
         "doc_id",
         "lang",
@@ -67,6 +73,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     )
 
 
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    """Set the bound unless the session has its own. It stays, since a stage's result is lazy."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 STAGES = [
     ("quality_rules", filter_quality),
     ("near_dedup", deduplicate),
