@@ -30,8 +30,6 @@ MAX_LANGUAGES = 512
 # The share of each language's probability that is spread evenly over all pieces.
 _SMOOTHING = 0.01
 
-_LATTICE_BYTES = 1 << 17
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -56,11 +54,10 @@ class LanguageModel:
         """By language and text."""
         words = _words(texts)
         totals = np.zeros((len(self.languages), len(texts)))
-        # Lattices are rebuilt for every sixteen languages, which bounds the table of word scores.
-        for first in range(0, len(self.languages) if len(words.codes) else 0, 16):
-            tables = self.log_probabilities[first : first + 16]
-            lattices = (Lattice(part, self.trie) for part in _parts(words.distinct, words.distinct))
-            scores = np.hstack([list(map(each.log_likelihoods, tables)) for each in lattices])
+        lattice = Lattice(words.distinct, self.trie)
+        # Sixteen languages are taken at a time, which bounds the table of word scores.
+        for first in range(0, len(self.languages), 16):
+            scores = lattice.log_likelihoods(self.log_probabilities[first : first + 16])
             for number, of_words in enumerate(scores, first):
                 totals[number] = np.bincount(words.owners, of_words[words.codes], len(texts))
         return totals
@@ -120,10 +117,6 @@ def _words(texts: pa.Array) -> Words:
     return words_of(pc.ascii_split_whitespace(pc.utf8_lower(texts)))
 
 
-def _parts(rows: pa.Array | pa.RecordBatch, words: pa.Array) -> Iterator:
-    return chunks(rows, pc.binary_length(words), _LATTICE_BYTES)
-
-
 def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         for label in batch["label"].unique():
@@ -146,9 +139,8 @@ def _expected_counts(
     counts = np.zeros(model.log_probabilities.shape)
     for label, rows in _by_label(batches):
         number = model.languages.index(label)
-        for part in _parts(rows, rows["word"]):
-            counts[number] += Lattice(part["word"], model.trie).expected_counts(
-                model.log_probabilities[number], part["count"].to_numpy()
-            )
+        counts[number] += Lattice(rows["word"], model.trie).expected_counts(
+            model.log_probabilities[number], rows["count"].to_numpy()
+        )
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "count": counts.flat[cells]})

@@ -1,18 +1,31 @@
-"""All segmentations of many words into a vocabulary's pieces, and sums over them."""
+"""All segmentations of many words into a vocabulary's pieces, and sums over them.
 
-from itertools import pairwise
+The forward algorithm takes one step per byte of the longest word in hand, and text written without
+spaces has very long words. These are cut into short spans. A segmentation either breaks at a cut or
+bridges it with exactly one piece, so the sums over the spans chain up to the exact sum of the word.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from pairgate.llm.batches import flat_bytes, offsets_of
+from pairgate.llm.batches import chunks, flat_bytes, offsets_of
 from pairgate.llm.vocabulary import Vocabulary
 
-# A longer word is scored in stretches of this many bytes, since each byte of it takes one step.
-MAX_WORD_BYTES = 2_048
+# About how far apart the cuts of a long word lie. Results do not depend on it.
+SPAN_BYTES = 512
+
+# The most bytes whose edges are held at a time.
+_GRAPH_BYTES = 1 << 17
+
+# The last two factors of a lattice, with probabilities 1 and 0.
+_BREAK, _IMPOSSIBLE = -2, -1
 
-# Follows each word in the lattice. It occurs in no UTF-8 text, so no piece reaches across it.
+# Follows each span in a graph. It occurs in no UTF-8 text, so no piece reaches across it.
 _STOP = 0xFF
 
 
@@ -24,7 +37,7 @@ class PieceTrie:
         ids |= {text.encode(): piece for text, piece in vocabulary.ids.items()}
         prefixes = sorted({text[:end] for text in ids for end in range(1, len(text) + 1)})
         nodes = {b"": -1} | {prefix: node for node, prefix in enumerate(prefixes)}
-        self.size = len(vocabulary.scores)
+        self.size, self.longest = len(vocabulary.scores), max(map(len, ids))
         self._steps = pd.Index([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes])
         self._pieces = np.array([ids.get(prefix, -1) for prefix in prefixes])
 
@@ -41,20 +54,79 @@ class PieceTrie:
 
 
 class Lattice:
-    """Nodes between the bytes of some words, each after a space, and an edge for every piece."""
+    """The segmentations of some words of any length, each after a space.
+
+    A word's probability is made of factors, which are numbered: first the pieces, then the short
+    words, then the distinct spans of the long ones. A long word is a chain of matrices of factors.
+    """
+
+    def __init__(self, words: pa.Array, trie: PieceTrie, span_bytes: int = SPAN_BYTES) -> None:
+        spaced = pc.binary_join_element_wise(b" ", words.cast(pa.binary()), b"")
+        self._trie, self._short = trie, pc.binary_length(spaced).to_numpy() <= 2 * span_bytes
+        self._word_factors = slice(trie.size, trie.size + self._short.sum())
+        spans = {}
+
+        def factor_of(span: bytes) -> int:
+            return spans.setdefault(span, self._word_factors.stop + len(spans))
 
-    def __init__(self, words: pa.Array, trie: PieceTrie) -> None:
-        data, offsets = flat_bytes(words)
-        data, offsets = np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
-        depths = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-        bounds = np.append(np.flatnonzero(depths % MAX_WORD_BYTES == 0), len(data))
-        self._owners = offsets.searchsorted(bounds[:-1], "right") - 1
+        self._chains = {
+            at: list(_matrices(spaced[at].as_py(), trie, span_bytes, factor_of))
+            for at in np.flatnonzero(~self._short)
+        }
+        of_long_words = pa.array(list(spans), pa.binary())
+        self._spans = pa.concat_arrays([spaced.filter(self._short), of_long_words])
 
+    def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """For each word, the logarithm of the summed probabilities of all its segmentations.
+
+        The last axis is that of the pieces, and becomes that of the words; any others are kept.
+        """
+        factors = self._factors(log_probabilities)
+        totals = np.empty((*factors.shape[:-1], len(self._short)))
+        totals[..., self._short] = factors[..., self._word_factors]
+        for at, matrices in self._chains.items():
+            totals[..., at] = _partial_sums(matrices, factors)[-1][..., 0]
+        return totals
+
+    def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """How often each piece is used, with segmentations weighted by their probability."""
+        factors = self._factors(log_probabilities)
+        uses = np.zeros(len(factors))
+        uses[self._word_factors] = word_counts[self._short]
+        for at, matrices in self._chains.items():
+            flow, sums = word_counts[at], _partial_sums(matrices, factors)
+            for matrix, before, after in reversed(list(zip(matrices, sums, sums[1:]))):
+                shares = flow * np.exp(before[:, None] + factors[matrix] - after)
+                np.add.at(uses, matrix, shares)
+                flow = shares.sum(axis=1)
+
+        counts, of_spans = np.split(uses, [self._trie.size])
+        for graph in self._graphs():
+            own, of_spans = np.split(of_spans, [graph.spans])
+            counts += graph.expected_counts(log_probabilities, own)
+        return counts
+
+    def _graphs(self) -> Iterator["_Graph"]:
+        for spans in chunks(self._spans, pc.binary_length(self._spans), _GRAPH_BYTES):
+            yield _Graph(spans, self._trie)
+
+    def _factors(self, of_pieces: np.ndarray) -> np.ndarray:
+        """The logarithms of all factors, from those of the pieces."""
+        of_spans = (np.apply_along_axis(it.log_likelihoods, -1, of_pieces) for it in self._graphs())
+        fixed = np.broadcast_to([0, -np.inf], (*of_pieces.shape[:-1], 2))
+        return np.concatenate([of_pieces, *of_spans, fixed], axis=-1)
+
+
+class _Graph:
+    """Nodes between the bytes of some short spans, and an edge for every piece."""
+
+    def __init__(self, spans: pa.Array, trie: PieceTrie) -> None:
+        data, bounds = flat_bytes(spans)
         data, bounds = np.insert(data, bounds[1:], _STOP), bounds + np.arange(len(bounds))
         depths = (np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))).astype(np.int16)
-        self._nodes, self._last_nodes = len(data), bounds[1:] - 1
+        self.spans, self._nodes, self._last_nodes = len(spans), len(data), bounds[1:] - 1
 
-        # A step holds the edges that end equally deep in their words, and the nodes reached.
+        # A step holds the edges that end equally deep in their spans, and the nodes reached.
         starts, ends, pieces = trie.matches(data)
         order = np.argsort(depths[ends], kind="stable")
         self._steps = []
@@ -63,14 +135,12 @@ class Lattice:
             self._steps.append((start, end, piece, end[end - start == 1]))
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
-        """For each word, the logarithm of the summed probabilities of all its segmentations."""
-        return np.bincount(self._owners, self._forward(log_probabilities)[self._last_nodes])
+        return self._forward(log_probabilities)[self._last_nodes]
 
-    def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used, with segmentations weighted by their probability."""
+    def expected_counts(self, log_probabilities: np.ndarray, span_counts: np.ndarray) -> np.ndarray:
         forward = self._forward(log_probabilities)
         flow, counts = np.zeros(self._nodes), np.zeros(len(log_probabilities))
-        flow[self._last_nodes] = word_counts[self._owners]
+        flow[self._last_nodes] = span_counts
         for start, end, piece, _ in reversed(self._steps):
             share = flow[end] * np.exp(forward[start] + log_probabilities[piece] - forward[end])
             flow[start] += share
@@ -85,3 +155,48 @@ class Lattice:
             np.add.at(sums, end, np.exp(paths - forward[end - 1]))
             forward[nodes] = forward[nodes - 1] + np.log(sums[nodes])
         return forward
+
+
+def _matrices(
+    word: bytes, trie: PieceTrie, span_bytes: int, factor_of: Callable[[bytes], int]
+) -> Iterator[np.ndarray]:
+    """In turns, the spans that lead from one cut to the next, and the ways across that cut."""
+    entries, finish = [0], {(len(word), len(word)): _BREAK}
+    for ways in chain(_cuts(word, trie, span_bytes), [finish]):
+        exits, ends = (sorted(set(places)) for places in zip(*ways))
+        yield np.array([[factor_of(word[start:end]) for end in exits] for start in entries])
+        yield np.array([[ways.get((start, end), _IMPOSSIBLE) for end in ends] for start in exits])
+        entries = ends
+
+
+def _cuts(word: bytes, trie: PieceTrie, span_bytes: int) -> Iterator[dict[tuple[int, int], int]]:
+    """For each cut, the break at it and the pieces that bridge it, by their start and end.
+
+    A cut lies where the fewest pieces bridge it, within the middle third of a window of the word.
+    """
+    width = 3 * trie.longest + 1
+    stride = max(span_bytes, width)
+    places = np.arange(stride, len(word) - stride, stride)
+    for first in range(0, len(places), _GRAPH_BYTES // width):
+        positions = places[first : first + _GRAPH_BYTES // width, None] + np.arange(width)
+        windows = np.frombuffer(word, np.uint8)[positions]
+        windows[:, -1] = _STOP
+        starts, ends, pieces = trie.matches(windows.ravel())
+        opened, closed = (np.bincount(at, minlength=windows.size) for at in (starts + 1, ends))
+        bridged = np.cumsum(opened - closed).reshape(windows.shape)
+        cuts = positions[:, trie.longest] + bridged[:, trie.longest : 2 * trie.longest].argmin(1)
+
+        ways = [{(cut, cut): _BREAK} for cut in cuts.tolist()]
+        owners, starts, ends = starts // width, positions.flat[starts], positions.flat[ends]
+        across = (starts < cuts[owners]) & (cuts[owners] < ends)
+        for owner, start, end, piece in np.c_[owners, starts, ends, pieces][across].tolist():
+            ways[owner][start, end] = piece
+        yield from ways
+
+
+def _partial_sums(matrices: list[np.ndarray], factors: np.ndarray) -> list[np.ndarray]:
+    """The forward algorithm along a chain: its sums before each matrix and after the last."""
+    sums = [np.zeros((*factors.shape[:-1], 1))]
+    for matrix in matrices:
+        sums.append(np.logaddexp.reduce(sums[-1][..., None] + factors[..., matrix], axis=-2))
+    return sums

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -30,10 +31,33 @@ def segmentations(word, pieces):
             yield from ([pieces[word[:end]], *rest] for rest in segmentations(word[end:], pieces))
 
 
+def pieces_by_bytes(vocabulary):
+    pieces = {bytes([byte]): piece for byte, piece in enumerate(vocabulary.byte_ids)}
+    return pieces | {text.encode(): piece for text, piece in vocabulary.ids.items()}
+
+
+def forward_backward(word, pieces, weights):
+    longest = max(map(len, pieces))
+    edges = [
+        (start, end, pieces[word[start:end]])
+        for start in range(len(word))
+        for end in range(start + 1, min(start + longest, len(word)) + 1)
+        if word[start:end] in pieces
+    ]
+    before, after = np.full((2, len(word) + 1), -np.inf)
+    before[0] = after[-1] = 0
+    for start, end, piece in edges:
+        before[end] = np.logaddexp(before[end], before[start] + weights[piece])
+    counts = np.zeros(len(weights))
+    for start, end, piece in reversed(edges):
+        after[start] = np.logaddexp(after[start], after[end] + weights[piece])
+        counts[piece] += math.exp(before[start] + weights[piece] + after[end] - before[-1])
+    return before[-1], counts
+
+
 def test_the_lattice_sums_over_every_segmentation():
     vocabulary, words = read_vocabulary(), ["a", "there", "schön", "🧪x", "nation"]
-    pieces = {bytes([byte]): piece for byte, piece in enumerate(vocabulary.byte_ids)}
-    pieces |= {text.encode(): piece for text, piece in vocabulary.ids.items()}
+    pieces = pieces_by_bytes(vocabulary)
     weights = np.random.default_rng(0).uniform(-9, -1, len(vocabulary.scores))
     likelihoods, counts = [], Counter()
     for times, word in enumerate(words, 1):
@@ -49,6 +73,33 @@ def test_the_lattice_sums_over_every_segmentation():
     assert {piece: expected[piece] for piece in np.flatnonzero(expected)} == pytest.approx(counts)
 
 
+@pytest.mark.parametrize("span_bytes", [1, 200, 512])
+def test_cutting_long_words_loses_no_segmentation(span_bytes):
+    vocabulary, draw = read_vocabulary(), np.random.default_rng(1)
+    run_on = "".join(draw.choice(["the", "nation", "inter", "station", "ere"], 700))
+    words = ["the" * 900, "short", "-" * 2_500, run_on, "天气很好孩子们在花园里玩" * 90, "─" * 800]
+    tables = draw.uniform(-9, -1, (2, len(vocabulary.scores)))
+    pieces, times = pieces_by_bytes(vocabulary), np.arange(1, len(words) + 1)
+    lattice = Lattice(pa.array(words), PieceTrie(vocabulary), span_bytes)
+    for weights, found in zip(tables, lattice.log_likelihoods(tables)):
+        uncut = (forward_backward(f" {word}".encode(), pieces, weights) for word in words)
+        likelihoods, counts = zip(*uncut)
+        np.testing.assert_allclose(found, likelihoods, rtol=1e-11)
+        np.testing.assert_allclose(lattice.expected_counts(weights, times), times @ counts)
+
+
+def test_a_huge_word_is_scored_in_bounded_memory():
+    word = np.random.default_rng(2).integers(97, 123, 3 << 20, np.uint8).tobytes().decode()
+    trie = PieceTrie(read_vocabulary())
+    tracemalloc.start()
+    try:
+        (found,) = Lattice(pa.array([word]), trie).log_likelihoods(np.full(trie.size, -10.0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.isfinite(found) and peak < 80 << 20
+
+
 def test_held_out_documents_get_their_language(spark, corpus):
     report, docs = by_id(language_predictions(spark, str(corpus))), table(corpus, "documents")
     held_out = [doc for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2]
