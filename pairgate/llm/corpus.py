@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgate.llm.mixing import Level, Recipe
+from pairgate.sources.storage import input_bytes
 from pairgate.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# The usual size of a Parquet row group, which one task reads however finely its file is split.
+ROW_GROUP_BYTES = 128 << 20
+
 # The catalogue of sources. Any source that is not listed counts as web text.
 DOMAIN_SOURCES = {
     "reference": ("src1", "src2", "src3", "src4"),
@@ -22,10 +26,12 @@ OTHER_LANGUAGE_WEIGHT = 0.05
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table, dealt over all cores if it is stored in fewer splits than that."""
+    """A table, dealt over all cores if it is too small, and in too few files, to occupy them."""
     table = spark.read.parquet(table_path(folder, name))
     cores = spark.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+    if input_bytes(table) >= cores * ROW_GROUP_BYTES or len(table.inputFiles()) >= cores:
+        return table
+    return table.repartition(cores)
 
 
 def domain() -> Column:
