@@ -29,6 +29,10 @@ STEM_CHARS = 6
 # Added to a text's length, so that one odd word in a very short text decides less.
 _PRIOR_WORDS = 20
 
+# Several forms of a stem in one text are better evidence for it than one form, however often that
+# is repeated. They count up to this many times, which bounds the say of a single text.
+_MAX_VOTES = 3
+
 _SHARED, _START, _FIRST_STEM = 0, 1, 2
 
 
@@ -119,8 +123,8 @@ def fit_toxicity(
     rows = rows.toDF("label", "text")
     with short_lived(examples.sparkSession):
         sample = stored(class_sample(rows, rows_per_class))
-        held = over_texts(_distinct_stems, "array<string>", "text")
-        stems = _telling_stems(stored(_class_counts(sample, held)), min_evidence, max_stems)
+        votes = over_texts(_votes, "array<string>", "text")
+        stems = _telling_stems(stored(_class_counts(sample, votes)), min_evidence, max_stems)
 
         def bigram_lists(texts: pa.Array) -> pa.Array:
             keys, owners = _bigrams(texts, stems)
@@ -141,7 +145,7 @@ def _class_counts(sample: DataFrame, items: Column) -> DataFrame:
 
 
 def _telling_stems(counts: DataFrame, min_evidence: float, max_stems: int) -> list[str]:
-    """The stems whose documents split between the classes least like those of all stems."""
+    """The stems whose votes split between the classes least like those of all stems."""
     totals = counts.agg(*(F.sum(name).alias(name) for name in ("ordinary", "toxic"))).first()
     if not all(totals):
         return []
@@ -201,27 +205,34 @@ def _interpolated(counts: np.ndarray, fallback: np.ndarray) -> np.ndarray:
     return (np.maximum(counts - DISCOUNT, 0) + freed * fallback) / counts.sum()
 
 
-def _stems(texts: pa.Array) -> Words:
-    """The stems of all runs of letters and digits. Each distinct spelling is taken apart once."""
+def _forms(texts: pa.Array) -> Words:
+    """All runs of letters and digits, in lower case. Each distinct spelling is taken apart once."""
     spellings = words_of(pc.ascii_split_whitespace(texts))
-    runs = pc.split_pattern_regex(pc.utf8_lower(spellings.distinct), r"[^\pL\pM\pN]+")
-    cut = words_of(lists_of(pc.utf8_slice_codeunits(runs.values, 0, STEM_CHARS), runs.offsets))
-    counts = np.bincount(cut.owners, minlength=len(runs))
-    codes = lists_of(cut.codes, offsets_of(counts)).take(spellings.codes).flatten().to_numpy()
-    return Words(cut.distinct, codes, np.repeat(spellings.owners, counts[spellings.codes]))
+    runs = words_of(pc.split_pattern_regex(pc.utf8_lower(spellings.distinct), r"[^\pL\pM\pN]+"))
+    counts = np.bincount(runs.owners, minlength=len(spellings.distinct))
+    codes = lists_of(runs.codes, offsets_of(counts)).take(spellings.codes).flatten().to_numpy()
+    return Words(runs.distinct, codes, np.repeat(spellings.owners, counts[spellings.codes]))
+
+
+def _stems(forms: pa.Array) -> pa.Array:
+    return pc.utf8_slice_codeunits(forms, 0, STEM_CHARS)
 
 
-def _distinct_stems(texts: pa.Array) -> pa.Array:
-    stems = _stems(texts)
-    owners, codes = np.divmod(pd.unique(stems.owners.astype(np.int64) << 32 | stems.codes), 1 << 32)
+def _votes(texts: pa.Array) -> pa.Array:
+    """Each text's stems, once for each distinct form that it holds, up to ``_MAX_VOTES`` times."""
+    forms = _forms(texts)
+    stems = _stems(forms.distinct).dictionary_encode()
+    owners, codes = np.divmod(pd.unique(forms.owners.astype(np.int64) << 32 | forms.codes), 1 << 32)
+    keys, votes = np.unique(owners << 32 | stems.indices.to_numpy()[codes], return_counts=True)
+    owners, codes = np.divmod(np.repeat(keys, np.minimum(votes, _MAX_VOTES)), 1 << 32)
     counts = np.bincount(owners, minlength=len(texts))
-    return lists_of(stems.distinct.take(codes), offsets_of(counts))
+    return lists_of(stems.dictionary.take(codes), offsets_of(counts))
 
 
 def _bigrams(texts: pa.Array, known: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The key of each word with the one before it, and the position of its text."""
-    stems = _stems(texts)
-    ranks = pc.index_in(stems.distinct, pa.array(known, stems.distinct.type))
-    words = pc.add(ranks, _FIRST_STEM).fill_null(_SHARED).to_numpy().astype(np.int64)[stems.codes]
-    contexts = np.where(np.diff(stems.owners, prepend=-1) != 0, _START, np.roll(words, 1))
-    return contexts * (_FIRST_STEM + len(known)) + words, stems.owners
+    forms = _forms(texts)
+    ranks = pc.index_in(_stems(forms.distinct), pa.array(known, forms.distinct.type))
+    words = pc.add(ranks, _FIRST_STEM).fill_null(_SHARED).to_numpy().astype(np.int64)[forms.codes]
+    contexts = np.where(np.diff(forms.owners, prepend=-1) != 0, _START, np.roll(words, 1))
+    return contexts * (_FIRST_STEM + len(known)) + words, forms.owners

@@ -62,6 +62,13 @@ def test_odd_rows(spark):
     assert scored[0].log_ratio == 0 and scored[4].score == scored[5].score
 
 
+def test_varied_forms_tell_in_few_texts_but_a_repeated_word_does_not(spark):
+    rows = [(0, prose(seed)) for seed in range(90)] + [(1, prose(seed)) for seed in range(90, 96)]
+    rows += [(1, f"{prose(seed)} numbskull Numbskulls, numbskullery") for seed in (96, 97)]
+    rows += [(1, prose(seed) + " teapot" * 50) for seed in (98, 99)]
+    assert fit_toxicity(spark.createDataFrame(rows, "toxic int, text string")).stems == ["numbsk"]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(spark.createDataFrame([], "toxic int, text string"))
     assert model.score(documents(spark, [])).collect() == []
