@@ -30,6 +30,7 @@ from pairgate.sources.tables import (
 from pairgate.sources.topics import TopicFolders
 from pairgate.streaming.clock import SILENCE, Clock, PartitionTime, Traffic
 from pairgate.streaming.job import SyncJob
+from pairgate.streaming.runner import DEVELOPMENT
 from tests.helpers import NOON, NOON_MS, SIMPLE, assert_same_rows, frame, record, texts
 from tests.model import jobs as jobs_model
 from tests.model.joins import delay_message, joined_message
@@ -213,6 +214,22 @@ def test_a_slow_partition_goes_idle_while_no_record_comes(spark, new_job, topics
     assert (len(texts(topics, LATE)), len(texts(topics, JOINED))) == (1, 1)
 
 
+def test_an_endless_run_lets_idle_time_pass_by_itself(spark, new_job, topics, tmp_path):
+    job = new_job(replace(PATIENT, idle_seconds=2))
+    pass_time = job.pass_time
+
+    def stop_after_a_notice(quiet_s):
+        pass_time(quiet_s)
+        if texts(topics, LATE) or quiet_s > 30:
+            for query in spark.streams.active:
+                query.stop()
+
+    job.pass_time = stop_after_a_notice
+    rows = [record(1, "left", "k"), record(2, "right", "fast", 9)]
+    job.run(as_stream(spark, rows, tmp_path / "in"), DEVELOPMENT)
+    assert [json.loads(text)["key"] for text in texts(topics, LATE)] == ["k"]
+
+
 def test_the_monitoring_plans_follow_a_jobs_own_log_and_commits(spark, new_job):
     job = new_job(replace(SIMPLE, quarantine=True), monitored=True)
     rows = [record(1, "left", "k"), record(2, "left", "k", 0.5), record(3, "right", "k", 1)]
