@@ -8,8 +8,9 @@
    The cluster's most typical document attends every meeting. That joins a large family of near
    copies in linear work, even if each is close enough only to their original.
 4. What the ring left apart is settled exactly. A document outside its cluster's largest component
-   can gain a link only if enough of its shingles occur in other components; those that pass this
-   test meet every tile of their cluster.
+   can gain a link only if enough of its shingles occur in other components, and only with one that
+   holds some of the rarest of them. That cuts a cluster which boilerplate has chained together into
+   small neighbourhoods, and only within these do all tiles meet.
 """
 
 from collections.abc import Iterator
@@ -166,31 +167,75 @@ def _confirmed(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
         return components
     crowded = components.label(tiled.where(F.col("tiles") > _RING_TILES), "id", "component")
     sets = stored(with_sets(crowded.select("id", "cluster", "component")))
-    return Components(components.links.union(_remaining_links(sets, similarity)))
+    neighbours = _neighbourhoods(sets, similarity.ratio)
+    if neighbours is None:
+        return components
+    return Components(components.links.union(_remaining_links(neighbours, similarity)))
 
 
-def _remaining_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that join the components which the rings of large clusters have left apart."""
-    sets = sets.withColumn("n_shingles", F.size("shingles").cast("long"))
+def _with_cores(sets: DataFrame) -> DataFrame:
+    """Mark as ``loose`` the sets outside their cluster's largest component.
+
+    Also adds ``fewest``, the size of the cluster's smallest set.
+    """
     parts = sets.groupBy("cluster", "component").agg(
-        F.count("*").alias("count"), F.min("n_shingles").alias("fewest")
+        F.count("*").alias("count"), F.min(F.size("shingles")).alias("fewest")
     )
     cores = parts.groupBy("cluster").agg(
         F.max_by("component", F.struct("count", "component")).alias("core"),
         F.min("fewest").alias("fewest"),
     )
-    sets = Lookup(stored(cores)).onto(sets).withColumn("loose", F.expr("component != core"))
+    return Lookup(stored(cores)).onto(sets).withColumn("loose", F.expr("component != core"))
+
+
+def _neighbourhoods(sets: DataFrame, ratio: Fraction) -> DataFrame | None:
+    """The sets that can still gain a link, if any, in smaller clusters that no such link leaves.
+
+    A set that needs ``k`` shingles in common with a partner cannot find them among its ``k - 1``
+    commonest alone. So every partner holds one of its other shingles, which are its probes.
+    """
 
-    held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    reach = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
+    def held_by(holders: DataFrame) -> DataFrame:
+        held = holders.withColumn("shingle", F.explode("shingles")).drop("shingles")
+        return held.withColumn("shingle", F.xxhash64("cluster", "shingle"))
+
+    marked = _with_cores(sets).withColumn("needed", _least_overlap(ratio))
+    reach = held_by(sets).groupBy("shingle").agg(
+        F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("shared")
+    )
     shared = Lookup(stored(reach.where("shared").drop("shared")))
-    counted = shared.onto(held.where("loose")).groupBy("id", "n_shingles", "fewest").count()
-    least_union = F.expr("n_shingles + greatest(fewest - count, 0)")
-    ratio = similarity.ratio
-    able = counted.where(F.col("count") * ratio.denominator >= least_union * ratio.numerator)
-    marked = Lookup(stored(able.select("id", F.lit(True).alias("able")))).onto(sets, how="left")
-    players = marked.where("able OR NOT loose")
+    counted = shared.onto(held_by(marked.where("loose"))).groupBy("id", "needed").count()
+    enough = counted.where("count >= needed").selectExpr("id", "true AS able").distinct()
+    if not (able := Lookup(stored(enough))).size.rows:
+        return None
+
+    held = held_by(able.onto(marked, how="left").where("able OR NOT loose"))
+    probes = (
+        shared.onto(held.where("loose"))
+        .groupBy("id", "needed")
+        .agg(F.sort_array(F.collect_set(F.struct("holders", "shingle")), False).alias("ranked"))
+        .select("id", F.inline(F.slice("ranked", F.col("needed"), F.size("ranked"))))
+        .groupBy("shingle")
+        .agg(F.min("id").alias("seeker"))
+    )
+    contacts = stored(Lookup(stored(probes)).pick(held).select("id", "seeker").distinct())
+    members = Components(contacts).label(contacts.select("id").distinct(), "id", "cluster")
+    return Lookup(stored(members.select("id", "cluster"))).pick(sets.drop("cluster"))
+
 
+def _least_overlap(ratio: Fraction) -> Column:
+    """The shingles that a set must share to link with one of at least ``fewest`` shingles."""
+    part, whole = ratio.numerator, ratio.denominator
+    own, both = "BIGINT(size(shingles))", "(BIGINT(size(shingles)) + fewest)"
+    return F.greatest(
+        F.expr(f"({own} * {part} - 1) DIV {whole} + 1"),
+        F.expr(f"({both} * {part} - 1) DIV {part + whole} + 1"),
+    ).cast("int")
+
+
+def _remaining_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links of the sets outside each cluster's largest component, with any of its sets."""
+    players = _with_cores(sets).withColumn("n_shingles", F.size("shingles"))
     counts = players.groupBy("cluster").agg(
         _tile_count(similarity, F.col("loose")).alias("loose_tiles"),
         _tile_count(similarity, ~F.col("loose")).alias("core_tiles"),

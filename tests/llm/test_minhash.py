@@ -1,9 +1,12 @@
 import random
+from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pairgate.llm import minhash
 from pairgate.llm.minhash import Similarity, drop_near_duplicates, near_duplicates
@@ -83,7 +86,40 @@ def test_copies_that_resemble_only_their_original_are_joined_in_one_pass(spark,
     monkeypatch.setattr(minhash, "_meet", counted_meet)
     found = near_duplicates(documents(spark, texts), Similarity(3, 0.85, tile_documents=20))
     assert_same_rows(found.collect(), brute_force(dict(enumerate(texts)), 3, 85))
-    assert attending[1:] == [0]
+    assert attending[1:] == []
+
+
+def test_pairs_that_boilerplate_chains_together_are_settled_in_linear_work(spark, monkeypatch):
+    texts = [f"{prose(0, 100)} {prose(1 + n // 2, 25)} {n}" for n in range(600)]
+    visits, meet = [], minhash._meet
+
+    def counted_meet(sets, meetings, similarity):
+        visits.append(sets.select(F.explode(meetings)).count())
+        return meet(sets, meetings, similarity)
+
+    monkeypatch.setattr(minhash, "_meet", counted_meet)
+    found = near_duplicates(documents(spark, texts), Similarity(3, 0.85, tile_documents=10))
+    assert_same_rows(found.collect(), brute_force(dict(enumerate(texts)), 3, 85))
+    assert 0 < visits[1] <= 2 * len(texts)
+
+
+def test_neighbourhoods_part_no_link_between_components(spark):
+    draw, ratio = random.Random(5), Fraction(4, 5)
+    families = [draw.sample(range(10**6), draw.randint(4, 20)) + [-1, -2, -3] for _ in range(80)]
+    sets = [set(draw.sample(each, len(each) - draw.randrange(4))) for each in families * 5]
+    components = [n if n % 3 else 0 for n in range(len(sets))]
+    rows = [(n, 0, components[n], sorted(each)) for n, each in enumerate(sets)]
+    schema = "id long, cluster long, component long, shingles array<long>"
+    narrowed = minhash._neighbourhoods(spark.createDataFrame(rows, schema), ratio)
+    places = dict(narrowed.select("id", "cluster").collect())
+    jaccard = {
+        (a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))
+        for a, b in combinations(range(len(sets)), 2)
+        if components[a] != components[b]
+    }
+    assert ratio in jaccard.values()
+    assert all(places[a] == places[b] for (a, b), value in jaccard.items() if value >= ratio)
+    assert max(Counter(places.values()).values()) <= 5
 
 
 def test_repeated_and_missing_ids(spark):
