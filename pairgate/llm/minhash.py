@@ -10,7 +10,8 @@
 4. What the ring left apart is settled exactly. A document outside its cluster's largest component
    can gain a link only if enough of its shingles occur in other components, and only with one that
    holds some of the rarest of them. That cuts a cluster which boilerplate has chained together into
-   small neighbourhoods, and only within these do all tiles meet.
+   neighbourhoods, each of which gets a ring of its own. Only in what that still leaves apart do all
+   tiles meet.
 """
 
 from collections.abc import Iterator
@@ -33,6 +34,9 @@ from pairgate.sources.storage import short_lived, stored
 # In a ring of up to three tiles, every two of them meet.
 _RING_TILES = 3
 
+# One ring for each cluster, then one for each of its neighbourhoods.
+_RING_PASSES = 2
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -136,8 +140,16 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _clusters(distinct: DataFrame) -> DataFrame:
     """The documents that share a band, with their ``cluster`` and number of ``contacts``."""
     bands = distinct.select("id", "n_shingles", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size"))
-    touching = Lookup(stored(buckets.where("size > 1"))).pick(bands)
+    return _connected(bands, _buckets(bands, "band").where("size > 1"))
+
+
+def _buckets(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.min("id").alias("first"), F.count("*").alias("size"))
+
+
+def _connected(keys: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Cluster the documents whose keys name the same buckets, through each bucket's first one."""
+    touching = Lookup(stored(buckets)).pick(keys)
     stars = stored(touching.groupBy("id", "n_shingles", "first").agg(F.sum("size").alias("size")))
     members = stars.groupBy("id").agg(
         F.max("n_shingles").alias("n_shingles"), F.sum("size").alias("contacts")
@@ -153,23 +165,28 @@ def _confirmed(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
         shingles = over_texts(sets, "array<bigint>", "text")
         return Lookup(stored(chosen)).pick(texts).withColumn("shingles", shingles).drop("text")
 
-    hub = F.max_by("id", F.struct("contacts", "id")).alias("hub")
-    tiles = members.groupBy("cluster").agg(_tile_count(similarity).alias("tiles"), hub)
-    large = Lookup(stored(tiles.where("tiles > 1")))
-    tiled = large.onto(members, how="left").fillna({"tiles": 1})
     tile = F.pmod(F.xxhash64("id"), "tiles")
     ring = F.array_distinct(F.array(tile, (tile + 1) % F.col("tiles")))
     meetings = F.when(F.col("id") == F.col("hub"), F.expr("sequence(0, tiles - 1)")).otherwise(ring)
-    invited = with_sets(tiled.select("id", "cluster", "tiles", "hub"))
-    components = Components(_meet(invited, meetings, similarity))
-
-    if large.table.where(F.col("tiles") > _RING_TILES).isEmpty():
-        return components
-    crowded = components.label(tiled.where(F.col("tiles") > _RING_TILES), "id", "component")
-    sets = stored(with_sets(crowded.select("id", "cluster", "component")))
-    neighbours = _neighbourhoods(sets, similarity.ratio)
-    if neighbours is None:
-        return components
+    hub = F.max_by("id", F.struct("contacts", "id")).alias("hub")
+
+    components = None
+    for _ in range(_RING_PASSES):
+        tiles = members.groupBy("cluster").agg(_tile_count(similarity).alias("tiles"), hub)
+        large = Lookup(stored(tiles.where("tiles > 1")))
+        tiled = large.onto(members, how="left").fillna({"tiles": 1})
+        invited = with_sets(tiled.select("id", "cluster", "tiles", "hub"))
+        links = _meet(invited, meetings, similarity)
+        components = Components(links if components is None else components.links.union(links))
+
+        if large.table.where(F.col("tiles") > _RING_TILES).isEmpty():
+            return components
+        crowded = components.label(tiled.where(F.col("tiles") > _RING_TILES), "id", "component")
+        sets = stored(with_sets(crowded.select("id", "n_shingles", "cluster", "component")))
+        if (members := _neighbourhoods(sets, similarity.ratio)) is None:
+            return components
+
+    neighbours = Lookup(stored(members.select("id", "cluster"))).pick(sets.drop("cluster"))
     return Components(components.links.union(_remaining_links(neighbours, similarity)))
 
 
@@ -189,7 +206,7 @@ def _with_cores(sets: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(sets: DataFrame, ratio: Fraction) -> DataFrame | None:
-    """The sets that can still gain a link, if any, in smaller clusters that no such link leaves.
+    """Like ``_clusters``, for the sets that can still gain a link; None if there are none.
 
     A set that needs ``k`` shingles in common with a partner cannot find them among its ``k - 1``
     commonest alone. So every partner holds one of its other shingles, which are its probes.
@@ -204,23 +221,29 @@ def _neighbourhoods(sets: DataFrame, ratio: Fraction) -> DataFrame | None:
         F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("shared")
     )
     shared = Lookup(stored(reach.where("shared").drop("shared")))
-    counted = shared.onto(held_by(marked.where("loose"))).groupBy("id", "needed").count()
-    enough = counted.where("count >= needed").selectExpr("id", "true AS able").distinct()
+    enough = (
+        shared.onto(held_by(marked.where("loose")))
+        .groupBy("id", "needed")
+        .agg(F.count("*").alias("count"), F.sum("holders").alias("typicality"))
+        .where("count >= needed")
+        .groupBy("id")
+        .agg(F.max("typicality").alias("typicality"))
+    )
     if not (able := Lookup(stored(enough))).size.rows:
         return None
 
-    held = held_by(able.onto(marked, how="left").where("able OR NOT loose"))
+    held = held_by(able.onto(marked, how="left").where("typicality > 0 OR NOT loose"))
     probes = (
         shared.onto(held.where("loose"))
         .groupBy("id", "needed")
         .agg(F.sort_array(F.collect_set(F.struct("holders", "shingle")), False).alias("ranked"))
         .select("id", F.inline(F.slice("ranked", F.col("needed"), F.size("ranked"))))
-        .groupBy("shingle")
-        .agg(F.min("id").alias("seeker"))
     )
-    contacts = stored(Lookup(stored(probes)).pick(held).select("id", "seeker").distinct())
-    members = Components(contacts).label(contacts.select("id").distinct(), "id", "cluster")
-    return Lookup(stored(members.select("id", "cluster"))).pick(sets.drop("cluster"))
+    members = _connected(held.select("id", "n_shingles", "shingle"), _buckets(probes, "shingle"))
+    # Many copies hold all probes, so it takes all shared shingles to tell their original from them.
+    return able.onto(members, how="left").selectExpr(
+        "id", "n_shingles", "cluster", "zeroifnull(typicality) AS contacts"
+    )
 
 
 def _least_overlap(ratio: Fraction) -> Column:
@@ -235,7 +258,7 @@ def _least_overlap(ratio: Fraction) -> Column:
 
 def _remaining_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The links of the sets outside each cluster's largest component, with any of its sets."""
-    players = _with_cores(sets).withColumn("n_shingles", F.size("shingles"))
+    players = _with_cores(sets)
     counts = players.groupBy("cluster").agg(
         _tile_count(similarity, F.col("loose")).alias("loose_tiles"),
         _tile_count(similarity, ~F.col("loose")).alias("core_tiles"),

@@ -89,18 +89,31 @@ def test_copies_that_resemble_only_their_original_are_joined_in_one_pass(spark,
     assert attending[1:] == []
 
 
-def test_pairs_that_boilerplate_chains_together_are_settled_in_linear_work(spark, monkeypatch):
-    texts = [f"{prose(0, 100)} {prose(1 + n // 2, 25)} {n}" for n in range(600)]
-    visits, meet = [], minhash._meet
+@pytest.fixture
+def visits(monkeypatch):
+    """For each pass of meetings, how many sets are sent to them."""
+    counts, meet = [], minhash._meet
 
     def counted_meet(sets, meetings, similarity):
-        visits.append(sets.select(F.explode(meetings)).count())
+        counts.append(sets.select(F.explode(meetings)).count())
         return meet(sets, meetings, similarity)
 
     monkeypatch.setattr(minhash, "_meet", counted_meet)
+    return counts
+
+
+def test_what_boilerplate_chains_together_is_settled_in_linear_work(spark, visits):
+    def copy(words, number):
+        places = random.Random(number).sample(range(2, 48, 3), 4)
+        return " ".join(f"own{number}" if at in places else word for at, word in enumerate(words))
+
+    originals = [prose(seed, 50) for seed in (1, 2, 3)]
+    families = [copy(originals[n % 3].split(), n) for n in range(300)]
+    pairs = [f"{prose(10 + n // 2, 50)} {n}" for n in range(300)]
+    texts = [f"{prose(0, 150)} {body}" for body in originals + families + pairs]
     found = near_duplicates(documents(spark, texts), Similarity(3, 0.85, tile_documents=10))
     assert_same_rows(found.collect(), brute_force(dict(enumerate(texts)), 3, 85))
-    assert 0 < visits[1] <= 2 * len(texts)
+    assert len(visits) > 1 and sum(visits) <= 5 * len(texts)
 
 
 def test_neighbourhoods_part_no_link_between_components(spark):
@@ -108,8 +121,8 @@ def test_neighbourhoods_part_no_link_between_components(spark):
     families = [draw.sample(range(10**6), draw.randint(4, 20)) + [-1, -2, -3] for _ in range(80)]
     sets = [set(draw.sample(each, len(each) - draw.randrange(4))) for each in families * 5]
     components = [n if n % 3 else 0 for n in range(len(sets))]
-    rows = [(n, 0, components[n], sorted(each)) for n, each in enumerate(sets)]
-    schema = "id long, cluster long, component long, shingles array<long>"
+    rows = [(n, len(each), 0, components[n], sorted(each)) for n, each in enumerate(sets)]
+    schema = "id long, n_shingles long, cluster long, component long, shingles array<long>"
     narrowed = minhash._neighbourhoods(spark.createDataFrame(rows, schema), ratio)
     places = dict(narrowed.select("id", "cluster").collect())
     jaccard = {
