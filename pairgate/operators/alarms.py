@@ -157,15 +157,17 @@ def placed_alarms(
     options: SyncOptions,
     earlier: DataFrame | None = None,
     watermark_ms: int | None = None,
+    follows: str = "event_ms",
 ) -> DataFrame:
     """Each materialized record's alarm, with the arrival of the record after which it is due.
 
     Going back through event time, an alarm is preceded by the watermarks that reach it, and the
     first of those to arrive is wanted. Records that go on from others start at their
-    ``watermark_ms``, and also place their ``earlier`` alarms, which have no ``set_by``.
+    ``watermark_ms``, and also place their ``earlier`` alarms, which have no ``set_by``. The
+    watermark trails the greatest value so far of the column that it ``follows``.
     """
     arrival = f"struct({', '.join(ARRIVAL)})"
-    watermark = f"event_ms - {options.watermark_lag_ms}"
+    watermark = f"{follows} - {options.watermark_lag_ms}"
     if watermark_ms is not None:
         watermark = f"greatest({watermark}, {watermark_ms}L)"
     times = records.selectExpr("*", "explode(array(false, true)) AS is_alarm").selectExpr(

@@ -26,13 +26,7 @@ from pairgate.plans.releases import LICENSE, RELEASE_PATHS, RELEASE_SYNC, REPO,
 from pairgate.sources.batch_tables import AppendTable
 from pairgate.sources.kafka import Kafka
 from pairgate.sources.storage import child, output_folder
-from pairgate.sources.tables import (
-    RECORD_COLUMNS,
-    RECORD_SCHEMA,
-    read_table,
-    stream_table,
-    table_path,
-)
+from pairgate.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA, read_table, table_path
 from pairgate.sources.topics import TopicFolders
 from pairgate.streaming.job import SyncJob
 from pairgate.streaming.metrics import DecisionCounts
@@ -213,13 +207,13 @@ def sync_job_live_broker(
 
     The slowest partition heard from in the last minute sets the watermark, and durations are on the
     consumer's wall clock. With a ``broker`` it reads and publishes there without end, checkpointing
-    every five seconds. Without one it reads the capture's files as they lie, and ends with them.
+    every five seconds. Without one it reads the capture in arrival order, and ends with it.
     """
     options = replace(RELEASE_SYNC, watermark_rule="slowest_partition", idle_seconds=60)
     deployment = _Deployment(spark, sf_dir, output, options)
     if broker is None:
         job = deployment.job()
-        job.run(stream_table(spark, sf_dir, "topic_records"))
+        deployment.drain(job)
     else:
         folder = deployment.state_folder
         job = SyncJob(spark, options, broker, folder, monitored=True, cache_input=True)

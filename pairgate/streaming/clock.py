@@ -6,15 +6,26 @@ The job must keep those rows and may follow the slowest partition, so it keeps t
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairgate.operators.decode import ARRIVAL
+from pairgate.operators.ordered import greatest, scan
 from pairgate.options import SyncOptions
+from pairgate.sources.storage import materialize
+
+# So many partitions are followed in the columns of one row. Results do not depend on this number.
+PARTITIONS_PER_BAND = 32
+
+# Earlier than any event time, so that it lets no alarm come due.
+_HELD_MS = -(1 << 62)
+
+_PARTITION_NAME = "concat_ws('/', partition_no, topic) AS name"
 
 
 class PartitionTime(NamedTuple):
@@ -33,18 +44,23 @@ class Position(NamedTuple):
 
 
 class Traffic(NamedTuple):
-    """What a batch held. Partitions are named ``<number>/<topic>``."""
+    """What a batch held. Partitions are named ``<number>/<topic>``.
+
+    ``first_us`` is when its first readable record was received.
+    """
 
     records: int
     times: Mapping[str, PartitionTime]
     positions: Mapping[str, Position]
+    first_us: int | None = None
 
     @classmethod
     def of(cls, triaged: DataFrame) -> Traffic:
         """This collects one small row per broker partition, whatever the size of the batch."""
         readable = F.col("rejected").isNull()
-        summary = triaged.groupBy(F.concat_ws("/", "partition_no", "topic").alias("name")).agg(
+        summary = triaged.groupBy(F.expr(_PARTITION_NAME)).agg(
             F.count("*").alias("records"),
+            F.min(F.when(readable, F.col("received_us"))).alias("first_us"),
             F.max(F.when(readable, F.struct(*ARRIVAL))).alias("last"),
             F.max(F.when(readable, F.col("event_ms"))).alias("high_ms"),
             F.struct(F.max("record_offset") + 1, F.max("received_us")).alias("position"),
@@ -54,6 +70,7 @@ class Traffic(NamedTuple):
             sum(row.records for row in rows),
             {row.name: PartitionTime(*row.last, row.high_ms) for row in rows if row.last},
             {row.name: Position(*row.position) for row in rows},
+            min((row.first_us for row in rows if row.last), default=None),
         )
 
 
@@ -92,7 +109,7 @@ class Clock:
             partitions[name] = time._replace(high_ms=high_ms)
         for name, position in batch.positions.items():
             positions[name] = Position(*map(max, position, positions.get(name, position)))
-        started_us = self.started_us
+        started_us = batch.first_us if self.started_us is None else self.started_us
         if started_us is None and partitions:
             started_us = min(partitions.values()).received_us
 
@@ -106,6 +123,60 @@ class Clock:
         return Clock(max(reached + earlier, default=None), started_us, partitions, positions)
 
 
+def trace_slowest(
+    arrivals: DataFrame, before: Clock, after: Clock, options: SyncOptions
+) -> tuple[DataFrame, Clock]:
+    """Give each of a batch's records ``slowest_ms``: the slowest active partition's time after it.
+
+    That time falls when a slow partition wakes up, and the watermark does not. So ``after`` is
+    returned too, with the highest watermark that the batch reached on its way.
+    """
+    names = sorted(after.partitions)
+    width = min(len(names), PARTITIONS_PER_BAND)
+    number = F.array_position(F.from_json(F.lit(json.dumps(names)), "array<string>"), F.col("name"))
+    banded = (
+        _signs_of_life(arrivals, before)
+        .withColumn("number", number - 1)
+        .selectExpr("*", f"explode(sequence(0, {len(names) - 1}, {width})) AS band")
+        .selectExpr("* EXCEPT (name, number)", "number - band AS slot")
+    )
+    idle_before = f"received_us - {options.idle_seconds * 1_000_000}"
+    running, times = {}, []
+    for n in range(width):
+        heard, high = (f"IF(slot = {n}, {name}, NULL)" for name in ("received_us", "event_ms"))
+        running |= {f"heard_{n}": greatest(F.expr(heard)), f"high_{n}": greatest(F.expr(high))}
+        times += [f"IF(heard_{n} >= {idle_before}, greatest(high_{n}, {high}, {_HELD_MS}L), NULL)"]
+    starting = f"IF({after.started_us}L > {idle_before}, {_HELD_MS}L, NULL)"
+    traced = materialize(
+        scan(banded, ["band"], ["is_new", *ARRIVAL], **running)
+        .where("record_id IS NOT NULL")
+        .groupBy("sync_key", "event_ms", *ARRIVAL)
+        .agg(F.expr(f"min(least({starting}, {', '.join(times)})) AS slowest_ms"))
+    )
+    (high_ms,) = traced.agg(F.max("slowest_ms")).first()
+    reached = [] if high_ms == _HELD_MS else [high_ms - options.watermark_lag_ms]
+    earlier = [] if before.watermark_ms is None else [before.watermark_ms]
+    return traced, replace(after, watermark_ms=max(reached + earlier, default=None))
+
+
+def _signs_of_life(arrivals: DataFrame, before: Clock) -> DataFrame:
+    """The records, and without ``record_id`` each partition's polls and its earlier state.
+
+    Records received together make all their partitions active at once. Otherwise a poll after a
+    pause would let its first partition run ahead of the others that it holds.
+    """
+    records = arrivals.selectExpr(_PARTITION_NAME, "sync_key", "event_ms", *ARRIVAL)
+    polls = records.select("name", "received_us").distinct()
+    known = F.from_json(F.lit(json.dumps(before.partitions)), "map<string,array<bigint>>")
+    earlier = (
+        arrivals.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(known).alias("name", "time"))
+        .selectExpr("name", "time[0] AS received_us", "time[2] AS event_ms", "false AS is_new")
+    )
+    own = records.unionByName(polls, True).withColumn("is_new", F.lit(True))
+    return own.unionByName(earlier, True)
+
+
 def _slowest(times: Collection[PartitionTime], started_us: int, patience_s: float) -> int | None:
     """The event time of the slowest partition heard within ``patience_s`` before the last record.
 

@@ -27,7 +27,7 @@ from pairgate.sources.storage import child, materialize, short_lived
 from pairgate.sources.tables import RECORD_SCHEMA, SCHEMAS, table_path
 from pairgate.sources.topics import Sink
 from pairgate.streaming import step
-from pairgate.streaming.clock import SILENCE, Clock, Traffic
+from pairgate.streaming.clock import SILENCE, Clock, Traffic, trace_slowest
 from pairgate.streaming.runner import DRAIN, Schedule, has_committed, run_stream, stream_id
 from pairgate.streaming.state import ADOPTED_BATCH, StreamMark, SyncState
 from pairgate.streaming.text_log import TextLog
@@ -111,10 +111,12 @@ class SyncJob:
         """Consume a stream of records, going on where the job last stopped.
 
         Records of other topics are skipped, or with ``all_topics`` refused like malformed ones.
+        Only an endless run has quiet spells; a bounded one must not depend on how fast it goes.
         """
         self._check_checkpoint()
         offered = records if all_topics else subscribe(records, self.options.topics)
-        run_stream(offered, self._take, self._checkpoint, schedule, attend or self._keep_time)
+        wait = StreamingQuery.awaitTermination if schedule.interval_ms is None else self._keep_time
+        run_stream(offered, self._take, self._checkpoint, schedule, attend or wait)
 
     def apply(self, records: DataFrame, batch_no: int) -> None:
         """Handle one batch of raw records. Numbers must rise; a finished batch is skipped."""
@@ -181,7 +183,10 @@ class SyncJob:
         triaged = materialize(triage(spread(records), options.key_paths, options.quarantine))
         traffic = Traffic.of(subscribe(triaged, options.topics))
         clock = state.clock.advance(traffic, options, quiet_s)
-        history = materialize(self._history(accepted(triaged), clock))
+        arrivals = timed = accepted(triaged)
+        if options.enable_delay and options.watermark_rule == "slowest_partition" and traffic.times:
+            timed, clock = trace_slowest(arrivals, state.clock, clock, options)
+        history = materialize(self._history(arrivals, timed, clock))
 
         notices = step.notices(history, options) if options.enable_delay else None
         held = None if state.last_batch is None else state.values
@@ -210,7 +215,7 @@ class SyncJob:
         concurrently(self.spark, (partial(write, batch_no) for write in writes))
         return clock
 
-    def _history(self, arrivals: DataFrame, clock: Clock) -> DataFrame:
+    def _history(self, arrivals: DataFrame, timed: DataFrame, clock: Clock) -> DataFrame:
         """The decisions on a batch, from the state of the keys with a record or a due alarm."""
         options, state = self.options, self.state
         ringing = options.enable_delay and clock.watermark_ms is not None
@@ -223,6 +228,6 @@ class SyncJob:
         def place() -> DataFrame | None:
             if not ringing:
                 return None
-            return step.due_alarms(arrivals, stored, state.clock, clock, options)
+            return step.due_alarms(timed, stored, state.clock, clock, options)
 
         return step.history(arrivals, *concurrently(self.spark, [recall, place]))

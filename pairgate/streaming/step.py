@@ -25,11 +25,13 @@ def due_alarms(
 ) -> DataFrame:
     """The batch's own and the ``stored`` alarms that come due in it, each with its trigger.
 
-    Under the rule ``newest`` the watermark moves with every record, so where batches are cut makes
-    no difference. Under the others it moves once, after the last record received.
+    Under the rule ``newest``, and along arrivals that carry ``slowest_ms``, the watermark moves
+    with every record, so where batches are cut makes no difference. Under ``previous_batch`` and in
+    a quiet spell it moves once, after the last record received.
     """
-    if options.watermark_rule == "newest":
-        placed = placed_alarms(arrivals, options, stored, before.watermark_ms)
+    follows = "event_ms" if options.watermark_rule == "newest" else "slowest_ms"
+    if follows in arrivals.columns:
+        placed = placed_alarms(arrivals, options, stored, before.watermark_ms, follows)
         return materialize(placed.where("record_id IS NOT NULL"))
     own = arrivals.selectExpr(
         "sync_key", f"event_ms + {options.window_ms} AS alarm_ms", f"{_ARRIVAL} AS set_by"

@@ -28,6 +28,7 @@ from pairgate.sources.tables import (
     stream_files,
 )
 from pairgate.sources.topics import TopicFolders
+from pairgate.streaming import clock
 from pairgate.streaming.clock import SILENCE, Clock, PartitionTime, Traffic
 from pairgate.streaming.job import SyncJob
 from pairgate.streaming.runner import DEVELOPMENT
@@ -203,6 +204,61 @@ def test_partitions_not_yet_heard_from_hold_the_watermark_for_the_idle_time():
     assert early.advance(SILENCE, PATIENT, quiet_s=1).watermark_ms == 8 * HOUR_MS - 1
 
 
+def slowest_partition_notices(rows):
+    """Record by record: the key, alarm time and trigger of each notice that PATIENT raises."""
+    heard, high, waiting, joined, alarms, watermark = {}, {}, {}, set(), set(), -math.inf
+    for number, topic, partition, _, event, received, _, raw in rows:
+        value, event_ms = json.loads(raw), round(event.timestamp() * 1000)
+        key = value.get("of", value)["id"]
+        if waiting.setdefault(key, topic) != topic:
+            joined.add(key)
+        alarms.add((key, event_ms + PATIENT.window_ms))
+        heard |= {row[1:3]: received for row in rows if row[5] == received}
+        high[topic, partition] = max(event_ms, high.get((topic, partition), event_ms))
+        idle_before = received - dt.timedelta(seconds=PATIENT.idle_seconds)
+        if rows[0][5] <= idle_before:
+            times = (high.get(name, -math.inf) for name in heard if heard[name] >= idle_before)
+            watermark = max(watermark, min(times) - PATIENT.watermark_lag_ms)
+        due = {alarm for alarm in alarms if alarm[1] <= watermark}
+        alarms -= due
+        yield from ((*alarm, number) for alarm in due if alarm[0] not in joined)
+
+
+@pytest.mark.parametrize(("batches", "band"), [(1, 32), (3, 4)])
+def test_the_slowest_partition_fires_alarms_at_the_exact_record(
+    spark, new_job, sliced, monkeypatch, batches, band
+):
+    monkeypatch.setattr(clock, "PARTITIONS_PER_BAND", band, raising=False)
+    draw, rows, received = random.Random(3), [], NOON
+    for n in range(180):
+        received += dt.timedelta(seconds=0 if n % 3 else draw.choice([5, 20, 30, 60, 90]))
+        side, key = draw.choice(["left", "right"]), f"k{n // 6 + draw.randrange(25)}"
+        hours = n / 4 - draw.choice([0, 0, 1, 9])
+        rows.append(record(n, side, key, hours, partition_no=draw.randrange(3), received=received))
+    job, size = new_job(PATIENT), len(rows) // batches
+    for number in range(batches):
+        job.apply(frame(spark, rows[size * number : size * (number + 1)]), number)
+
+    delays = job.events.read().where("event = 'DELAY'").select("sync_key", "alarm_ms", "record_id")
+    assert len(expected := list(slowest_partition_notices(rows))) > 40
+    assert_same_rows(delays.collect(), expected)
+
+
+def test_the_live_job_logs_the_same_however_shuffled_files_are_batched(spark, given, tmp_path):
+    capture, logs = tmp_path / "topic_records.parquet", []
+    read_table(spark, given.folder, "topic_records").repartition(8).write.parquet(str(capture))
+    size = sum(path.stat().st_size for path in capture.iterdir())
+    for batches in (1, 4):
+        session = spark.newSession()
+        session.conf.set(BATCH_BYTES_SETTING, math.ceil(size / batches))
+        logs.append(sync_jobs.sync_job_live_broker(session, str(tmp_path)).collect())
+
+    assert_same_rows(*([row[:-1] for row in log] for log in logs))
+    assert [len({row.batch_no for row in log}) for log in logs] == [1, 4]
+    delayed = {row.sync_key for row in logs[0] if row.event == "DELAY"}
+    assert delayed & given.gate.pairs.keys()
+
+
 def test_a_slow_partition_goes_idle_while_no_record_comes(spark, new_job, topics, tmp_path):
     job, inbox = new_job(PATIENT), tmp_path / "in"
     job.run(as_stream(spark, [record(1, "left", "k"), record(2, "right", "fast", 9)], inbox))
