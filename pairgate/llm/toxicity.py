@@ -107,16 +107,14 @@ def fit_toxicity(
     text: Column | str = "text",
     rows_per_class: int = 20_000,
     min_evidence: float = 20.0,
-    max_stems: int = 2_000,
 ) -> ToxicityModel:
     """Fit both models and the curve to about ``rows_per_class`` distinct texts of each class.
 
     Args:
         examples: Labelled texts. Rows whose label is neither 0 nor 1 are left out. Without toxic
             rows, every text scores under a half.
-        rows_per_class: The bound on the sample.
+        rows_per_class: The bound on the sample, and through it on the size of the model.
         min_evidence: The G statistic from which a stem gets counts of its own.
-        max_stems: The most such stems, strongest first. Its square bounds the size of the model.
     """
     flag = column(label).try_cast("double")
     rows = examples.where(flag.isin(0, 1)).select(flag.cast("int"), text_of(text))
@@ -124,7 +122,7 @@ def fit_toxicity(
     with short_lived(examples.sparkSession):
         sample = stored(class_sample(rows, rows_per_class))
         votes = over_texts(_votes, "array<string>", "text")
-        stems = _telling_stems(stored(_class_counts(sample, votes)), min_evidence, max_stems)
+        stems = _telling_stems(stored(_class_counts(sample, votes)), min_evidence)
 
         def bigram_lists(texts: pa.Array) -> pa.Array:
             keys, owners = _bigrams(texts, stems)
@@ -144,8 +142,8 @@ def _class_counts(sample: DataFrame, items: Column) -> DataFrame:
     )
 
 
-def _telling_stems(counts: DataFrame, min_evidence: float, max_stems: int) -> list[str]:
-    """The stems whose votes split between the classes least like those of all stems."""
+def _telling_stems(counts: DataFrame, min_evidence: float) -> list[str]:
+    """Every stem whose votes split between the classes unlike those of all, strongest first."""
     totals = counts.agg(*(F.sum(name).alias(name) for name in ("ordinary", "toxic"))).first()
     if not all(totals):
         return []
@@ -155,7 +153,7 @@ def _telling_stems(counts: DataFrame, min_evidence: float, max_stems: int) -> li
         for name, total in totals.asDict().items()
     )
     strongest = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "item")
-    return [row.item for row in strongest.take(max_stems)]
+    return [row.item for row in strongest.select("item").collect()]
 
 
 def _calibrated(

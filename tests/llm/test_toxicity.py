@@ -69,6 +69,17 @@ def test_varied_forms_tell_in_few_texts_but_a_repeated_word_does_not(spark):
     assert fit_toxicity(spark.createDataFrame(rows, "toxic int, text string")).stems == ["numbsk"]
 
 
+def test_a_rare_insult_tells_beside_thousands_of_stronger_stems(spark):
+    polite, rude = prose(1, 1_200), prose(2, 1_200)
+    rows = [(0, f"{polite} {prose(seed)}") for seed in range(100, 160)]
+    rows += [(1, f"{rude} {prose(seed)}") for seed in range(200, 260)]
+    rows += [(1, f"{prose(seed)} dolt") for seed in range(300, 330)]
+    model = fit_toxicity(spark.createDataFrame(rows, "toxic int, text string"))
+    assert set(model.stems) == {*polite.split(), *rude.split(), "dolt"}
+    scored = by_id(model.score(documents(spark, ["you dolt", "you friend"])))
+    assert scored[0].log_ratio > scored[1].log_ratio
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(spark.createDataFrame([], "toxic int, text string"))
     assert model.score(documents(spark, [])).collect() == []
