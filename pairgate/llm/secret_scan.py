@@ -63,7 +63,8 @@ FORMAT_RULES = (
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("slack_webhook", r"hooks\.slack\.com/services/([A-Za-z0-9/]{30,})", group=1),
     SecretRule("stripe", r"\b[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"),
-    SecretRule("url_password", r"://[^\s:/@]{1,128}:([^\s/@]{3,256})@", group=1),
+    # Neither repeat passes a slash, so attempts never overlap and the search stays linear.
+    SecretRule("url_password", r"://[^\s:/@]++:([^\s/@]{3,}+)@", group=1),
 )
 
 RULES = GENERIC_RULES + FORMAT_RULES

@@ -101,6 +101,16 @@ def test_each_format_is_found_and_redacted(spark):
         assert "zzz" not in row.redacted.lower()
 
 
+def test_url_passwords_and_users_may_be_of_any_length(spark):
+    logins = [("me", "z" * 2_000), ("u" * 2_000, "zzz")]
+    texts = [f"https://{user}:{password}@db.example" for user, password in logins]
+    unclosed = ["https://me:" + "z:" * 500_000, "://me:zzz" * 100_000]
+    rows = by_id(scan_secrets(documents(spark, texts + unclosed), redact_with="[X]"))
+    redacted = [f"https://{user}:[X]@db.example" for user, _ in logins]
+    assert rows[0].secrets == [("url_password", 11, 2_011)]
+    assert [rows[n].redacted for n in sorted(rows)] == redacted + unclosed
+
+
 def test_overlapping_spans_repeated_rows_and_clashing_columns(spark):
     rows = [(None, f'token = "{"a" * 20}" ok')] * 2 + [(1, None)]
     docs = with_clashes(spark.createDataFrame(rows, "doc_id long, text string"), "secrets")
