@@ -92,11 +92,13 @@ def class_sample(examples: DataFrame, rows_per_class: int) -> DataFrame:
     """Of rows with ``label`` and ``text``, the distinct ones, thinned to about a number per label.
 
     Rows are chosen by a hash of their text, so the sample does not depend on ids or partitioning.
+    A label's rate follows from its distinct hashes, so copies take up none of its share.
     """
     labelled = examples.where(F.col("label").isNotNull())
-    sizes = Lookup(stored(labelled.groupBy("label").count()))
+    digest = F.xxhash64("text")
+    sizes = Lookup(stored(labelled.groupBy("label").agg(F.count_distinct(digest).alias("count"))))
     (smallest,) = sizes.table.agg(F.zeroifnull(F.min("count"))).first()
-    lot = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
+    lot = F.pmod(digest, F.lit(2**52)) / 2**52
     # This first cut needs no label, so Spark can make it before any join that attaches the labels.
     eligible = labelled.where(lot * smallest < rows_per_class)
     chosen = sizes.onto(eligible).where(lot * F.col("count") < rows_per_class)
