@@ -102,26 +102,25 @@ def parse_windows(windows: DataFrame) -> DataFrame:
 
 def _placed(turns: DataFrame, tokens: Column | str | None) -> DataFrame:
     """Give each turn its ``number``, the tokens before it and the ``system`` turn in force."""
-    body = escape(text_of("text"))
+    body = escape(text_of("text")).alias("body")
     given = F.lit(None) if tokens is None else column(tokens)
     size = F.greatest(F.coalesce(given, estimated_tokens(body)).cast("long"), F.lit(0))
     order = {
         "unnumbered": F.isnull("turn"),
         "turn": F.col("turn"),
         "role": text_of("role"),
-        "opening": F.left(text_of("text"), F.lit(64)),
-        "digest": F.xxhash64(text_of("text")),
+        "text": text_of("text"),
         "copy": F.monotonically_increasing_id(),
     }
-    values = {"conv_id": F.col("conv_id"), "body": body, "tokens": size + TURN_TOKENS, **order}
+    values = {"conv_id": F.col("conv_id"), "tokens": size + TURN_TOKENS, **order}
     return scan(
         turns.select(*values.values()).toDF(*values),
         ["conv_id"],
         list(order),
         number=total(F.lit(1)),
         start=total("tokens"),
-        system=latest(F.when(F.col("role") == "system", F.struct("role", "body", "tokens"))),
-    )
+        system=latest(F.when(F.col("role") == "system", F.struct("role", body, "tokens"))),
+    ).select("*", body)
 
 
 def _sections(placed: DataFrame, length: int, history: int) -> DataFrame:

@@ -77,5 +77,13 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert targets == {1: ["", ""], None: [], 2: [long]}
 
 
+def test_tied_turns_go_by_their_whole_text(spark, sliced):
+    endings = [*map(str, range(40)), "", "</s>", "<A", "é", "7"]
+    texts = ["the same opening " * 20 + ending for ending in endings]
+    turns = spark.createDataFrame([(1, 0, "assistant", text) for text in texts], SCHEMA)
+    _, targets = read_back(format_chats(turns))
+    assert targets == {1: sorted(texts)}
+
+
 def test_an_empty_table(spark):
     assert format_chats(spark.createDataFrame([], SCHEMA)).collect() == []
