@@ -22,12 +22,16 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 @dataclass(frozen=True)
 class SecretRule:
-    """The secret is ``group`` of each leftmost match of ``pattern``, if it has ``min_chars``."""
+    """The secret is ``group`` of each leftmost match of ``pattern``, if it has ``min_chars``.
+
+    With ``reports_match``, its span is that of the whole match, such as a name with its value.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    reports_match: bool = False
 
 
 GENERIC_RULES = (
@@ -36,6 +40,7 @@ GENERIC_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_chars=12,
+        reports_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
@@ -79,8 +84,8 @@ def scan_secrets(
     """Add ``secrets``: every rule's spans in code points, by start and then in the rules' order.
 
     With ``redact_with``, also add ``redacted``: the text with that mark in place of each stretch of
-    overlapping spans. Both replace columns of the same name. Every row is scanned whole and on its
-    own, repeated ones too. A null text counts as empty, and an empty table gives an empty one.
+    overlapping secrets. Both replace columns of the same name. Every row is scanned whole and on
+    its own, repeated ones too. A null text counts as empty, and an empty table gives an empty one.
     """
     searches = [
         (rule, re.compile(rule.pattern, re.ASCII), trigram_query(rule.pattern)) for rule in rules
@@ -89,18 +94,20 @@ def scan_secrets(
 
     def scan(shard: pa.Array) -> pa.Array:
         index, texts = TrigramIndex(shard, wanted), shard.to_pylist()
-        found = [[] for _ in texts]
+        found, hidden = [[] for _ in texts], [[] for _ in texts]
         for rule, expression, query in searches:
             for at in index.candidates(query):
                 for match in expression.finditer(texts[at]):
                     start, end = match.span(rule.group)
                     if end - start >= rule.min_chars:
-                        found[at].append((rule.kind, start, end))
+                        span = match.span() if rule.reports_match else (start, end)
+                        found[at].append((rule.kind, *span))
+                        hidden[at].append((start, end))
         for spans in found:
             spans.sort(key=lambda span: span[1])
         fields = {"secrets": pa.array(found, pa.list_(_SPAN))}
         if redact_with is not None:
-            cleaned = (_redacted(*each, redact_with) for each in zip(texts, found))
+            cleaned = (_redacted(*each, redact_with) for each in zip(texts, hidden))
             fields["redacted"] = pa.array(cleaned, pa.string())
         return struct_of(**fields)
 
@@ -108,9 +115,9 @@ def scan_secrets(
     return with_fields(docs, over_texts(scan, f"struct<{fields}>", text))
 
 
-def _redacted(text: str, spans: Sequence[tuple[str, int, int]], mark: str) -> str:
+def _redacted(text: str, secrets: Sequence[tuple[int, int]], mark: str) -> str:
     parts, reached = [], 0
-    for _, start, end in spans:
+    for start, end in sorted(secrets):
         if start >= reached:
             parts += [text[reached:start], mark]
         reached = max(reached, end)

@@ -55,7 +55,7 @@ SHORT_TEXTS = ["".join(_draw.choices(["a", "b", "C", "é", "abc", "bca"], k=5))
 
 def generic_spans(text):
     spans = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(GENERIC)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -81,6 +81,14 @@ def test_the_report_equals_a_full_scan(spark, corpus, tmp_path):
         assert set(spans) <= set(report[n].spans.split(","))
 
 
+def test_an_assignment_is_reported_with_its_name_and_redacted_without(spark):
+    texts = [f'😀 token = "{"a" * 16}"', "password = " + "z" * 11]
+    rows = by_id(scan_secrets(documents(spark, texts), redact_with="#"))
+    assert rows[0].secrets == [("assign", 2, 27), ("hex", 11, 27)]
+    assert rows[0].redacted == '😀 token = "#"'
+    assert rows[1].secrets == []
+
+
 @given(patterns)
 def test_the_index_never_hides_a_match(pattern):
     matching = {n for n, text in enumerate(SHORT_TEXTS) if re.search(pattern, text, re.ASCII)}
