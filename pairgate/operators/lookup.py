@@ -17,6 +17,11 @@ FILTER_BYTES = 256 << 20
 # Building one pays off if the table has this many times more rows than there are keys.
 ROWS_PER_KEY = 4
 
+# A directory entry is one integer: the high half of an id's hash, and its lot in the low half.
+MAX_LOTS = 1 << 16
+ENTRIES_PER_BLOCK = 64
+BYTES_PER_ENTRY = 5
+
 
 def rows_among(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a stored table that match the one column of ``keys``, which may repeat.
@@ -32,6 +37,27 @@ def rows_among(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(keys.distinct().hint("merge"), on, "left_semi")
 
 
+def with_lots(table: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
+    """The rows with one of ``at_most`` ids, each with the ``lot`` that ``ids`` lists beside it.
+
+    A directory of the ids' hashes is broadcast, so the table is not shuffled, and about one row in
+    a thousand also comes out with the lot of another id. Only ids too many for that are joined.
+    """
+    on = ids.columns[0]
+    if at_most * BYTES_PER_ENTRY > FILTER_BYTES:
+        return narrowed_to(table, ids.select(on)).join(ids.distinct().hint("merge"), on)
+    block = f"pmod(xxhash64({on}), {at_most // ENTRIES_PER_BLOCK + 1}) AS _block"
+    mark = f"(hash({on}) & {-MAX_LOTS})"
+    directory = ids.groupBy(F.expr(block)).agg(F.expr(f"collect_set({mark} | lot) AS _entries"))
+    return (
+        table.selectExpr("*", block, f"{mark} AS _mark")
+        .join(F.broadcast(directory), "_block")
+        .withColumn("_entry", F.explode("_entries"))
+        .where(f"(_entry & {-MAX_LOTS}) = _mark")
+        .select(*table.columns, F.expr(f"_entry & {MAX_LOTS - 1} AS lot"))
+    )
+
+
 def narrowed_to(table: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows with one of the whole numbers in ``ids``, and a few others, without a shuffle.
 

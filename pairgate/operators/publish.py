@@ -4,19 +4,24 @@ The join runs on headers alone. Payloads are fetched here, in one scan that drop
 anything is shuffled, and only then rewritten as compact JSON.
 """
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairgate.functions.json_text import compact
 from pairgate.functions.keys import other_topic
 from pairgate.functions.messages import delay_message, joined_message
-from pairgate.operators.balance import measure, salted_join
-from pairgate.operators.lookup import narrowed_to
+from pairgate.operators.balance import hot_keys, salted_join
+from pairgate.operators.lookup import MAX_LOTS, with_lots
 from pairgate.options import SyncOptions
 from pairgate.sources.storage import materialize
 
+# How many payloads one task puts together. Results do not depend on these numbers.
+MIN_LOT_PAYLOADS = 4_096
+MAX_LOT_PAYLOADS = 32_768
+
 # Gives the ``sync_key`` and compact ``value`` of the records that wait under the given keys.
 Held = Callable[[DataFrame], DataFrame]
 
@@ -25,27 +30,45 @@ def with_pair_values(pairs: DataFrame, records: DataFrame, held: Held | None = N
     """Add ``first_value`` and ``second_value``; null for a tombstone or a pair without ``second``.
 
     With ``held``, a first record whose ``is_new`` is false takes its value from there.
+
+    Pairs are dealt into lots by their key's hash, and a payload is shuffled once, straight to its
+    lot. There are more lots for more pairs, so a task's load does not grow with their number.
     """
     numbered = pairs.selectExpr("monotonically_increasing_id() AS pair_no", "struct(*) AS pair")
-    pairs = materialize(numbered)
     is_held = "false" if held is None else "NOT pair.first.is_new"
-    wanted = pairs.selectExpr(
-        "pair_no",
-        f"posexplode(array(IF({is_held}, NULL, pair.first.record_id), pair.second.record_id))",
-    ).toDF("pair_no", "place", "record_id")
-    parts = pairs.unionByName(_payloads(wanted.dropna(), records), allowMissingColumns=True)
+    places = (
+        materialize(numbered)
+        .selectExpr("*", "explode(sequence(0, INT(pair.second IS NOT NULL))) AS place")
+        .selectExpr(
+            "*",
+            f"IF(place = 0 AND {is_held}, pair.sync_key, NULL) AS held_key",
+            f"""CASE WHEN place = 1 THEN pair.second.record_id
+                     WHEN {is_held} THEN NULL ELSE pair.first.record_id END AS record_id""",
+        )
+    )
+    count = places.count()
+    lots = _lot_count(count, pairs.sparkSession.sparkContext.defaultParallelism)
+    places = places.withColumn("lot", _lot("pair.sync_key", lots))
+    payloads = _payloads(places.select("record_id", "lot").dropna(), count, records)
+    parts = places.withColumn("pair", F.expr("IF(place = 0, pair, NULL)"))
+    parts = parts.unionByName(payloads, allowMissingColumns=True)
     if held is None:
         parts = parts.withColumn("value", F.lit(None).cast("string"))
     else:
-        holders = pairs.where(is_held).select("pair_no", "pair.sync_key")
-        values = held(holders.select("sync_key")).hint("merge").join(holders, "sync_key")
-        parts = parts.unionByName(values.drop("sync_key"), allowMissingColumns=True)
-
-    # A pair has three rows at most, so combining them before the shuffle would only cost a sort.
-    rewritten = parts.repartition("pair_no").select(
-        "pair_no", "pair", "place", F.coalesce("value", compact("record_value")).alias("value")
+        values = held(places.selectExpr("held_key AS sync_key").dropna())
+        values = values.select(F.col("sync_key").alias("held_key"), "value", _lot("sync_key", lots))
+        parts = parts.unionByName(values, allowMissingColumns=True)
+
+    # A payload has no pair_no, so it comes before the places that wait for it.
+    source = Window.partitionBy("record_id", "held_key", "lot").orderBy("pair_no")
+    so_far = source.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = (
+        parts.repartitionById(lots, "lot")
+        .withColumn("value", F.coalesce("value", compact("record_value")))
+        .withColumn("value", F.first("value").over(so_far))
+        .where("pair_no IS NOT NULL")
     )
-    gathered = rewritten.groupBy("pair_no").agg(
+    gathered = filled.groupBy("pair_no", "lot").agg(
         F.any_value("pair", True).alias("pair"),
         F.expr("max(IF(place = 1, NULL, value)) AS first_value"),
         F.expr("max(IF(place = 1, value, NULL)) AS second_value"),
@@ -61,12 +84,21 @@ def with_carried_value(notices: DataFrame, records: DataFrame) -> DataFrame:
 def with_values(
     pairs: DataFrame, notices: DataFrame | None, records: DataFrame, held: Held | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Both of the above from one scan of ``records``, materialized for several readers."""
+    """Both of the above from one scan of ``records``, materialized for several readers.
+
+    Notices get their value in their key's lot, unless a record has too many of them for one task.
+    """
     if notices is None:
         return materialize(with_pair_values(pairs, records, held)), None
-    both = pairs.withColumn("is_pair", F.lit(True)).unionByName(_carried(notices), True)
+    crowded = hot_keys(notices, "carried")
+    lone = notices.selectExpr("sync_key", "carried AS first", "struct(*) AS notice")
+    flagged = pairs.withColumn("is_pair", F.lit(True))
+    both = flagged.unionByName(_carried(notices) if crowded else lone, True)
     loaded = materialize(with_pair_values(both, records, held))
-    return loaded.where("is_pair"), _carrying(notices, loaded.where("is_pair IS NULL"))
+    pairs, carried = loaded.where("is_pair").drop("notice"), loaded.where("is_pair IS NULL")
+    if crowded:
+        return pairs, _carrying(notices, carried)
+    return pairs, carried.selectExpr("notice.*", "first_value AS carried_value")
 
 
 def joined_messages(pairs: DataFrame, options: SyncOptions) -> DataFrame:
@@ -97,12 +129,20 @@ def route(
     return {options.joined_target: joined, options.delay_target: delayed}
 
 
-def _payloads(wanted: DataFrame, records: DataFrame) -> DataFrame:
-    """Add each id's ``record_value``. Few ids go to the scan, and of many a filter does."""
-    payloads = records.select("record_id", "record_value")
-    if measure(wanted).fits_broadcast:
-        return payloads.join(F.broadcast(wanted), "record_id")
-    return narrowed_to(payloads, wanted.select("record_id")).join(wanted.hint("merge"), "record_id")
+def _lot_count(payloads: int, cores: int) -> int:
+    """A power of two, so that lots line up with the buckets of a table with the same key."""
+    to_fill_cores = min(payloads // MIN_LOT_PAYLOADS, 2 * cores)
+    needed = max(math.ceil(payloads / MAX_LOT_PAYLOADS), to_fill_cores, 1)
+    return min(1 << (needed - 1).bit_length(), MAX_LOTS)
+
+
+def _lot(key: str, lots: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(lots)).cast("int").alias("lot")
+
+
+def _payloads(wanted: DataFrame, at_most: int, records: DataFrame) -> DataFrame:
+    """The ``record_value`` of each wanted id with its ``lot``, and a few that nothing waits for."""
+    return with_lots(records.select("record_id", "record_value"), wanted, at_most)
 
 
 def _carried(notices: DataFrame) -> DataFrame:

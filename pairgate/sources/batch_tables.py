@@ -22,6 +22,9 @@ MAX_BUCKETS = 1 << 16
 _FOLDER_NAME = re.compile(r"batch_(-?\d+)")
 _NOTE = "_layout.json"
 
+# JSON messages take little more than half the room that they need under Spark's default codec.
+CODEC = "zstd"
+
 
 class AppendTable:
     """A table to which each batch adds rows. Reading it adds the column ``batch_no``."""
@@ -37,7 +40,8 @@ class AppendTable:
         return no_rows(self.spark, self.schema).columns[:-1]
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
-        rows.write.mode("overwrite").parquet(child(self.path, f"batch_no={batch_no}"))
+        folder = child(self.path, f"batch_no={batch_no}")
+        rows.write.parquet(folder, "overwrite", compression=CODEC)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it was before a batch, or as it is."""
@@ -117,12 +121,18 @@ class UpsertTable:
         return self._scan(self._folders(before), places)
 
     def upsert(
-        self, rows: DataFrame, batch_no: int, at_most: int | None = None, keep: str = "true"
+        self,
+        rows: DataFrame,
+        batch_no: int,
+        at_most: int | None = None,
+        keep: str = "true",
+        dealt: bool = False,
     ) -> None:
         """Insert or replace ``rows``, which hold each key at most once.
 
         ``at_most`` bounds their number and spares counting them. Of earlier rows that are rewritten
-        on the way, only those for which the SQL condition ``keep`` holds stay.
+        on the way, only those for which the SQL condition ``keep`` holds stay. Rows that are
+        already ``dealt`` to tasks by their place, modulo a power of two, are not shuffled again.
         """
         if at_most is None:
             rows = materialize(rows)
@@ -137,7 +147,8 @@ class UpsertTable:
                 newer += folder.rows
             taken_in = {folder: n for folder, n in folders.items() if folder.first >= own.first}
             rows = self._latest(self._scan(taken_in).where(keep).unionByName(rows))
-        self._write(rows, own, folders)
+            dealt = False
+        self._write(rows, own, folders, dealt)
 
     def accumulate(self, rows: DataFrame, batch_no: int, *totals: Column) -> None:
         """Upsert the aggregates ``totals`` of ``rows`` and the table's rows of the same keys."""
@@ -185,14 +196,17 @@ class UpsertTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, own: _Folder, needed: Collection[_Folder]) -> None:
+    def _write(
+        self, rows: DataFrame, own: _Folder, needed: Collection[_Folder], dealt: bool
+    ) -> None:
         """Write a folder, then remove those written by this object that not even a retry needs."""
         path = self._path_of(own.last)
         if own.buckets == 1:
-            rows.write.mode("overwrite").parquet(path)
+            rows.write.parquet(path, "overwrite", compression=CODEC)
         else:
-            dealt = rows.withColumn("bucket", F.pmod(self._place, F.lit(own.buckets)))
-            dealt.hint("rebalance", "bucket").write.parquet(path, "overwrite", partitionBy="bucket")
+            rows = rows.withColumn("bucket", F.pmod(self._place, F.lit(own.buckets)))
+            rows = rows if dealt else rows.hint("rebalance", "bucket")
+            rows.write.parquet(path, "overwrite", partitionBy="bucket", compression=CODEC)
         note = {"first": own.first, "rows": own.rows, "buckets": own.buckets}
         self._files.write_text(f"{path}/{_NOTE}", json.dumps(note))
 

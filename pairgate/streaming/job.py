@@ -193,9 +193,10 @@ class SyncJob:
         outcomes, carrying = with_values(step.outcomes(history), notices, records, held)
         logged = events.record_events(step.decisions(history))
 
+        changed = step.changed_keys(outcomes)
         writes = [
             partial(self.quarantine.append, rejected(triaged)),
-            partial(state.key_table.upsert, step.changed_keys(outcomes), at_most=traffic.records),
+            partial(state.key_table.upsert, changed, at_most=traffic.records, dealt=True),
         ]
         if options.enable_delay:
             pending = step.pending_alarms(history, clock, options)
