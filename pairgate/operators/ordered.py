@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -24,6 +24,10 @@ SAMPLES_PER_LARGE_GROUP = 16
 SAMPLES_PER_SLICE = 4
 MAX_SAMPLES = 100_000
 
+# Spark sizes tasks by compressed bytes, which say little about the memory that a sort needs. So a
+# table with more rows than this for every core gets a task for every so many.
+ROWS_PER_TASK = 150_000
+
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -88,11 +92,14 @@ def scan(
     rows = df if stored else materialize(df)
     group = F.xxhash64(F.lit(0), *by, *map(F.isnull, by))
     position = F.struct(group.alias("_group"), *order)
-    cuts = _cut_points(rows.dropna(subset=list(by)), position) if may_be_skewed(rows) else {}
-    if cuts:
+    sample = _sample(rows.dropna(subset=list(by)), position) if may_be_skewed(rows) else []
+    estimate = rows.count() if len(sample) == MAX_SAMPLES else len(sample) * ROWS_PER_SAMPLE
+    tasks = estimate // ROWS_PER_TASK
+    if cuts := _cut_points(sample):
         sliced = _sliced(rows.withColumn("_position", position), cuts)
-        scanned = _scan_slices(sliced, by, order, running)
+        scanned = _scan_slices(sliced, by, order, running, tasks)
     else:
+        rows = _dealt(rows, by, tasks)
         scanned = rows.withColumns(_windows(by, order, running)).withColumns(
             {name: how.combine(F.lit(None), name) for name, how in running.items()}
         )
@@ -126,8 +133,19 @@ def _windows(
     return {**values, "_is_last": F.lead(F.lit(1)).over(ordered).isNull()}
 
 
+def _dealt(rows: DataFrame, group: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle rows for a window over ``group``, unless they are few enough to leave it to Spark."""
+    if not group or tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(tasks, *group)
+
+
 def _scan_slices(
-    sliced: DataFrame, by: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
+    sliced: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    running: Mapping[str, Running],
+    tasks: int,
 ) -> DataFrame:
     one_slice = ["_slice", *by]
     summaries = (
@@ -141,15 +159,16 @@ def _scan_slices(
 
     combined = {name: how.combine(f"_of_{name}", name) for name, how in running.items()}
     return (
-        sliced.withColumns(_windows(one_slice, order, running))
+        _dealt(sliced.drop("_position", "_is_cut"), one_slice, tasks)
+        .withColumns(_windows(one_slice, order, running))
         .join(carried, one_slice, "left")
         .withColumns({**combined, "_is_last": F.expr("_is_last AND _of__is_last IS NOT FALSE")})
     )
 
 
-def _cut_points(rows: DataFrame, position: Column) -> dict[int, list[str]]:
-    """For the hash of each large group, the positions at which to cut it, as JSON and in order."""
-    sample = (
+def _sample(rows: DataFrame, position: Column) -> list[Row]:
+    """Some rows in order, each as its group's hash and its position in JSON."""
+    return (
         rows.sample(1 / ROWS_PER_SAMPLE, seed=0)
         .select(position.alias("position"))
         .orderBy(F.xxhash64("position"))
@@ -158,6 +177,10 @@ def _cut_points(rows: DataFrame, position: Column) -> dict[int, list[str]]:
         .select("position._group", F.to_json("position", _EXACT_TIMES))
         .collect()
     )
+
+
+def _cut_points(sample: Sequence[Row]) -> dict[int, list[str]]:
+    """For the hash of each large group, the positions at which to cut it, as JSON and in order."""
     groups = defaultdict(list)
     for group, point in sample:
         groups[group].append(point)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairgate.jobs.backfill import backfill
-from pairgate.operators import balance, lookup, publish
+from pairgate.operators import balance, lookup, ordered, publish
 from pairgate.operators.balance import broadcast_if_small, salted_join
 from pairgate.operators.decode import HEADER
 from pairgate.operators.key_audit import near_misses
@@ -54,6 +54,18 @@ def test_the_watermark_is_traced_by_many_tasks(skewed):
     assert busiest_task(with_high_water(skewed), "high_ms") < ROWS / 6
 
 
+@pytest.mark.parametrize("by", [[], ["key"]])
+def test_a_long_scan_gets_more_tasks_than_the_session_would_give_it(spark, monkeypatch, by):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 5_000, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    rows = session.range(ROWS).selectExpr("id", "md5(STRING(id div 4)) AS key")
+    scanned = ordered.scan(rows, by, ["id"], earlier=ordered.total(F.lit(1)))
+    right = scanned.where("earlier = id % 4" if by else "earlier = id")
+    assert right.count() == ROWS
+    assert busiest_task(right, "earlier") < ROWS / 6
+
+
 def test_a_hot_key_is_joined_by_many_tasks(skewed):
     known = skewed.select("sync_key").distinct().withColumn("found", F.length("sync_key"))
     assert busiest_task(salted_join(skewed, known, "sync_key"), "found") < ROWS / 6
