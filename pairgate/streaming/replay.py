@@ -15,11 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgate.functions.times import DAY_MS, floor_div
+from pairgate.sources.batch_tables import CODEC
 from pairgate.sources.storage import Files, child
 from pairgate.sources.tables import batch_bytes, stream_files
 
 _PREFIX = "delivery="
 
+# Only one task can read a row group. A delivery may lie in a single file, and with Parquet's usual
+# 128 MB of compressed messages in a group, one core would parse it while the others wait.
+ROW_GROUP_BYTES = 2 << 20
+
 
 def in_order(
     spark: SparkSession,
@@ -79,7 +84,8 @@ class Replay:
         if not self._files.exists(note):
             attempt = f"waiting-{uuid.uuid4().hex}"
             deliveries = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-            deliveries.parquet(child(folder, attempt))
+            deliveries = deliveries.option("parquet.block.size", ROW_GROUP_BYTES)
+            deliveries.parquet(child(folder, attempt), compression=CODEC)
             self._files.make_folder(self._inbox)
             self._files.write_text(note, attempt)
         self._waiting = child(folder, self._files.read_text(note))
