@@ -209,8 +209,10 @@ class SyncJob:
         if self.observer is not None:
             writes.append(partial(self.observer, step.decisions(history)))
         if self.monitored:
-            stale = events.stale_events(step.stale_alarms(history, options))
-            everything = logged.unionByName(stale).unionByName(events.refusals(rejected(triaged)))
+            if options.enable_delay:
+                stale = events.stale_events(step.stale_alarms(history, options))
+                logged = logged.unionByName(stale)
+            everything = logged.unionByName(events.refusals(rejected(triaged)))
             writes.append(partial(self.text_log.append, everything))
 
         concurrently(self.spark, (partial(write, batch_no) for write in writes))
